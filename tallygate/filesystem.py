@@ -18,10 +18,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def is_file(spark: SparkSession, location: str) -> bool:
-    """Whether a location is a single file rather than a folder."""
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The bytes in a single file, or None if the location is a folder or a glob."""
     system, path = _open(spark, location)
-    return system.isFile(path)
+    return system.getFileStatus(path).getLen() if system.isFile(path) else None
 
 
 def read_marker(spark: SparkSession, file: str) -> str:

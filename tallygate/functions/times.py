@@ -34,11 +34,9 @@ def parse_time(text: Column | str) -> Column:
     return F.when(F.unix_seconds(time).between(*_EPOCH_SECONDS), time)
 
 
-def variant_time(value: Column) -> Column:
-    """A JSON value as a timestamp: RFC 3339 text, or an unquoted integer of epoch seconds."""
-    seconds = null_outside(value.try_cast("bigint"), *_EPOCH_SECONDS)
-    from_epoch = F.when(F.schema_of_variant(value) == "BIGINT", F.timestamp_seconds(seconds))
-    return F.coalesce(parse_time(value.try_cast("string")), from_epoch)
+def epoch_time(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp, and null outside the years 1 to 9999."""
+    return F.timestamp_seconds(null_outside(seconds, *_EPOCH_SECONDS))
 
 
 def floor_time(time: Column | str, span: timedelta) -> Column:

@@ -5,6 +5,7 @@ All of this is shuffle-free and works alike on batch and streaming DataFrames.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
@@ -41,17 +42,25 @@ def route(envelopes: DataFrame, types: Sequence[str] = ()) -> DataFrame:
 
 
 def read_events(
-    messages: DataFrame, fields: Iterable[Field] = (), types: Sequence[str] = ()
+    messages: DataFrame,
+    fields: Iterable[Field] = (),
+    types: Sequence[str] = (),
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Decode and route, without parsing messages that can't be of one of `types`."""
-    if types:
-        messages = messages.where(may_mention(F.col("msg_value").cast("string"), types))
+    """Decode and route, without parsing the messages that a text search rules out.
+
+    The search is for the `types`, or for `keys` if only events with one of those keys are of use.
+    """
+    if names := keys or types:
+        messages = messages.where(may_mention(F.col("msg_value").cast("string"), names))
     return route(decode_envelopes(messages, fields), types)
 
 
 def may_mention(json_text: Column, names: Sequence[str]) -> Column:
-    """A substring test that no JSON text with one of `names` as a key or a value fails.
+    """A text search that no JSON with one of `names` as a key or a string value fails.
 
-    JSON can spell a name in another way only with an escape, so texts with escapes pass too.
+    JSON can spell a name in another way only with an escape, so texts with escapes pass too. A
+    literal pattern is searched by Boyer-Moore, which beats `contains` for long names.
     """
-    return reduce(or_, (json_text.contains(needle) for needle in (*names, "\\")))
+    spelled_out = (json_text.rlike(re.escape(f'"{name}"')) for name in names)
+    return reduce(or_, spelled_out) | json_text.contains("\\")

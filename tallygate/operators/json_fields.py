@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import groupby
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.json_text import END_MARK, json_or_null, parse_framed, unframe
 from tallygate.functions.numbers import finite_or_null
-from tallygate.functions.times import variant_time
+from tallygate.functions.times import epoch_time, parse_time
 from tallygate.model.events import ANY_JSON, Field
 
-# Field types that the parser can't finish alone: what it reads them as, and the step after it.
-_PARSED_AS = {"timestamp": "variant", ANY_JSON: "string"}
-_FINISH = {"timestamp": variant_time, ANY_JSON: json_or_null, "double": finite_or_null}
+# Field types that are parsed as text and checked afterwards.
+_PARSED_AS = {"timestamp": "string", ANY_JSON: "string"}
 
 # A JSON string token, from its opening quote. Possessive, so long strings need no backtracking.
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -33,7 +34,7 @@ def read_fields(rows: DataFrame, text: str, fields: Iterable[Field]) -> DataFram
     return parsed.select(
         "*",
         F.col("_document").isNotNull().alias("readable"),
-        *(_field_value(field) for field in fields),
+        *(_field_value(field, text).alias(field.column) for field in fields),
     ).drop("_document")
 
 
@@ -70,8 +71,8 @@ def explode_entries(rows: DataFrame, text: str) -> DataFrame:
 def _with_document(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
     # Catalyst copies a projected expression into each filter that it pushes down. Nothing is
     # pushed through a generator, so exploding a one-element array keeps it at one parse per row.
-    parsed = rows.withColumn("_document", F.explode(F.array(parse_framed(text, object_type))))
-    return parsed.withColumn("_document", unframe(F.col("_document")))
+    document = F.transform(F.array(parse_framed(text, object_type)), unframe)
+    return rows.withColumn("_document", F.explode(document))
 
 
 def _struct_type(leaves: Sequence[tuple[tuple[str, ...], str]]) -> str:
@@ -83,10 +84,16 @@ def _struct_type(leaves: Sequence[tuple[tuple[str, ...], str]]) -> str:
     return f"struct<{', '.join(members)}>"
 
 
-def _field_value(field: Field) -> Column:
+def _field_value(field: Field, text: str) -> Column:
     value = F.col(".".join(("_document", *field.path)))
-    finish = _FINISH.get(field.type)
-    return (finish(value) if finish else value).alias(field.column)
+    if field.type == "timestamp":
+        # As text, epoch seconds look like a quoted number. Only such rows are parsed again.
+        as_number = F.from_json(text, _struct_type([(field.path, "bigint")]))
+        seconds = F.when(value.rlike(r"\A-?\d+\z"), reduce(getitem, field.path, as_number))
+        return F.coalesce(parse_time(value), epoch_time(seconds))
+    if field.type == ANY_JSON:
+        return json_or_null(value)
+    return finite_or_null(value) if field.type == "double" else value
 
 
 def _last_entries(document: Column) -> Column:

@@ -8,10 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.filesystem import is_file
+from tallygate.filesystem import file_size
 from tallygate.model.tables import MESSAGES
 from tallygate.sources.subscription import Subscription
 
+# Spark never cuts a file into splits smaller than this, though they unpack to ten times the JSON.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+# The compressed bytes that are worth a task of their own to parse.
+_PARSE_TASK_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class ArchiveSource:
@@ -25,7 +31,7 @@ class ArchiveSource:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._from_start(spark.read.schema(MESSAGES.ddl).parquet(self.path))
+        return self._prepare(spark.read.schema(MESSAGES.ddl).parquet(self.path))
 
     def stream(self, spark: SparkSession, subscription: Subscription | None = None) -> DataFrame:
         reader = spark.readStream.schema(MESSAGES.ddl)
@@ -33,9 +39,15 @@ class ArchiveSource:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # File streams refuse a plain file, but take a glob that matches only that file.
         folder, slash, name = self.path.rpartition("/")
-        location = f"{folder}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
-        messages = self._from_start(reader.parquet(location))
+        location = f"{folder}{slash}{{{name}}}" if file_size(spark, self.path) else self.path
+        messages = self._prepare(reader.parquet(location))
         return messages.where(subscription.covers(F.col("topic"))) if subscription else messages
 
-    def _from_start(self, messages: DataFrame) -> DataFrame:
-        return messages.where(F.col("msg_time") >= self.since) if self.since else messages
+    def _prepare(self, messages: DataFrame) -> DataFrame:
+        """Apply the start position, and spread a file that is too small to keep the cores busy."""
+        if self.since:
+            messages = messages.where(F.col("msg_time") >= self.since)
+        spark = messages.sparkSession
+        size, cores = file_size(spark, self.path) or 0, spark.sparkContext.defaultParallelism
+        tasks, splits = min(cores, size // _PARSE_TASK_BYTES), size // _SMALLEST_SPLIT_BYTES + 1
+        return messages.repartition(tasks, "message_id") if tasks > 2 * splits else messages

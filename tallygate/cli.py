@@ -1,0 +1,251 @@
+"""Run the ingestion jobs, live views, repairs and reports from the command line."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallygate.jobs import backfill, tool_calls
+from tallygate.model.events import DEFAULT_NAMESPACE
+from tallygate.model.tables import QUARANTINE, STORED_TABLES
+from tallygate.operators.time_spans import TimeSpans
+from tallygate.plans import all_plans
+from tallygate.reports.rollups import CALL_ROLLUP
+from tallygate.session import build_session
+from tallygate.sinks.parquet import ParquetTable, Partitioning
+from tallygate.sinks.target import Target
+from tallygate.sources.archive import ArchiveSource
+from tallygate.sources.kafka import KafkaSource
+from tallygate.sources.subscription import (
+    ACTIVITY_TOPICS,
+    GATEWAY_CONSUMERS,
+    GATEWAY_TOPIC,
+    MessageSource,
+    Subscription,
+)
+from tallygate.streaming import activity_views, gateway_views, ingest
+from tallygate.streaming.runner import PERIODIC, Trigger, await_all
+
+# Each live view, with the topics that it follows by default.
+VIEWS = {
+    "activity-counts": (activity_views.ActivityCounts, ACTIVITY_TOPICS),
+    "user-sessions": (activity_views.UserSessions, ACTIVITY_TOPICS),
+    "model-error-rates": (gateway_views.ModelErrorRates, GATEWAY_TOPIC),
+    "flow-totals": (gateway_views.FlowTotals, GATEWAY_TOPIC),
+    "request-answers": (gateway_views.RequestAnswers, GATEWAY_TOPIC),
+    "current-catalogue": (gateway_views.CurrentCatalogue, GATEWAY_TOPIC),
+}
+
+# JDBC properties and the environment variables that hold them, which keeps them out of `ps`.
+DATABASE_ENVIRONMENT = {
+    "user": "TALLYGATE_DB_USER",
+    "password": "TALLYGATE_DB_PASSWORD",
+    "driver": "TALLYGATE_DB_DRIVER",
+}
+
+_KAFKA_SCHEME = "kafka://"
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallygate").setLevel(logging.INFO)
+    args.handler(build_session(f"tallygate-{args.command}"), args)
+
+
+def ingest_activity(spark: SparkSession, args: Namespace) -> None:
+    """Stream activity and compliance events into the activity table."""
+    target = _target(spark, args)
+    table = target.stored("stored_activity")
+    quarantine = target.table("activity_quarantine", QUARANTINE)
+    messages = _source(args).stream(spark, _subscription(args, ACTIVITY_TOPICS))
+    await_all(ingest.ingest_activity(messages, table, quarantine, args.checkpoint, _trigger(args)))
+
+
+def ingest_gateway(spark: SparkSession, args: Namespace) -> None:
+    """Stream the gateway topic into the response, tool-call and catalogue tables."""
+    target = _target(spark, args)
+    tables = ingest.GatewayTables(
+        responses=target.stored("stored_responses"),
+        tool_calls=target.stored("stored_tool_calls"),
+        catalogue=target.stored("stored_catalogue"),
+        quarantine=target.table("gateway_quarantine", QUARANTINE),
+        call_rollup=target.table("tool_call_rollup", CALL_ROLLUP) if args.rollup else None,
+    )
+    queries = ingest.fan_out(
+        spark,
+        _source(args),
+        tables,
+        args.checkpoint,
+        trigger=_trigger(args),
+        subscription=_subscription(args, GATEWAY_TOPIC),
+        namespace=args.namespace,
+        consumers=args.only,
+    )
+    await_all(*queries)
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live view up to date."""
+    view_class, topics = VIEWS[args.view]
+    view = view_class(spark, args.folder, args.namespace, _partitioning(args), args.id_lifetime)
+    messages = _source(args).stream(spark, _subscription(args, topics.for_consumer(args.view)))
+    await_all(view.start(messages, _trigger(args)))
+
+
+def backfill_responses(spark: SparkSession, args: Namespace) -> None:
+    """Replay an archive into the response table, and show what became of its responses."""
+    target = _target(spark, args)
+    table = target.stored("stored_responses")
+    quarantine = target.table("gateway_quarantine", QUARANTINE)
+    accounts = backfill.backfill_responses(_archive(spark, args), table, quarantine, args.namespace)
+    accounts.groupBy().sum().show()
+
+
+def rebuild_calls(spark: SparkSession, args: Namespace) -> None:
+    """Fill an empty call table from a whole archive in one batch."""
+    table = _target(spark, args).stored("stored_tool_calls")
+    tool_calls.rebuild_calls(_archive(spark, args), table, args.namespace)
+
+
+def catch_up_calls(spark: SparkSession, args: Namespace) -> None:
+    """Merge a backlog into the call table day by day, going on after the last finished day."""
+    target = _target(spark, args)
+    table = target.stored("stored_tool_calls")
+    log = target.table(args.log, tool_calls.CATCH_UP_LOG)
+    tool_calls.catch_up_calls(_archive(spark, args), table, log, args.namespace)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that a stream has left in a Parquet table. Stop the stream first."""
+    table = _target(spark, args).stored(args.table)
+    if not isinstance(table, ParquetTable):
+        raise SystemExit("only Parquet tables need compacting")
+    table.compact(TimeSpans.between(args.start, args.end))
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    result = all_plans()[args.plan](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallygate", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(handler: Callable, *option_groups: Callable) -> Callable:
+        name, summary = handler.__name__.replace("_", "-"), inspect.getdoc(handler)
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(handler=handler)
+        for add_options in option_groups:
+            add_options(subparser.add_argument)
+        return subparser.add_argument
+
+    option = command(ingest_activity, _stream_options, _target_options)
+    option("--checkpoint", required=True, help="folder for the stream's progress")
+
+    option = command(ingest_gateway, _stream_options, _target_options, _namespace_option)
+    option("--checkpoint", required=True, help="folder under which each table keeps its progress")
+    option("--only", nargs="+", choices=GATEWAY_CONSUMERS, default=GATEWAY_CONSUMERS)
+    option("--rollup", action="store_true", help="keep the hourly tool-call rollup in step")
+
+    option = command(follow, _stream_options, _namespace_option, _partitioning_option)
+    option("view", choices=VIEWS)
+    option("--folder", required=True, help="folder for the view's result, state and progress")
+    option("--id-lifetime", type=_hours, metavar="HOURS", help="longest life of a flow or request")
+
+    command(backfill_responses, _archive_options, _target_options)
+    command(rebuild_calls, _archive_options, _target_options)
+    option = command(catch_up_calls, _archive_options, _target_options)
+    option("--log", default="catch_up_log", help="table of this backlog's finished days")
+
+    option = command(compact, _target_options)
+    option("table", choices=STORED_TABLES)
+    option("--start", required=True, type=_instant, help="ISO date or time, included")
+    option("--end", required=True, type=_instant, help="ISO date or time, excluded")
+
+    option = command(report)
+    option("plan", choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s")
+    option("--data-dir", required=True, help="folder of the message archives and stored tables")
+    option("--output", help="new Parquet folder for the result; without it, show the first rows")
+    return parser
+
+
+def _stream_options(option: Callable) -> None:
+    option("--source", required=True, help=f"{_KAFKA_SCHEME}host:port[,...] or a Parquet archive")
+    option("--start", help="Kafka: latest (default), earliest or JSON offsets; archive: ISO time")
+    option("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
+    option("--files-per-batch", type=int, help="most archive files in one batch")
+    option("--topics", help="comma-separated topic names")
+    option("--pattern", help="regular expression for whole topic names, if --topics isn't given")
+    option("--group", help="consumer group")
+    option("--every", type=int, default=PERIODIC.seconds, metavar="SECONDS")
+    option("--once", action="store_true", help="stop when the available input is used up")
+
+
+def _archive_options(option: Callable) -> None:
+    option("--archive", required=True, help="Parquet archive of gateway messages")
+    _namespace_option(option)
+
+
+def _target_options(option: Callable) -> None:
+    option("--target", required=True, help="a folder, a jdbc: address or catalog:NAMESPACE")
+    _partitioning_option(option)
+
+
+def _partitioning_option(option: Callable) -> None:
+    option("--hourly", action="store_true", help="Parquet tables have a folder per hour, not day")
+
+
+def _namespace_option(option: Callable) -> None:
+    option("--namespace", default=DEFAULT_NAMESPACE, help="what gateway event types start with")
+
+
+def _source(args: Namespace) -> MessageSource:
+    if args.source.startswith(_KAFKA_SCHEME):
+        options = dict(setting.split("=", 1) for setting in args.kafka_option)
+        return KafkaSource(args.source.removeprefix(_KAFKA_SCHEME), args.start or "latest", options)
+    return ArchiveSource(args.source, args.start and _instant(args.start), args.files_per_batch)
+
+
+def _subscription(args: Namespace, default: Subscription) -> Subscription:
+    topics = args.topics or (None if args.pattern else default.topics)
+    return Subscription(args.group or default.group, topics, args.pattern or default.pattern)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    return ArchiveSource(args.archive).read(spark)
+
+
+def _target(spark: SparkSession, args: Namespace) -> Target:
+    settings = {name: os.environ.get(variable) for name, variable in DATABASE_ENVIRONMENT.items()}
+    properties = {name: value for name, value in settings.items() if value is not None}
+    return Target(spark, args.target, _partitioning(args), properties)
+
+
+def _partitioning(args: Namespace) -> Partitioning:
+    return Partitioning.HOURLY if args.hourly else Partitioning.DAILY
+
+
+def _trigger(args: Namespace) -> Trigger:
+    return Trigger(args.every, args.once)
+
+
+def _instant(text: str) -> datetime:
+    """An ISO date or time, which is UTC unless it names an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))

@@ -24,6 +24,17 @@ def file_size(spark: SparkSession, location: str) -> int | None:
     return system.getFileStatus(path).getLen() if system.isFile(path) else None
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Add the files of the folder `source` to the folder `target`. Nothing there is replaced."""
+    system, origin = _open(spark, source)
+    _, destination = _open(spark, target)
+    if system.isDirectory(destination):
+        for name in child_names(spark, source):
+            move_files(spark, f"{source}/{name}", f"{target}/{name}")
+    elif not system.exists(destination) and not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_marker(spark: SparkSession, file: str) -> str:
     """The text of a marker file."""
     system, path = _open(spark, file)

@@ -8,10 +8,13 @@ before it is exactly one well-formed value.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_MARK = "_end_of_text"
+# Random, so that no sender can put the mark into a message.
+END_MARK = f"_end_{secrets.token_hex(6)}"
 
 _END_OBJECT = f'{{"{END_MARK}":"."}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -47,6 +47,12 @@ def breaks_cost_bound() -> Column:
     return waste() > or_zero("total_cost_usd") + USD_TOLERANCE
 
 
+def context_tokens() -> Column:
+    """A request's whole input, cached or not; null if its prompt size is unknown."""
+    prompt = F.col("prompt_tokens").cast("bigint")
+    return prompt + or_zero("cache_read_tokens") + or_zero("cache_creation_tokens")
+
+
 def is_http_error() -> Column:
     """Whether a response has a client or server error status."""
     return F.col("http_status") >= 400

@@ -6,21 +6,27 @@ works on the epoch instead, so hours and days are UTC under any session.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallygate.functions.numbers import null_outside
 
+SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# An RFC 3339 instant with up to nine fraction digits.
-_RFC_3339 = r"\A\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d:\d\d(\.\d{1,9})?([Zz]|[+-]\d\d:\d\d)\z"
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+FIRST_INSTANT, LAST_INSTANT = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
 
-# The first second of year 1 and the last of year 9999.
-_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+# An RFC 3339 instant from year 1 on, with up to nine fraction digits.
+_RFC_3339 = (
+    r"\A(?!0000)\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d:\d\d(\.\d{1,9})?"
+    r"([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
+)
+
+_SECONDS_RANGE = ((FIRST_INSTANT - EPOCH) // SECOND, (LAST_INSTANT - EPOCH) // SECOND)
 
 
 def micros(span: timedelta) -> int:
@@ -28,21 +34,36 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(instant: datetime) -> int:
+    """The microseconds from the epoch to an instant, which must have a time zone."""
+    return micros(instant - EPOCH)
+
+
 def parse_time(text: Column | str) -> Column:
     """RFC 3339 text as a timestamp cut to microseconds, and null for any other text."""
-    time = F.when(F.regexp_like(text, F.lit(_RFC_3339)), F.upper(text).try_cast("timestamp"))
-    return F.when(F.unix_seconds(time).between(*_EPOCH_SECONDS), time)
+    upper = F.upper(text)
+    # Spark's cast stops at offsets of 18 hours, so larger ones are subtracted by hand.
+    local = F.concat(F.left(upper, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
+    time = F.coalesce(upper.try_cast("timestamp"), local - offset)
+    return F.when(F.regexp_like(text, F.lit(_RFC_3339)), time)
 
 
 def epoch_time(seconds: Column) -> Column:
     """Epoch seconds as a timestamp, and null outside the years 1 to 9999."""
-    return F.timestamp_seconds(null_outside(seconds, *_EPOCH_SECONDS))
+    return F.timestamp_seconds(null_outside(seconds, *_SECONDS_RANGE))
 
 
 def floor_time(time: Column | str, span: timedelta) -> Column:
     """The start of the bucket of length `span`, counted from the epoch, that holds `time`."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, F.lit(micros(span))))
+    elapsed = F.unix_micros(time)
+    return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(span))))
+
+
+def window_start(time: str, length: timedelta, slide: timedelta | None = None) -> Column:
+    """The start of each tumbling or sliding window that holds `time`, for use in `groupBy`."""
+    durations = (f"{micros(span)} microseconds" for span in (length, slide or length))
+    return F.window(time, *durations)["start"]
 
 
 def utc_hour(time: Column | str) -> Column:
@@ -55,9 +76,19 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC date starts."""
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
+def instant(time: datetime) -> Column:
+    """A literal timestamp. Unlike `lit`, it doesn't pass through the zone of this process."""
+    return F.timestamp_micros(F.lit(epoch_micros(time)))
+
+
 def start_of(day: date) -> Column:
-    """Midnight UTC of a date."""
-    return F.lit(f"{day}T00:00:00Z").cast("timestamp")
+    """Midnight UTC of a date, as a literal."""
+    return instant(midnight(day))
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

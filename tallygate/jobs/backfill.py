@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import utc_date
+from tallygate.functions.times import HOUR, utc_date
 from tallygate.jobs.load import load_screened
 from tallygate.model.events import DEFAULT_NAMESPACE
 from tallygate.model.tables import RESPONSES
 from tallygate.operators.dead_letters import activity_dead_letters, gateway_dead_letters
-from tallygate.operators.dedupe import new_keys
-from tallygate.operators.joins import lookup
+from tallygate.operators.joins import lookup, without_keys
 from tallygate.operators.offers import hourly_catalogue, offers_in_raw_json
 from tallygate.operators.responses import COST_BOUND, MISSING_KEY, screen_responses
 from tallygate.operators.screening import GATEWAY_FEED
-from tallygate.sinks.table import Table, days_of
-from tallygate.workspace import cached, materialize
+from tallygate.operators.time_spans import TimeSpans
+from tallygate.sinks.table import Table
+from tallygate.workspace import materialize, materialized
 
 
 def backfill_responses(
     messages: DataFrame, table: Table, quarantine: Table, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Replay archived messages into the response table, and return `response_accounts` for them."""
-    with cached(screen_responses(messages, namespace=namespace)) as screened:
-        stored = table.read(days_of(screened, RESPONSES.time))
+    with materialized(screen_responses(messages, namespace=namespace)) as screened:
+        stored = table.read(TimeSpans.of(screened, RESPONSES.time))
         accounts = materialize(response_accounts(screened, stored))
         load_screened(screened, table, quarantine, GATEWAY_FEED)
     return accounts
@@ -62,9 +62,9 @@ def replay_catalogue(history: DataFrame, table: Table) -> DataFrame:
     """
     order = ("event_time", "response_event_id", "origin")
     offered = hourly_catalogue(offers_in_raw_json(history, order), (*order, "position"))
-    days = days_of(history, RESPONSES.time)
-    missing = materialize(new_keys(offered, table.read(days), table.layout.key))
-    table.append_new(missing, days)
+    stored = table.read(TimeSpans.of(history, RESPONSES.time).aligned(HOUR))
+    missing = materialize(without_keys(offered, stored, table.layout.key))
+    table.append(missing)
     return missing
 
 
@@ -73,5 +73,5 @@ def quarantine_messages(
 ) -> None:
     """Keep every failing message of both feeds, with its bytes and reason."""
     failing = gateway_dead_letters(gateway, namespace).unionByName(activity_dead_letters(activity))
-    with cached(failing):
-        quarantine.append_new(failing)
+    with materialized(failing) as dead_letters:
+        quarantine.append_new(dead_letters)

@@ -1,84 +1,75 @@
 """Write one batch of extracted rows to its table. Every loader can be repeated without harm.
 
-The loaders read their batch more than once, so callers cache it.
+The loaders read their batch more than once, so callers cache or materialize it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallygate.functions.times import DAY, shift, utc_date
-from tallygate.model.tables import CATALOGUE
-from tallygate.operators.dedupe import first_per_key
-from tallygate.operators.offers import hourly_catalogue
-from tallygate.operators.reconcile import MERGE_WINDOW, images, merge_changes, pool_members
+from tallygate.model.tables import CATALOGUE, TOOL_CALLS
+from tallygate.operators import reconcile
+from tallygate.operators.offers import OFFER_ORDER
+from tallygate.operators.reconcile import MERGE_WINDOW
 from tallygate.operators.screening import accepted, rejected
-from tallygate.sinks.table import Table, days_of, widen
-from tallygate.workspace import materialized
+from tallygate.operators.time_spans import TimeSpans
+from tallygate.sinks.table import Table
+from tallygate.workspace import cached, materialized
 
 
 def load_screened(screened: DataFrame, table: Table, quarantine: Table, feed: str) -> None:
     """Add the first delivery of each unseen key, and quarantine the rejected messages."""
-    passed = F.isnull("reason")
-    day = F.when(passed, utc_date(table.layout.time))
-    census = screened.select(passed.alias("passed"), day.alias("day")).distinct().collect()
-    if not all(row.passed for row in census):
-        quarantine.append_new(rejected(screened, feed))
-    days = {row.day for row in census if row.passed}
-    table.append_new(first_per_key(accepted(screened), table.layout.key), days)
+    quarantine.append_new(rejected(screened, feed))
+    table.append_new(accepted(screened))
 
 
 def load_offers(offers: DataFrame, table: Table) -> int:
     """Add the hourly catalogue rows that aren't stored yet, and return their number."""
-    days = days_of(offers, CATALOGUE.time)
-    before = table.read(days).count()
-    table.append_new(hourly_catalogue(offers), days)
-    return table.read(days).count() - before
+    with cached(table.unseen(offers, TimeSpans.of(offers, CATALOGUE.time), OFFER_ORDER)) as unseen:
+        if added := unseen.count():
+            table.append(unseen)
+    return added
+
+
+def load_sightings(sightings: DataFrame, table: Table, window: timedelta = MERGE_WINDOW) -> None:
+    """Merge a batch of sightings into the call table."""
+    stored = calls_within_reach(table, sightings, window)
+    with pending_changes(stored, sightings, window) as changes:
+        write_changes(changes, table)
 
 
 def calls_within_reach(
     table: Table, sightings: DataFrame, window: timedelta = MERGE_WINDOW
 ) -> DataFrame:
-    """The stored calls within `window` of a batch's time range, less the days far from any of it.
+    """The stored calls within `window` of the times that a batch touches.
 
-    One very late sighting therefore adds three days to the scan, not all the days since.
+    One very late sighting therefore adds two days to the scan, not all the days since.
     """
-    instant = F.unix_micros("occurred_at")
-    bounds = sightings.groupBy(utc_date("occurred_at")).agg(F.min(instant), F.max(instant)).collect()
-    if not bounds:
-        return table.read(days=[])
-    days, firsts, lasts = zip(*bounds)
-    margin = math.ceil(window / DAY)
-    start = shift(F.timestamp_micros(F.lit(min(firsts))), -window)
-    end = shift(F.timestamp_micros(F.lit(max(lasts))), window)
-    return table.read(widen(days, margin, margin)).where(F.col("occurred_at").between(start, end))
+    return table.read(TimeSpans.of(sightings, TOOL_CALLS.time).widened(window, window))
 
 
 @contextmanager
-def merging(
-    sightings: DataFrame, table: Table, window: timedelta = MERGE_WINDOW
+def pending_changes(
+    stored: DataFrame, sightings: DataFrame, window: timedelta = MERGE_WINDOW
 ) -> Iterator[DataFrame]:
-    """Yield the changes that a batch makes to the call table, and apply them when the block ends.
+    """The changes that merging a batch would make to the calls `stored`, held for a block.
 
-    Whatever is derived from the changes belongs inside the block. After a crash there, the replay
-    finds the same changes again; once they are applied, it finds none.
+    Write whatever is derived from the changes before the changes themselves. After a crash between
+    the two, the replay finds the same changes again; once they are written, it finds none.
     """
-    stored = calls_within_reach(table, sightings, window)
+    # The reused ids are written out so that their true size decides how the wide rows join them.
     with (
-        materialized(pool_members(stored, sightings, window)) as members,
-        materialized(merge_changes(stored, members)) as changes,
+        materialized(reconcile.pool_members(stored, sightings, window)) as members,
+        materialized(reconcile.reused_pools(members)) as reused,
+        materialized(reconcile.merge_changes(stored, members, reused)) as changes,
     ):
         yield changes
-        table.replace_rows(images(changes, "before"), images(changes, "after"))
 
 
-def load_sightings(sightings: DataFrame, table: Table, window: timedelta = MERGE_WINDOW) -> None:
-    """Merge a batch of sightings into the call table."""
-    with merging(sightings, table, window):
-        pass
+def write_changes(changes: DataFrame, table: Table) -> None:
+    """Replace superseded calls by merged ones and add the new ones."""
+    table.replace_rows(reconcile.images(changes, "before"), reconcile.images(changes, "after"))

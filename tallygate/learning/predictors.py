@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.measures import call_failed, or_zero, qualified_tool_name
+from tallygate.functions.measures import call_failed, context_tokens, qualified_tool_name
 from tallygate.functions.numbers import INT_MAX
 from tallygate.workspace import cached
 
@@ -28,7 +28,7 @@ _SEED = 7
 
 @dataclass(frozen=True)
 class Predictor(ABC):
-    """A fitted pipeline with the features that it expects. Without training rows it predicts null."""
+    """A fitted pipeline and the features that it expects. An untrained one predicts null."""
 
     pipeline: PipelineModel | None
 
@@ -87,9 +87,8 @@ class WorkflowClassifier(Predictor):
 
     @staticmethod
     def _features() -> dict[str, Column]:
-        cached_input = or_zero("cache_read_tokens").cast("bigint") + or_zero("cache_creation_tokens")
         shape = F.array(
-            _log_size(F.col("prompt_tokens") + cached_input),
+            _log_size(context_tokens()),
             _log_size(F.col("completion_tokens")),
             _log_size(F.col("end_to_end_ms")),
             F.col("finish_reason").eqNullSafe("tool_calls").cast("double"),
@@ -137,8 +136,9 @@ class LatencyModel(Predictor):
 
     @classmethod
     def _stages(cls, example_count: int) -> list:
+        names = ["model_name", "offering"]
         return [
-            FeatureHasher(inputCols=["model_name", "offering"], outputCol="models", numFeatures=512),
+            FeatureHasher(inputCols=names, outputCol="models", numFeatures=512),
             VectorAssembler(inputCols=["sizes", "models"], outputCol="features"),
             LinearRegression(solver="normal", regParam=0.1 / example_count, standardization=False),
         ]

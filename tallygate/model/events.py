@@ -174,5 +174,3 @@ TOOL_CATALOGUE = Family(
         *_declare("data", TOOL_LIST, "tools"),
     ),
 )
-
-GATEWAY_FAMILIES = (REQUEST, RESPONSE, TOOL_CALL, TOOL_CATALOGUE)

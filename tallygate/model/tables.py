@@ -5,18 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallygate.model.events import STORED_RESPONSE_FIELDS, TOOL_CALL, Field
 
 # The order in which messages reached the broker. "First write wins" means first in this order.
 ARRIVAL = ("msg_time", "message_id")
 
+# The order of a tenant's responses, and what identifies one run of an agent.
+RESPONSE_ORDER = ("event_time", "response_event_id")
+FLOW = ("tenant_id", "flow_id")
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's typed columns and unique key.
 
     The key starts with the timestamp that partitions the table, so a batch only has to look at
-    its own days to know which of its keys are new.
+    its own stretch of time to know which of its keys are new.
     """
 
     types: Mapping[str, str]
@@ -42,6 +48,11 @@ class Layout:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {type_}" for name, type_ in self.types.items())
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows of these columns, in a form that the optimizer knows to be empty."""
+        nulls = (f"CAST(NULL AS {type_}) AS `{name}`" for name, type_ in self.types.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
     def narrowed_to(self, *values: str) -> Layout:
         """The same key with only some of the other columns."""
         return Layout({name: self.types[name] for name in (*self.key, *values)}, self.key)
@@ -108,3 +119,11 @@ CATALOGUE = Layout.of(
     tenant_id="string",
     schema_bytes="int",
 )
+
+# The names under which the jobs write these tables and the reports look for them.
+STORED_TABLES = {
+    "stored_activity": ACTIVITY_EVENTS,
+    "stored_responses": RESPONSES,
+    "stored_tool_calls": TOOL_CALLS,
+    "stored_catalogue": CATALOGUE,
+}

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.model.tables import ARRIVAL
-from tallygate.operators.joins import lookup
+from tallygate.operators.joins import stack, with_keys_in
+
+Order = Sequence[Column | str]
 
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame, key: Sequence[str], order: Order, count: int, rank: str
 ) -> DataFrame:
     """The first `count` rows of each key in `order`, numbered from 1 in the column `rank`.
 
@@ -23,13 +25,20 @@ def top_per_key(
     return numbered.where(F.col(rank) <= count)
 
 
-def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ARRIVAL
-) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Order = ARRIVAL) -> DataFrame:
     """One row per key: the first in `order`, which defaults to the order of arrival."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def new_keys(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key isn't stored. Null equals null, as catalogue keys need."""
-    return lookup(incoming, stored.select(*key), key, "left_anti")
+def first_unseen(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Order = ARRIVAL
+) -> DataFrame:
+    """The first incoming row of each key that isn't stored. Null equals null.
+
+    An anti-join would shuffle every stored key, however small the batch. Here the stored keys are
+    first filtered by the batch's, which for a small batch is a plain scan, and the few that remain
+    compete in the shuffle that removes repeats. `incoming` is read twice.
+    """
+    known = with_keys_in(stored.select(*key), incoming, key).withColumn("_stored", F.lit(True))
+    firsts = first_per_key(stack(incoming, known), key, (F.desc_nulls_last("_stored"), *order))
+    return firsts.where(F.isnull("_stored")).drop("_stored")

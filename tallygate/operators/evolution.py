@@ -12,6 +12,11 @@ from tallygate.model.events import PROMOTED, Field
 from tallygate.model.tables import RESPONSES, Layout
 from tallygate.operators.json_fields import read_fields
 
+# The result of `backfill_from_raw` over a `response_history`, as a table.
+FILLED_HISTORY = Layout.of(
+    (*RESPONSES.key, "origin"), **RESPONSES.types, origin="string", filled_count="int"
+)
+
 
 def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns in its order, with a typed null for each that `rows` lacks."""

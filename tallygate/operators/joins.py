@@ -23,6 +23,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(packed, F.struct(*key) == F.col("_key"), how).drop("_key")
 
 
+def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs in `others`, however often. Null equals null."""
+    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
+
+
+def without_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key isn't in a `table` that has one row per key. Null equals null."""
+    return lookup(rows, table.select(*key), key, "left_anti")
+
+
 def with_share(rows: DataFrame, group: Sequence[str], value: str, share: str) -> DataFrame:
     """Add `share`: the row's `value` over its group's total, or null if that total is 0.
 

@@ -7,20 +7,38 @@ plan that runs a job does so on a copy of the table, in a new folder under `spar
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
-_SQL = files(__name__) / "sql"
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan of this package, by name."""
+    modules = [import_module(f"{__name__}.{each.name}") for each in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def stated_in_sql() -> list[str]:
     """The names of the plans that have an equivalent SQL statement."""
-    return sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
+    statements = (files(__name__) / "sql").iterdir()
+    return sorted(file.name.removesuffix(".sql") for file in statements if file.is_file())
 
 
 def equivalent_sql(name: str) -> str:
     """The self-contained statement of a plan. It expects a connection whose time zone is UTC."""
-    return expand_sql((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+    return expand_sql((files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
 
 
 def expand_sql(text: str) -> str:

@@ -2,43 +2,78 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallygate.operators.joins import stack
 from tallygate.plans.run_folder import RunFolder
 from tallygate.sources.dataset import Dataset
-from tallygate.sources.subscription import ACTIVITY_TOPICS
-from tallygate.streaming import views
-from tallygate.streaming.runner import ONCE, await_all
+from tallygate.sources.kafka import KafkaSource
+from tallygate.sources.subscription import ACTIVITY_TOPICS, JOB_SUBSCRIPTIONS
+from tallygate.streaming import activity_views, gateway_views
+from tallygate.streaming.positions import ConsumerPositions
+from tallygate.streaming.runner import ONCE, await_all, start_all
+from tallygate.streaming.views import LiveView
 
 
 def stream_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute activity counts per tenant and type, without redeliveries."""
-    return _follow(views.ActivityCounts, _activity_stream(spark, data_dir))
+    return _follow(activity_views.ActivityCounts, _activity_stream(spark, data_dir))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity, cut into sessions at pauses of more than 30 minutes."""
-    return _follow(views.UserSessions, _activity_stream(spark, data_dir))
+    return _follow(activity_views.UserSessions, _activity_stream(spark, data_dir))
 
 
 def stream_model_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error rate and latency over a sliding hour."""
-    return _follow(views.ModelErrorRates, _gateway_stream(spark, data_dir))
+    return _follow(gateway_views.ModelErrorRates, _gateway_stream(spark, data_dir))
 
 
 def stream_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line per flow with its running cost and latest status."""
-    return _follow(views.FlowTotals, _gateway_stream(spark, data_dir))
+    return _follow(gateway_views.FlowTotals, _gateway_stream(spark, data_dir))
 
 
 def stream_request_response_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its answer, or marked as having had none within ten minutes."""
-    return _follow(views.RequestAnswers, _gateway_stream(spark, data_dir))
+    return _follow(gateway_views.RequestAnswers, _gateway_stream(spark, data_dir))
 
 
 def stream_current_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tools that each proxy server offers now."""
-    return _follow(views.CurrentCatalogue, _gateway_stream(spark, data_dir))
+    return _follow(gateway_views.CurrentCatalogue, _gateway_stream(spark, data_dir))
+
+
+def live_broker_subscription(
+    spark: SparkSession,
+    data_dir: str,
+    broker: KafkaSource | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Subscribe all consumers of both jobs, and report what each receives per topic partition.
+
+    Each consumer has its own group and its own checkpoint under `folder`. On a `broker` the first
+    run joins at the latest offsets, and later runs in that folder take what has arrived since.
+    Without a broker the archives stand in for it and are read whole. Lost offsets are counted.
+    """
+    data, folder = Dataset(spark, data_dir), folder or RunFolder(spark, "subscriptions").path
+    views, starters = {}, []
+    for subscription in JOB_SUBSCRIPTIONS:
+        archive = data.activity_archive if subscription == ACTIVITY_TOPICS else data.gateway_archive
+        view = ConsumerPositions(spark, f"{folder}/{subscription.group}")
+        views[subscription.group] = view
+        starters.append(partial(view.subscribe, broker or archive, subscription, ONCE))
+    await_all(*start_all(starters))
+    return stack(
+        *(
+            view.result.read().select(F.lit(group).alias("consumer_group"), "*")
+            for group, view in views.items()
+        )
+    )
 
 
 def _activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +84,7 @@ def _gateway_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).gateway_archive.stream(spark)
 
 
-def _follow(view_class: type[views.LiveView], messages: DataFrame) -> DataFrame:
+def _follow(view_class: type[LiveView], messages: DataFrame) -> DataFrame:
     spark = messages.sparkSession
     view = view_class(spark, RunFolder(spark, "view").path)
     await_all(view.start(messages, ONCE))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallygate.functions.times import utc_date
 from tallygate.jobs import backfill, tool_calls
 from tallygate.model.events import PROMOTED
-from tallygate.model.tables import CATALOGUE, RESPONSES, TOOL_CALLS, Layout
+from tallygate.model.tables import CATALOGUE, RESPONSES, TOOL_CALLS
 from tallygate.operators import reconcile
-from tallygate.operators.evolution import backfill_from_raw, response_history
+from tallygate.operators.evolution import FILLED_HISTORY, backfill_from_raw, response_history
 from tallygate.operators.sightings import tool_call_sightings
 from tallygate.plans.run_folder import RunFolder
 from tallygate.reports.rollups import CALL_ROLLUP, tool_call_rollup
@@ -40,26 +40,28 @@ def tool_call_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with cached(tool_call_sightings(data.gateway_messages())) as sightings:
         members = materialize(reconcile.pool_members(data.tool_calls(), sightings))
-    changes = reconcile.merge_changes(data.tool_calls(), members)
+    reused = materialize(reconcile.reused_pools(members))
+    changes = reconcile.merge_changes(data.tool_calls(), members, reused)
     return reconcile.change_feed(changes, ["observed_by", "outcome"])
 
 
 def tool_call_merge_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each call id in the gateway archive: its sightings, stored partners and whether it merges."""
+    """Per call id in the gateway archive: its sightings, stored partners and whether it merges."""
     data = Dataset(spark, data_dir)
     sightings = materialize(tool_call_sightings(data.gateway_messages()))
     return pool_verdicts(reconcile.pool_members(data.tool_calls(), sightings))
 
 
 def refresh_tool_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly call rollup after the gateway archive is merged and the changed hours refreshed."""
+    """The hourly call rollup after merging the gateway archive and refreshing the changed hours."""
     data, run = Dataset(spark, data_dir), RunFolder(spark, "refresh")
     table = run.table("tool_calls", TOOL_CALLS).create(data.tool_calls())
     rollup = run.table("rollup", CALL_ROLLUP).create(tool_call_rollup(data.tool_calls()))
     with cached(tool_call_sightings(data.gateway_messages())) as sightings:
         tool_calls.merge_and_refresh(sightings, table, rollup)
     failures = (F.col("calls") - F.col("ok_calls")).alias("failures")
-    return rollup.read().select(*CALL_ROLLUP.key, "calls", failures, "mean_duration_ms", "result_bytes")
+    measures = ("calls", failures, "mean_duration_ms", "result_bytes")
+    return rollup.read().select(*CALL_ROLLUP.key, *measures)
 
 
 def backfill_response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +75,7 @@ def backfill_promoted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both response tables out with their later columns filled from raw JSON."""
     data = Dataset(spark, data_dir)
     filled = backfill_from_raw(response_history(data.legacy_responses(), data.responses()))
-    layout = Layout.of((*RESPONSES.key, "origin"), **RESPONSES.types, origin="string", filled_count="int")
-    table = RunFolder(spark, "promote").table("responses", layout).create(filled)
+    table = RunFolder(spark, "promote").table("responses", FILLED_HISTORY).create(filled)
     promoted = (field.column for field in PROMOTED)
     return table.read().select("origin", *RESPONSES.key, *promoted, "filled_count")
 
@@ -89,7 +90,7 @@ def replay_catalogue_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every message of both archives that validation turns away, and list the reasons."""
+    """Quarantine every message of both archives that validation turns away, with the reason."""
     data, quarantine = Dataset(spark, data_dir), RunFolder(spark, "dead-letters").quarantine()
     backfill.quarantine_messages(data.gateway_messages(), data.activity_messages(), quarantine)
     return quarantine.read().select("feed", "message_id", "msg_time", "reason")

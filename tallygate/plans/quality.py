@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.operators.sightings import tool_call_sightings
 from tallygate.reports import delivery, payloads
 from tallygate.sources.dataset import Dataset
-from tallygate.sources.subscription import ACTIVITY_TOPICS, GATEWAY_TOPIC
-from tallygate.streaming.ingest import GATEWAY_CONSUMERS
+from tallygate.sources.subscription import JOB_SUBSCRIPTIONS
 
 
 def message_routing_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +37,7 @@ def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_handover_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets at which each job's live consumer takes over from the archives."""
-    consumers = [ACTIVITY_TOPICS, *map(GATEWAY_TOPIC.for_consumer, GATEWAY_CONSUMERS)]
-    return delivery.consumer_positions(_all_messages(spark, data_dir), consumers)
+    return delivery.handover_offsets(_all_messages(spark, data_dir), JOB_SUBSCRIPTIONS)
 
 
 def undeclared_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.measures import billed_cost, or_zero
+from tallygate.functions.measures import billed_cost, context_tokens
 from tallygate.functions.text import is_filled
+from tallygate.model.tables import RESPONSE_ORDER
 from tallygate.operators.components import connected_components
 from tallygate.operators.joins import lookup, stack
 from tallygate.operators.ordered import neighbour_pairs, time_slot
 from tallygate.operators.small_groups import TASK_LIMIT
 from tallygate.workspace import materialize
 
-_RESPONSE_ORDER = ("event_time", "response_event_id")
-
 
 def agent_totals(responses: DataFrame) -> DataFrame:
     """Requests, flows, tokens, cost and last activity per agent, under its latest known name."""
-    recency = F.when(F.isnotnull("agent_name"), F.struct(*_RESPONSE_ORDER))
+    recency = F.when(F.isnotnull("agent_name"), F.struct(*RESPONSE_ORDER))
     agents = responses.dropna(subset="agent_id").groupBy("tenant_id", "agent_id")
     return agents.agg(
         F.max_by("agent_name", recency).alias("agent_name"),
@@ -65,14 +64,12 @@ def agent_drift(responses: DataFrame) -> DataFrame:
 def context_growth(responses: DataFrame) -> DataFrame:
     """How the whole input, cached or not, grows from turn to turn in each conversation."""
     conversation = ("tenant_id", "conversation_id")
-    parts = ("prompt_tokens", "cache_read_tokens", "cache_creation_tokens")
-    size = sum(or_zero(name).cast("bigint") for name in parts)
     turns = responses.where(is_filled("conversation_id") & F.isnotnull("prompt_tokens")).select(
-        *conversation, *_RESPONSE_ORDER, size.alias("context")
+        *conversation, *RESPONSE_ORDER, context_tokens().alias("context")
     )
     slot = time_slot("event_time")
-    pairs = neighbour_pairs(turns, conversation, _RESPONSE_ORDER, slot, ["context"])
-    before, after, order = F.col("previous.context"), F.col("context"), F.struct(*_RESPONSE_ORDER)
+    pairs = neighbour_pairs(turns, conversation, RESPONSE_ORDER, slot, ["context"])
+    before, after, order = F.col("previous.context"), F.col("context"), F.struct(*RESPONSE_ORDER)
     return pairs.groupBy(*conversation).agg(
         (F.count("*") + 1).alias("turns"),
         F.min_by(before, order).alias("first_context"),

@@ -24,7 +24,8 @@ def hourly_peaks(responses: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("in_flight"), F.count_if(F.col("step") > 0).alias("started"))
     )
     load = running(instants, ["vendor"], ["instant"], time_slot("instant"), "in_flight")
-    hours = load.where(F.col("started") > 0).groupBy("vendor", utc_hour("instant").alias("hour_start"))
+    hour = utc_hour("instant").alias("hour_start")
+    hours = load.where(F.col("started") > 0).groupBy("vendor", hour)
     return hours.agg(
         F.sum("started").alias("started"),
         F.max("in_flight").alias("peak_in_flight"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.measures import sum_or_zero
 from tallygate.functions.times import micros_between, utc_date
 from tallygate.model.events import RISKS
+from tallygate.model.tables import RESPONSE_ORDER
 from tallygate.operators.dedupe import first_per_key
 from tallygate.operators.joins import lookup, stack
 from tallygate.operators.json_fields import explode_entries
@@ -23,13 +24,12 @@ SEVERE = ("high", "critical")
 
 def findings_by_category(calls: DataFrame, responses: DataFrame) -> DataFrame:
     """The scanner's counts per tenant and category. Only 32-bit JSON integers are counts."""
-    findings = stack(
-        calls.select(F.lit("tool_call").alias("origin"), "tenant_id", "findings"),
-        responses.select(F.lit("response").alias("origin"), "tenant_id", F.col("tags").alias("findings")),
-    )
+    in_results = calls.select(F.lit("tool_call").alias("origin"), "tenant_id", "findings")
+    findings = in_results.union(responses.select(F.lit("response"), "tenant_id", "tags"))
     count = F.when(F.col("value_kind") == "number", F.col("value_text").try_cast("int"))
-    entries = explode_entries(findings, "findings").withColumn("count", count).dropna(subset="count")
-    return entries.groupBy("origin", "tenant_id", F.col("key_name").alias("category")).agg(
+    entries = explode_entries(findings, "findings")
+    counts = entries.withColumn("count", count).dropna(subset="count")
+    return counts.groupBy("origin", "tenant_id", F.col("key_name").alias("category")).agg(
         F.sum("count").alias("finding_count"), F.count("*").alias("row_count")
     )
 
@@ -68,13 +68,14 @@ def events_by_model(
     Both sides are reduced to one row per request before they meet.
     """
     group = ("tenant_id", "model", "source_app")
+    is_severe = F.col("severity").isin(*SEVERE)
     raised = (
         activity.where(F.col("event_type").startswith(type_prefix) & F.isnotnull("request_id"))
         .groupBy("tenant_id", F.col("request_id").alias("request_event_id"))
-        .agg(F.count("*").alias("events"), F.count_if(F.col("severity").isin(*SEVERE)).alias("severe"))
+        .agg(F.count("*").alias("events"), F.count_if(is_severe).alias("severe"))
     )
     answers = responses.dropna(subset="request_event_id")
-    owners = first_per_key(answers, REQUEST_KEY, ("event_time", "response_event_id"))
+    owners = first_per_key(answers, REQUEST_KEY, RESPONSE_ORDER)
     flagged = owners.join(raised, list(REQUEST_KEY)).select(*group, "events", "severe")
     return stack(responses.select(*group), flagged).groupBy(*group).agg(
         F.count_if(F.isnull("events")).alias("requests"),

@@ -12,10 +12,11 @@ from tallygate.functions.times import micros, micros_between, utc_hour
 from tallygate.model.tables import TOOL_CALLS
 from tallygate.operators.dedupe import first_per_key
 from tallygate.operators.envelopes import decode_envelopes, envelope_rejection, read_events
-from tallygate.operators.joins import stack
+from tallygate.operators.joins import lookup, stack
 from tallygate.operators.ordered import neighbour_pairs
 from tallygate.operators.screening import ACTIVITY_FEED, GATEWAY_FEED
 from tallygate.sources.subscription import Subscription
+from tallygate.workspace import materialize
 
 # The delays that matter: the watermark, a scheduled rollup refresh, and the merge window.
 REFRESH_REACH = timedelta(hours=4)
@@ -25,6 +26,8 @@ LAG_LIMITS = {
     "over_24_hours": timedelta(hours=24),
 }
 
+PARTITION = ("topic", "partition_no")
+
 # Offsets are compared in runs of 2^16, which bounds a task however large a partition is.
 _OFFSET_SLOT_BITS = 16
 
@@ -38,7 +41,7 @@ def both_feeds(gateway: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def routing_census(messages: DataFrame) -> DataFrame:
-    """Messages per topic, type and verdict on their envelope, with the span of their event times."""
+    """Messages per topic, type and verdict on their envelope, with the span of their times."""
     verdict = envelope_rejection().otherwise("event").alias("verdict")
     return decode_envelopes(messages).groupBy("topic", "event_type", verdict).agg(
         F.count("*").alias("messages"),
@@ -54,15 +57,18 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     their own take different transport times, and no key that holds the time collapses them.
     """
     event = ["event_type", "event_id"]
-    copies = read_events(messages).dropna(subset=event)
-    events = copies.withColumn("body", F.unhex(F.sha2("msg_value", 256))).groupBy(event).agg(
+    body = F.unhex(F.sha2("msg_value", 256)).alias("body")
+    events = read_events(messages).dropna(subset=event)
+    copies = materialize(events.select(*event, "event_time", "msg_time", body))
+    # Distinct counts multiply the rows that they shuffle, so single deliveries are set aside first.
+    repeated = copies.groupBy(event).count().where(F.col("count") > 1).select(event)
+    return lookup(copies, repeated, event, "left_semi").groupBy(event).agg(
         F.count("*").alias("deliveries"),
         F.count_distinct("body").alias("distinct_bodies"),
         F.count_distinct("event_time").alias("distinct_times"),
         F.min("msg_time").alias("first_arrival"),
         F.max("msg_time").alias("last_arrival"),
     )
-    return events.where(F.col("deliveries") > 1)
 
 
 def lateness(messages: DataFrame) -> DataFrame:
@@ -91,8 +97,8 @@ def stale_hours(sightings: DataFrame, reach: timedelta = REFRESH_REACH) -> DataF
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The runs of offsets that are missing inside each partition. `messages` has a `feed` column."""
-    partition = ("feed", "topic", "partition_no")
+    """The runs of offsets that are missing inside each partition of each `feed`."""
+    partition = ("feed", *PARTITION)
     places = messages.select(*partition, "msg_offset", "message_id", "msg_time")
     slot = F.shiftright("msg_offset", _OFFSET_SLOT_BITS)
     order, carry = ("msg_offset", "message_id"), ("msg_offset", "msg_time")
@@ -108,16 +114,28 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def consumer_positions(messages: DataFrame, subscriptions: Sequence[Subscription]) -> DataFrame:
+def partition_positions(messages: DataFrame) -> DataFrame:
+    """The offsets that batch or streaming `messages` cover in each partition, and those lost."""
+    first, following, records = F.min("msg_offset"), F.max("msg_offset") + 1, F.count("*")
+    return messages.groupBy(*PARTITION).agg(
+        first.alias("first_offset"),
+        following.alias("next_offset"),
+        records.alias("records"),
+        F.greatest(following - first - records, F.lit(0)).alias("lost_records"),
+        F.max("msg_time").alias("last_arrival"),
+    )
+
+
+def handover_offsets(archive: DataFrame, subscriptions: Sequence[Subscription]) -> DataFrame:
     """For each consumer group, the archived partitions that it covers and where each of them ends.
 
     `next_offset` is where a live consumer must start to take over from a backfill of the archive.
     """
-    span = F.max("msg_offset") - F.min("msg_offset") + 1
-    partitions = messages.groupBy("topic", "partition_no").agg(
-        (F.max("msg_offset") + 1).alias("next_offset"),
-        F.count("*").alias("archived_records"),
-        F.greatest(span - F.count("*"), F.lit(0)).alias("lost_records"),
-    )
     groups = F.array(*(F.when(each.covers(F.col("topic")), each.group) for each in subscriptions))
-    return partitions.select(F.explode(F.array_compact(groups)).alias("consumer_group"), "*")
+    return partition_positions(archive).select(
+        F.explode(F.array_compact(groups)).alias("consumer_group"),
+        *PARTITION,
+        "next_offset",
+        F.col("records").alias("archived_records"),
+        "lost_records",
+    )

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.measures import billed_cost, call_failed, or_zero, sum_or_zero
 from tallygate.functions.text import is_filled
+from tallygate.model.tables import FLOW, RESPONSE_ORDER
 from tallygate.operators.dedupe import top_per_key
 from tallygate.operators.forests import trace_forest
 from tallygate.operators.small_groups import TASK_LIMIT
 
-FLOW = ["tenant_id", "flow_id"]
-
 
 def flow_totals(responses: DataFrame, calls: DataFrame) -> DataFrame:
     """Steps, agents, time span, cost and tool calls of every flow that has a response."""
     root_step = F.when(F.isnull("parent_step_id"), F.col("step_id"))
-    flows = responses.where(is_filled("flow_id")).groupBy(FLOW).agg(
+    flows = responses.where(is_filled("flow_id")).groupBy(*FLOW).agg(
         F.count("*").alias("requests"),
         F.count_distinct("step_id").alias("step_count"),
         F.count_distinct(root_step).alias("root_steps"),
@@ -26,11 +25,11 @@ def flow_totals(responses: DataFrame, calls: DataFrame) -> DataFrame:
         F.max("event_time").alias("last_time"),
         F.sum(billed_cost()).alias("billed_usd"),
     )
-    tools = calls.where(is_filled("flow_id")).groupBy(FLOW).agg(
+    tools = calls.where(is_filled("flow_id")).groupBy(*FLOW).agg(
         F.count("*").alias("tool_calls"), F.count_if(call_failed()).alias("tool_failures")
     )
     counts = {name: or_zero(name) for name in ("tool_calls", "tool_failures")}
-    return flows.join(tools, FLOW, "left").withColumns(counts)
+    return flows.join(tools, list(FLOW), "left").withColumns(counts)
 
 
 def costliest(responses: DataFrame, count: int = 10) -> DataFrame:
@@ -39,7 +38,7 @@ def costliest(responses: DataFrame, count: int = 10) -> DataFrame:
     Costs are compared to ten decimals, so that the order of a floating-point sum can't break a tie.
     """
     billed = F.sum(billed_cost())
-    flows = responses.where(is_filled("flow_id")).groupBy(FLOW).agg(
+    flows = responses.where(is_filled("flow_id")).groupBy(*FLOW).agg(
         F.count("*").alias("requests"), billed.alias("billed_usd")
     )
     order = (F.round("billed_usd", 10).desc(), "flow_id")
@@ -80,7 +79,7 @@ def critical_paths(responses: DataFrame, task_limit: int = TASK_LIMIT) -> DataFr
     latency = F.greatest("end_to_end_ms", F.lit(0))
     steps = _trace_steps(responses, latency, task_limit).dropna(subset="root")
     slowest = F.min(F.struct(-F.col("path_weight"), "step_id", "path_nodes"))
-    return steps.groupBy(FLOW).agg(
+    return steps.groupBy(*FLOW).agg(
         slowest["step_id"].alias("last_step_id"),
         slowest["path_nodes"].alias("path_steps"),
         F.max("path_weight").alias("path_ms"),
@@ -92,7 +91,7 @@ def _trace_steps(responses: DataFrame, weight: Column, task_limit: int) -> DataF
     """Trace the step trees. A step with several responses takes the parent of its earliest."""
     in_steps = responses.where(is_filled("flow_id") & F.isnotnull("step_id"))
     steps = in_steps.groupBy(*FLOW, F.col("step_id").alias("node")).agg(
-        F.min_by("parent_step_id", F.struct("event_time", "response_event_id")).alias("parent"),
+        F.min_by("parent_step_id", F.struct(*RESPONSE_ORDER)).alias("parent"),
         sum_or_zero(weight).alias("weight"),
     )
     return trace_forest(steps, FLOW, task_limit).withColumnRenamed("node", "step_id")

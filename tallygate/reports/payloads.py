@@ -69,22 +69,21 @@ def mistyped_fields(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) ->
 
 def fill_rates(rows: DataFrame, time: str = "event_time") -> DataFrame:
     """How often each column is filled per day, next to its rate on the day before."""
-    daily = rows.groupBy(utc_date(time).alias("event_date")).agg(
-        F.count("*").alias("row_count"),
-        F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns))).alias("filled"),
-    )
+    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns)))
+    days = rows.groupBy(utc_date(time).alias("event_date"))
     # The window sees one row per day.
-    day_before = Window.partitionBy("column_name").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy("column_name").orderBy(F.unix_date("event_date"))
     return (
-        daily.select("event_date", F.explode("filled").alias("column_name", "filled_count"), "row_count")
+        days.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("*", F.explode("filled").alias("column_name", "filled_count"))
         .select("event_date", "column_name", "row_count", "filled_count")
         .withColumn("fill_rate", F.col("filled_count") / F.col("row_count"))
-        .withColumn("previous_fill_rate", F.max("fill_rate").over(day_before))
+        .withColumn("previous_fill_rate", F.max("fill_rate").over(by_day.rangeBetween(-1, -1)))
     )
 
 
 def payload_profile(activity: DataFrame) -> DataFrame:
-    """The top-level keys of free-form activity payloads and their kinds of value, per event type."""
+    """The top-level keys of activity payloads and their kinds of value, per event type."""
     entries = explode_entries(activity.select("event_type", "tenant_id", "payload"), "payload")
     return entries.groupBy("event_type", "key_name", "value_kind").agg(
         F.count("*").alias("event_count"), F.count_distinct("tenant_id").alias("tenant_count")

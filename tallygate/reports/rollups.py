@@ -101,7 +101,8 @@ def tenant_overview(
     """
 
     def daily(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
-        days = rows.dropna(subset="tenant_id").groupBy("tenant_id", utc_date(time).alias("event_date"))
+        day = utc_date(time).alias("event_date")
+        days = rows.dropna(subset="tenant_id").groupBy("tenant_id", day)
         return days.agg(*(measure.alias(name) for name, measure in measures.items()))
 
     rows, users = F.count("*"), F.count_distinct("user_id")

@@ -29,7 +29,8 @@ _SKETCH_SHARDS = 64
 
 def daily_user_sketches(activity: DataFrame, responses: DataFrame) -> DataFrame:
     """A sketch of each tenant's users on each day, over platform activity and model requests."""
-    seen = stack(*(rows.select("event_time", "tenant_id", "user_id") for rows in (activity, responses)))
+    columns = ["event_time", "tenant_id", "user_id"]
+    seen = stack(activity.select(columns), responses.select(columns))
     day = floor_time("event_time", DAY).alias("day_start")
     days = seen.where(is_filled("user_id")).groupBy(day, "tenant_id")
     return days.agg(F.hll_sketch_agg("user_id", _HLL_BITS).alias("users"))
@@ -58,11 +59,11 @@ def latency_percentiles(responses: DataFrame) -> DataFrame:
     """Estimated median and tail latency per day and model, across all tenants."""
     fractions = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     latency = F.col("end_to_end_ms")
-    estimates = F.percentile_approx(latency.cast("double"), [*fractions.values()], _QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(latency, list(fractions.values()), _QUANTILE_ACCURACY)
     day = utc_date("event_time").alias("event_date")
     return responses.where(latency >= 0).groupBy(day, "vendor", "model").agg(
         F.count("*").alias("requests"),
-        *(estimates[index].alias(name) for index, name in enumerate(fractions)),
+        *(estimates[index].cast("double").alias(name) for index, name in enumerate(fractions)),
     )
 
 

@@ -9,7 +9,7 @@ from tallygate.functions.measures import call_failed, qualified_tool_name
 from tallygate.functions.text import is_filled
 from tallygate.functions.times import utc_date
 from tallygate.model.events import BOTH, GATEWAY, PROXY, UNATTRIBUTED
-from tallygate.model.tables import TOOL_CALLS
+from tallygate.model.tables import FLOW, TOOL_CALLS
 from tallygate.operators.joins import with_share
 from tallygate.operators.ordered import asof_join, neighbour_pairs, running, time_slot
 from tallygate.operators.percentiles import sums_and_percentiles, tally
@@ -97,7 +97,11 @@ def unmerged_pairs(calls: DataFrame) -> DataFrame:
     name = F.when(observer == GATEWAY, F.col("tool_name"))
     name = name.when(observer == PROXY, qualified_tool_name())
     halves = calls.where(is_filled("tool_call_id") & name.isNotNull()).select(
-        *POOL, name.alias("full_name"), "occurred_at", "event_id", (observer == GATEWAY).alias("is_gateway")
+        *POOL,
+        name.alias("full_name"),
+        "occurred_at",
+        (observer == GATEWAY).alias("is_gateway"),
+        "event_id",
     )
     order = ("occurred_at", "is_gateway", "event_id")
     pairs = neighbour_pairs(halves, (*POOL, "full_name"), order, time_slot("occurred_at"), order)
@@ -114,11 +118,11 @@ def unmerged_pairs(calls: DataFrame) -> DataFrame:
 
 def transitions(calls: DataFrame) -> DataFrame:
     """Which tool follows which inside flows. The same tool after a failure is a retry."""
-    flow, order = ("tenant_id", "flow_id"), ("occurred_at", "event_id")
+    order = ("occurred_at", "event_id")
     steps = calls.where(is_filled("flow_id")).select(
-        *flow, *order, "tool_name", call_failed().alias("failed")
+        *FLOW, *order, "tool_name", call_failed().alias("failed")
     )
-    pairs = neighbour_pairs(steps, flow, order, time_slot("occurred_at"), ["tool_name", "failed"])
+    pairs = neighbour_pairs(steps, FLOW, order, time_slot("occurred_at"), ["tool_name", "failed"])
     tools = F.col("previous.tool_name").alias("from_tool"), F.col("tool_name").alias("to_tool")
     counts = pairs.groupBy("tenant_id", *tools).agg(
         F.count("*").alias("transitions"), F.count_if("previous.failed").alias("after_failure")

@@ -22,5 +22,6 @@ SETTINGS = {
 def build_session(
     name: str = "tallygate", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Master, memory and storage come from `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    """Get or create a session. Master and memory come from `spark-submit` or from `settings`."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()

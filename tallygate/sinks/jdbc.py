@@ -7,19 +7,19 @@ target. Deduplicating and merging stay on Spark; the database gets only standard
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import DAY, shift, start_of
-from tallygate.model.tables import Layout
-from tallygate.sinks.table import Table, on_days
+from tallygate.model.tables import ARRIVAL, Layout
+from tallygate.operators.dedupe import Order, first_per_key
+from tallygate.operators.time_spans import TimeSpans
+from tallygate.sinks.table import Table
 
 # Digests start evenly with each hex digit, which splits a read into 16 equal ranges.
 _DIGEST_BOUNDS = "0123456789abcdefg"
@@ -49,15 +49,14 @@ class JdbcTable(Table):
         self.layout = layout
         self._arrays = [name for name, type_ in layout.types.items() if type_.startswith("array")]
         if not self._exists(name):
-            empty = spark.createDataFrame([], layout.ddl).limit(0)
-            self._write(self._encode(empty, layout.columns), name, "row_key CHAR(64)")
+            self._write(self._encode(layout.empty(spark), layout.columns), name, "row_key CHAR(64)")
             index = name.replace(".", "_")
             self._transact(
                 f'CREATE UNIQUE INDEX {index}_key ON {name} ("row_key")',
                 f'CREATE INDEX {index}_time ON {name} ("{layout.time}")',
             )
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, spans: TimeSpans | None = None) -> DataFrame:
         ranges = [
             f""""row_key" >= '{low}' AND "row_key" < '{high}'"""
             for low, high in pairwise(_DIGEST_BOUNDS)
@@ -66,14 +65,17 @@ class JdbcTable(Table):
         rows = self.spark.read.jdbc(url, self.name, predicates=ranges, properties=properties)
         arrays = {name: F.from_json(name, self.layout.types[name]) for name in self._arrays}
         rows = rows.withColumns(arrays).select(*self.layout.columns)
-        return rows if days is None else self._on_days(rows, days)
+        return rows if spans is None else rows.where(spans.contains(self.layout.time))
 
-    def append_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        if rows.isEmpty() if days is None else not days:
-            return
+    def append(self, rows: DataFrame) -> None:
         with self._staged(rows, self.layout.columns) as staging:
             self._transact(self._insert_unseen(staging))
 
+    def append_new(self, rows: DataFrame, order: Order = ARRIVAL) -> None:
+        """Stored keys aren't read back: the insert skips them by the table's index."""
+        if not rows.isEmpty():
+            self.append(first_per_key(rows, self.layout.key, order))
+
     def replace_rows(self, deletes: DataFrame, inserts: DataFrame) -> None:
         with (
             self._staged(deletes, []) as old,
@@ -82,14 +84,6 @@ class JdbcTable(Table):
             delete = f'DELETE FROM {self.name} WHERE "row_key" IN (SELECT "row_key" FROM {old})'
             self._transact(delete, self._insert_unseen(new))
 
-    def _on_days(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
-        """The database can only be handed the enclosing range; Spark picks the days from it."""
-        if not days:
-            return rows.limit(0)
-        time, first, last = F.col(self.layout.time), start_of(min(days)), start_of(max(days))
-        in_range = rows.where((time >= first) & (time < shift(last, DAY)))
-        return in_range.where(on_days(self.layout.time, days))
-
     def _insert_unseen(self, staging: str) -> str:
         columns = ", ".join(f'"{name}"' for name in ("row_key", *self.layout.columns))
         return f"""
@@ -165,5 +159,6 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
 
     No other process can open it, so it only suits a session whose executors share that JVM.
     """
-    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    # Derby would otherwise log to the working directory. Its errors still arrive as exceptions.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return Database(f"jdbc:derby:{folder.removeprefix('file:')};create=true")

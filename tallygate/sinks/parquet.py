@@ -1,150 +1,182 @@
-"""Plain Parquet tables with one folder per UTC day, which any engine can read."""
+"""Plain Parquet tables with one folder per UTC day or hour, which any engine can read."""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from datetime import timedelta
+from enum import Enum
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallygate.filesystem import ScratchFolder, child_names, read_marker, write_marker
-from tallygate.functions.times import utc_date
+from tallygate.filesystem import ScratchFolder, child_names, move_files, read_marker, write_marker
+from tallygate.functions.times import DAY, HOUR, micros, utc_date
 from tallygate.model.tables import Layout
-from tallygate.operators.dedupe import new_keys
-from tallygate.operators.joins import stack
-from tallygate.sinks.table import Table, days_of
-from tallygate.workspace import cached
-
-PARTITION = "utc_day"
+from tallygate.operators.joins import without_keys
+from tallygate.operators.time_spans import TimeSpans
+from tallygate.sinks.table import Table
 
 _STAGING, _SEALED, _PUBLISHED = "_staging", "_SEALED", "_PUBLISHED"
 
 
+class Partitioning(Enum):
+    """How much time one folder holds. Replacing a row rewrites its folder."""
+
+    DAILY = ("utc_day", DAY)
+    HOURLY = ("utc_hour", HOUR)
+
+    def __init__(self, column: str, length: timedelta) -> None:
+        self.column, self.length = column, length
+
+    def label(self, time: str) -> Column:
+        """The partition of a time, such as 2025-03-10 or 2025-03-10T07."""
+        if self is Partitioning.DAILY:
+            return utc_date(time)
+        hour = F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), F.lit(24))
+        return F.concat_ws("T", utc_date(time), F.lpad(hour.cast("string"), 2, "0"))
+
+    def bounds(self, label: str) -> tuple[int, int]:
+        """The first and last epoch microsecond of a partition."""
+        start = int(np.datetime64(label, "us").astype(np.int64))
+        return start, start + micros(self.length) - 1
+
+
 class ParquetTable(Table):
-    """A day-partitioned table at `path`. Writes touch only the days of their batch.
+    """A time-partitioned table at `path`. One that doesn't exist yet is empty.
 
-    Appends are safe to repeat, because they skip stored keys. To replace rows, the new contents of
-    the affected days are staged and sealed with a marker, and only then written over those days.
-    From the seal on the change counts as made: if the job dies while overwriting, `read` serves
-    these days from the staged copy and the next write finishes the overwrite.
+    To replace rows, the new contents of the partitions that lose a row are staged, along with the
+    additions to all others, and sealed with a marker before the table is touched. From the seal on
+    the change counts as made: if the job dies while publishing it, `read` serves it from the
+    staged copy and the next write finishes publishing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        partitioning: Partitioning = Partitioning.DAILY,
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
+        self.partitioning = partitioning
 
-    def days(self) -> set[date]:
-        """The days that may hold rows, from the folder names alone."""
-        return self._day_folders(self.path).union(*self._unpublished().values())
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        remaining = self.days() if days is None else set(days)
-        staged = []
-        for staging, staged_days in self._unpublished().items():
-            staged.append(self._scan(staging, remaining & staged_days))
-            remaining -= staged_days
-        return stack(self._scan(self.path, remaining), *staged)
+    def read(self, spans: TimeSpans | None = None) -> DataFrame:
+        if spans is None:
+            return self._read_partitions(lambda label: True)
+        rows = self._read_partitions(lambda label: self._touches(label, spans))
+        return rows.where(spans.contains(self.layout.time))
 
     def create(self, rows: DataFrame) -> ParquetTable:
         """Write the first contents of the table. Fails if anything exists at its path."""
-        self._writer(self._by_day(rows)).parquet(self.path)
+        self._writer(self._clustered(rows)).parquet(self.path)
         return self
 
-    def append_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        self.recover()
-        days = days_of(rows, self.layout.time) if days is None else days
-        if days:
-            self._append(new_keys(rows, self.read(days), self.layout.key))
+    def append(self, rows: DataFrame) -> None:
+        if self._unpublished():
+            self._stage_and_publish(self._clustered(rows), rewritten=set())
+        else:
+            self._writer(self._clustered(rows)).mode("append").parquet(self.path)
 
     def replace_rows(self, deletes: DataFrame, inserts: DataFrame) -> None:
-        self.recover()
-        removals = deletes.select(*self.layout.key, F.lit(True).alias("_delete"))
-        with cached(stack(inserts.select(*self.layout.columns), removals)) as edits:
-            by_day = edits.groupBy(utc_date(self.layout.time)).agg(F.count("_delete"))
-            deletes_by_day = dict(by_day.collect())
-            additions = edits.where(F.isnull("_delete")).drop("_delete")
-            if any(deletes_by_day.values()):
-                kept = new_keys(self.read(deletes_by_day), edits.where("_delete"), self.layout.key)
-                self.replace_days(kept.unionByName(additions), deletes_by_day)
-            elif deletes_by_day:
-                self._append(additions)
-
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make `rows` the contents of `days`, all or nothing. `rows` may read this table."""
-        self.recover()
-        staging = ScratchFolder(self.spark, f"{self.path}/{_STAGING}", "days")
-        self._writer(self._by_day(rows)).parquet(staging.path)
-        write_marker(self.spark, f"{staging.path}/{_SEALED}", " ".join(map(str, sorted(days))))
-        self._publish(staging.path, set(days))
+        if rewritten := self._labels_of(deletes):
+            before = self._read_partitions(lambda label: label in rewritten)
+            kept = without_keys(before, deletes, self.layout.key)
+            after = kept.unionByName(inserts.select(*self.layout.columns))
+            self._stage_and_publish(self._clustered(after), rewritten)
+        else:
+            self.append(inserts)
+
+    def compact(self, spans: TimeSpans) -> None:
+        """Rewrite the partitions with rows in `spans` as few files, each in time order."""
+        if rewritten := self._labels_of(self.read(spans)):
+            rows = self._clustered(self._read_partitions(lambda label: label in rewritten))
+            in_order = rows.sortWithinPartitions(self.partitioning.column, self.layout.time)
+            self._stage_and_publish(in_order, rewritten)
+
+    def _stage_and_publish(self, rows: DataFrame, rewritten: set[str]) -> None:
+        staging = ScratchFolder(self.spark, f"{self.path}/{_STAGING}", "change")
+        with ExitStack() as until_sealed:
+            until_sealed.callback(staging.remove)
+            self._writer(rows).parquet(staging.path)
+            # `rows` may have read an earlier run's staged files, so those are published only now.
+            for earlier, labels in self._unpublished().items():
+                self._publish(earlier, labels)
+            write_marker(self.spark, f"{staging.path}/{_SEALED}", " ".join(sorted(rewritten)))
+            until_sealed.pop_all()
+        self._publish(staging.path, rewritten)
         staging.remove()
 
-    def overwrite_days(self, rows: DataFrame) -> None:
-        """Write `rows` over the days on which they fall, without staging.
-
-        For tables that are derived from another, where a replay repairs an interrupted write.
-        """
-        self._overwrite(self._by_day(rows))
-
-    def recover(self) -> None:
-        """Finish the overwrite that an earlier run sealed but didn't complete.
-
-        That run's staging folder is marked as published and left for an operator to remove.
-        """
-        for staging, days in self._unpublished().items():
-            self._publish(staging, days)
-
-    def _publish(self, staging: str, days: set[date]) -> None:
-        staged = self._scan(staging, days)
-        self._overwrite(staged.withColumn(PARTITION, utc_date(self.layout.time)))
-        # A dynamic overwrite passes over a day that has lost its last row.
-        for emptied in days - self._day_folders(staging):
-            staged.limit(0).write.parquet(_day_path(self.path, emptied), mode="overwrite")
+    def _publish(self, staging: str, rewritten: set[str]) -> None:
+        """Make a sealed change part of the table. Can be interrupted and repeated at any point."""
+        staged = self._labels_in(staging)
+        if refilled := rewritten & staged:
+            writer = self._writer(self._labelled(self._scan(self._folders(staging, refilled))))
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        # A dynamic overwrite passes over a partition that has lost its last row.
+        for emptied in self._folders(self.path, rewritten - staged):
+            self._scan([]).write.parquet(emptied, mode="overwrite")
+        for label in staged - rewritten:
+            move_files(self.spark, self._folder(staging, label), self._folder(self.path, label))
         write_marker(self.spark, f"{staging}/{_PUBLISHED}")
 
-    def _unpublished(self) -> dict[str, set[date]]:
-        """The sealed staging folder that isn't fully written over the table yet, with its days."""
+    def _unpublished(self) -> dict[str, set[str]]:
+        """The sealed staging folder that isn't fully published, and the partitions it rewrites."""
         pending = {}
         for name in child_names(self.spark, f"{self.path}/{_STAGING}"):
             staging = f"{self.path}/{_STAGING}/{name}"
             markers = child_names(self.spark, staging)
             if _SEALED in markers and _PUBLISHED not in markers:
-                listed = read_marker(self.spark, f"{staging}/{_SEALED}")
-                pending[staging] = set(map(date.fromisoformat, listed.split()))
+                pending[staging] = set(read_marker(self.spark, f"{staging}/{_SEALED}").split())
         return pending
 
-    def _day_folders(self, root: str) -> set[date]:
-        names = (name.partition("=") for name in child_names(self.spark, root))
-        return {date.fromisoformat(value) for column, _, value in names if column == PARTITION}
+    def _read_partitions(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """Read by naming folders, so that the files of other partitions aren't even listed."""
+        current, staged = self._labels_in(self.path), []
+        for staging, rewritten in self._unpublished().items():
+            current -= rewritten
+            staged += self._folders(staging, filter(wanted, self._labels_in(staging)))
+        return self._scan(self._folders(self.path, filter(wanted, current)) + staged)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.layout.empty(self.spark)
+        return self.spark.read.schema(self.layout.ddl).parquet(*folders)
+
+    def _touches(self, label: str, spans: TimeSpans) -> bool:
+        return spans.overlaps(*self.partitioning.bounds(label))
 
-    def _scan(self, root: str, days: set[date]) -> DataFrame:
-        """Read by naming the day folders, so that the files of other days aren't even listed."""
-        paths = [_day_path(root, day) for day in sorted(days & self._day_folders(root))]
-        rows = self.spark.read.schema(self.layout.ddl).parquet(*paths)
-        return rows if paths else rows.limit(0)
+    def _labels_of(self, rows: DataFrame) -> set[str]:
+        labels = rows.select(self.partitioning.label(self.layout.time).cast("string"))
+        return {label for (label,) in labels.distinct().collect()}
 
-    def _append(self, rows: DataFrame) -> None:
-        self._writer(self._by_day(rows)).mode("append").parquet(self.path)
+    def _labels_in(self, root: str) -> set[str]:
+        folders = [name.split("=", 1) for name in child_names(self.spark, root) if "=" in name]
+        if any(column != self.partitioning.column for column, _ in folders):
+            raise ValueError(f"{root} is not partitioned by {self.partitioning.column}")
+        return {label for _, label in folders}
 
-    def _overwrite(self, partitioned: DataFrame) -> None:
-        writer = self._writer(partitioned).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+    def _folder(self, root: str, label: str) -> str:
+        return f"{root}/{self.partitioning.column}={label}"
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Cluster rows by day. Rebalancing splits a large day over tasks and packs small ones."""
-        dated = rows.select(*self.layout.columns, utc_date(self.layout.time).alias(PARTITION))
-        return dated.hint("rebalance", PARTITION)
+    def _folders(self, root: str, labels: Iterable[str]) -> list[str]:
+        return [self._folder(root, label) for label in sorted(labels)]
 
-    @staticmethod
-    def _writer(partitioned: DataFrame) -> DataFrameWriter:
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        label = self.partitioning.label(self.layout.time)
+        return rows.select(*self.layout.columns, label.alias(self.partitioning.column))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Group rows by partition. Rebalancing splits a large one and packs the small ones."""
+        return self._labelled(rows).hint("rebalance", self.partitioning.column)
+
+    def _writer(self, labelled: DataFrame) -> DataFrameWriter:
         # A job commits all task output under its attempt id, which is 0 by default. With an id of
         # its own, a write can't pick up the files that a crashed write left behind.
         attempt = secrets.randbelow(2**31)
-        writer = partitioned.write.option("mapreduce.job.application.attempt.id", attempt)
-        return writer.partitionBy(PARTITION)
-
-
-def _day_path(root: str, day: date) -> str:
-    return f"{root}/{PARTITION}={day}"
+        writer = labelled.write.option("mapreduce.job.application.attempt.id", attempt)
+        return writer.partitionBy(self.partitioning.column)

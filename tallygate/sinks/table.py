@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallygate.functions.times import utc_date
-from tallygate.model.tables import Layout
+from tallygate.model.tables import ARRIVAL, Layout
+from tallygate.operators.dedupe import Order, first_unseen
+from tallygate.operators.time_spans import TimeSpans
 
 
 class Table(ABC):
@@ -19,35 +17,29 @@ class Table(ABC):
     layout: Layout
 
     @abstractmethod
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given UTC days, or all rows. A table that doesn't exist yet is empty."""
+    def read(self, spans: TimeSpans | None = None) -> DataFrame:
+        """The rows whose time lies in `spans`, or all rows."""
 
     @abstractmethod
-    def append_new(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Add those of `rows` whose key isn't stored.
-
-        `rows` must not repeat a key. Passing their `days` saves a pass over them.
-        """
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, whose keys must be distinct and not stored."""
 
     @abstractmethod
     def replace_rows(self, deletes: DataFrame, inserts: DataFrame) -> None:
-        """Remove the keys of `deletes` and add `inserts`, all or nothing.
+        """Remove the keys of `deletes` and add `inserts`. No delete is made without the inserts.
 
-        An inserted key must be new or among the deleted ones.
+        An inserted key must be new or among the deleted ones. Both sides may read this table.
         """
 
+    def append_new(self, rows: DataFrame, order: Order = ARRIVAL) -> None:
+        """Add the first row in `order` of each key that isn't stored. Safe to repeat.
 
-def days_of(rows: DataFrame, time: str) -> set[date]:
-    """The UTC days on which `rows` fall. The calendar bounds their number, not the data."""
-    return {day for (day,) in rows.select(utc_date(time)).distinct().collect()}
-
-
-def on_days(time: str, days: Collection[date]) -> Column:
-    """Whether a time falls on one of the UTC `days`."""
-    return F.unix_date(utc_date(time)).isin([(day - date(1970, 1, 1)).days for day in days])
-
+        `rows` is read several times, so callers cache it.
+        """
+        if spans := TimeSpans.of(rows, self.layout.time):
+            self.append(self.unseen(rows, spans, order))
 
-def widen(days: Collection[date], before: int = 0, after: int = 0) -> set[date]:
-    """`days` together with those up to `before` earlier and up to `after` later."""
-    numbers = {day.toordinal() + step for day in days for step in range(-before, after + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+    def unseen(self, rows: DataFrame, spans: TimeSpans, order: Order = ARRIVAL) -> DataFrame:
+        """What `append_new` would add of `rows`, whose times all lie in `spans`."""
+        firsts = first_unseen(rows, self.read(spans), self.layout.key, order)
+        return firsts.select(*self.layout.columns)

@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -39,6 +38,10 @@ class Subscription:
 ACTIVITY_TOPICS = Subscription("tallygate-activity", pattern=r"app\.(activity|compliance)\..*")
 GATEWAY_TOPIC = Subscription("tallygate-gateway", topics="gateway.events.v1")
 
+# The gateway job reads its topic once per table, so both jobs together have four consumers.
+GATEWAY_CONSUMERS = ("responses", "tool_calls", "catalogue")
+JOB_SUBSCRIPTIONS = (ACTIVITY_TOPICS, *map(GATEWAY_TOPIC.for_consumer, GATEWAY_CONSUMERS))
+
 
 class MessageSource(Protocol):
     """Anything that can stream rows of the message layout."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,9 @@ class Trigger:
 
     @property
     def options(self) -> dict[str, object]:
-        return {"availableNow": True} if self.once else {"processingTime": f"{self.seconds} seconds"}
+        if self.once:
+            return {"availableNow": True}
+        return {"processingTime": f"{self.seconds} seconds"}
 
 
 PERIODIC, ONCE = Trigger(), Trigger(once=True)
@@ -40,7 +43,7 @@ def start_sink(
     """Hand each non-empty batch, cached, to `write`, and log the number of rows it says it added.
 
     A batch whose progress wasn't recorded is handed over again after a restart, so `write` must
-    be safe to repeat.
+    be safe to repeat. Of a streaming aggregate it gets the groups that changed.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -50,8 +53,19 @@ def start_sink(
                 outcome = "written" if added is None else f"{added} added"
                 log.info("%s, batch %d: %d rows, %s", checkpoint, batch_id, received, outcome)
 
-    writer = rows.writeStream.foreachBatch(write_batch).trigger(**trigger.options)
-    return writer.option("checkpointLocation", str(checkpoint)).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
+    return writer.trigger(**trigger.options).option("checkpointLocation", str(checkpoint)).start()
+
+
+def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start every stream or none: if one can't be started, those before it are stopped."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starters:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
 
 
 def await_all(*queries: StreamingQuery) -> None:

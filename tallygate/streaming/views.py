@@ -1,55 +1,49 @@
 """Live views: result tables that follow the raw stream and count every event exactly once.
 
 Spark's stateful operators either forget at the watermark, which would drop events that are days
-late, or keep all state on the executors for ever. A view keeps its state in day-partitioned tables
-instead. Each batch adds its unseen events to a narrow ledger, and the groups that it touches are
-recomputed from the ledger. A replayed batch therefore writes the same result again.
+late, or keep every event id on the executors for ever. A view that must recognize redeliveries
+keeps them in a time-partitioned ledger table instead. Each batch adds its unseen events to the
+ledger, and the groups that it touches are recomputed from there. A replayed batch therefore writes
+the same result again.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygate.functions.measures import BILLING_COLUMNS, billed_cost, is_http_error
-from tallygate.functions.text import is_filled
-from tallygate.functions.times import shift, utc_date
-from tallygate.model.events import DEFAULT_NAMESPACE, PROXY, REQUEST, RESPONSE, TOOL_CATALOGUE
-from tallygate.model.tables import ACTIVITY_EVENTS, ARRIVAL, RESPONSES, Layout
-from tallygate.operators.activity import activity_events
-from tallygate.operators.dedupe import first_per_key
-from tallygate.operators.envelopes import read_events
-from tallygate.operators.joins import lookup, stack
-from tallygate.operators.offers import OFFER_ORDER, offered_tools
-from tallygate.operators.responses import REQUEST_KEY, response_events
-from tallygate.operators.sessions import IDLE_GAP, USER, user_sessions
-from tallygate.sinks.parquet import ParquetTable
-from tallygate.sinks.table import days_of, on_days, widen
+from tallygate.model.events import DEFAULT_NAMESPACE
+from tallygate.model.tables import Layout
+from tallygate.operators.time_spans import TimeSpans
+from tallygate.sinks.parquet import ParquetTable, Partitioning
+from tallygate.sinks.table import Table
 from tallygate.streaming.runner import PERIODIC, Trigger, start_sink
-from tallygate.workspace import cached
 
-# Severities that count as severe in the activity view.
-SEVERE = ("error", "high", "critical")
 
-# How long after a request a response still counts as its answer.
-ANSWER_DEADLINE = timedelta(minutes=10)
+@dataclass(frozen=True)
+class LiveView(ABC):
+    """A result table, its state and its checkpoint, all under one folder.
 
+    Flow and request ids say nothing about time, so their views search all of history for them. If
+    such ids are known to die within some period, `id_lifetime` limits the search to it.
+    """
 
-class LiveView(ABC):
-    """A result table, its state and its checkpoint, all under one folder."""
+    spark: SparkSession
+    folder: str
+    namespace: str = DEFAULT_NAMESPACE
+    partitioning: Partitioning = Partitioning.DAILY
+    id_lifetime: timedelta | None = None
 
-    result_layout: Layout
+    result_layout: ClassVar[Layout]
 
-    def __init__(self, spark: SparkSession, folder: str, namespace: str = DEFAULT_NAMESPACE) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.namespace = namespace
-        self.result = ParquetTable(spark, f"{folder}/result", self.result_layout)
+    @property
+    def result(self) -> Table:
+        return self._table("result", self.result_layout)
 
     def start(self, messages: DataFrame, trigger: Trigger = PERIODIC) -> StreamingQuery:
         """Follow `messages`, going on from where an earlier run in this folder stopped."""
@@ -57,234 +51,33 @@ class LiveView(ABC):
 
     @abstractmethod
     def extract(self, messages: DataFrame) -> DataFrame:
-        """The events that the view needs, with no more columns than it needs."""
+        """The rows that the view needs, with no more columns than it needs."""
 
     @abstractmethod
     def update(self, batch: DataFrame) -> None:
-        """Bring the result up to date with one batch of extracted events."""
+        """Bring the result up to date with one batch of extracted rows."""
+
+    def _results_near(self, spans: TimeSpans) -> DataFrame:
+        """The result rows that can share an id with events in `spans`."""
+        if self.id_lifetime is None:
+            return self.result.read()
+        return self.result.read(spans.widened(self.id_lifetime, self.id_lifetime))
+
+    def _table(self, name: str, layout: Layout) -> Table:
+        return ParquetTable(self.spark, f"{self.folder}/{name}", layout, self.partitioning)
 
 
 class LedgerView(LiveView):
     """A view that remembers the first delivery of every event."""
 
-    ledger_layout: Layout
+    ledger_layout: ClassVar[Layout]
 
     @property
-    def ledger(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/ledger", self.ledger_layout)
-
-    def record(self, batch: DataFrame) -> set[date]:
-        """Add the batch's unseen events to the ledger, and return the days of the batch."""
-        days = days_of(batch, "event_time")
-        self.ledger.append_new(first_per_key(batch, self.ledger_layout.key), days)
-        return days
-
-
-class ActivityCounts(LedgerView):
-    """Events and severe events per five minutes, tenant and type."""
-
-    ledger_layout = ACTIVITY_EVENTS.narrowed_to("event_type", "severity")
-    result_layout = Layout.of(
-        ("window_start", "tenant_id", "event_type"),
-        window_start="timestamp",
-        tenant_id="string",
-        event_type="string",
-        event_count="bigint",
-        severe_count="bigint",
-    )
-
-    def extract(self, messages: DataFrame) -> DataFrame:
-        return activity_events(messages, self.ledger_layout.values)
-
-    def update(self, batch: DataFrame) -> None:
-        events = self.ledger.read(self.record(batch))
-        window = F.window("event_time", "5 minutes")["start"].alias("window_start")
-        counts = events.groupBy(window, "tenant_id", "event_type").agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("severity").isin(*SEVERE)).alias("severe_count"),
-        )
-        self.result.overwrite_days(counts)
-
-
-class ModelErrorRates(LedgerView):
-    """Error rate and mean latency per model, over an hour that slides by a quarter of an hour."""
-
-    ledger_layout = RESPONSES.narrowed_to("vendor", "model", "http_status", "end_to_end_ms")
-    result_layout = Layout.of(
-        ("window_start", "vendor", "model"),
-        window_start="timestamp",
-        vendor="string",
-        model="string",
-        requests="bigint",
-        errors="bigint",
-        error_rate="double",
-        mean_latency_ms="double",
-    )
-
-    def extract(self, messages: DataFrame) -> DataFrame:
-        return response_events(messages, self.ledger_layout.values, self.namespace)
-
-    def update(self, batch: DataFrame) -> None:
-        # The last windows of a day reach into the next one.
-        window_days = widen(self.record(batch), before=1)
-        responses = self.ledger.read(widen(window_days, after=1))
-        window = F.window("event_time", "1 hour", "15 minutes")["start"].alias("window_start")
-        requests, errors = F.count("*"), F.count_if(is_http_error())
-        rates = responses.groupBy(window, "vendor", "model").agg(
-            requests.alias("requests"),
-            errors.alias("errors"),
-            (errors / requests).alias("error_rate"),
-            F.avg("end_to_end_ms").alias("mean_latency_ms"),
-        )
-        self.result.overwrite_days(rates.where(on_days("window_start", window_days)))
-
-
-class FlowTotals(LedgerView):
-    """Running tokens and cost of each flow, with the status of its latest response."""
-
-    ledger_layout = RESPONSES.narrowed_to("flow_id", "status", "total_tokens", *BILLING_COLUMNS)
-    result_layout = Layout.of(
-        ("first_time", "tenant_id", "flow_id"),
-        tenant_id="string",
-        flow_id="string",
-        requests="bigint",
-        total_tokens="bigint",
-        billed_usd="double",
-        first_time="timestamp",
-        last_time="timestamp",
-        last_status="string",
-    )
-
-    def extract(self, messages: DataFrame) -> DataFrame:
-        return response_events(messages, self.ledger_layout.values, self.namespace)
-
-    def update(self, batch: DataFrame) -> None:
-        days = self.record(batch)
-        flow = ("tenant_id", "flow_id")
-        touched = batch.where(is_filled("flow_id")).select(*flow).distinct()
-        with cached(lookup(self.result.read(), touched, flow, "left_semi")) as outdated:
-            days |= _days_spanned(self.ledger.days(), outdated, "first_time", "last_time")
-            responses = lookup(self.ledger.read(days), touched, flow, "left_semi")
-            latest = F.struct("event_time", "response_event_id")
-            totals = responses.groupBy(*flow).agg(
-                F.count("*").alias("requests"),
-                F.sum("total_tokens").alias("total_tokens"),
-                F.sum(billed_cost()).alias("billed_usd"),
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-                F.max_by("status", latest).alias("last_status"),
-            )
-            self.result.replace_rows(outdated, totals)
-
-
-class UserSessions(LedgerView):
-    """Each user's sessions. A late event can extend a session or join two into one."""
-
-    ledger_layout = ACTIVITY_EVENTS.narrowed_to("user_id", "event_type")
-    result_layout = Layout.of(
-        ("session_end", *USER),
-        tenant_id="string",
-        user_id="string",
-        session_start="timestamp",
-        session_end="timestamp",
-        event_count="bigint",
-        type_count="bigint",
-    )
-
-    def extract(self, messages: DataFrame) -> DataFrame:
-        return activity_events(messages, self.ledger_layout.values)
-
-    def update(self, batch: DataFrame) -> None:
-        days = self.record(batch)
-        active = batch.where(is_filled("user_id"))
-        touched = active.groupBy(*USER).agg(F.min("event_time").alias("since"))
-        first_day = min(widen(days, before=1))
-        recent = self.result.read([day for day in self.result.days() if day >= first_day])
-        in_reach = F.col("session_end") >= shift("since", -IDLE_GAP)
-        with cached(lookup(recent, touched, USER).where(in_reach)) as outdated:
-            days |= _days_spanned(self.ledger.days(), outdated, "session_start", "session_end")
-            redo_from = F.min(F.least("since", "session_start")).alias("since")
-            redo = stack(touched, outdated).groupBy(*USER).agg(redo_from)
-            events = lookup(self.ledger.read(days), redo, USER)
-            sessions = user_sessions(events.where(F.col("event_time") >= F.col("since")))
-            self.result.replace_rows(outdated, sessions)
-
-
-class RequestAnswers(LedgerView):
-    """Each request with its earliest timely response, whichever of the two arrives first."""
-
-    ledger_layout = Layout.of(
-        (*RESPONSES.key, "request_event_id"), **RESPONSES.narrowed_to("request_event_id").types
-    )
-    result_layout = Layout.of(
-        ("request_time", *REQUEST_KEY),
-        tenant_id="string",
-        request_event_id="string",
-        request_time="timestamp",
-        model="string",
-        answered="boolean",
-        response_event_id="string",
-        response_time="timestamp",
-    )
-
-    def extract(self, messages: DataFrame) -> DataFrame:
-        request, response = (family.event_type(self.namespace) for family in (REQUEST, RESPONSE))
-        columns = (*self.ledger_layout.columns, "model")
-        events = read_events(messages, RESPONSE.pick(columns), [request, response])
-        is_request = F.col("event_type") == request
-        usable = events.dropna(subset=REQUEST_KEY).where(is_request | F.isnotnull("response_event_id"))
-        return usable.select(*columns, *ARRIVAL, is_request.alias("is_request"))
-
-    def update(self, batch: DataFrame) -> None:
-        self.record(batch.where(~F.col("is_request")))
-        touched = batch.select(*REQUEST_KEY).distinct()
-        arrived = batch.where("is_request").withColumnRenamed("event_time", "request_time")
-        with cached(lookup(self.result.read(), touched, REQUEST_KEY, "left_semi")) as outdated:
-            # Known requests have no arrival, which sorts them before their redeliveries.
-            firsts = first_per_key(stack(outdated, arrived), REQUEST_KEY)
-            with cached(firsts.select(*REQUEST_KEY, "request_time", "model")) as requests:
-                responses = self.ledger.read(widen(days_of(requests, "request_time"), after=1))
-                self.result.replace_rows(outdated, self._pair(requests, responses))
-
-    @staticmethod
-    def _pair(requests: DataFrame, responses: DataFrame) -> DataFrame:
-        timely = F.col("event_time").between(
-            F.col("request_time"), shift("request_time", ANSWER_DEADLINE)
-        )
-        candidates = lookup(responses, requests, REQUEST_KEY).where(timely)
-        order = (F.asc_nulls_last("event_time"), "response_event_id")
-        return first_per_key(stack(requests, candidates), REQUEST_KEY, order).withColumns(
-            {"answered": F.isnotnull("event_time"), "response_time": F.col("event_time")}
-        )
-
-
-class CurrentCatalogue(LiveView):
-    """The tools in each proxy server's latest hour. The result is all the state it needs."""
-
-    result_layout = Layout.of(
-        ("snapshot_at", "server_id", "tool_name"),
-        server_id="string",
-        tool_name="string",
-        snapshot_at="timestamp",
-        schema_bytes="int",
-    )
-
-    def extract(self, messages: DataFrame) -> DataFrame:
-        offers = offered_tools(messages, [TOOL_CATALOGUE], self.namespace)
-        from_proxy = offers.where(F.col("observed_by") == PROXY)
-        return from_proxy.select(*self.result_layout.columns, *OFFER_ORDER)
-
-    def update(self, batch: DataFrame) -> None:
-        touched = batch.select("server_id").distinct()
-        outdated = lookup(self.result.read(), touched, ["server_id"], "left_semi")
-        offers = stack(outdated, batch)
-        newest = offers.groupBy("server_id").agg(F.max("snapshot_at").alias("snapshot_at"))
-        current = lookup(offers, newest, ["server_id", "snapshot_at"], "left_semi")
-        # Known offers have no arrival, which sorts them before new ones of the same hour.
-        self.result.replace_rows(outdated, first_per_key(current, self.result_layout.key, OFFER_ORDER))
-
-
-def _days_spanned(days: Collection[date], rows: DataFrame, start: str, end: str) -> set[date]:
-    """Those of `days` that lie from the earliest `start` to the latest `end` of `rows`."""
-    first, last = rows.agg(utc_date(F.min(start)), utc_date(F.max(end))).first()
-    return {day for day in days if first and first <= day <= last}
+    def ledger(self) -> Table:
+        return self._table("ledger", self.ledger_layout)
+
+    def record(self, events: DataFrame) -> TimeSpans:
+        """Add the unseen `events` to the ledger, and return the spans of all of them."""
+        if spans := TimeSpans.of(events, "event_time"):
+            self.ledger.append(self.ledger.unseen(events, spans))
+        return spans

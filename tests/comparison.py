@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB statement over the same folder of tables."""
+"""Compare Spark results with expected rows, such as those of a DuckDB statement."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ JSON_COLUMNS = ("payload", "findings", "tags")
 
 
 def run_sql(data_dir: str | Path, sql: str) -> list[dict]:
+    """The rows of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
@@ -27,13 +28,20 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def values(frame: DataFrame, *columns: str) -> list:
+    """The values of one column, or tuples of several, in sorted order with nulls first."""
+    rows = [tuple(row.values()) for row in records(frame.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order, with a relative tolerance for floating-point sums."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_in_order(actual), _in_order(expected), strict=True):
         assert got.keys() == wanted.keys(), got.keys() ^ wanted.keys()
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"{wrong} in {wanted}"
+        wrong = {name: value for name, value in got.items() if not _same(value, wanted[name])}
+        assert not wrong, f"got {wrong} for {wanted}"
 
 
 def _same(got, wanted) -> bool:
@@ -43,13 +51,18 @@ def _same(got, wanted) -> bool:
 
 
 def _in_order(rows: list[dict]) -> list[dict]:
-    def canonical(name, value):
-        if name in JSON_COLUMNS and isinstance(value, str):
-            return json.dumps(json.loads(value), sort_keys=True)
-        return value
+    def exact_values(row: dict) -> list[tuple]:
+        exact = (None if isinstance(row[name], float) else row[name] for name in sorted(row))
+        return [(value is not None, value) for value in exact]
 
-    def exact_values(row):
-        values = (row[name] for name in sorted(row))
-        return [(0,) if value is None or isinstance(value, float) else (1, value) for value in values]
+    canonical = ({name: _canonical(name, value) for name, value in row.items()} for row in rows)
+    return sorted(canonical, key=exact_values)
 
-    return sorted(({k: canonical(k, v) for k, v in row.items()} for row in rows), key=exact_values)
+
+def _canonical(name: str, value):
+    if name not in JSON_COLUMNS or not isinstance(value, str):
+        return value
+    try:
+        return json.dumps(json.loads(value), sort_keys=True)
+    except json.JSONDecodeError:
+        return value

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygate.functions.nulls import or_zero
+
 # The three parts of a request's cost that the gateway classes as waste.
 WASTE_COLUMNS = (
     "projected_direct_payload_waste_usd",
@@ -21,16 +23,6 @@ BILLING_COLUMNS = ("cache_aware_total_cost_usd", "total_cost_usd")
 USD_TOLERANCE = 1e-9
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value, with null as 0."""
-    return F.coalesce(value, F.lit(0))
-
-
-def sum_or_zero(value: Column | str) -> Column:
-    """An aggregate sum that is 0, not null, for a group without values."""
-    return or_zero(F.sum(value))
-
-
 def billed_cost() -> Column:
     """What a request was billed: the cache-aware total, or else the cache-blind one."""
     return F.coalesce(*BILLING_COLUMNS)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import call_failed, context_tokens, qualified_tool_name
+from tallygate.functions.nulls import not_null
 from tallygate.functions.numbers import INT_MAX
 from tallygate.workspace import cached
 
@@ -39,7 +40,7 @@ class Predictor(ABC):
     def train(cls, rows: DataFrame, path: str) -> Self:
         """Fit to those of `rows` that have a label, and save the result at the new `path`."""
         features = (value.alias(name) for name, value in cls._features().items())
-        labelled = rows.select(cls._label().alias("label"), *features).dropna(subset="label")
+        labelled = rows.select(cls._label().alias("label"), *features).where(not_null("label"))
         with cached(labelled) as examples:
             if not (count := examples.count()):
                 return cls(None)
@@ -167,7 +168,7 @@ class ToolFailureRisk(Predictor):
         return {
             "tool": tool,
             "server": F.substring_index(tool, "__", 1),
-            "via_proxy": F.isnotnull("server_id"),
+            "via_proxy": not_null("server_id"),
         }
 
     @classmethod

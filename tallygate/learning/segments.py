@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions.nulls import not_null
 from tallygate.workspace import materialize
 
 FEATURES = ("log_prompt", "log_completion", "tool_share")
@@ -18,7 +19,7 @@ _LEAST_SPREAD = 1e-9
 def agent_profiles(responses: DataFrame) -> DataFrame:
     """Each agent's typical prompt size, answer size and share of answers that call tools."""
     sized = (F.col("prompt_tokens") >= 0) & (F.col("completion_tokens") >= 0)
-    agents = responses.where(F.isnotnull("agent_id") & sized).groupBy("tenant_id", "agent_id")
+    agents = responses.where(not_null("agent_id") & sized).groupBy("tenant_id", "agent_id")
     return agents.agg(
         F.avg(F.log1p("prompt_tokens")).alias("log_prompt"),
         F.avg(F.log1p("completion_tokens")).alias("log_completion"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.measures import USD_TOLERANCE, or_zero
+from tallygate.functions.measures import USD_TOLERANCE
+from tallygate.functions.nulls import not_null, or_zero
 from tallygate.functions.times import utc_date
 from tallygate.reports.spend import daily_spend
 
@@ -21,7 +22,7 @@ def token_prices(responses: DataFrame) -> DataFrame:
     xc, yc = F.sum(prompt * cost), F.sum(completion * cost)
     determinant = xx * yy - xy * xy
     per_million = F.when(determinant > _LEAST_INDEPENDENCE * xx * yy, 1e6 / determinant)
-    priced = responses.dropna(subset=["model_pricing_version", *amounts])
+    priced = responses.where(not_null("model_pricing_version", *amounts))
     return priced.groupBy("vendor", "model", "model_pricing_version").agg(
         F.count("*").alias("requests"),
         ((xc * yy - yc * xy) * per_million).alias("input_usd_per_million"),

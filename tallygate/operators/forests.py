@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.measures import or_zero
+from tallygate.functions.nulls import not_null, or_zero
 from tallygate.operators.joins import lookup
 from tallygate.operators.small_groups import TASK_LIMIT, split_by_size
 from tallygate.workspace import LoopState, materialize
@@ -35,7 +35,7 @@ def trace_forest(nodes: DataFrame, group: Sequence[str], task_limit: int = TASK_
     start = nodes.withColumnRenamed("parent", "up").withColumns(
         {
             "root": F.col("node"),
-            "orphaned": F.col("up").isNotNull(),
+            "orphaned": not_null("up"),
             "path_nodes": F.lit(1).cast("bigint"),
             "path_weight": F.col("weight"),
             "subtree_nodes": F.lit(1).cast("bigint"),
@@ -47,16 +47,16 @@ def trace_forest(nodes: DataFrame, group: Sequence[str], task_limit: int = TASK_
     if large is not None:
         state = state.unionByName(_double_by_joins(large, group))
     traced = [name for name in start.columns if name not in (*nodes.columns, "up")]
-    rooted = F.col("up").isNull()
+    rooted = F.isnull("up")
     return state.withColumns({name: F.when(rooted, F.col(name)) for name in traced}).drop("up")
 
 
 def _double_by_joins(state: DataFrame, group: Sequence[str]) -> DataFrame:
     loop = LoopState()
-    climbing, before = state.where(F.isnotnull("up")).count(), None
+    climbing, before = state.where(not_null("up")).count(), None
     while climbing not in (0, before):
         state = loop.advance(_double(state, group))
-        climbing, before = state.where(F.isnotnull("up")).count(), climbing
+        climbing, before = state.where(not_null("up")).count(), climbing
     return state
 
 
@@ -66,13 +66,13 @@ def _double(state: DataFrame, group: Sequence[str]) -> DataFrame:
     path = F.struct("up", "root", "orphaned", "path_nodes", "path_weight").alias("above")
     ancestors = state.select(*group, F.col("node").alias("_target"), path)
     descendants = (
-        state.where(F.isnotnull("up"))
+        state.where(not_null("up"))
         .groupBy(*group, F.col("up").alias("node"))
         .agg(F.sum("subtree_nodes").alias("_nodes"), F.sum("subtree_weight").alias("_weight"))
     )
     joined = lookup(climbers, descendants, [*group, "node"], "left")
     joined = lookup(joined, ancestors, [*group, "_target"], "left")
-    above = F.when(F.isnotnull("up"), F.col("above"))
+    above = F.when(not_null("up"), F.col("above"))
     return joined.withColumns(
         {
             "up": above["up"],

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.json_text import END_MARK, json_or_null, parse_framed, unframe
+from tallygate.functions.nulls import not_null
 from tallygate.functions.numbers import finite_or_null
 from tallygate.functions.times import epoch_time, parse_time
 from tallygate.model.events import ANY_JSON, Field
@@ -33,7 +34,7 @@ def read_fields(rows: DataFrame, text: str, fields: Iterable[Field]) -> DataFram
     parsed = _with_document(rows, F.col(text), _struct_type([*leaves, ((END_MARK,), "string")]))
     return parsed.select(
         "*",
-        F.col("_document").isNotNull().alias("readable"),
+        not_null("_document").alias("readable"),
         *(_field_value(field, text).alias(field.column) for field in fields),
     ).drop("_document")
 
@@ -57,7 +58,7 @@ def explode_entries(rows: DataFrame, text: str) -> DataFrame:
     )
     others = [name for name in rows.columns if name != text]
     return (
-        _with_document(rows.where(F.col(text).isNotNull()), tagged, "map<string, string>")
+        _with_document(rows.where(not_null(text)), tagged, "map<string, string>")
         .select(*others, F.inline(_last_entries(F.col("_document"))))
         .select(
             *others,

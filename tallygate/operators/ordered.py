@@ -16,6 +16,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygate.functions.nulls import not_null
 from tallygate.functions.times import floor_time
 from tallygate.operators.joins import stack
 
@@ -40,13 +41,13 @@ def neighbour_pairs(
     paired = rows.withColumn("_slot", slot).withColumns(
         {"previous": previous.over(in_slot), "_closes": F.lead("_slot").over(in_slot).isNull()}
     )
-    opens = F.col("previous").isNull()
+    opens = F.isnull("previous")
     across_slots = (
         paired.where(opens | F.col("_closes"))
         .withColumns({"_opens": opens, "previous": previous.over(in_key)})
         .where("_opens")
     )
-    pairs = stack(paired, across_slots).where(F.col("previous").isNotNull())
+    pairs = stack(paired, across_slots).where(not_null("previous"))
     return pairs.select(*rows.columns, "previous")
 
 
@@ -74,7 +75,7 @@ def running(
         slotted.groupBy(*key, "_slot")
         .agg(aggregate(value).alias(value))
         .withColumns({value: aggregate(value).over(earlier_slots), "_opening": F.lit(True)})
-        .where(F.col(value).isNotNull())
+        .where(not_null(value))
     )
     so_far = (
         Window.partitionBy(*key, "_slot")
@@ -82,7 +83,7 @@ def running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = stack(slotted, openings).withColumn(value, aggregate(value).over(so_far))
-    return totals.where(F.col("_opening").isNull()).select(*rows.columns)
+    return totals.where(F.isnull("_opening")).select(*rows.columns)
 
 
 def asof_join(
@@ -98,6 +99,6 @@ def asof_join(
     timeline = stack(
         left.withColumns({"_time": F.col(left_time), "_is_left": F.lit(True)}),
         right.select(*key, F.col(right_time).alias("_time"), F.lit(False).alias("_is_left"), match),
-    ).dropna(subset=list(key))
+    ).where(not_null(*key))
     carried = running(timeline, key, ["_time", "_is_left"], time_slot("_time"), "match", F.max)
-    return carried.where(F.col("_is_left") & F.isnotnull("match")).select(*left.columns, "match")
+    return carried.where(F.col("_is_left") & not_null("match")).select(*left.columns, "match")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import WASTE_COLUMNS, breaks_cost_bound
+from tallygate.functions.nulls import not_null
 from tallygate.functions.text import empty_to_null, uuid_or_null
 from tallygate.model.events import DEFAULT_NAMESPACE, DIMENSIONS, REQUEST, RESPONSE
 from tallygate.model.tables import RESPONSES
@@ -24,7 +25,7 @@ _CLEANERS = {"token_id": uuid_or_null, "owner_sub": empty_to_null}
 
 def response_rejection() -> Column:
     """Why a response can't be stored, or null. Empty ids are still ids."""
-    keyless = F.col("tenant_id").isNull() | F.col("response_event_id").isNull()
+    keyless = F.isnull("tenant_id") | F.isnull("response_event_id")
     return F.when(keyless, MISSING_KEY).when(breaks_cost_bound(), COST_BOUND)
 
 
@@ -66,12 +67,12 @@ def enrich_from_requests(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE
     Older gateways put vendor, model, workflow and application on the request only.
     """
     requests = read_events(messages, REQUEST.fields, [REQUEST.event_type(namespace)])
-    first_requests = first_per_key(requests.dropna(subset=REQUEST_KEY), REQUEST_KEY)
+    first_requests = first_per_key(requests.where(not_null(*REQUEST_KEY)), REQUEST_KEY)
     asked = first_requests.select(*REQUEST_KEY, F.struct(*DIMENSIONS).alias("request"))
     responses = distinct_responses(messages, ["request_event_id", *DIMENSIONS], namespace)
     return lookup(responses, asked, REQUEST_KEY, "left").select(
         *RESPONSES.key,
         "request_event_id",
-        F.col("request").isNotNull().alias("has_request"),
+        not_null("request").alias("has_request"),
         *(F.coalesce(name, f"request.{name}").alias(name) for name in DIMENSIONS),
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions.nulls import not_null
 from tallygate.model.tables import ARRIVAL, MESSAGES
 
 GATEWAY_FEED, ACTIVITY_FEED = "gateway", "activity"
@@ -14,17 +15,17 @@ GATEWAY_FEED, ACTIVITY_FEED = "gateway", "activity"
 
 def screen(events: DataFrame, columns: Sequence[str], rejection: Column) -> DataFrame:
     """Select `columns`, the arrival order and `reason`. Rejected rows also keep their `message`."""
-    message = F.when(F.col("reason").isNotNull(), F.struct(*MESSAGES.columns))
+    message = F.when(not_null("reason"), F.struct(*MESSAGES.columns))
     judged = events.withColumn("reason", rejection)
     return judged.select(*columns, *ARRIVAL, "reason", message.alias("message"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened rows that passed."""
-    return screened.where(F.col("reason").isNull()).drop("reason", "message")
+    return screened.where(F.isnull("reason")).drop("reason", "message")
 
 
 def rejected(screened: DataFrame, feed: str) -> DataFrame:
     """The screened rows that failed, as rows of the quarantine table."""
-    failed = screened.where(F.col("reason").isNotNull())
+    failed = screened.where(not_null("reason"))
     return failed.select(F.lit(feed).alias("feed"), "reason", "message.*")

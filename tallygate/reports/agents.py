@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import billed_cost, context_tokens
+from tallygate.functions.nulls import not_null
 from tallygate.functions.text import is_filled
 from tallygate.model.tables import RESPONSE_ORDER
 from tallygate.operators.components import connected_components
@@ -17,8 +18,8 @@ from tallygate.workspace import materialize
 
 def agent_totals(responses: DataFrame) -> DataFrame:
     """Requests, flows, tokens, cost and last activity per agent, under its latest known name."""
-    recency = F.when(F.isnotnull("agent_name"), F.struct(*RESPONSE_ORDER))
-    agents = responses.dropna(subset="agent_id").groupBy("tenant_id", "agent_id")
+    recency = F.when(not_null("agent_name"), F.struct(*RESPONSE_ORDER))
+    agents = responses.where(not_null("agent_id")).groupBy("tenant_id", "agent_id")
     return agents.agg(
         F.max_by("agent_name", recency).alias("agent_name"),
         F.count("*").alias("requests"),
@@ -34,11 +35,11 @@ def workflow_drift(responses: DataFrame) -> DataFrame:
     """How often each declared workflow is contradicted, and by which inferred one most often."""
     declaration = ("tenant_id", "workflow_declared")
     pairs = (
-        responses.dropna(subset="workflow_declared")
+        responses.where(not_null("workflow_declared"))
         .groupBy(*declaration, "workflow_inferred")
         .agg(F.count("*").alias("declared"), F.count_if("workflow_drift").alias("drifted"))
     )
-    contradicts = (F.col("drifted") > 0) & F.isnotnull("workflow_inferred")
+    contradicts = (F.col("drifted") > 0) & not_null("workflow_inferred")
     most_frequent_first = F.when(contradicts, F.struct(-F.col("drifted"), "workflow_inferred"))
     return pairs.groupBy(*declaration).agg(
         F.sum("declared").alias("declared"),
@@ -52,7 +53,7 @@ def agent_drift(responses: DataFrame) -> DataFrame:
     """How often a declared agent is contradicted, per source of the declaration."""
     declared, drifted = F.count("*"), F.count_if("agent_drift")
     drifted_agent = F.when(F.col("agent_drift"), F.col("agent_declared"))
-    sources = responses.dropna(subset="agent_declared").groupBy("tenant_id", "drift_source")
+    sources = responses.where(not_null("agent_declared")).groupBy("tenant_id", "drift_source")
     return sources.agg(
         declared.alias("declared"),
         drifted.alias("drifted"),
@@ -64,7 +65,7 @@ def agent_drift(responses: DataFrame) -> DataFrame:
 def context_growth(responses: DataFrame) -> DataFrame:
     """How the whole input, cached or not, grows from turn to turn in each conversation."""
     conversation = ("tenant_id", "conversation_id")
-    turns = responses.where(is_filled("conversation_id") & F.isnotnull("prompt_tokens")).select(
+    turns = responses.where(is_filled("conversation_id") & not_null("prompt_tokens")).select(
         *conversation, *RESPONSE_ORDER, context_tokens().alias("context")
     )
     slot = time_slot("event_time")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import qualified_tool_name
+from tallygate.functions.nulls import not_null
 from tallygate.model.events import GATEWAY, PROXY
 from tallygate.model.tables import TOOL_CALLS
 from tallygate.operators.joins import lookup
@@ -24,7 +25,7 @@ def never_called(catalogue: DataFrame, calls: DataFrame) -> DataFrame:
     observer = F.col("observed_by")
     party = F.when(observer == PROXY, F.col("server_id"))
     party = party.when(observer == GATEWAY, F.col("tenant_id"))
-    offered = catalogue.withColumn("offered_by", party).dropna(subset="offered_by")
+    offered = catalogue.withColumn("offered_by", party).where(not_null("offered_by"))
     offers = offered.groupBy(*_OFFER).agg(
         F.count_distinct("snapshot_at").alias("hours_offered"),
         F.min("snapshot_at").alias("first_offered"),
@@ -62,14 +63,14 @@ def snapshot_changes(catalogue: DataFrame) -> DataFrame:
     return (
         lookup(listed, snapshots, _SNAPSHOT, "left")
         .select("server_id", "tool_name", size, sides)
-        .dropna(subset=["previous_at", "snapshot_at"])
+        .where(not_null("previous_at", "snapshot_at"))
         .groupBy(*_SNAPSHOT, "tool_name", "previous_at")
         .agg(
             kind.when(old_bytes != new_bytes, "resized").alias("change_kind"),
             old_bytes.alias("old_bytes"),
             new_bytes.alias("new_bytes"),
         )
-        .dropna(subset="change_kind")
+        .where(not_null("change_kind"))
     )
 
 
@@ -85,7 +86,7 @@ def unlisted_calls(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def _server_listings(catalogue: DataFrame) -> DataFrame:
     """The rows in which a proxy server lists its tools for all tenants."""
-    shared = (F.col("observed_by") == PROXY) & F.isnull("tenant_id") & F.isnotnull("server_id")
+    shared = (F.col("observed_by") == PROXY) & F.isnull("tenant_id") & not_null("server_id")
     return catalogue.where(shared)
 
 

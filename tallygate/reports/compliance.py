@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.measures import sum_or_zero
+from tallygate.functions.nulls import not_null, sum_or_zero
 from tallygate.functions.times import micros_between, utc_date
 from tallygate.model.events import RISKS
 from tallygate.model.tables import RESPONSE_ORDER
@@ -28,7 +28,7 @@ def findings_by_category(calls: DataFrame, responses: DataFrame) -> DataFrame:
     findings = in_results.union(responses.select(F.lit("response"), "tenant_id", "tags"))
     count = F.when(F.col("value_kind") == "number", F.col("value_text").try_cast("int"))
     entries = explode_entries(findings, "findings")
-    counts = entries.withColumn("count", count).dropna(subset="count")
+    counts = entries.withColumn("count", count).where(not_null("count"))
     return counts.groupBy("origin", "tenant_id", F.col("key_name").alias("category")).agg(
         F.sum("count").alias("finding_count"), F.count("*").alias("row_count")
     )
@@ -51,7 +51,7 @@ def daily_risk(responses: DataFrame) -> DataFrame:
 def framework_summary(activity: DataFrame) -> DataFrame:
     """Events, subjects and users per tenant, compliance framework and severity."""
     frameworks = F.explode(F.array_distinct("frameworks"))
-    tagged = activity.withColumn("framework", frameworks).dropna(subset="framework")
+    tagged = activity.withColumn("framework", frameworks).where(not_null("framework"))
     return tagged.groupBy("tenant_id", "framework", "severity").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("subject").alias("subject_count"),
@@ -70,11 +70,11 @@ def events_by_model(
     group = ("tenant_id", "model", "source_app")
     is_severe = F.col("severity").isin(*SEVERE)
     raised = (
-        activity.where(F.col("event_type").startswith(type_prefix) & F.isnotnull("request_id"))
+        activity.where(F.col("event_type").startswith(type_prefix) & not_null("request_id"))
         .groupBy("tenant_id", F.col("request_id").alias("request_event_id"))
         .agg(F.count("*").alias("events"), F.count_if(is_severe).alias("severe"))
     )
-    answers = responses.dropna(subset="request_event_id")
+    answers = responses.where(not_null("request_event_id"))
     owners = first_per_key(answers, REQUEST_KEY, RESPONSE_ORDER)
     flagged = owners.join(raised, list(REQUEST_KEY)).select(*group, "events", "severe")
     return stack(responses.select(*group), flagged).groupBy(*group).agg(
@@ -91,7 +91,7 @@ def document_funnel(activity: DataFrame, type_prefix: str = DOCUMENT_PREFIX) ->
     A stage is reached by its earliest event at or after the stage before it.
     """
     document = ["tenant_id", "subject"]
-    events = activity.dropna(subset="subject")
+    events = activity.where(not_null("subject"))
 
     def stage(name: str) -> DataFrame:
         of_stage = events.where(F.col("event_type") == type_prefix + name)
@@ -100,7 +100,7 @@ def document_funnel(activity: DataFrame, type_prefix: str = DOCUMENT_PREFIX) ->
     documents = stack(stage("uploaded"), stage("failed")).groupBy(document).agg(
         F.min("uploaded").alias("uploaded"), F.max("failed").alias("failed")
     )
-    documents = documents.dropna(subset="uploaded")
+    documents = documents.where(not_null("uploaded"))
     for previous, name in (("uploaded", "processed"), ("processed", "indexed")):
         in_turn = lookup(stage(name), documents, document).where(F.col(name) >= F.col(previous))
         times = [column for column in in_turn.columns if column not in document]

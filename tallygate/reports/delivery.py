@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions.nulls import not_null
 from tallygate.functions.times import micros, micros_between, utc_hour
 from tallygate.model.tables import TOOL_CALLS
 from tallygate.operators.dedupe import first_per_key
@@ -58,7 +59,7 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     """
     event = ["event_type", "event_id"]
     body = F.unhex(F.sha2("msg_value", 256)).alias("body")
-    events = read_events(messages).dropna(subset=event)
+    events = read_events(messages).where(not_null(*event))
     copies = materialize(events.select(*event, "event_time", "msg_time", body))
     # Distinct counts multiply the rows that they shuffle, so single deliveries are set aside first.
     repeated = copies.groupBy(event).count().where(F.col("count") > 1).select(event)

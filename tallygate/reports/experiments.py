@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import billed_cost
+from tallygate.functions.nulls import not_null
 from tallygate.operators.joins import lookup
 
 EXPERIMENT = ("tenant_id", "experiment_id")
@@ -17,7 +18,7 @@ _Z_95 = 1.96
 
 def variant_results(responses: DataFrame) -> DataFrame:
     """Success rate and mean score, latency and cost of every variant."""
-    arms = responses.dropna(subset="experiment_id").groupBy(*ARM)
+    arms = responses.where(not_null("experiment_id")).groupBy(*ARM)
     return arms.agg(
         F.count("*").alias("requests"),
         (F.count_if(F.col("status") == "success") / F.count("*")).alias("success_rate"),
@@ -29,7 +30,7 @@ def variant_results(responses: DataFrame) -> DataFrame:
 
 def variant_lift(responses: DataFrame, control: str = "control") -> DataFrame:
     """Each variant's mean quality score against its control's, with Welch's standard error."""
-    scored = responses.dropna(subset=[*ARM, "clear_composite"])
+    scored = responses.where(not_null(*ARM, "clear_composite"))
     arms = scored.groupBy(*ARM).agg(
         F.struct(
             F.count("*").alias("n"),

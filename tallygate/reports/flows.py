@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.measures import billed_cost, call_failed, or_zero, sum_or_zero
+from tallygate.functions.measures import billed_cost, call_failed
+from tallygate.functions.nulls import not_null, or_zero, sum_or_zero
 from tallygate.functions.text import is_filled
 from tallygate.model.tables import FLOW, RESPONSE_ORDER
 from tallygate.operators.dedupe import top_per_key
@@ -42,7 +43,7 @@ def costliest(responses: DataFrame, count: int = 10) -> DataFrame:
         F.count("*").alias("requests"), billed.alias("billed_usd")
     )
     order = (F.round("billed_usd", 10).desc(), "flow_id")
-    top = top_per_key(flows.dropna(subset="billed_usd"), ["tenant_id"], order, count, "cost_rank")
+    top = top_per_key(flows.where(not_null("billed_usd")), ["tenant_id"], order, count, "cost_rank")
     tenants = responses.groupBy("tenant_id").agg(billed.alias("tenant_usd"))
     share = F.try_divide("billed_usd", "tenant_usd").alias("spend_share")
     return top.join(tenants, "tenant_id").select(
@@ -64,7 +65,7 @@ def step_lineage(responses: DataFrame, task_limit: int = TASK_LIMIT) -> DataFram
 
 def subtree_costs(responses: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """The cost of every step by itself and together with all the steps that it set off."""
-    steps = _trace_steps(responses, billed_cost(), task_limit).dropna(subset="root")
+    steps = _trace_steps(responses, billed_cost(), task_limit).where(not_null("root"))
     return steps.select(
         *FLOW,
         "step_id",
@@ -77,7 +78,7 @@ def subtree_costs(responses: DataFrame, task_limit: int = TASK_LIMIT) -> DataFra
 def critical_paths(responses: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     """The slowest chain of dependent steps in every flow. Negative latencies count as 0."""
     latency = F.greatest("end_to_end_ms", F.lit(0))
-    steps = _trace_steps(responses, latency, task_limit).dropna(subset="root")
+    steps = _trace_steps(responses, latency, task_limit).where(not_null("root"))
     slowest = F.min(F.struct(-F.col("path_weight"), "step_id", "path_nodes"))
     return steps.groupBy(*FLOW).agg(
         slowest["step_id"].alias("last_step_id"),
@@ -89,7 +90,7 @@ def critical_paths(responses: DataFrame, task_limit: int = TASK_LIMIT) -> DataFr
 
 def _trace_steps(responses: DataFrame, weight: Column, task_limit: int) -> DataFrame:
     """Trace the step trees. A step with several responses takes the parent of its earliest."""
-    in_steps = responses.where(is_filled("flow_id") & F.isnotnull("step_id"))
+    in_steps = responses.where(is_filled("flow_id") & not_null("step_id"))
     steps = in_steps.groupBy(*FLOW, F.col("step_id").alias("node")).agg(
         F.min_by("parent_step_id", F.struct(*RESPONSE_ORDER)).alias("parent"),
         sum_or_zero(weight).alias("weight"),

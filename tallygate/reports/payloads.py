@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygate.functions.nulls import not_null
 from tallygate.functions.times import utc_date
 from tallygate.model.events import (
     DEFAULT_NAMESPACE,
@@ -110,14 +111,14 @@ def _mistyped(messages: DataFrame, family: Family, namespace: str) -> DataFrame:
     mistyped = F.col("mistyped")
     return (
         patterns.select("*", F.explode(by_path).alias("field_path", "mistyped"))
-        .dropna(subset="mistyped")
+        .where(not_null("mistyped"))
         .groupBy(F.lit(family.name).alias("family"), "field_path")
         .agg(
             F.sum("messages").alias("present_count"),
             F.sum(F.when(mistyped, F.col("messages"))).alias("mistyped_count"),
             F.min(F.when(mistyped, F.col("first_id"))).alias("first_message_id"),
         )
-        .dropna(subset="mistyped_count")
+        .where(not_null("mistyped_count"))
     )
 
 

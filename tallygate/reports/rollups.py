@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.measures import billed_cost, call_failed, is_http_error, sum_or_zero
+from tallygate.functions.measures import billed_cost, call_failed, is_http_error
+from tallygate.functions.nulls import not_null, sum_or_zero
 from tallygate.functions.times import HOUR, floor_time, utc_date
 from tallygate.model.events import DIMENSIONS, OUTCOMES, SCORES
 from tallygate.model.tables import Layout
@@ -70,7 +71,7 @@ def response_rollup(
     }
     scores = [f"clear_{score}" for score in SCORES]
     score_sums = {name: F.col(name) for name in scores}
-    score_counts = {f"{name}_count": tally(F.isnotnull(name)) for name in scores}
+    score_counts = {f"{name}_count": tally(not_null(name)) for name in scores}
     bucketed = responses.select(_start("event_time", bucket), "*")
     group = [bucketed.columns[0], "tenant_id", *dimensions]
     percentiles = {"p50_ms": 0.5, "p95_ms": 0.95}
@@ -102,7 +103,7 @@ def tenant_overview(
 
     def daily(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
         day = utc_date(time).alias("event_date")
-        days = rows.dropna(subset="tenant_id").groupBy("tenant_id", day)
+        days = rows.where(not_null("tenant_id")).groupBy("tenant_id", day)
         return days.agg(*(measure.alias(name) for name, measure in measures.items()))
 
     rows, users = F.count("*"), F.count_distinct("user_id")

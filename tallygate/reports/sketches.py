@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.functions.nulls import not_null
 from tallygate.functions.text import is_filled
 from tallygate.functions.times import DAY, floor_time, start_of, utc_date
 from tallygate.model.tables import Layout
@@ -52,7 +53,7 @@ def active_users(sketches: DataFrame) -> DataFrame:
         F.max(own_day).alias("daily_users"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("weekly_users"),
     )
-    return estimates.dropna(subset="daily_users")
+    return estimates.where(not_null("daily_users"))
 
 
 def latency_percentiles(responses: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def heavy_tokens(responses: DataFrame, calls: DataFrame, share: float = 0.001) -
     keeps the last task small on a cluster of any size.
     """
     token = ["tenant_id", "token_id"]
-    uses = stack(responses.select(token), calls.select(token)).dropna(subset="token_id")
+    uses = stack(responses.select(token), calls.select(token)).where(not_null("token_id"))
     tracked, reported = F.lit(math.ceil(14 / share)), F.lit(math.ceil(2 / share))
     sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.array(token)), tracked)
     shards = (
@@ -83,15 +84,15 @@ def heavy_tokens(responses: DataFrame, calls: DataFrame, share: float = 0.001) -
         .groupBy("shard")
         .agg(sketch.alias("sketch"), F.count("*").alias("uses"))
     )
-    merged = shards.agg(
+    # With a group, input without rows gives no row instead of a merge of nothing, which fails.
+    merged = shards.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("uses").alias("total_uses"),
     )
     candidates = F.inline_outer(F.call_function("approx_top_k_estimate", "sketch", reported))
     pair = F.from_json("item", "array<string>")
     return (
-        merged.dropna(subset="total_uses")
-        .select(candidates, "total_uses")
+        merged.select(candidates, "total_uses")
         .where(F.col("count") >= 0.75 * share * F.col("total_uses"))
         .select(
             *(pair[index].alias(name) for index, name in enumerate(token)),

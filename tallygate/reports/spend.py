@@ -10,10 +10,9 @@ from tallygate.functions.measures import (
     USD_TOLERANCE,
     WASTE_COLUMNS,
     billed_cost,
-    or_zero,
-    sum_or_zero,
     waste,
 )
+from tallygate.functions.nulls import not_null, or_zero, sum_or_zero
 from tallygate.functions.times import utc_date
 from tallygate.model.events import DEFAULT_NAMESPACE, DIMENSIONS, RESPONSE
 from tallygate.model.tables import RESPONSES
@@ -75,7 +74,7 @@ def weekly_savings(responses: DataFrame) -> DataFrame:
 
     Rows from before the amounts became columns are completed from their raw JSON.
     """
-    decomposed = F.isnotnull("reduction_mode")
+    decomposed = not_null("reduction_mode")
     candidates = responses.where(decomposed | may_mention(F.col("raw_json"), ["reduction_mode"]))
     filled = backfill_from_raw(candidates, RESPONSE.pick(("reduction_mode", *_SAVINGS.values())))
     week = F.trunc(utc_date("event_time"), "week").alias("week_start")

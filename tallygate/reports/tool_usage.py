@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import call_failed, qualified_tool_name
+from tallygate.functions.nulls import not_null
 from tallygate.functions.text import is_filled
 from tallygate.functions.times import utc_date
 from tallygate.model.events import BOTH, GATEWAY, PROXY, UNATTRIBUTED
@@ -79,7 +80,7 @@ def reused_ids(calls: DataFrame) -> DataFrame:
 
 def pool_verdicts(members: DataFrame) -> DataFrame:
     """For each pool of a pending merge: its size, its observers and whether it is one call."""
-    return members.dropna(subset="tool_call_id").groupBy(*POOL).agg(
+    return members.where(not_null("tool_call_id")).groupBy(*POOL).agg(
         F.count_if(~is_stored()).alias("sightings"),
         F.count_if(is_stored()).alias("stored_partners"),
         provenance().alias("observed_by"),
@@ -137,7 +138,7 @@ def outages(calls: DataFrame, min_calls: int = 3) -> DataFrame:
     """
     order = TOOL_CALLS.key
     down = F.col("outcome").isin(*SERVER_DOWN)
-    timeline = calls.dropna(subset="server_id").select(
+    timeline = calls.where(not_null("server_id")).select(
         "server_id", *order, down.alias("down"), F.when(~down, F.struct(*order)).alias("recovery")
     )
     slot = time_slot("occurred_at")

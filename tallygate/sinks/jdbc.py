@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.model.tables import ARRIVAL, Layout
@@ -63,8 +63,7 @@ class JdbcTable(Table):
         ]
         url, properties = self.database.url, dict(self.database.properties)
         rows = self.spark.read.jdbc(url, self.name, predicates=ranges, properties=properties)
-        arrays = {name: F.from_json(name, self.layout.types[name]) for name in self._arrays}
-        rows = rows.withColumns(arrays).select(*self.layout.columns)
+        rows = rows.select(*(_decoded(*column) for column in self.layout.types.items()))
         return rows if spans is None else rows.where(spans.contains(self.layout.time))
 
     def append(self, rows: DataFrame) -> None:
@@ -154,6 +153,14 @@ class JdbcTable(Table):
             connection.close()
 
 
+def _decoded(name: str, type_: str) -> Column:
+    """A column as the layout has it."""
+    if type_.startswith("array"):
+        return F.from_json(name, type_).alias(name)
+    # Behind an expression, text is compared by Spark and not under the database's collation.
+    return F.concat(name, F.lit("")).alias(name) if type_ == "string" else F.col(name)
+
+
 def embedded_database(spark: SparkSession, folder: str) -> Database:
     """An Apache Derby database in `folder`, run inside Spark's own JVM without a server.
 

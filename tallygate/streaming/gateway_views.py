@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import BILLING_COLUMNS, billed_cost, is_http_error
+from tallygate.functions.nulls import not_null
 from tallygate.functions.text import is_filled
 from tallygate.functions.times import HOUR, shift, window_start
 from tallygate.model.events import PROXY, REQUEST, RESPONSE, TOOL_CATALOGUE
@@ -122,8 +123,8 @@ class RequestAnswers(LedgerView):
         events = read_events(messages, RESPONSE.pick(columns), [request, response])
         is_request = F.col("event_type") == request
         return (
-            events.dropna(subset=REQUEST_KEY)
-            .where(is_request | F.isnotnull("response_event_id"))
+            events.where(not_null(*REQUEST_KEY))
+            .where(is_request | not_null("response_event_id"))
             .select(*columns, *ARRIVAL, is_request.alias("is_request"))
         )
 
@@ -146,7 +147,7 @@ class RequestAnswers(LedgerView):
         candidates = lookup(responses, requests, REQUEST_KEY).where(timely)
         order = (F.asc_nulls_last("event_time"), "response_event_id")
         return first_per_key(stack(requests, candidates), REQUEST_KEY, order).withColumns(
-            {"answered": F.isnotnull("event_time"), "response_time": F.col("event_time")}
+            {"answered": not_null("event_time"), "response_time": F.col("event_time")}
         )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygate.jobs import backfill, tool_calls
 from tallygate.model.events import DEFAULT_NAMESPACE
 from tallygate.model.tables import QUARANTINE, STORED_TABLES
+from tallygate.operators.evolution import response_history
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.plans import all_plans
 from tallygate.reports.rollups import CALL_ROLLUP
@@ -32,6 +33,8 @@ from tallygate.sources.subscription import (
 from tallygate.streaming import activity_views, gateway_views, ingest
 from tallygate.streaming.runner import PERIODIC, Trigger, await_all
 
+log = logging.getLogger(__name__)
+
 # Each live view, with the topics that it follows by default.
 VIEWS = {
     "activity-counts": (activity_views.ActivityCounts, ACTIVITY_TOPICS),
@@ -108,6 +111,21 @@ def backfill_responses(spark: SparkSession, args: Namespace) -> None:
     accounts.groupBy().sum().show()
 
 
+def fill_columns(spark: SparkSession, args: Namespace) -> None:
+    """Fill the columns that older responses predate from their raw JSON."""
+    table = _target(spark, args).stored("stored_responses")
+    log.info("%d responses filled", backfill.fill_promoted_columns(table, _period(args)))
+
+
+def replay_catalogue(spark: SparkSession, args: Namespace) -> None:
+    """Add the offers that stored responses hold and the catalogue lacks."""
+    target = _target(spark, args)
+    responses = target.stored("stored_responses").read(_period(args))
+    history = response_history(legacy=responses.limit(0), stored=responses)
+    recovered = backfill.replay_catalogue(history, target.stored("stored_catalogue"))
+    log.info("%d offers recovered", recovered.count())
+
+
 def rebuild_calls(spark: SparkSession, args: Namespace) -> None:
     """Fill an empty call table from a whole archive in one batch."""
     table = _target(spark, args).stored("stored_tool_calls")
@@ -118,8 +136,8 @@ def catch_up_calls(spark: SparkSession, args: Namespace) -> None:
     """Merge a backlog into the call table day by day, going on after the last finished day."""
     target = _target(spark, args)
     table = target.stored("stored_tool_calls")
-    log = target.table(args.log, tool_calls.CATCH_UP_LOG)
-    tool_calls.catch_up_calls(_archive(spark, args), table, log, args.namespace)
+    finished_days = target.table(args.log, tool_calls.CATCH_UP_LOG)
+    tool_calls.catch_up_calls(_archive(spark, args), table, finished_days, args.namespace)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -127,7 +145,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     table = _target(spark, args).stored(args.table)
     if not isinstance(table, ParquetTable):
         raise SystemExit("only Parquet tables need compacting")
-    table.compact(TimeSpans.between(args.start, args.end))
+    table.compact(_period(args))
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -165,14 +183,14 @@ def build_parser() -> ArgumentParser:
     option("--id-lifetime", type=_hours, metavar="HOURS", help="longest life of a flow or request")
 
     command(backfill_responses, _archive_options, _target_options)
+    command(fill_columns, _period_options, _target_options)
+    command(replay_catalogue, _period_options, _target_options)
     command(rebuild_calls, _archive_options, _target_options)
     option = command(catch_up_calls, _archive_options, _target_options)
     option("--log", default="catch_up_log", help="table of this backlog's finished days")
 
-    option = command(compact, _target_options)
+    option = command(compact, _period_options, _target_options)
     option("table", choices=STORED_TABLES)
-    option("--start", required=True, type=_instant, help="ISO date or time, included")
-    option("--end", required=True, type=_instant, help="ISO date or time, excluded")
 
     option = command(report)
     option("plan", choices=sorted(all_plans()), metavar="plan", help="one of: %(choices)s")
@@ -198,6 +216,11 @@ def _archive_options(option: Callable) -> None:
     _namespace_option(option)
 
 
+def _period_options(option: Callable) -> None:
+    option("--start", required=True, type=_instant, help="ISO date or time, included")
+    option("--end", required=True, type=_instant, help="ISO date or time, excluded")
+
+
 def _target_options(option: Callable) -> None:
     option("--target", required=True, help="a folder, a jdbc: address or catalog:NAMESPACE")
     _partitioning_option(option)
@@ -237,6 +260,10 @@ def _partitioning(args: Namespace) -> Partitioning:
     return Partitioning.HOURLY if args.hourly else Partitioning.DAILY
 
 
+def _period(args: Namespace) -> TimeSpans:
+    return TimeSpans.between(args.start, args.end)
+
+
 def _trigger(args: Namespace) -> Trigger:
     return Trigger(args.every, args.once)
 

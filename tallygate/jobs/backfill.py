@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallygate.functions.times import HOUR, utc_date
 from tallygate.jobs.load import load_screened
 from tallygate.model.events import DEFAULT_NAMESPACE
-from tallygate.model.tables import RESPONSES
+from tallygate.model.tables import RESPONSE_ORDER, RESPONSES
 from tallygate.operators.dead_letters import activity_dead_letters, gateway_dead_letters
+from tallygate.operators.evolution import backfill_from_raw
 from tallygate.operators.joins import lookup, without_keys
 from tallygate.operators.offers import hourly_catalogue, offers_in_raw_json
 from tallygate.operators.responses import COST_BOUND, MISSING_KEY, screen_responses
@@ -55,12 +56,20 @@ def response_accounts(screened: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def fill_promoted_columns(table: Table, spans: TimeSpans | None = None) -> int:
+    """Fill the later columns of stored responses from their raw JSON, and count the rows filled."""
+    filled = backfill_from_raw(table.read(spans))
+    with materialized(filled.where(F.col("filled_count") > 0)) as changed:
+        table.replace_rows(changed, changed)
+        return changed.count()
+
+
 def replay_catalogue(history: DataFrame, table: Table) -> DataFrame:
     """Add the gateway offers that stored responses hold and the catalogue lacks, and return them.
 
     `history` is the result of `response_history`. The earliest offer of a key gives its size.
     """
-    order = ("event_time", "response_event_id", "origin")
+    order = (*RESPONSE_ORDER, "origin")
     offered = hourly_catalogue(offers_in_raw_json(history, order), (*order, "position"))
     stored = table.read(TimeSpans.of(history, RESPONSES.time).aligned(HOUR))
     missing = materialize(without_keys(offered, stored, table.layout.key))

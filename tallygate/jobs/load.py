@@ -61,13 +61,14 @@ def pending_changes(
     Write whatever is derived from the changes before the changes themselves. After a crash between
     the two, the replay finds the same changes again; once they are written, it finds none.
     """
-    # The reused ids are written out so that their true size decides how the wide rows join them.
-    with (
-        materialized(reconcile.pool_members(stored, sightings, window)) as members,
-        materialized(reconcile.reused_pools(members)) as reused,
-        materialized(reconcile.merge_changes(stored, members, reused)) as changes,
-    ):
-        yield changes
+    with materialized(reconcile.find_partners(stored, sightings, window)) as partners:
+        members = reconcile.pool_members(sightings, partners)
+        # The reused ids are written out so that their true size decides how rows join them.
+        with (
+            materialized(reconcile.reused_pools(members)) as reused,
+            materialized(reconcile.merge_changes(stored, members, reused)) as changes,
+        ):
+            yield changes
 
 
 def write_changes(changes: DataFrame, table: Table) -> None:

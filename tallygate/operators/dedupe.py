@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.model.tables import ARRIVAL
-from tallygate.operators.joins import stack, with_keys_in
+from tallygate.operators.joins import likely_in, stack
 
 Order = Sequence[Column | str]
 
@@ -39,6 +39,6 @@ def first_unseen(
     first filtered by the batch's, which for a small batch is a plain scan, and the few that remain
     compete in the shuffle that removes repeats. `incoming` is read twice.
     """
-    known = with_keys_in(stored.select(*key), incoming, key).withColumn("_stored", F.lit(True))
+    known = likely_in(stored.select(*key), incoming, key).withColumn("_stored", F.lit(True))
     firsts = first_per_key(stack(incoming, known), key, (F.desc_nulls_last("_stored"), *order))
     return firsts.where(F.isnull("_stored")).drop("_stored")

@@ -28,6 +28,16 @@ def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return lookup(rows, others.select(*key).distinct(), key, "left_semi")
 
 
+def likely_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All `rows` whose key occurs in `others`, and by rare chance a few more.
+
+    This thins out a large table ahead of an exact step. Keys are compared by their 64-bit hashes,
+    which are small enough for Spark to broadcast long after the keys themselves aren't.
+    """
+    digest = F.xxhash64(*key).alias("_hash")
+    return with_keys_in(rows.select("*", digest), others.select(digest), ["_hash"]).drop("_hash")
+
+
 def without_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The `rows` whose key isn't in a `table` that has one row per key. Null equals null."""
     return lookup(rows, table.select(*key), key, "left_anti")

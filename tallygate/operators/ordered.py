@@ -20,7 +20,9 @@ from tallygate.functions.nulls import not_null
 from tallygate.functions.times import floor_time
 from tallygate.operators.joins import stack
 
-SLOT_LENGTH = timedelta(minutes=5)
+# Even a key with a third of a very large table has only about a million rows per minute, and a
+# year has half a million minutes, so neither level of window gets large.
+SLOT_LENGTH = timedelta(minutes=1)
 
 
 def time_slot(time: str) -> Column:

@@ -36,5 +36,6 @@ def split_by_size(
         large_groups = sizes.where(too_large).select(*group)
         small = lookup(rows, large_groups, group, "left_anti")
         large = lookup(rows, large_groups, group, "left_semi")
-    bundle = F.pmod(F.xxhash64(*group), F.lit((total or 0) // _BUNDLE_ROWS + 1))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    bundle = F.pmod(F.xxhash64(*group), F.lit((total or 0) // _BUNDLE_ROWS + cores))
     return small.withColumn("_bundle", bundle).groupBy("_bundle"), large

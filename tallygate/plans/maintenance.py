@@ -16,7 +16,7 @@ from tallygate.plans.run_folder import RunFolder
 from tallygate.reports.rollups import CALL_ROLLUP, tool_call_rollup
 from tallygate.reports.tool_usage import pool_verdicts
 from tallygate.sources.dataset import Dataset
-from tallygate.workspace import cached, materialize
+from tallygate.workspace import materialize, materialized
 
 
 def rebuild_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,7 @@ def catch_up_tool_calls_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def tool_call_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that merging the gateway archive makes to the call table."""
     data = Dataset(spark, data_dir)
-    with cached(tool_call_sightings(data.gateway_messages())) as sightings:
-        members = materialize(reconcile.pool_members(data.tool_calls(), sightings))
+    members = _pool_members(data)
     reused = materialize(reconcile.reused_pools(members))
     changes = reconcile.merge_changes(data.tool_calls(), members, reused)
     return reconcile.change_feed(changes, ["observed_by", "outcome"])
@@ -47,9 +46,7 @@ def tool_call_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_call_merge_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call id in the gateway archive: its sightings, stored partners and whether it merges."""
-    data = Dataset(spark, data_dir)
-    sightings = materialize(tool_call_sightings(data.gateway_messages()))
-    return pool_verdicts(reconcile.pool_members(data.tool_calls(), sightings))
+    return pool_verdicts(_pool_members(Dataset(spark, data_dir)))
 
 
 def refresh_tool_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +54,7 @@ def refresh_tool_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     data, run = Dataset(spark, data_dir), RunFolder(spark, "refresh")
     table = run.table("tool_calls", TOOL_CALLS).create(data.tool_calls())
     rollup = run.table("rollup", CALL_ROLLUP).create(tool_call_rollup(data.tool_calls()))
-    with cached(tool_call_sightings(data.gateway_messages())) as sightings:
+    with materialized(tool_call_sightings(data.gateway_messages())) as sightings:
         tool_calls.merge_and_refresh(sightings, table, rollup)
     failures = (F.col("calls") - F.col("ok_calls")).alias("failures")
     measures = ("calls", failures, "mean_duration_ms", "result_bytes")
@@ -94,3 +91,9 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data, quarantine = Dataset(spark, data_dir), RunFolder(spark, "dead-letters").quarantine()
     backfill.quarantine_messages(data.gateway_messages(), data.activity_messages(), quarantine)
     return quarantine.read().select("feed", "message_id", "msg_time", "reason")
+
+
+def _pool_members(data: Dataset) -> DataFrame:
+    sightings = materialize(tool_call_sightings(data.gateway_messages()))
+    partners = materialize(reconcile.find_partners(data.tool_calls(), sightings))
+    return reconcile.pool_members(sightings, partners)

@@ -13,11 +13,10 @@ from tallygate.functions.times import micros, micros_between, utc_hour
 from tallygate.model.tables import TOOL_CALLS
 from tallygate.operators.dedupe import first_per_key
 from tallygate.operators.envelopes import decode_envelopes, envelope_rejection, read_events
-from tallygate.operators.joins import lookup, stack
+from tallygate.operators.joins import stack
 from tallygate.operators.ordered import neighbour_pairs
 from tallygate.operators.screening import ACTIVITY_FEED, GATEWAY_FEED
 from tallygate.sources.subscription import Subscription
-from tallygate.workspace import materialize
 
 # The delays that matter: the watermark, a scheduled rollup refresh, and the merge window.
 REFRESH_REACH = timedelta(hours=4)
@@ -58,18 +57,15 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     their own take different transport times, and no key that holds the time collapses them.
     """
     event = ["event_type", "event_id"]
-    body = F.unhex(F.sha2("msg_value", 256)).alias("body")
-    events = read_events(messages).where(not_null(*event))
-    copies = materialize(events.select(*event, "event_time", "msg_time", body))
-    # Distinct counts multiply the rows that they shuffle, so single deliveries are set aside first.
-    repeated = copies.groupBy(event).count().where(F.col("count") > 1).select(event)
-    return lookup(copies, repeated, event, "left_semi").groupBy(event).agg(
+    copies = read_events(messages).where(not_null(*event))
+    events = copies.withColumn("body", F.unhex(F.sha2("msg_value", 256))).groupBy(event).agg(
         F.count("*").alias("deliveries"),
         F.count_distinct("body").alias("distinct_bodies"),
         F.count_distinct("event_time").alias("distinct_times"),
         F.min("msg_time").alias("first_arrival"),
         F.max("msg_time").alias("last_arrival"),
     )
+    return events.where(F.col("deliveries") > 1)
 
 
 def lateness(messages: DataFrame) -> DataFrame:

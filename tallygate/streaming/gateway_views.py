@@ -133,15 +133,21 @@ class RequestAnswers(LedgerView):
         asked = TimeSpans.of(arrived, "request_time")
         answered = self.record(batch.where(~F.col("is_request")))
         known = self._results_near(asked | answered)
-        with cached(with_keys_in(known, batch, REQUEST_KEY)) as outdated:
+        with (
+            cached(with_keys_in(known, batch, REQUEST_KEY)) as outdated,
+            cached(self._first_requests(outdated, arrived)) as requests,
+        ):
             asked |= TimeSpans.of(outdated, "request_time")
-            # Known requests have no arrival, which sorts them before their redeliveries.
-            requests = first_per_key(stack(outdated, arrived), REQUEST_KEY)
             responses = self.ledger.read(asked.widened(after=self.deadline))
             self.result.replace_rows(outdated, self._pair(requests, responses))
 
+    @staticmethod
+    def _first_requests(known: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Known requests have no arrival, which sorts them before their redeliveries."""
+        firsts = first_per_key(stack(known, arrived), REQUEST_KEY)
+        return firsts.select(*REQUEST_KEY, "request_time", "model")
+
     def _pair(self, requests: DataFrame, responses: DataFrame) -> DataFrame:
-        requests = requests.select(*REQUEST_KEY, "request_time", "model")
         asked_at = F.col("request_time")
         timely = F.col("event_time").between(asked_at, shift(asked_at, self.deadline))
         candidates = lookup(responses, requests, REQUEST_KEY).where(timely)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,17 +39,19 @@ def start_sink(
     write: Callable[[DataFrame], int | None],
     checkpoint: str,
     trigger: Trigger = PERIODIC,
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
 ) -> StreamingQuery:
-    """Hand each non-empty batch, cached, to `write`, and log the number of rows it says it added.
+    """Hand each non-empty batch to `write`, and log the number of rows it says it added.
 
-    A batch whose progress wasn't recorded is handed over again after a restart, so `write` must
-    be safe to repeat. Of a streaming aggregate it gets the groups that changed.
+    The source is read once per batch, and `hold` keeps the rows for `write` to read as often as it
+    needs. A batch whose progress wasn't recorded is handed over again after a restart, so `write`
+    must be safe to repeat. Of a streaming aggregate it gets the groups that changed.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if received := batch.count():
-                added = write(batch)
+        with hold(batch) as held:
+            if received := held.count():
+                added = write(held)
                 outcome = "written" if added is None else f"{added} added"
                 log.info("%s, batch %d: %d rows, %s", checkpoint, batch_id, received, outcome)
 

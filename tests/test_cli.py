@@ -5,10 +5,23 @@ from unittest import mock
 import pytest
 
 from tallygate import cli
+from tallygate.model.tables import RESPONSES
+from tallygate.sinks.target import Target
 from tallygate.sources.dataset import Dataset
 from tallygate.sources.kafka import KafkaSource
 from tallygate.sources.subscription import Subscription
-from tests.builders import Inbox, activity, listing, message_rows, response, tool_call
+from tests.builders import (
+    Inbox,
+    activity,
+    at,
+    encode,
+    frame,
+    listing,
+    message_rows,
+    response,
+    tool_call,
+    tools,
+)
 from tests.comparison import values
 from tests.faults import data_files
 
@@ -61,6 +74,17 @@ def test_backfills_can_be_compacted(inbox, run, tables):
     assert len(data_files(tables.folder)) == 1
 
 
+def test_raw_json_repairs_older_responses_and_the_catalogue(spark, run, tables):
+    raw = encode(response(workflow_declared="chat", tools_offered=tools("a"))).decode()
+    older = RESPONSES.narrowed_to("raw_json")
+    rows = [{"event_time": at(days=day), "tenant_id": "t1", "raw_json": raw} for day in (0, 1)]
+    Target(spark, tables.folder).table("stored_responses", older).append(frame(spark, older, rows))
+    for command in ("fill-columns", "replay-catalogue"):
+        run(f"{command} --target ~/tables --start 2025-03-10 --end 2025-03-11")
+    assert values(tables.responses(), "workflow_declared") == [None, "chat"]
+    assert values(tables.catalogue(), "tool_name") == ["a"]
+
+
 def test_a_rebuilt_call_table_can_be_caught_up(inbox, run, tables):
     inbox.deliver(tool_call("p1"))
     run("rebuild-calls --archive ~/inbox --target ~/tables")

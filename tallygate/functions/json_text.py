@@ -40,4 +40,4 @@ def json_or_null(text: Column) -> Column:
 
 def object_or_null(json_text: Column) -> Column:
     """Of text that is known to be JSON, keep objects and null the other kinds."""
-    return F.when(F.ltrim(json_text, F.lit(" \t\r\n")).startswith("{"), json_text)
+    return F.when(json_text.rlike(r"\A\s*\{"), json_text)

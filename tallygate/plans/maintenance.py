@@ -29,7 +29,7 @@ def rebuild_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_tool_calls_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the gateway archive into the call table day by day, and report what each day did."""
     data, run = Dataset(spark, data_dir), RunFolder(spark, "catch-up")
-    table = run.table("tool_calls", TOOL_CALLS).create(data.tool_calls())
+    table = run.copy_of(data.tool_calls(), TOOL_CALLS)
     log = run.table("log", tool_calls.CATCH_UP_LOG)
     tool_calls.catch_up_calls(data.gateway_messages(), table, log)
     return log.read().select(utc_date(log.layout.time).alias("batch_date"), *log.layout.values)
@@ -52,7 +52,7 @@ def tool_call_merge_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_tool_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly call rollup after merging the gateway archive and refreshing the changed hours."""
     data, run = Dataset(spark, data_dir), RunFolder(spark, "refresh")
-    table = run.table("tool_calls", TOOL_CALLS).create(data.tool_calls())
+    table = run.copy_of(data.tool_calls(), TOOL_CALLS)
     rollup = run.table("rollup", CALL_ROLLUP).create(tool_call_rollup(data.tool_calls()))
     with materialized(tool_call_sightings(data.gateway_messages())) as sightings:
         tool_calls.merge_and_refresh(sightings, table, rollup)
@@ -64,7 +64,7 @@ def refresh_tool_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_response_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the gateway archive into the response table, and account for every response in it."""
     data, run = Dataset(spark, data_dir), RunFolder(spark, "backfill")
-    table = run.table("responses", RESPONSES).create(data.responses())
+    table = run.copy_of(data.responses(), RESPONSES)
     return backfill.backfill_responses(data.gateway_messages(), table, run.quarantine())
 
 
@@ -72,7 +72,7 @@ def backfill_promoted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both response tables out with their later columns filled from raw JSON."""
     data = Dataset(spark, data_dir)
     filled = backfill_from_raw(response_history(data.legacy_responses(), data.responses()))
-    table = RunFolder(spark, "promote").table("responses", FILLED_HISTORY).create(filled)
+    table = RunFolder(spark, "promote").copy_of(filled, FILLED_HISTORY)
     promoted = (field.column for field in PROMOTED)
     return table.read().select("origin", *RESPONSES.key, *promoted, "filled_count")
 
@@ -80,7 +80,7 @@ def backfill_promoted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_catalogue_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway offers that the catalogue lacked and that stored responses brought back."""
     data = Dataset(spark, data_dir)
-    table = RunFolder(spark, "replay").table("catalogue", CATALOGUE).create(data.catalogue())
+    table = RunFolder(spark, "replay").copy_of(data.catalogue(), CATALOGUE)
     history = response_history(data.legacy_responses(), data.responses())
     recovered = backfill.replay_catalogue(history, table)
     return recovered.select("snapshot_at", "tenant_id", "tool_name", "schema_bytes")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.model.tables import QUARANTINE, Layout
 from tallygate.sinks.parquet import ParquetTable
@@ -23,5 +23,9 @@ class RunFolder:
     def table(self, name: str, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{name}", layout)
 
+    def copy_of(self, stored: DataFrame, layout: Layout) -> ParquetTable:
+        """The run's working copy of a stored table."""
+        return self.table("copy", layout).create(stored, shuffle=False)
+
     def quarantine(self) -> ParquetTable:
         return self.table("quarantine", QUARANTINE)

@@ -14,6 +14,12 @@ def never_called_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.never_called(data.catalogue(), data.tool_calls())
 
 
+def unused_tool_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each tenant's tool descriptions, per day, is about tools that it never calls."""
+    data = Dataset(spark, data_dir)
+    return catalogue.unused_overhead(data.catalogue(), data.tool_calls())
+
+
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tools that each server added, removed or resized between snapshots."""
     return catalogue.snapshot_changes(Dataset(spark, data_dir).catalogue())

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.measures import qualified_tool_name
-from tallygate.functions.nulls import not_null
+from tallygate.functions.nulls import not_null, sum_or_zero
+from tallygate.functions.times import utc_date
 from tallygate.model.events import GATEWAY, PROXY
 from tallygate.model.tables import TOOL_CALLS
 from tallygate.operators.joins import lookup
@@ -22,22 +23,34 @@ def never_called(catalogue: DataFrame, calls: DataFrame) -> DataFrame:
     A merged call keeps the proxy's bare tool name, so it also counts for the gateway's name of
     that tool. Filter both tables first to report on a period.
     """
-    observer = F.col("observed_by")
-    party = F.when(observer == PROXY, F.col("server_id"))
-    party = party.when(observer == GATEWAY, F.col("tenant_id"))
-    offered = catalogue.withColumn("offered_by", party).where(not_null("offered_by"))
-    offers = offered.groupBy(*_OFFER).agg(
+    offers = _with_party(catalogue).groupBy(*_OFFER).agg(
         F.count_distinct("snapshot_at").alias("hours_offered"),
         F.min("snapshot_at").alias("first_offered"),
         F.max("snapshot_at").alias("last_offered"),
         F.max("schema_bytes").alias("max_schema_bytes"),
     )
-    offers_taken = F.array(
-        _offer(PROXY, "server_id", F.col("tool_name")),
-        _offer(GATEWAY, "tenant_id", F.col("tool_name")),
-        _offer(GATEWAY, "tenant_id", qualified_tool_name()),
+    return offers.join(_offers_taken(calls), list(_OFFER), "left_anti")
+
+
+def unused_overhead(catalogue: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per tenant and day, how much of an hour's tool descriptions is about tools it never calls.
+
+    Descriptions are sent to the model as input, so these bytes are paid for and never used.
+    """
+    shown = _with_party(catalogue).where(F.col("observed_by") == GATEWAY)
+    marked = lookup(shown, _offers_taken(calls).withColumn("called", F.lit(True)), _OFFER, "left")
+    hours = marked.groupBy("tenant_id", "snapshot_at").agg(
+        F.count_if(F.isnull("called")).alias("unused_tools"),
+        sum_or_zero("schema_bytes").alias("offered"),
+        sum_or_zero(F.when(F.isnull("called"), F.col("schema_bytes"))).alias("unused"),
+    )
+    return hours.groupBy("tenant_id", utc_date("snapshot_at").alias("event_date")).agg(
+        F.count("*").alias("hours"),
+        F.max("unused_tools").alias("peak_unused_tools"),
+        F.avg("offered").alias("mean_offered_bytes"),
+        F.avg("unused").alias("mean_unused_bytes"),
+        F.try_divide(F.sum("unused"), F.sum("offered")).alias("unused_share"),
     )
-    return offers.join(calls.select(F.inline(offers_taken)).distinct(), list(_OFFER), "left_anti")
 
 
 def snapshot_changes(catalogue: DataFrame) -> DataFrame:
@@ -90,6 +103,24 @@ def _server_listings(catalogue: DataFrame) -> DataFrame:
     return catalogue.where(shared)
 
 
+def _with_party(catalogue: DataFrame) -> DataFrame:
+    """The rows that someone offered, with `offered_by`: a proxy's server or a gateway's tenant."""
+    observer = F.col("observed_by")
+    party = F.when(observer == PROXY, F.col("server_id"))
+    party = party.when(observer == GATEWAY, F.col("tenant_id"))
+    return catalogue.withColumn("offered_by", party).where(not_null("offered_by"))
+
+
+def _offers_taken(calls: DataFrame) -> DataFrame:
+    """Every offer that some call made use of."""
+    taken = F.array(
+        _offer(PROXY, "server_id", F.col("tool_name")),
+        _offer(GATEWAY, "tenant_id", F.col("tool_name")),
+        _offer(GATEWAY, "tenant_id", qualified_tool_name()),
+    )
+    return calls.select(F.inline(taken)).distinct()
+
+
 def _offer(observer: str, party: str, name: Column) -> Column:
     values = (F.lit(observer), F.col(party), name)
     return F.struct(*(value.alias(column) for value, column in zip(values, _OFFER, strict=True)))

@@ -71,9 +71,12 @@ class ParquetTable(Table):
         rows = self._read_partitions(lambda label: self._touches(label, spans))
         return rows.where(spans.contains(self.layout.time))
 
-    def create(self, rows: DataFrame) -> ParquetTable:
-        """Write the first contents of the table. Fails if anything exists at its path."""
-        self._writer(self._clustered(rows)).parquet(self.path)
+    def create(self, rows: DataFrame, shuffle: bool = True) -> ParquetTable:
+        """Write the first contents of the table. Fails if anything exists at its path.
+
+        Rows that are read from files in time order make large files without the `shuffle`.
+        """
+        self._writer(self._clustered(rows) if shuffle else self._labelled(rows)).parquet(self.path)
         return self
 
     def append(self, rows: DataFrame) -> None:

@@ -7,6 +7,7 @@ import pytest
 
 from tallygate.jobs import tool_calls
 from tallygate.jobs.load import calls_within_reach, pending_changes
+from tallygate.jobs.refresh import refresh_changed_calls
 from tallygate.model.tables import MESSAGES, TOOL_CALLS
 from tallygate.reports.rollups import CALL_ROLLUP, tool_call_rollup
 from tests.builders import SIGHTINGS, T0, at, call, frame, in_arrival_order, message_rows, tool_call
@@ -95,5 +96,5 @@ def test_a_refresh_recomputes_only_the_old_and_the_new_hour_of_a_call(spark, rol
 def test_a_refresh_can_be_limited_to_recent_hours(spark, rolled_up):
     table, rollup = rolled_up
     with pending_changes(table.read(), batch_of(spark, call("p1"))) as changes:
-        tool_calls.refresh_rollup(rollup, table, changes, not_before=at(hours=10))
+        refresh_changed_calls(rollup, table, changes, not_before=at(hours=10))
     assert values(rollup.read(), "hour_start") == [at(hours=3)]

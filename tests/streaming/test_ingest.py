@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from unittest import mock
 
 import pytest
 
 from tallygate.model.tables import ACTIVITY_EVENTS, CATALOGUE, QUARANTINE, RESPONSES, TOOL_CALLS
+from tallygate.reports.rollups import ACTIVITY_ROLLUP
 from tallygate.sinks.parquet import ParquetTable
 from tallygate.sources.archive import ArchiveSource
 from tallygate.streaming import ingest, runner
 from tallygate.streaming.runner import ONCE, PERIODIC, await_all, start_all, start_sink
-from tests.builders import Inbox, activity, at, listing, request, response, tool_call, tools
+from tests.builders import T0, Inbox, activity, at, listing, request, response, tool_call, tools
 from tests.comparison import values
 from tests.faults import crash_in, data_files
 
@@ -52,6 +54,20 @@ def test_a_batch_that_was_written_but_not_recorded_is_replayed_without_harm(inbo
     assert values(quarantine.read(), "reason") == ["missing_id"]
 
 
+def test_a_rollup_catches_up_after_a_crash_between_table_and_rollup(inbox, run, new_table):
+    tables = new_table(ACTIVITY_EVENTS), new_table(QUARANTINE, "quarantine")
+    rollup = new_table(ACTIVITY_ROLLUP, "rollup")
+    ingestion = partial(ingest.ingest_activity, rollup=rollup)
+    inbox.deliver(activity("a1", userid="u1"), activity("a2", time=at(hours=1)))
+    with crash_in(ingest, "refresh_period"):
+        run(ingestion, *tables)
+
+    inbox.deliver(activity("a3", userid="u1", time=at(minutes=30)))
+    run(ingestion, *tables)
+    counts = values(rollup.read(), "hour_start", "event_count", "user_count")
+    assert counts == [(T0, 2, 1), (at(hours=1), 1, 0)]
+
+
 def test_a_call_moves_across_midnight_despite_a_stop_and_a_crash(spark, inbox, run, new_table):
     table, before_midnight = new_table(TOOL_CALLS), at(hours=14, seconds=-2)
     inbox.deliver(tool_call("g1", occurred_at=at(hours=14, seconds=2), round_trip_ms=900))

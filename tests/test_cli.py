@@ -65,7 +65,7 @@ def test_the_gateway_job_can_fill_one_table_and_its_rollup(spark, inbox, run, ta
     assert not data_files(f"{tables.folder}/stored_responses.parquet")
 
 
-def test_backfills_can_be_compacted(inbox, run, tables):
+def test_backfills_can_be_compacted_and_rolled_up(spark, inbox, run, tables):
     for name in ("r1", "r2"):
         inbox.deliver(response(name))
         run("backfill-responses --archive ~/inbox --target ~/tables")
@@ -73,6 +73,11 @@ def test_backfills_can_be_compacted(inbox, run, tables):
     assert values(tables.responses(), "response_event_id") == ["r1", "r2"]
     assert len(data_files(tables.folder)) == 1
 
+    for start in ("2025-03-10", "2025-03-10T10:30"):
+        run(f"refresh-rollup stored_responses --target ~/tables --start {start} --end 2025-03-11")
+    rollup = spark.read.parquet(f"{tables.folder}/response_rollup.parquet")
+    assert values(rollup, "requests") == [2]
+
 
 def test_raw_json_repairs_older_responses_and_the_catalogue(spark, run, tables):
     raw = encode(response(workflow_declared="chat", tools_offered=tools("a"))).decode()
@@ -104,8 +109,8 @@ def test_broker_settings_come_from_options_and_credentials_from_the_environment(
     monkeypatch.setenv("TALLYGATE_DB_USER", "loader")
     with (
         mock.patch.object(KafkaSource, "stream", autospec=True) as stream,
-        mock.patch.object(cli, "Target") as target,
-        mock.patch.object(cli, "ingest"),
+        mock.patch.object(cli.options, "Target") as target,
+        mock.patch.object(cli.commands, "ingest"),
     ):
         run(
             "ingest-activity --source kafka://a:1,b:2 --start earliest --pattern audit.*"

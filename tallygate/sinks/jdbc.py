@@ -39,7 +39,8 @@ class JdbcTable(Table):
     """The table `name` in a database. It is created if it doesn't exist.
 
     Databases disagree on whether trailing spaces, case and nulls keep keys apart. The unique index
-    is therefore on `row_key`, a SHA-256 digest of the layout's key. Arrays are stored as JSON text.
+    is therefore on `row_key`, a SHA-256 digest of the layout's key. It also holds the time, as a
+    database requires before it partitions by it. Arrays are stored as JSON text.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, layout: Layout) -> None:
@@ -52,7 +53,7 @@ class JdbcTable(Table):
             self._write(self._encode(layout.empty(spark), layout.columns), name, "row_key CHAR(64)")
             index = name.replace(".", "_")
             self._transact(
-                f'CREATE UNIQUE INDEX {index}_key ON {name} ("row_key")',
+                f'CREATE UNIQUE INDEX {index}_key ON {name} ("row_key", "{layout.time}")',
                 f'CREATE INDEX {index}_time ON {name} ("{layout.time}")',
             )
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.model.tables import MESSAGES, TOOL_CALLS, Layout
 
-T0 = datetime(2025, 3, 10, 10, tzinfo=UTC)
-ARRIVED = T0 + timedelta(hours=5)
+START = datetime(2025, 3, 10, 10, tzinfo=UTC)
+ARRIVED = START + timedelta(hours=5)
 TOKEN = "0a1b2c3d-0000-4000-8000-00000000beef"
 
 GATEWAY_TOPIC, DOCUMENT_TOPIC = "gateway.events.v1", "app.activity.documents"
@@ -35,14 +35,14 @@ _ARROW_TYPES = {
 
 
 def at(**offset: float) -> datetime:
-    """`T0` moved by the given days, hours, minutes and so on."""
-    return T0 + timedelta(**offset)
+    """`START` moved by the given days, hours, minutes and so on."""
+    return START + timedelta(**offset)
 
 
 def gateway_event(family: str, data: dict) -> dict:
     """An envelope around `data`. Change its attributes with `event | {...}`."""
     event_type = f"com.example.gateway.{family}.v1"
-    return {"specversion": "1.0", "type": event_type, "id": "e1", "time": T0, "data": data}
+    return {"specversion": "1.0", "type": event_type, "id": "e1", "time": START, "data": data}
 
 
 def request(request_id: str = "q1", **data) -> dict:
@@ -68,13 +68,13 @@ def tools(*names: str | None, size: object = 100) -> list[dict]:
 
 
 def activity(event_id: str | None = "a1", **attributes) -> dict:
-    envelope = {"specversion": "1.0", "type": "uploaded", "id": event_id, "time": T0}
+    envelope = {"specversion": "1.0", "type": "uploaded", "id": event_id, "time": START}
     return envelope | {"tenantid": "t1"} | attributes
 
 
 def call(event_id: str = "p1", **columns) -> dict:
     """A whole row of the call table, with the observer chosen as in `tool_call`."""
-    own = {"event_id": event_id, "occurred_at": T0}
+    own = {"event_id": event_id, "occurred_at": START}
     if event_id.startswith("g"):
         own["gateway_event_id"] = event_id
     return dict.fromkeys(TOOL_CALLS.columns) | _call_fields(event_id) | own | columns

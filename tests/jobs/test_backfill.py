@@ -1,14 +1,14 @@
 from tallygate.jobs import backfill
 from tallygate.model.tables import CATALOGUE, QUARANTINE, RESPONSES
 from tallygate.operators.evolution import response_history
-from tests.builders import T0, activity, at, encode, frame, messages, response, tools
+from tests.builders import START, activity, at, encode, frame, messages, response, tools
 from tests.comparison import values
 
 FATES = ("messages", "rejected", "already_stored", "repeated", "inserted")
 
 
 def stored_response(response_id: str, **columns) -> dict:
-    return {"event_time": T0, "tenant_id": "t1", "response_event_id": response_id} | columns
+    return {"event_time": START, "tenant_id": "t1", "response_event_id": response_id} | columns
 
 
 def test_every_response_is_accounted_for_and_a_second_run_inserts_nothing(spark, new_table):
@@ -35,8 +35,8 @@ def test_replay_adds_only_the_missing_gateway_offers(spark, new_table):
         return frame(spark, RESPONSES, [row])
 
     history = response_history(offering(size=2, minutes=30), offering(size=1, minutes=10))
-    known = {"snapshot_at": T0, "tenant_id": "t1", "observed_by": "gateway", "tool_name": "known"}
-    table = new_table(CATALOGUE).create(frame(spark, CATALOGUE, [known]))
+    offer = {"snapshot_at": START, "tenant_id": "t1", "observed_by": "gateway"}
+    table = new_table(CATALOGUE).create(frame(spark, CATALOGUE, [offer | {"tool_name": "known"}]))
     for recovered in (["lost"], []):
         assert values(backfill.replay_catalogue(history, table), "tool_name") == recovered
         assert values(table.read(), "tool_name", "schema_bytes") == [("known", None), ("lost", 1)]

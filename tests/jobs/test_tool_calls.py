@@ -10,7 +10,16 @@ from tallygate.jobs.load import calls_within_reach, pending_changes
 from tallygate.jobs.refresh import refresh_changed_calls
 from tallygate.model.tables import MESSAGES, TOOL_CALLS
 from tallygate.reports.rollups import CALL_ROLLUP, tool_call_rollup
-from tests.builders import SIGHTINGS, T0, at, call, frame, in_arrival_order, message_rows, tool_call
+from tests.builders import (
+    SIGHTINGS,
+    START,
+    at,
+    call,
+    frame,
+    in_arrival_order,
+    message_rows,
+    tool_call,
+)
 from tests.call_model import key_of, merged_table, random_sighting
 from tests.comparison import assert_same_rows, records, values
 from tests.faults import crash_in, data_files
@@ -90,7 +99,7 @@ def test_a_refresh_recomputes_only_the_old_and_the_new_hour_of_a_call(spark, rol
         tool_calls.merge_and_refresh(batch_of(spark, call("p1")), table, rollup)
     for _ in range(2):
         tool_calls.merge_and_refresh(batch_of(spark, call("p1")), table, rollup)
-        assert values(rollup.read(), "hour_start", "calls") == [(T0, 1), (at(hours=3), 2)]
+        assert values(rollup.read(), "hour_start", "calls") == [(START, 1), (at(hours=3), 2)]
 
 
 def test_a_refresh_can_be_limited_to_recent_hours(spark, rolled_up):

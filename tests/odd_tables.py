@@ -26,7 +26,7 @@ _STAGES = ("uploaded", "processed", "indexed", "failed")
 _IDS = [f"id{number}" for number in range(40)]
 _STEPS = [f"step{number}" for number in range(12)]
 _TEXT = {
-    "tenant_id": ["t1", "t1", "t1", "T1", "", " ", events.UNATTRIBUTED],
+    "tenant_id": ["acme", "acme", "acme", "Acme", "", " ", events.UNATTRIBUTED],
     "token_id": [TOKEN, TOKEN.upper(), "a", *_IDS],
     "user_id": ["", "a", *_IDS[:20]],
     "tool_name": ["a", "b", "a__b", "A", "ﬁ", "😀", " "],

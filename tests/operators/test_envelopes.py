@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygate.model.events import RESPONSE, TOOL_LIST, Field
 from tallygate.operators.envelopes import decode_envelopes, read_events
 from tallygate.operators.json_fields import explode_entries, read_fields
-from tests.builders import ARRIVED, T0, at, encode, messages, request, response
+from tests.builders import ARRIVED, START, at, encode, messages, request, response
 from tests.comparison import records, values
 
 FIELDS = (
@@ -101,11 +101,11 @@ def test_a_message_is_readable_only_as_one_json_object_in_utf8(spark):
 
 
 def test_event_time_falls_back_on_the_transport_time(spark):
-    seconds = int(T0.timestamp())
+    seconds = int(START.timestamp())
     times = ("never", at(minutes=1), seconds, str(seconds), seconds + 0.5, 10**15, None)
     decoded = decode_envelopes(messages(spark, *(response() | {"time": time} for time in times)))
     own = decoded.where(F.col("event_time") != F.col("msg_time"))
-    assert values(own, "message_id", "event_time") == [(1, at(minutes=1)), (2, T0)]
+    assert values(own, "message_id", "event_time") == [(1, at(minutes=1)), (2, START)]
     assert values(decoded, "message_id", "event_time")[0] == (0, ARRIVED)
 
 

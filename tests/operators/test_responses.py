@@ -8,7 +8,7 @@ from tallygate.operators.responses import (
     response_events,
     screen_responses,
 )
-from tests.builders import T0, TOKEN, encode, frame, messages, request, response
+from tests.builders import START, TOKEN, encode, frame, messages, request, response
 from tests.comparison import records, values
 
 
@@ -30,7 +30,7 @@ def test_blocks_are_flattened_and_absent_fields_stay_null(spark):
     assert len(row) == 69
     assert json.loads(row.pop("tags")) == {"pii": 2}
     assert {name: value for name, value in row.items() if value is not None} == {
-        "event_time": T0,
+        "event_time": START,
         "tenant_id": "t1",
         "response_event_id": "r1",
         "token_id": TOKEN,

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tallygate.functions.times import HOUR
 from tallygate.operators.time_spans import MAX_RANGES, TimeSpans
-from tests.builders import T0, at
+from tests.builders import START, at
 from tests.comparison import values
 
 RANGE = st.builds(lambda start, n: (start, start + n), st.integers(-500, 500), st.integers(0, 20))
@@ -44,8 +44,8 @@ def test_spans_of_rows_skip_the_time_between_them(spark):
     def times(*instants):
         return spark.createDataFrame([(each,) for each in instants], "time timestamp")
 
-    spans = TimeSpans.of(times(T0, at(days=9)), "time").widened(after=HOUR)
-    probes = times(at(microseconds=-1), T0, at(hours=1), at(days=4), at(days=9), at(days=99))
-    assert values(probes.where(spans.contains("time")), "time") == [T0, at(hours=1), at(days=9)]
+    spans = TimeSpans.of(times(START, at(days=9)), "time").widened(after=HOUR)
+    probes = times(at(microseconds=-1), START, at(hours=1), at(days=4), at(days=9), at(days=99))
+    assert values(probes.where(spans.contains("time")), "time") == [START, at(hours=1), at(days=9)]
     assert probes.where(spans.onwards().contains("time")).count() == 5
     assert probes.where(TimeSpans.of(times(), "time").contains("time")).isEmpty()

@@ -7,7 +7,7 @@ from datetime import date
 
 from tallygate.model.tables import RESPONSES
 from tallygate.reports import sketches
-from tests.builders import T0, at, frame
+from tests.builders import START, at, frame
 from tests.comparison import records, values
 
 USES = RESPONSES.narrowed_to("user_id", "token_id", "vendor", "model", "end_to_end_ms")
@@ -29,7 +29,7 @@ def test_active_users_are_estimated_for_any_range_of_days(spark):
         for (tenant, day), numbers in users.items()
         for number in numbers
     ]
-    nobody = [{"tenant_id": "t2", "event_time": T0, "user_id": name} for name in (None, "")]
+    nobody = [{"tenant_id": "t2", "event_time": START, "user_id": name} for name in (None, "")]
     daily = sketches.daily_user_sketches(
         frame(spark, USES, rows[:30_000] + nobody), frame(spark, USES, rows[10_000:])
     )
@@ -37,11 +37,11 @@ def test_active_users_are_estimated_for_any_range_of_days(spark):
     found = records(sketches.active_users(daily))
     assert len(found) == len(users)
     for row in found:
-        tenant, day = row["tenant_id"], (row["event_date"] - T0.date()).days
+        tenant, day = row["tenant_id"], (row["event_date"] - START.date()).days
         week = {user for back in range(7) for user in users.get((tenant, day - back), ())}
         assert is_close(row["daily_users"], len(users[tenant, day]))
         assert is_close(row["weekly_users"], len(week))
-    (period,) = values(sketches.users_between(daily, T0.date(), date(2025, 3, 16)), "users")
+    (period,) = values(sketches.users_between(daily, START.date(), date(2025, 3, 16)), "users")
     assert is_close(period, 30_000)
 
 
@@ -49,7 +49,7 @@ def test_latency_percentiles_are_within_half_a_percent_in_rank(spark):
     rng = random.Random(4)
     latencies = {"busy": [int(rng.lognormvariate(7, 1)) for _ in range(30_000)], None: [0]}
     rows = [
-        {"event_time": T0, "model": model, "end_to_end_ms": latency}
+        {"event_time": START, "model": model, "end_to_end_ms": latency}
         for model, known in latencies.items()
         for latency in (*known, -1, None)
     ]

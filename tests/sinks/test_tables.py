@@ -12,7 +12,7 @@ from tallygate.sinks.jdbc import embedded_database
 from tallygate.sinks.parquet import Partitioning
 from tallygate.sinks.table import Table
 from tallygate.sinks.target import Target
-from tests.builders import T0, at, frame, in_arrival_order
+from tests.builders import START, at, frame, in_arrival_order
 from tests.comparison import assert_same_rows, records, values
 
 LAYOUT = ACTIVITY_EVENTS.narrowed_to("subject", "frameworks")
@@ -22,7 +22,7 @@ UPDATABLE = ["daily", "hourly", "database"]
 
 
 def row(event_id: str, subject: str | None = None, **columns) -> dict:
-    own = {"event_time": T0, "tenant_id": "t1", "event_id": event_id, "subject": subject}
+    own = {"event_time": START, "tenant_id": "t1", "event_id": event_id, "subject": subject}
     return dict.fromkeys(LAYOUT.columns) | own | columns
 
 
@@ -60,9 +60,9 @@ def test_the_first_write_wins_and_keys_compare_exactly(spark, table):
 
 
 def test_reading_by_spans_is_exact_to_the_microsecond(spark, table):
-    times = [at(microseconds=-1), T0, at(days=1, microseconds=-1), at(days=1)]
+    times = [at(microseconds=-1), START, at(days=1, microseconds=-1), at(days=1)]
     table.append(frame(spark, LAYOUT, [row("a", event_time=time) for time in times]))
-    assert values(table.read(TimeSpans.between(T0, at(days=1))), "event_time") == times[1:3]
+    assert values(table.read(TimeSpans.between(START, at(days=1))), "event_time") == times[1:3]
     assert table.read(TimeSpans()).isEmpty()
 
 

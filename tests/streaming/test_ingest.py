@@ -12,7 +12,7 @@ from tallygate.sinks.parquet import ParquetTable
 from tallygate.sources.archive import ArchiveSource
 from tallygate.streaming import ingest, runner
 from tallygate.streaming.runner import ONCE, PERIODIC, await_all, start_all, start_sink
-from tests.builders import T0, Inbox, activity, at, listing, request, response, tool_call, tools
+from tests.builders import START, Inbox, activity, at, listing, request, response, tool_call, tools
 from tests.comparison import values
 from tests.faults import crash_in, data_files
 
@@ -65,7 +65,7 @@ def test_a_rollup_catches_up_after_a_crash_between_table_and_rollup(inbox, run,
     inbox.deliver(activity("a3", userid="u1", time=at(minutes=30)))
     run(ingestion, *tables)
     counts = values(rollup.read(), "hour_start", "event_count", "user_count")
-    assert counts == [(T0, 2, 1), (at(hours=1), 1, 0)]
+    assert counts == [(START, 2, 1), (at(hours=1), 1, 0)]
 
 
 def test_a_call_moves_across_midnight_despite_a_stop_and_a_crash(spark, inbox, run, new_table):

@@ -17,7 +17,7 @@ from tallygate.streaming import activity_views, gateway_views, runner
 from tallygate.streaming.positions import ConsumerPositions
 from tallygate.streaming.runner import ONCE, await_all
 from tests.builders import (
-    T0,
+    START,
     Inbox,
     activity,
     at,
@@ -76,7 +76,7 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     first, bridge, last = (activity(userid="u1", time=at(minutes=n)) for n in (0, 30, 60))
     feed(view, [first, last], [bridge])
     sessions = values(view.result.read(), "session_start", "session_end", "event_count")
-    assert sessions == [(T0, at(hours=1), 3)]
+    assert sessions == [(START, at(hours=1), 3)]
 
 
 def test_a_newer_hour_replaces_a_servers_tools_and_an_older_one_does_not(spark, tmp_path):

@@ -34,8 +34,9 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command(commands.ingest_activity, options.add_ingestion)
-    gateway = command(commands.ingest_gateway, options.add_ingestion, options.add_namespace)
+    stream = (options.add_stream, options.add_target)
+    command(commands.ingest_activity, *stream, options.add_rollup)
+    gateway = command(commands.ingest_gateway, *stream, options.add_rollup, options.add_namespace)
     gateway.add_argument(
         "--only",
         nargs="+",
@@ -44,7 +45,7 @@ def build_parser() -> ArgumentParser:
         help="fill only these tables",
     )
 
-    follow = command(commands.follow, options.add_stream, options.add_namespace, options.add_view)
+    follow = command(commands.follow, *stream, options.add_namespace, options.add_id_lifetime)
     follow.add_argument("view", choices=commands.VIEWS)
 
     over_archive = (options.add_archive, options.add_namespace, options.add_target)

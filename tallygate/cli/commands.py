@@ -32,12 +32,12 @@ log = logging.getLogger(__name__)
 
 # Each live view, with the topics that it follows by default.
 VIEWS = {
-    "activity-counts": (activity_views.ActivityCounts, ACTIVITY_TOPICS),
-    "user-sessions": (activity_views.UserSessions, ACTIVITY_TOPICS),
-    "model-error-rates": (gateway_views.ModelErrorRates, GATEWAY_TOPIC),
-    "flow-totals": (gateway_views.FlowTotals, GATEWAY_TOPIC),
-    "request-answers": (gateway_views.RequestAnswers, GATEWAY_TOPIC),
-    "current-catalogue": (gateway_views.CurrentCatalogue, GATEWAY_TOPIC),
+    "activity_counts": (activity_views.ActivityCounts, ACTIVITY_TOPICS),
+    "user_sessions": (activity_views.UserSessions, ACTIVITY_TOPICS),
+    "model_error_rates": (gateway_views.ModelErrorRates, GATEWAY_TOPIC),
+    "flow_totals": (gateway_views.FlowTotals, GATEWAY_TOPIC),
+    "request_answers": (gateway_views.RequestAnswers, GATEWAY_TOPIC),
+    "current_catalogue": (gateway_views.CurrentCatalogue, GATEWAY_TOPIC),
 }
 
 # The hourly rollup of each table that has one: its name, layout and definition.
@@ -87,12 +87,12 @@ def ingest_gateway(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live view up to date."""
+    """Keep a live view up to date, in a table of its name."""
     view_class, topics = VIEWS[args.view]
-    partitioning = options.partitioning(args)
-    view = view_class(spark, args.folder, args.namespace, partitioning, args.id_lifetime)
+    view = view_class(options.target(spark, args), args.view, args.namespace, args.id_lifetime)
     subscription = options.subscription(args, topics.for_consumer(args.view))
-    await_all(view.start(options.source(args).stream(spark, subscription), options.trigger(args)))
+    messages = options.source(args).stream(spark, subscription)
+    await_all(view.start(messages, args.checkpoint, options.trigger(args)))
 
 
 def backfill_responses(spark: SparkSession, args: Namespace) -> None:

@@ -28,8 +28,9 @@ _KAFKA_SCHEME = "kafka://"
 
 
 def add_stream(parser: ArgumentParser) -> None:
-    add = parser.add_argument_group("source").add_argument
+    add = parser.add_argument_group("stream").add_argument
     add("--source", required=True, help=f"{_KAFKA_SCHEME}host:port[,...] or a Parquet archive")
+    add("--checkpoint", required=True, help="folder for the job's progress")
     add("--start", help="Kafka: latest (default), earliest or JSON offsets; archive: an ISO time")
     add("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="reader option")
     add("--files-per-batch", type=int, metavar="N", help="most archive files in one batch")
@@ -66,21 +67,14 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def add_target(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="a folder, jdbc:... or catalog:NAMESPACE")
-    add_partitioning(parser)
+    parser.add_argument("--hourly", action="store_true", help="a Parquet folder per hour, not day")
 
 
 def target(spark: SparkSession, args: Namespace) -> Target:
     settings = {name: os.environ.get(variable) for name, variable in DATABASE_ENVIRONMENT.items()}
     properties = {name: value for name, value in settings.items() if value is not None}
-    return Target(spark, args.target, partitioning(args), properties)
-
-
-def add_partitioning(parser: ArgumentParser) -> None:
-    parser.add_argument("--hourly", action="store_true", help="a Parquet folder per hour, not day")
-
-
-def partitioning(args: Namespace) -> Partitioning:
-    return Partitioning.HOURLY if args.hourly else Partitioning.DAILY
+    partitioning = Partitioning.HOURLY if args.hourly else Partitioning.DAILY
+    return Target(spark, args.target, partitioning, properties)
 
 
 def add_period(parser: ArgumentParser) -> None:
@@ -96,19 +90,14 @@ def add_namespace(parser: ArgumentParser) -> None:
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="prefix of the event types")
 
 
-def add_ingestion(parser: ArgumentParser) -> None:
-    add_stream(parser)
-    add_target(parser)
-    parser.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+def add_rollup(parser: ArgumentParser) -> None:
     parser.add_argument("--rollup", action="store_true", help="keep the hourly rollups in step")
 
 
-def add_view(parser: ArgumentParser) -> None:
-    parser.add_argument("--folder", required=True, help="folder for result, state and progress")
+def add_id_lifetime(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--id-lifetime", type=_hours, metavar="HOURS", help="longest life of a flow or request id"
     )
-    add_partitioning(parser)
 
 
 def add_report(parser: ArgumentParser) -> None:

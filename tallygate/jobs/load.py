@@ -6,15 +6,14 @@ The loaders read their batch more than once, so callers cache or materialize it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tallygate.model.tables import CATALOGUE, TOOL_CALLS
-from tallygate.operators import reconcile
 from tallygate.operators.offers import OFFER_ORDER
-from tallygate.operators.reconcile import MERGE_WINDOW
+from tallygate.operators.reconcile import MERGE_WINDOW, images, merge_changes
 from tallygate.operators.screening import accepted, rejected
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.sinks.table import Table
@@ -61,16 +60,14 @@ def pending_changes(
     Write whatever is derived from the changes before the changes themselves. After a crash between
     the two, the replay finds the same changes again; once they are written, it finds none.
     """
-    with materialized(reconcile.find_partners(stored, sightings, window)) as partners:
-        members = reconcile.pool_members(sightings, partners)
-        # The reused ids are written out so that their true size decides how rows join them.
-        with (
-            materialized(reconcile.reused_pools(members)) as reused,
-            materialized(reconcile.merge_changes(stored, members, reused)) as changes,
-        ):
-            yield changes
+    with ExitStack() as files:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return files.enter_context(materialized(rows))
+
+        yield keep(merge_changes(stored, sightings, window, keep))
 
 
 def write_changes(changes: DataFrame, table: Table) -> None:
     """Replace superseded calls by merged ones and add the new ones."""
-    table.replace_rows(reconcile.images(changes, "before"), reconcile.images(changes, "after"))
+    table.replace_rows(images(changes, "before"), images(changes, "after"))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallygate.operators.joins import stack
 from tallygate.plans.run_folder import RunFolder
+from tallygate.sinks.target import Target
 from tallygate.sources.dataset import Dataset
 from tallygate.sources.kafka import KafkaSource
-from tallygate.sources.subscription import ACTIVITY_TOPICS, JOB_SUBSCRIPTIONS
+from tallygate.sources.subscription import ACTIVITY_TOPICS, JOB_SUBSCRIPTIONS, Subscription
 from tallygate.streaming import activity_views, gateway_views
-from tallygate.streaming.positions import ConsumerPositions
+from tallygate.streaming.positions import watch_subscription, watched_positions
 from tallygate.streaming.runner import ONCE, await_all, start_all
 from tallygate.streaming.views import LiveView
 
@@ -61,19 +62,14 @@ def live_broker_subscription(
     Without a broker the archives stand in for it and are read whole. Lost offsets are counted.
     """
     data, folder = Dataset(spark, data_dir), folder or RunFolder(spark, "subscriptions").path
-    views, starters = {}, []
-    for subscription in JOB_SUBSCRIPTIONS:
+    target = Target(spark, folder)
+
+    def watch(subscription: Subscription) -> StreamingQuery:
         archive = data.activity_archive if subscription == ACTIVITY_TOPICS else data.gateway_archive
-        view = ConsumerPositions(spark, f"{folder}/{subscription.group}")
-        views[subscription.group] = view
-        starters.append(partial(view.subscribe, broker or archive, subscription, ONCE))
-    await_all(*start_all(starters))
-    return stack(
-        *(
-            view.result.read().select(F.lit(group).alias("consumer_group"), "*")
-            for group, view in views.items()
-        )
-    )
+        return watch_subscription(broker or archive, subscription, target, folder, ONCE)
+
+    await_all(*start_all(partial(watch, each) for each in JOB_SUBSCRIPTIONS))
+    return stack(*(watched_positions(target, each) for each in JOB_SUBSCRIPTIONS))
 
 
 def _activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +81,7 @@ def _gateway_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _follow(view_class: type[LiveView], messages: DataFrame) -> DataFrame:
-    spark = messages.sparkSession
-    view = view_class(spark, RunFolder(spark, "view").path)
-    await_all(view.start(messages, ONCE))
+    run = RunFolder(messages.sparkSession, "view")
+    view = view_class(Target(run.spark, run.path), "view")
+    await_all(view.start(messages, run.checkpoint, ONCE))
     return view.result.read()

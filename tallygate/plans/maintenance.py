@@ -38,15 +38,17 @@ def catch_up_tool_calls_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def tool_call_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that merging the gateway archive makes to the call table."""
     data = Dataset(spark, data_dir)
-    members = _pool_members(data)
-    reused = materialize(reconcile.reused_pools(members))
-    changes = reconcile.merge_changes(data.tool_calls(), members, reused)
+    sightings = materialize(tool_call_sightings(data.gateway_messages()))
+    changes = reconcile.merge_changes(data.tool_calls(), sightings)
     return reconcile.change_feed(changes, ["observed_by", "outcome"])
 
 
 def tool_call_merge_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call id in the gateway archive: its sightings, stored partners and whether it merges."""
-    return pool_verdicts(_pool_members(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    sightings = materialize(tool_call_sightings(data.gateway_messages()))
+    partners = reconcile.find_partners(data.tool_calls(), sightings)
+    return pool_verdicts(reconcile.pool_members(sightings, partners))
 
 
 def refresh_tool_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +93,3 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data, quarantine = Dataset(spark, data_dir), RunFolder(spark, "dead-letters").quarantine()
     backfill.quarantine_messages(data.gateway_messages(), data.activity_messages(), quarantine)
     return quarantine.read().select("feed", "message_id", "msg_time", "reason")
-
-
-def _pool_members(data: Dataset) -> DataFrame:
-    sightings = materialize(tool_call_sightings(data.gateway_messages()))
-    partners = materialize(reconcile.find_partners(data.tool_calls(), sightings))
-    return reconcile.pool_members(sightings, partners)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygate.model.tables import Layout
 from tallygate.operators.joins import with_keys_in
 from tallygate.reports.delivery import PARTITION, partition_positions
+from tallygate.sinks.target import Target
 from tallygate.sources.subscription import MessageSource, Subscription
 from tallygate.streaming.runner import PERIODIC, Trigger
 from tallygate.streaming.views import LiveView
@@ -33,16 +37,34 @@ class ConsumerPositions(LiveView):
         last_arrival="timestamp",
     )
 
-    def subscribe(
-        self, source: MessageSource, subscription: Subscription, trigger: Trigger = PERIODIC
-    ) -> StreamingQuery:
-        """Start on a session of its own, so that the small state isn't spread cluster-wide."""
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
-        return self.start(source.stream(session, subscription), trigger)
-
     def extract(self, messages: DataFrame) -> DataFrame:
         return partition_positions(messages)
 
     def update(self, batch: DataFrame) -> None:
         self.result.replace_rows(with_keys_in(self.result.read(), batch, PARTITION), batch)
+
+
+def watch_subscription(
+    source: MessageSource,
+    subscription: Subscription,
+    target: Target,
+    checkpoint_root: str,
+    trigger: Trigger = PERIODIC,
+) -> StreamingQuery:
+    """Consume a subscription under its own checkpoint, and keep its positions in `target`."""
+    # On a session of its own, the small state isn't spread over the whole cluster.
+    session = target.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    messages = source.stream(session, subscription)
+    checkpoint = f"{checkpoint_root}/{subscription.group}"
+    return _view(target, subscription).start(messages, checkpoint, trigger)
+
+
+def watched_positions(target: Target, subscription: Subscription) -> DataFrame:
+    """What `watch_subscription` has seen so far, per topic partition."""
+    positions = _view(target, subscription).result.read()
+    return positions.select(F.lit(subscription.group).alias("consumer_group"), "*")
+
+
+def _view(target: Target, subscription: Subscription) -> ConsumerPositions:
+    return ConsumerPositions(target, re.sub(r"\W", "_", f"{subscription.group}_positions"))

@@ -12,42 +12,44 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygate.model.events import DEFAULT_NAMESPACE
 from tallygate.model.tables import Layout
 from tallygate.operators.time_spans import TimeSpans
-from tallygate.sinks.parquet import ParquetTable, Partitioning
 from tallygate.sinks.table import Table
+from tallygate.sinks.target import Target
 from tallygate.streaming.runner import PERIODIC, Trigger, start_sink
 
 
 @dataclass(frozen=True)
 class LiveView(ABC):
-    """A result table, its state and its checkpoint, all under one folder.
+    """The result table `name` in a `target`, with whatever state keeps it current.
 
     Flow and request ids say nothing about time, so their views search all of history for them. If
     such ids are known to die within some period, `id_lifetime` limits the search to it.
     """
 
-    spark: SparkSession
-    folder: str
+    target: Target
+    name: str
     namespace: str = DEFAULT_NAMESPACE
-    partitioning: Partitioning = Partitioning.DAILY
     id_lifetime: timedelta | None = None
 
     result_layout: ClassVar[Layout]
 
-    @property
+    @cached_property
     def result(self) -> Table:
-        return self._table("result", self.result_layout)
+        return self.target.table(self.name, self.result_layout)
 
-    def start(self, messages: DataFrame, trigger: Trigger = PERIODIC) -> StreamingQuery:
-        """Follow `messages`, going on from where an earlier run in this folder stopped."""
-        return start_sink(self.extract(messages), self.update, f"{self.folder}/checkpoint", trigger)
+    def start(
+        self, messages: DataFrame, checkpoint: str, trigger: Trigger = PERIODIC
+    ) -> StreamingQuery:
+        """Follow `messages`, going on from where an earlier run on `checkpoint` stopped."""
+        return start_sink(self.extract(messages), self.update, checkpoint, trigger)
 
     @abstractmethod
     def extract(self, messages: DataFrame) -> DataFrame:
@@ -63,18 +65,15 @@ class LiveView(ABC):
             return self.result.read()
         return self.result.read(spans.widened(self.id_lifetime, self.id_lifetime))
 
-    def _table(self, name: str, layout: Layout) -> Table:
-        return ParquetTable(self.spark, f"{self.folder}/{name}", layout, self.partitioning)
-
 
 class LedgerView(LiveView):
     """A view that remembers the first delivery of every event."""
 
     ledger_layout: ClassVar[Layout]
 
-    @property
+    @cached_property
     def ledger(self) -> Table:
-        return self._table("ledger", self.ledger_layout)
+        return self.target.table(f"{self.name}_ledger", self.ledger_layout)
 
     def record(self, events: DataFrame) -> TimeSpans:
         """Add the unseen `events` to the ledger, and return the spans of all of them."""

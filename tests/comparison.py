@@ -31,7 +31,7 @@ def records(frame: DataFrame) -> list[dict]:
 def values(frame: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, in sorted order with nulls first."""
     rows = [tuple(row.values()) for row in records(frame.select(*columns))]
-    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    rows.sort(key=_nulls_first)
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
@@ -51,14 +51,21 @@ def _same(got, wanted) -> bool:
 
 
 def _in_order(rows: list[dict]) -> list[dict]:
-    def exact_values(row: dict) -> list[tuple]:
-        exact = (None if isinstance(row[name], float) else row[name] for name in sorted(row))
-        return [(value is not None, value) for value in exact]
+    def exact_values(row: dict) -> tuple:
+        cells = (row[name] for name in sorted(row))
+        return _nulls_first([None if isinstance(cell, float) else cell for cell in cells])
 
     canonical = ({name: _canonical(name, value) for name, value in row.items()} for row in rows)
     return sorted(canonical, key=exact_values)
 
 
+def _nulls_first(value) -> tuple:
+    """A sort key for values, and lists of them, that may be null."""
+    if isinstance(value, list | tuple):
+        return True, [_nulls_first(element) for element in value]
+    return value is not None, value
+
+
 def _canonical(name: str, value):
     if name not in JSON_COLUMNS or not isinstance(value, str):
         return value

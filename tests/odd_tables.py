@@ -29,7 +29,7 @@ _TEXT = {
     "tenant_id": ["acme", "acme", "acme", "Acme", "", " ", events.UNATTRIBUTED],
     "token_id": [TOKEN, TOKEN.upper(), "a", *_IDS],
     "user_id": ["", "a", *_IDS[:20]],
-    "tool_name": ["a", "b", "a__b", "A", "ﬁ", "😀", " "],
+    "tool_name": ["a", "a", "a__a", "a__a", "A", "ﬁ", "😀", " "],
     "observed_by": ["proxy", "proxy", "gateway", "gateway", "both"],
     "outcome": [*events.OUTCOMES, "ok", "timeout", "timeout", "unreachable", "other"],
     "status": ["success", "success", "Success", "error"],
@@ -42,7 +42,8 @@ _TEXT = {
     ],
     **dict.fromkeys(("step_id", "parent_step_id"), _STEPS),
     **dict.fromkeys(("event_id", "gateway_event_id", "response_event_id", "subject"), ["", *_IDS]),
-    **dict.fromkeys(("request_id", "request_event_id", "tool_call_id"), ["", *_IDS]),
+    **dict.fromkeys(("request_id", "request_event_id"), ["", *_IDS]),
+    "tool_call_id": ["", *_IDS, *["call_0"] * 40],
 }
 _BY_TYPE = {
     "string": ["a", "a", "A", "", "a ", "ﬁ", "😀"],

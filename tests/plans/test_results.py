@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -50,5 +52,14 @@ def test_plan_matches_its_sql(name, data_dir, results):
     assert_same_rows(results[name].result(), expected)
 
 
-def test_no_plan_is_left_untested():
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    data_dir, plans = write_odd_tables(tmp_path, size=0), all_plans()
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        found = pool.map(lambda plan: records(plan(spark, data_dir)), plans.values())
+        assert dict(zip(plans, found, strict=True)) == {name: [] for name in plans}
+
+
+def test_every_plan_is_tested_and_documented():
+    documentation = (Path(__file__).parents[2] / "docs" / "plans.md").read_text()
     assert set(all_plans()) == set(stated_in_sql()) | WITHOUT_SQL
+    assert set(all_plans()) == set(re.findall(r"^\| `(\w+)`", documentation, re.MULTILINE))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.operators.dedupe import first_unseen
 from tallygate.operators.joins import with_share
 from tallygate.plans import all_plans, cost, governance, ingestion, tools
 
@@ -56,6 +57,13 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     assert "raw_json" not in plan
 
 
+def test_a_small_batch_filters_a_huge_table_without_shuffling_it(spark, explain):
+    batch, stored = spark.range(100).withColumn("n", F.lit(1)), spark.range(10**12)
+    plan = explain(first_unseen(batch, stored, ["id"], ["n"]))
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_total(spark, explain, configure):
     configure(
         {

@@ -11,10 +11,12 @@ import pytest
 
 from tallygate.model.tables import ARRIVAL
 from tallygate.plans import equivalent_sql
+from tallygate.sinks.jdbc import embedded_database
+from tallygate.sinks.target import Target
 from tallygate.sources.archive import ArchiveSource
 from tallygate.sources.subscription import ACTIVITY_TOPICS, GATEWAY_TOPIC
 from tallygate.streaming import activity_views, gateway_views, runner
-from tallygate.streaming.positions import ConsumerPositions
+from tallygate.streaming.positions import watch_subscription, watched_positions
 from tallygate.streaming.runner import ONCE, await_all
 from tests.builders import (
     START,
@@ -47,23 +49,28 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), size=200, seed=12)
 
 
+@pytest.fixture
+def target(spark, tmp_path) -> Target:
+    return Target(spark, str(tmp_path / "tables"))
+
+
 def feed(view, *batches: list) -> None:
     for events in batches:
-        view.update(view.extract(messages(view.spark, *events)))
+        view.update(view.extract(messages(view.target.spark, *events)))
 
 
 @pytest.mark.parametrize("plan", VIEWS)
-def test_batches_and_a_replay_end_where_one_pass_does(spark, tmp_path, odd_dir, plan):
+def test_batches_and_a_replay_end_where_one_pass_does(spark, target, tmp_path, odd_dir, plan):
     view_class, table, subscription = VIEWS[plan]
     rows = pq.read_table(f"{odd_dir}/{table}.parquet").to_pylist()
-    inbox, view = Inbox(tmp_path / "inbox"), view_class(spark, str(tmp_path / "view"))
+    inbox, view = Inbox(tmp_path / "inbox"), view_class(target, "view")
     # Two large batches, and a small one that touches only a few groups.
     for batch in batched(sorted(rows, key=itemgetter(*ARRIVAL)), len(rows) // 2 - 15):
         inbox.deliver_rows(list(batch))
 
     def follow() -> None:
         source = ArchiveSource(inbox.path, files_per_batch=1)
-        await_all(view.start(source.stream(spark, subscription), ONCE))
+        await_all(view.start(source.stream(spark, subscription), str(tmp_path / "progress"), ONCE))
 
     with crash_in(runner.log, "info", calls_before=1):
         follow()
@@ -71,31 +78,33 @@ def test_batches_and_a_replay_end_where_one_pass_does(spark, tmp_path, odd_dir,
     assert_same_rows(records(view.result.read()), run_sql(odd_dir, equivalent_sql(plan)))
 
 
-def test_a_late_event_joins_two_sessions(spark, tmp_path):
-    view = activity_views.UserSessions(spark, str(tmp_path))
+def test_a_late_event_joins_two_sessions_also_in_a_database(spark, tmp_path):
+    database = embedded_database(spark, str(tmp_path / "derby"))
+    view = activity_views.UserSessions(Target(spark, database.url), "sessions")
     first, bridge, last = (activity(userid="u1", time=at(minutes=n)) for n in (0, 30, 60))
     feed(view, [first, last], [bridge])
     sessions = values(view.result.read(), "session_start", "session_end", "event_count")
     assert sessions == [(START, at(hours=1), 3)]
 
 
-def test_a_newer_hour_replaces_a_servers_tools_and_an_older_one_does_not(spark, tmp_path):
-    view = gateway_views.CurrentCatalogue(spark, str(tmp_path))
+def test_a_newer_hour_replaces_a_servers_tools_and_an_older_one_does_not(target):
+    view = gateway_views.CurrentCatalogue(target, "tools")
     feed(view, [listing("a", "b")], [listing("b", "c", snapshot_at=at(days=1))], [listing("d")])
     assert values(view.result.read(), "tool_name") == ["b", "c"]
 
 
-def test_an_open_request_is_found_within_the_lifetime_of_its_id(spark, tmp_path):
-    view = gateway_views.RequestAnswers(spark, str(tmp_path), id_lifetime=timedelta(minutes=10))
+def test_an_open_request_is_found_within_the_lifetime_of_its_id(target):
+    view = gateway_views.RequestAnswers(target, "answers", id_lifetime=timedelta(minutes=10))
     feed(view, [request("q1")], [response(request_event_id="q1") | {"time": at(minutes=10)}])
     assert values(view.result.read(), "answered", "response_time") == [(True, at(minutes=10))]
 
 
-def test_positions_resume_from_their_checkpoint_and_count_lost_offsets(spark, tmp_path):
-    inbox, view = Inbox(tmp_path / "inbox"), ConsumerPositions(spark, str(tmp_path / "view"))
+def test_positions_resume_from_their_checkpoint_and_count_lost_offsets(target, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+    source, checkpoints = ArchiveSource(inbox.path), str(tmp_path / "progress")
     for first_offset in (10, 15):
         inbox.deliver_rows(message_rows([None, None], first_id=first_offset))
         inbox.deliver_rows(message_rows([None], topic="unsubscribed"))
-        await_all(view.subscribe(ArchiveSource(inbox.path), GATEWAY_TOPIC, ONCE))
+        await_all(watch_subscription(source, GATEWAY_TOPIC, target, checkpoints, ONCE))
     columns = ("first_offset", "next_offset", "records", "lost_records")
-    assert values(view.result.read(), *columns) == [(10, 17, 4, 3)]
+    assert values(watched_positions(target, GATEWAY_TOPIC), *columns) == [(10, 17, 4, 3)]

@@ -98,10 +98,11 @@ def test_a_rebuilt_call_table_can_be_caught_up(inbox, run, tables):
     assert values(tables.tool_calls(), "observed_by") == ["both"]
 
 
-def test_a_view_is_kept_in_its_folder(spark, inbox, run, tmp_path):
+def test_a_view_is_kept_in_a_table_of_its_name(spark, inbox, run, tables):
     inbox.deliver(listing("a"))
-    run("follow current-catalogue --source ~/inbox --folder ~/view --once")
-    assert values(spark.read.parquet(str(tmp_path / "view" / "result")), "tool_name") == ["a"]
+    run("follow current_catalogue --source ~/inbox --target ~/tables --checkpoint ~/ck --once")
+    view = spark.read.parquet(f"{tables.folder}/current_catalogue.parquet")
+    assert values(view, "tool_name") == ["a"]
 
 
 def test_broker_settings_come_from_options_and_credentials_from_the_environment(run, monkeypatch):

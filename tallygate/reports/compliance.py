@@ -65,7 +65,7 @@ def events_by_model(
 ) -> DataFrame:
     """Compliance events traced to the model and application of their request's first response.
 
-    Both sides are reduced to one row per request before they meet.
+    Events are reduced to one row per request, and only the responses that meet one are ranked.
     """
     group = ("tenant_id", "model", "source_app")
     is_severe = F.col("severity").isin(*SEVERE)
@@ -74,9 +74,8 @@ def events_by_model(
         .groupBy("tenant_id", F.col("request_id").alias("request_event_id"))
         .agg(F.count("*").alias("events"), F.count_if(is_severe).alias("severe"))
     )
-    answers = responses.where(not_null("request_event_id"))
-    owners = first_per_key(answers, REQUEST_KEY, RESPONSE_ORDER)
-    flagged = owners.join(raised, list(REQUEST_KEY)).select(*group, "events", "severe")
+    answers = lookup(responses.where(not_null("request_event_id")), raised, REQUEST_KEY)
+    flagged = first_per_key(answers, REQUEST_KEY, RESPONSE_ORDER).select(*group, "events", "severe")
     return stack(responses.select(*group), flagged).groupBy(*group).agg(
         F.count_if(F.isnull("events")).alias("requests"),
         F.count("events").alias("flagged_requests"),
@@ -90,24 +89,34 @@ def document_funnel(activity: DataFrame, type_prefix: str = DOCUMENT_PREFIX) ->
 
     A stage is reached by its earliest event at or after the stage before it.
     """
-    document = ["tenant_id", "subject"]
-    events = activity.where(not_null("subject"))
-
-    def stage(name: str) -> DataFrame:
-        of_stage = events.where(F.col("event_type") == type_prefix + name)
-        return of_stage.select(*document, F.col("event_time").alias(name))
-
-    documents = stack(stage("uploaded"), stage("failed")).groupBy(document).agg(
-        F.min("uploaded").alias("uploaded"), F.max("failed").alias("failed")
+    document = ("tenant_id", "subject")
+
+    def events_of(*stages: str) -> DataFrame:
+        """The events of some stages, each with its time in a column of the stage's name."""
+        types = {stage: type_prefix + stage for stage in stages}
+        event_type, time = F.col("event_type"), F.col("event_time")
+        times = (F.when(event_type == name, time).alias(stage) for stage, name in types.items())
+        wanted = not_null("subject") & event_type.isin(*types.values())
+        return activity.where(wanted).select(*document, *times)
+
+    def reaching(stage: str, documents: DataFrame, previous: str) -> DataFrame:
+        events = lookup(events_of(stage), documents, document)
+        in_turn = events.where(F.col(stage) >= F.col(previous))
+        return in_turn.groupBy(*document, "uploaded").agg(F.min(stage).alias(stage))
+
+    uploaded = (
+        events_of("uploaded", "failed")
+        .groupBy(*document)
+        .agg(F.min("uploaded").alias("uploaded"), F.max("failed").alias("failed"))
+        .where(not_null("uploaded"))
     )
-    documents = documents.where(not_null("uploaded"))
-    for previous, name in (("uploaded", "processed"), ("processed", "indexed")):
-        in_turn = lookup(stage(name), documents, document).where(F.col(name) >= F.col(previous))
-        times = [column for column in in_turn.columns if column not in document]
-        earliest = (F.min(column).alias(column) for column in times)
-        documents = stack(documents, in_turn).groupBy(document).agg(*earliest)
-    return documents.groupBy("tenant_id", utc_date("uploaded").alias("upload_date")).agg(
-        *(F.count(name).alias(name) for name in ("uploaded", "processed", "indexed")),
+    processed = reaching("processed", uploaded, previous="uploaded")
+    indexed = reaching("indexed", processed, previous="processed")
+    milestones = stack(uploaded.withColumn("is_upload", F.lit(True)), processed, indexed)
+    return milestones.groupBy("tenant_id", utc_date("uploaded").alias("upload_date")).agg(
+        F.count_if("is_upload").alias("uploaded"),
+        F.count("processed").alias("processed"),
+        F.count("indexed").alias("indexed"),
         F.count_if(F.col("failed") >= F.col("uploaded")).alias("failed"),
         (F.avg(micros_between("uploaded", "indexed")) / 1e6).alias("mean_seconds_to_index"),
     )

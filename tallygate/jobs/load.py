@@ -11,9 +11,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tallygate.model.tables import CATALOGUE, TOOL_CALLS
+from tallygate.model.tables import CATALOGUE
 from tallygate.operators.offers import OFFER_ORDER
-from tallygate.operators.reconcile import MERGE_WINDOW, images, merge_changes
+from tallygate.operators.reconcile import MERGE_WINDOW, images, merge_changes, merge_reach
 from tallygate.operators.screening import accepted, rejected
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.sinks.table import Table
@@ -44,11 +44,8 @@ def load_sightings(sightings: DataFrame, table: Table, window: timedelta = MERGE
 def calls_within_reach(
     table: Table, sightings: DataFrame, window: timedelta = MERGE_WINDOW
 ) -> DataFrame:
-    """The stored calls within `window` of the times that a batch touches.
-
-    One very late sighting therefore adds two days to the scan, not all the days since.
-    """
-    return table.read(TimeSpans.of(sightings, TOOL_CALLS.time).widened(window, window))
+    """The stored calls within `window` of the times that a batch touches."""
+    return table.read(merge_reach(sightings, window))
 
 
 @contextmanager

@@ -37,17 +37,15 @@ def catch_up_tool_calls_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_call_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that merging the gateway archive makes to the call table."""
-    data = Dataset(spark, data_dir)
-    sightings = materialize(tool_call_sightings(data.gateway_messages()))
-    changes = reconcile.merge_changes(data.tool_calls(), sightings)
+    stored, sightings = _merge_inputs(Dataset(spark, data_dir))
+    changes = reconcile.merge_changes(stored, sightings)
     return reconcile.change_feed(changes, ["observed_by", "outcome"])
 
 
 def tool_call_merge_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call id in the gateway archive: its sightings, stored partners and whether it merges."""
-    data = Dataset(spark, data_dir)
-    sightings = materialize(tool_call_sightings(data.gateway_messages()))
-    partners = reconcile.find_partners(data.tool_calls(), sightings)
+    stored, sightings = _merge_inputs(Dataset(spark, data_dir))
+    partners = reconcile.find_partners(stored, sightings)
     return pool_verdicts(reconcile.pool_members(sightings, partners))
 
 
@@ -93,3 +91,10 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data, quarantine = Dataset(spark, data_dir), RunFolder(spark, "dead-letters").quarantine()
     backfill.quarantine_messages(data.gateway_messages(), data.activity_messages(), quarantine)
     return quarantine.read().select("feed", "message_id", "msg_time", "reason")
+
+
+def _merge_inputs(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    """The stored calls that the gateway archive can affect, and its sightings."""
+    sightings = materialize(tool_call_sightings(data.gateway_messages()))
+    within_reach = reconcile.merge_reach(sightings).contains(TOOL_CALLS.time)
+    return data.tool_calls().where(within_reach), sightings

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.model.tables import MESSAGES, TOOL_CALLS, Layout
+from tallygate.model.tables import MESSAGES, RESPONSES, TOOL_CALLS, Layout
 
 START = datetime(2025, 3, 10, 10, tzinfo=UTC)
 ARRIVED = START + timedelta(hours=5)
@@ -99,6 +99,13 @@ def messages(spark: SparkSession, *events, topic: str = GATEWAY_TOPIC) -> DataFr
     return frame(spark, MESSAGES, message_rows(events, topic))
 
 
+def responses(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Rows of the response table, by default of one tenant and time, with ids that rise."""
+    key = {"event_time": START, "tenant_id": "t1"}
+    numbered = (key | {"response_event_id": f"r{n:04}"} | row for n, row in enumerate(rows))
+    return frame(spark, RESPONSES, numbered)
+
+
 def frame(spark: SparkSession, layout: Layout, rows: Iterable[dict]) -> DataFrame:
     """Rows of a layout, with null in the columns that they don't name."""
     return spark.createDataFrame(arrow_table(layout, rows))

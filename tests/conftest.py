@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Sample tables that are large enough to judge models and sketches on."""
+    """Sample tables that are large enough to measure models and sketches on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -5,8 +5,8 @@ from tests.builders import activity, encode, listing, messages, request, respons
 from tests.comparison import values
 
 
-def assert_reasons(spark, judge, cases: list[tuple]) -> None:
-    failing = judge(messages(spark, *(event for event, _ in cases)))
+def assert_reasons(spark, find_failing, cases: list[tuple]) -> None:
+    failing = find_failing(messages(spark, *(event for event, _ in cases)))
     expected = [(n, reason, encode(event)) for n, (event, reason) in enumerate(cases) if reason]
     assert values(failing, "message_id", "reason", "msg_value") == expected
 

@@ -53,6 +53,8 @@ def build_parser() -> ArgumentParser:
     command(commands.rebuild_calls, *over_archive)
     catch_up = command(commands.catch_up_calls, *over_archive)
     catch_up.add_argument("--log", default="catch_up_log", help="table of the finished days")
+    dead_letters = command(commands.collect_dead_letters, *over_archive)
+    dead_letters.add_argument("--activity-archive", required=True, help="the other feed's archive")
 
     over_period = (options.add_period, options.add_target)
     command(commands.fill_columns, *over_period)

@@ -24,6 +24,7 @@ from tallygate.reports.rollups import (
 from tallygate.sinks.parquet import ParquetTable
 from tallygate.sinks.table import Table
 from tallygate.sinks.target import Target
+from tallygate.sources.archive import ArchiveSource
 from tallygate.sources.subscription import ACTIVITY_TOPICS, GATEWAY_TOPIC
 from tallygate.streaming import activity_views, gateway_views, ingest
 from tallygate.streaming.runner import await_all
@@ -104,6 +105,13 @@ def backfill_responses(spark: SparkSession, args: Namespace) -> None:
     accounts.groupBy().sum().show()
 
 
+def collect_dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Keep every archived message that validation turns away, with its bytes and the reason."""
+    activity = ArchiveSource(args.activity_archive).read(spark)
+    table = options.target(spark, args).table("dead_letters", QUARANTINE)
+    backfill.quarantine_messages(options.archive(spark, args), activity, table, args.namespace)
+
+
 def fill_columns(spark: SparkSession, args: Namespace) -> None:
     """Fill the columns that older responses predate from their raw JSON."""
     table = options.target(spark, args).stored("stored_responses")

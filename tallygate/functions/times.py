@@ -20,9 +20,9 @@ DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 FIRST_INSTANT, LAST_INSTANT = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
 
-# An RFC 3339 instant from year 1 on, with up to nine fraction digits.
+# An RFC 3339 instant with up to nine fraction digits.
 _RFC_3339 = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d:\d\d(\.\d{1,9})?"
+    r"\A\d{4}-\d\d-\d\d[Tt ]\d\d:\d\d:\d\d(\.\d{1,9})?"
     r"([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 )
 
@@ -40,13 +40,17 @@ def epoch_micros(instant: datetime) -> int:
 
 
 def parse_time(text: Column | str) -> Column:
-    """RFC 3339 text as a timestamp cut to microseconds, and null for any other text."""
+    """RFC 3339 text as a timestamp cut to microseconds, and null for any other text.
+
+    An offset can push an instant out of the years 1 to 9999. Databases refuse it, so it is null.
+    """
     upper = F.upper(text)
     # Spark's cast stops at offsets of 18 hours, so larger ones are subtracted by hand.
     local = F.concat(F.left(upper, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
     offset = F.right(text, F.lit(6)).try_cast("interval hour to minute")
-    time = F.coalesce(upper.try_cast("timestamp"), local - offset)
-    return F.when(F.regexp_like(text, F.lit(_RFC_3339)), time)
+    well_formed = F.regexp_like(text, F.lit(_RFC_3339))
+    time = F.when(well_formed, F.coalesce(upper.try_cast("timestamp"), local - offset))
+    return F.when(F.unix_seconds(time).between(*_SECONDS_RANGE), time)
 
 
 def epoch_time(seconds: Column) -> Column:

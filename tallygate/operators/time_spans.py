@@ -27,10 +27,11 @@ class TimeSpans:
     def of(cls, rows: DataFrame, start: str, end: str | None = None) -> TimeSpans:
         """Spans that cover the time `start` of every row, or its stretch from `start` to `end`.
 
-        One pair of bounds per hour is collected, so the calendar limits their number.
+        One pair of bounds per hour is collected, so the calendar limits their number. They stay
+        integers, because Python can't convert the zero time that some senders write for "unset".
         """
         bounds = F.min(F.unix_micros(start)), F.max(F.unix_micros(end or start))
-        hours = rows.groupBy(utc_hour(start)).agg(*bounds).collect()
+        hours = rows.groupBy(F.unix_micros(utc_hour(start))).agg(*bounds).collect()
         return cls.covering((first, last) for _, first, last in hours)
 
     @classmethod

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -167,6 +168,9 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
 
     No other process can open it, so it only suits a session whose executors share that JVM.
     """
+    location = urlsplit(folder)
+    if location.scheme not in ("", "file"):
+        raise ValueError(f"an embedded database needs a mounted folder, not {folder}")
     # Derby would otherwise log to the working directory. Its errors still arrive as exceptions.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:{folder.removeprefix('file:')};create=true")
+    return Database(f"jdbc:derby:{location.path};create=true")

@@ -14,7 +14,8 @@ from tests.comparison import values
 
 @pytest.fixture
 def table(spark, tmp_path) -> JdbcTable:
-    return JdbcTable(spark, embedded_database(spark, str(tmp_path / "derby")), "calls", TOOL_CALLS)
+    database = embedded_database(spark, f"file://{tmp_path}/derby")
+    return JdbcTable(spark, database, "calls", TOOL_CALLS)
 
 
 def table_names(spark, database: Database) -> list[str]:
@@ -45,6 +46,11 @@ def test_a_failed_insert_undoes_the_delete(spark, table):
     assert table_names(spark, table.database) == ["CALLS"]
 
 
+def test_an_embedded_database_refuses_a_remote_folder(spark):
+    with pytest.raises(ValueError, match="mounted folder"):
+        embedded_database(spark, "hdfs://cluster/shared/derby")
+
+
 def test_credentials_stay_out_of_logs():
     # A made-up password for the test.
     database = Database("jdbc:example://host/db?password=opal", {"password": "opal"})

@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 
+from tallygate.functions.times import DAY, FIRST_INSTANT, LAST_INSTANT
 from tallygate.model.tables import ACTIVITY_EVENTS, Layout
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.sinks.jdbc import embedded_database
@@ -48,6 +49,8 @@ def test_the_first_write_wins_and_keys_compare_exactly(spark, table):
         row("a", "first", frameworks=["x,y", 'q"']),
         row("a", "", event_time=at(microseconds=1), frameworks=[]),
         row("a", "契約", event_time=at(days=-400)),
+        row("a", event_time=FIRST_INSTANT + DAY),
+        row("a", event_time=LAST_INSTANT - DAY),
         row("a", tenant_id=None),
         row("a", tenant_id=""),
         row("a "),

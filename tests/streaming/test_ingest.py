@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from tallygate.functions.times import FIRST_INSTANT, LAST_INSTANT
 from tallygate.model.tables import ACTIVITY_EVENTS, CATALOGUE, QUARANTINE, RESPONSES, TOOL_CALLS
 from tallygate.reports.rollups import ACTIVITY_ROLLUP
 from tallygate.sinks.parquet import ParquetTable
@@ -86,6 +87,14 @@ def test_a_call_moves_across_midnight_despite_a_stop_and_a_crash(spark, inbox, r
     assert data_files(table.path) == files
 
 
+def test_the_first_and_last_instants_of_the_calendar_do_not_stop_a_job(inbox, run, new_table):
+    table, extremes = new_table(TOOL_CALLS), (FIRST_INSTANT, LAST_INSTANT)
+    for name in ("p1", "g1"):
+        inbox.deliver(*(tool_call(name, tool_call_id=time, occurred_at=time) for time in extremes))
+        run(ingest.ingest_tool_calls, table)
+    assert values(table.read(), "occurred_at", "observed_by") == [(t, "both") for t in extremes]
+
+
 def test_the_catalogue_reports_the_rows_that_each_batch_adds(inbox, run, new_table, caplog):
     caplog.set_level(logging.INFO, runner.log.name)
     for names in ("ab", "abc", "abc"):

@@ -90,6 +90,16 @@ def test_raw_json_repairs_older_responses_and_the_catalogue(spark, run, tables):
     assert values(tables.catalogue(), "tool_name") == ["a"]
 
 
+def test_dead_letters_of_both_feeds_land_in_one_table(spark, inbox, run, tables):
+    inbox.deliver(activity(None))
+    run("collect-dead-letters --archive ~/inbox --activity-archive ~/inbox --target ~/tables")
+    kept = spark.read.parquet(f"{tables.folder}/dead_letters.parquet")
+    assert dict(values(kept, "feed", "reason")) == {
+        "activity": "missing_id",
+        "gateway": "unknown_type",
+    }
+
+
 def test_a_rebuilt_call_table_can_be_caught_up(inbox, run, tables):
     inbox.deliver(tool_call("p1"))
     run("rebuild-calls --archive ~/inbox --target ~/tables")

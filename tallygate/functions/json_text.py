@@ -1,9 +1,11 @@
 """Strict reading of JSON text.
 
-`from_json` stops after the first value, so it accepts trailing garbage, and it hands back partial
-results for some broken documents. Parsing the text as the first element of a two-element array
-closes both gaps without a second pass: the end mark is only reached, in second place, if the text
-before it is exactly one well-formed value.
+`from_json` stops after the first value, so it accepts trailing garbage. The text is therefore
+parsed as the first element of a two-element array: the end mark is only reached, in second place,
+if the text before it is exactly one value.
+
+`from_json` also nulls a field with broken syntax just as it does one of the wrong type. To tell the
+two apart, the few texts with either are read a second time.
 """
 
 from __future__ import annotations
@@ -17,27 +19,41 @@ from pyspark.sql import functions as F
 END_MARK = f"_end_{secrets.token_hex(6)}"
 
 _END_OBJECT = f'{{"{END_MARK}":"."}}'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PROBLEM = "_problem"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _PROBLEM,
+}
+
 
+def parse_object(text: Column, object_type: str) -> Column:
+    """An array of one element: the parsed text, or null if it isn't exactly one JSON object.
 
-def parse_framed(text: Column | str, element_type: str) -> Column:
-    """Parse `[text, {END_MARK: ...}]` as an array of `element_type`."""
-    framed = F.concat(F.lit("["), text, F.lit(f",{_END_OBJECT}]"))
-    return F.from_json(framed, f"array<{element_type}>", _STRICT)
+    `object_type` is a map of strings, or a struct that has `END_MARK` among its string fields.
+    """
 
+    def unframe(parsed: Column) -> Column:
+        values = parsed[END_MARK]
+        complete = (F.size(values) == 2) & F.get(values, 1)[END_MARK].isNotNull()
+        well_formed = parsed[_PROBLEM].isNull() | json_or_null(text).isNotNull()
+        return F.when(complete & well_formed, F.get(values, 0))
 
-def unframe(parsed: Column) -> Column:
-    """The struct or map that `parse_framed` read, or null if the text wasn't one JSON object."""
-    complete = (F.size(parsed) == 2) & F.get(parsed, 1)[END_MARK].isNotNull()
-    return F.when(complete, F.get(parsed, 0))
+    return F.transform(F.array(_parse_framed(text, object_type)), unframe)
 
 
 def json_or_null(text: Column) -> Column:
     """The text if it is exactly one JSON value of any kind, otherwise null."""
-    after_value = F.slice(parse_framed(text, "string"), 2, 2)
+    after_value = F.slice(_parse_framed(text, "string")[END_MARK], 2, 2)
     return F.when(after_value == F.array(F.lit(_END_OBJECT)), text)
 
 
 def object_or_null(json_text: Column) -> Column:
     """Of text that is known to be JSON, keep objects and null the other kinds."""
     return F.when(json_text.rlike(r"\A\s*\{"), json_text)
+
+
+def _parse_framed(text: Column, element_type: str) -> Column:
+    """Parse `{END_MARK: [text, {END_MARK: "."}]}`. `_PROBLEM` is set if any value was given up."""
+    framed = F.concat(F.lit(f'{{"{END_MARK}":['), text, F.lit(f",{_END_OBJECT}]}}"))
+    return F.from_json(framed, f"{END_MARK} array<{element_type}>, {_PROBLEM} string", _OPTIONS)

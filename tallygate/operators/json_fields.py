@@ -10,7 +10,7 @@ from operator import getitem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.json_text import END_MARK, json_or_null, parse_framed, unframe
+from tallygate.functions.json_text import END_MARK, json_or_null, parse_object
 from tallygate.functions.nulls import not_null
 from tallygate.functions.numbers import finite_or_null
 from tallygate.functions.times import epoch_time, parse_time
@@ -72,8 +72,7 @@ def explode_entries(rows: DataFrame, text: str) -> DataFrame:
 def _with_document(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
     # Catalyst copies a projected expression into each filter that it pushes down. Nothing is
     # pushed through a generator, so exploding a one-element array keeps it at one parse per row.
-    document = F.transform(F.array(parse_framed(text, object_type)), unframe)
-    return rows.withColumn("_document", F.explode(document))
+    return rows.withColumn("_document", F.explode(parse_object(text, object_type)))
 
 
 def _struct_type(leaves: Sequence[tuple[tuple[str, ...], str]]) -> str:

@@ -94,8 +94,8 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
 def test_a_message_is_readable_only_as_one_json_object_in_utf8(spark):
     whole = encode(response())
     broken = (None, b"", b"null", b"[1]", whole[:-1], whole + b" x", whole + whole, b"[%s]" % whole)
-    not_utf8 = whole.replace(b"t1", b"t\xff")
-    decoded = decode_envelopes(messages(spark, b" " + whole + b"\n", not_utf8, *broken))
+    bad_ids = (whole.replace(b"e1", text) for text in (b"e\xff", b"e\\u00", b"e\\q", b"e\x00"))
+    decoded = decode_envelopes(messages(spark, b" " + whole + b"\n", *broken, *bad_ids))
     assert values(decoded.where("readable"), "message_id") == [0]
     assert values(decoded.dropna(subset="specversion"), "message_id") == [0]
 

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
 from tallygate.jobs import tool_calls
 from tallygate.jobs.load import calls_within_reach, pending_changes
 from tallygate.jobs.refresh import refresh_changed_calls
-from tallygate.model.tables import MESSAGES, TOOL_CALLS
+from tallygate.model.tables import ARRIVAL, MESSAGES, TOOL_CALLS
+from tallygate.plans import equivalent_sql
+from tallygate.plans.maintenance import catch_up_tool_calls_by_day
 from tallygate.reports.rollups import CALL_ROLLUP, tool_call_rollup
 from tests.builders import (
     SIGHTINGS,
@@ -21,7 +24,7 @@ from tests.builders import (
     tool_call,
 )
 from tests.call_model import key_of, merged_table, random_sighting
-from tests.comparison import assert_same_rows, records, values
+from tests.comparison import assert_same_rows, records, run_sql, values
 from tests.faults import crash_in, data_files
 
 
@@ -42,6 +45,18 @@ def batch_of(spark, *sightings: dict):
     return frame(spark, SIGHTINGS, in_arrival_order(sightings))
 
 
+def caught_up(table: list[dict], batches) -> tuple[list[dict], list[tuple]]:
+    """The plain model's table after `batches`, and the counts that each of them should log."""
+    lines = []
+    for batch in batches:
+        before = set(map(key_of, table))
+        table = merged_table(table, batch)
+        after = set(map(key_of, table))
+        merged = sum(row["observed_by"] == "both" for row in table)
+        lines.append((len(batch), len(after - before), len(before - after), len(after), merged))
+    return table, lines
+
+
 def test_a_rebuild_is_one_merge_into_an_empty_table(spark, new_table):
     sightings, table = random_batch(random.Random(1)), new_table(TOOL_CALLS)
     tool_calls.rebuild_calls(archive(spark, {0: sightings}), table)
@@ -54,27 +69,32 @@ def test_an_interrupted_catch_up_goes_on_and_logs_every_day_once(spark, new_tabl
     rng = random.Random(2)
     valid = {0: random_batch(rng), 3: random_batch(rng)}
     backlog = archive(spark, valid | {1: [call(outcome="invalid")]})
-    expected = [call("ancient", occurred_at=at(days=-30), observed_by="both")]
-    table = new_table(TOOL_CALLS).create(frame(spark, TOOL_CALLS, expected))
+    stored = [call("ancient", occurred_at=at(days=-30), observed_by="both")]
+    table = new_table(TOOL_CALLS).create(frame(spark, TOOL_CALLS, stored))
     log, untouched = new_table(tool_calls.CATCH_UP_LOG, "log"), data_files(table.path)
 
     with crash_in(tool_calls, "write_changes"):
         tool_calls.catch_up_calls(backlog, table, log)
     tool_calls.catch_up_calls(backlog, table, log)
 
-    lines = []
-    for day, sightings in valid.items():
-        before = set(map(key_of, expected))
-        expected = merged_table(expected, in_arrival_order(sightings))
-        after = set(map(key_of, expected))
-        merged = sum(row["observed_by"] == "both" for row in expected)
-        counts = len(sightings), len(after - before), len(before - after), len(after), merged
-        lines.append((at(days=day, hours=-10), *counts))
-    assert values(log.read(), *log.layout.columns) == lines
+    expected, lines = caught_up(stored, map(in_arrival_order, valid.values()))
+    dated = [(at(days=day, hours=-10), *line) for day, line in zip(valid, lines, strict=True)]
+    assert values(log.read(), *log.layout.columns) == dated
     assert_same_rows(records(table.read()), expected)
     assert untouched < data_files(table.path)
 
 
+def test_catching_up_on_the_sample_archive_matches_the_plain_model(spark, sample_dir):
+    sightings = run_sql(sample_dir, equivalent_sql("parts/sightings"))
+    days = {}
+    for row in sorted(sightings, key=itemgetter(*ARRIVAL)):
+        days.setdefault(row["msg_time"].date(), []).append(row)
+    _, lines = caught_up(run_sql(sample_dir, "FROM stored_tool_calls"), days.values())
+    report = catch_up_tool_calls_by_day(spark, sample_dir)
+    expected = [(day, *line) for day, line in zip(days, lines, strict=True)]
+    assert values(report, *report.columns) == expected
+
+
 def test_a_late_sighting_does_not_widen_the_scan_to_the_days_between(spark, new_table):
     stored = [call(f"p{day}", occurred_at=at(days=day)) for day in range(10)]
     table = new_table(TOOL_CALLS).create(frame(spark, TOOL_CALLS, stored))

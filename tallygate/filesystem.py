@@ -24,6 +24,12 @@ def file_size(spark: SparkSession, location: str) -> int | None:
     return system.getFileStatus(path).getLen() if system.isFile(path) else None
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location as Spark resolves it, with scheme and authority."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Add the files of the folder `source` to the folder `target`. Nothing there is replaced."""
     system, origin = _open(spark, source)

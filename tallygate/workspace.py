@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tallygate.filesystem import ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OWNED: ContextVar[list[ScratchFolder] | None] = ContextVar("owned_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach.
@@ -22,15 +25,34 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygate-"))
     return context.getCheckpointDir()
 
 
 def scratch(spark: SparkSession, label: str) -> ScratchFolder:
-    """A new folder in the shared folder."""
-    return ScratchFolder(spark, shared_folder(spark), label)
+    """A new folder in the shared folder, owned by the enclosing `scratch_scope` if there is one."""
+    folder = ScratchFolder(spark, shared_folder(spark), label)
+    if (owned := _OWNED.get()) is not None:
+        owned.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a block, the intermediate results that were written inside it.
+
+    DataFrames made in the block may read those results, so write or collect them before it ends.
+    """
+    owned: list[ScratchFolder] = []
+    token = _OWNED.set(owned)
+    try:
+        yield
+    finally:
+        _OWNED.reset(token)
+        for folder in owned:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:

@@ -52,12 +52,16 @@ def read_marker(spark: SparkSession, file: str) -> str:
 
 
 def write_marker(spark: SparkSession, file: str, text: str = "") -> None:
-    """Create a small marker file, which appears whole or not at all."""
+    write_file(spark, file, text.encode())
+
+
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
     system, path = _open(spark, file)
     draft = path.suffix(f".{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not system.rename(draft, path):

@@ -38,12 +38,13 @@ def labelled_sample(
     """Draw whole texts at random, giving each class an equal part of `bound`.
 
     The draw depends on the rows alone. Null labels and null ids are ignored, a document with
-    several labels takes the highest, and a repeated row counts once.
+    several labels takes the highest, and copies of a text with one label count once.
     """
     known = labels.groupBy("doc_id").agg(F.max(label).cast("double").alias("label")).dropna()
     size = F.octet_length(whole_text()).alias("size")
-    sized = documents.select("doc_id", document_key().alias("key"), size).distinct()
-    with materialized(sized.join(known, "doc_id")) as candidates:
+    labelled = documents.select("doc_id", document_key().alias("key"), size).join(known, "doc_id")
+    copies = labelled.groupBy("key.text_hash", "size", "label")
+    with materialized(copies.agg(F.min("key").alias("key"))) as candidates:
         totals = dict(candidates.groupBy("label").count().take(MAX_CLASSES + 1))
         if len(totals) > MAX_CLASSES:
             raise ValueError(f"{label} has more than {MAX_CLASSES} different values")

@@ -9,6 +9,7 @@ Weights are sparse and never negative, so harmless padding can't talk an insult
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,16 @@ THRESHOLD = 0.5
 _SENTENCE_ENDS = lexing.byte_class(rb"[.!?\n]")
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The log-odds of a sentence without any suspect word. They are fixed, and so low that length alone
-# makes no document toxic: a million such sentences score 0.11.
+# makes no document toxic: a million such sentences score 0.09.
 _CLEAN_LOGIT = -16.0
+# The score of a sentence that is certainly offensive. As it is below 1, a second such sentence
+# still makes the label likelier, and its words are learned and not explained away by the first.
+_FORCE = 0.8
+# The likelihood has many local optima, so fitting approaches both numbers in stages. At first only
+# features that many documents share pay off, and they then keep their lead.
+_STAGES = ((-4.0, 0.2), (-7.0, 0.3), (-11.0, 0.5), (_CLEAN_LOGIT, _FORCE))
+# The chance that a document is labelled toxic for no reason in its text.
+_LABEL_NOISE = 0.01
 
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "offending": pa.list_(_SPAN)})
@@ -48,7 +57,7 @@ class ToxicityModel:
         labels: DataFrame,
         label: str = "toxic",
         bound: SampleBound = SampleBound(),
-        sparsity: float = 0.1,
+        sparsity: float = 0.2,
     ) -> ToxicityModel:
         """Fit on a sample, within `bound`, of the documents that `labels` marks 0 or 1 by `doc_id`.
 
@@ -84,8 +93,8 @@ class ToxicityModel:
         sentences = _Sentences.of(texts)
         word_weights = np.append(self.weights, 0)[index_in(sentences.features, self.features)]
         logits = _CLEAN_LOGIT + group_sums(word_weights.sum(1)[sentences.words], sentences.bounds)
-        scores = -np.expm1(-np.bincount(sentences.text, np.logaddexp(0, logits), len(texts)))
-        own, worst = sigmoid(logits), np.zeros(len(texts))
+        own, worst = _FORCE * sigmoid(logits), np.zeros(len(texts))
+        scores = np.abs(np.expm1(np.bincount(sentences.text, np.log1p(-own), len(texts))))
         np.maximum.at(worst, sentences.text, own)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
         blamed = np.flatnonzero(own >= bar[sentences.text])
@@ -93,7 +102,7 @@ class ToxicityModel:
         start, end = _code_points(texts, text, sentences.extents[:, blamed])
         spans = pa.StructArray.from_arrays([start, end, own[blamed]], _SPAN.names)
         lists = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(texts))), spans)
-        return pa.StructArray.from_arrays([np.abs(scores), lists], _VERDICT.names)
+        return pa.StructArray.from_arrays([scores, lists], _VERDICT.names)
 
 
 @dataclass(frozen=True)
@@ -145,18 +154,20 @@ def _sample_slices(sample: LabelledSample):
 
 
 def _suspect_features(sample: LabelledSample) -> np.ndarray:
-    """The features that occur twice in toxic texts, at three times their rate in clean ones."""
+    """The features that toxic texts use twice, and three times as readily as clean ones do."""
     keys, counts = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
     for first, sentences in _sample_slices(sample):
-        toxic = np.repeat(sample.labels[first + sentences.text] > 0, np.diff(sentences.bounds))
         distinct, width = sentences.features.shape
-        by_word = np.bincount(2 * sentences.words + toxic, minlength=2 * distinct).reshape(-1, 2)
+        # A word counts once in each text.
+        uses = np.sort(sentences.text[owners(sentences.bounds)] * distinct + sentences.words)
+        text, word = np.divmod(uses[run_bounds(uses)[:-1]], distinct)
+        by_word = np.bincount(2 * word + (sample.labels[first + text] > 0), minlength=2 * distinct)
         keys = np.concatenate([keys, sentences.features.ravel()])
+        counts = np.concatenate([counts, by_word.reshape(-1, 2).repeat(width, axis=0)])
         order = np.argsort(keys)
         bounds = run_bounds(keys[order])
-        counts = group_sums(np.concatenate([counts, by_word.repeat(width, 0)])[order], bounds)
-        keys = keys[order[bounds[:-1]]]
-    clean_rate, toxic_rate = (counts / np.maximum(counts.sum(0), 1)).T
+        keys, counts = keys[order[bounds[:-1]]], group_sums(counts[order], bounds)
+    clean_rate, toxic_rate = (counts / np.maximum(counts.sum(axis=0), 1)).T
     return keys[(keys != 0) & (counts[:, 1] >= 2) & (toxic_rate >= 3 * clean_rate)]
 
 
@@ -172,20 +183,21 @@ def _fit_noisy_or(sample: LabelledSample, features: np.ndarray, sparsity: float)
     sentence, feature, text = map(np.concatenate, zip(*pieces, strict=True))
     toxic = sample.labels > 0
 
-    def loss(weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
-        logits = bias + np.bincount(sentence, weights[feature], len(text))
+    def loss(weights: np.ndarray, bias: float, force: float, penalty: np.ndarray):
+        chance = sigmoid(bias + np.bincount(sentence, weights[feature], len(text)))
         # The hazard is -log P(clean); that of a document is the sum over its sentences.
-        hazards = np.logaddexp(0, logits)
-        hazard = np.bincount(text, hazards, len(toxic)) + 1e-12
+        hazard = _LABEL_NOISE - np.bincount(text, np.log1p(-force * chance), len(toxic))
         score = -np.expm1(-hazard)
         value = (sample.weights * np.where(toxic, -np.log(score), hazard)).sum()
-        slope = (sample.weights * np.where(toxic, 1 - 1 / score, 1))[text] * -np.expm1(-hazards)
-        gradient = np.bincount(feature, slope[sentence], len(weights))
-        return value + sparsity * weights.sum(), gradient + sparsity
-
-    # The likelihood has many local optima. With a mild bias only features that many documents
-    # share pay off, and lowering it in steps lets those keep their lead.
-    weights = np.zeros(len(features))
-    for bias in np.linspace(-6, _CLEAN_LOGIT, 4):
-        weights = minimize(lambda point, bias=bias: loss(point, bias), weights, 0.0, steps=50)
+        by_hazard = sample.weights * np.where(toxic, 1 - 1 / score, 1)
+        by_logit = by_hazard[text] * force * chance * (1 - chance) / (1 - force * chance)
+        gradient = np.bincount(feature, by_logit[sentence], len(weights))
+        return value + (penalty * weights).sum(), gradient + penalty
+
+    weights, previous_bias = np.zeros(len(features)), _CLEAN_LOGIT
+    for bias, force in _STAGES:
+        weights *= bias / previous_bias
+        # Features that have proved themselves are hardly held back.
+        stage = partial(loss, bias=bias, force=force, penalty=sparsity / (1 + weights) ** 2)
+        weights, previous_bias = minimize(stage, weights, 0.0, steps=40), bias
     return weights

@@ -169,26 +169,26 @@ def format_conversations(
     number come last, in a part that is null. Turns with one number are all kept, ordered by role
     and text. The job fails rather than write a text that doesn't parse back to its turns.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    clean = turns.select("conv_id", "turn", F.make_valid_utf8(role), F.make_valid_utf8(text))
-    piece = template.render(F.col("role"), F.col("text"))
-    rendered = clean.toDF("conv_id", "turn", "role", "text").withColumn("piece", piece)
-    # The comparison after the shuffle needs only a digest of the source, not a second copy.
-    member = F.struct("turn", "role", "piece", _digest(_turn(F.col("role"), F.col("text"))))
-    verbatim = F.contains(F.col("piece"), F.col("text"))
-    parts = rendered.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part")).agg(
-        F.sort_array(F.collect_list(member)).alias("members"),
-        F.count_if(~verbatim).alias("escaped_turns"),
+    role, text = (
+        F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+        for name in ("role", "text")
     )
-    joined = parts.withColumn("text", F.concat_ws("", F.lit(template.begin), "members.piece"))
-    faithful = F.transform(template.parse(F.col("text")), _digest) == F.col("members.digest")
+    said = F.struct("turn", _turn(role, text).alias("said"))
+    parts = turns.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
+    rendered = (
+        parts.agg(F.sort_array(F.collect_list(said))["said"].alias("source"))
+        .withColumn("pieces", F.transform("source", lambda t: template.render(t.role, t.text)))
+        .withColumn("text", F.concat_ws("", F.lit(template.begin), "pieces"))
+    )
+    faithful = template.parse(F.col("text")) == F.col("source")
     failure = F.raise_error(F.format_string("the template garbles conversation %s", "conv_id"))
-    return joined.select(
+    verbatim = F.zip_with("pieces", "source.text", lambda piece, text: piece.contains(text))
+    return rendered.select(
         "conv_id",
         "part",
         F.when(faithful, F.col("text")).otherwise(failure).alias("formatted"),
         template.loss_spans(F.col("text")).alias("loss_spans"),
-        "escaped_turns",
+        F.size(F.array_remove(verbatim, True)).alias("escaped_turns"),
     )
 
 
@@ -211,7 +211,7 @@ def read_back(parts: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     return read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sha2(whole("turns"), 256).alias("turns_sha256"),
-        F.length(whole("masked")).cast("long").alias("loss_chars"),
+        F.sum(F.length(F.array_join("masked", ""))).alias("loss_chars"),
         F.sha2(whole("masked"), 256).alias("loss_sha256"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
         F.sum("escaped_turns").alias("escaped_turns"),
@@ -222,10 +222,5 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
-def _digest(turn: Column) -> Column:
-    framed = F.concat_ws(":", F.length(turn["role"]), turn["role"], turn["text"])
-    return F.unhex(F.sha2(framed, 256)).alias("digest")
-
-
 def _escaped(character: str) -> str:
     return f"&#{ord(character)};"

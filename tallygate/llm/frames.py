@@ -55,7 +55,9 @@ def restored(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Da
     aside = (alias for alias in rows.columns if alias.startswith(_ASIDE))
     names = {alias: bytes.fromhex(alias.removeprefix(_ASIDE)).decode() for alias in aside}
     own = {name: F.col(alias) for alias, name in names.items() if name.lower() not in results}
-    return rows.select(*(value.alias(name) for name, value in {**own, **results}.items()))
+    # Naming comes last, or a result could take a restored column for the working one of its name.
+    unnamed = rows.select(*own.values(), *(value.alias("result") for value in results.values()))
+    return unnamed.toDF(*own, *results)
 
 
 def with_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ learn hold out a fixed fold of the documents, so that their results show how wel
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 SHARDS = ShardTree.even(16)
 
 
+def equivalent_sql(name: str) -> str:
+    """The DuckDB statement in `sql/` that returns what the query of this name does."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 

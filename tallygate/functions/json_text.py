@@ -4,13 +4,15 @@
 parsed as the first element of a two-element array: the end mark is only reached, in second place,
 if the text before it is exactly one value.
 
-`from_json` also nulls a field with broken syntax just as it does one of the wrong type. To tell the
-two apart, the few texts with either are read a second time.
+`from_json` is also inexact in rare cases. It nulls a field with broken syntax as it does one of the
+wrong type, lets an unfit value leave an earlier one of its key standing, and passes a number that
+is read as text through a double. The few texts that may be affected are read a second time.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,22 +28,57 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": _PROBLEM,
 }
 
+# What follows the opening quote of a string. Possessive, so long strings need no backtracking.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
+_UP_TO_A_NUMBER = rf'\G((?:[^-"\d]++|"{_STRING_REST})*+)([-\d][-+.\deE]*+)'
 
-def parse_object(text: Column, object_type: str) -> Column:
+
+def parse_object(
+    text: Column,
+    object_type: str,
+    settle: Callable[[Column, Column], Column] = lambda parsed, unfit: parsed,
+) -> Column:
     """An array of one element: the parsed text, or null if it isn't exactly one JSON object.
 
     `object_type` is a map of strings, or a struct that has `END_MARK` among its string fields.
+    `settle` gets the parsed object and whether it had an unfit value, and has the last word.
     """
 
     def unframe(parsed: Column) -> Column:
-        values = parsed[END_MARK]
+        values, unfit = parsed[END_MARK], parsed[_PROBLEM].isNotNull()
         complete = (F.size(values) == 2) & F.get(values, 1)[END_MARK].isNotNull()
-        well_formed = parsed[_PROBLEM].isNull() | json_or_null(text).isNotNull()
-        return F.when(complete & well_formed, F.get(values, 0))
+        well_formed = ~unfit | json_or_null(text).isNotNull()
+        return F.when(complete & well_formed, settle(F.get(values, 0), unfit))
 
     return F.transform(F.array(_parse_framed(text, object_type)), unframe)
 
 
+def parse_valid(text: Column, object_type: str) -> Column:
+    """What `parse_object` makes of a text that is known to be one JSON object."""
+    return F.get(_parse_framed(text, object_type)[END_MARK], 0)
+
+
+def tag_strings(text: Column | str) -> Column:
+    """JSON with an `s` at the start of every string and key, which tells "1" from 1 once parsed."""
+    return F.regexp_replace(text, f'"({_STRING_REST})', '"s$1')
+
+
+def tag_scalars(text: Column) -> Column:
+    """Valid JSON with its strings tagged and each number as a string of `n` and its very digits."""
+    return F.regexp_replace(tag_strings(text), _UP_TO_A_NUMBER, '$1"n$2"')
+
+
+def untagged_text(value: Column) -> Column:
+    """A value that was parsed from tagged JSON as text: a string's content, or else its JSON."""
+    restored = F.regexp_replace(value, f'"n([^"]*+)"|(")s({_STRING_REST})', "$1$2$3")
+    return F.when(value.rlike(r"\A[sn]"), F.substr(value, F.lit(2))).otherwise(restored)
+
+
+def quoted(text: Column) -> Column:
+    """A text as a JSON string, and null as `null`."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def json_or_null(text: Column) -> Column:
     """The text if it is exactly one JSON value of any kind, otherwise null."""
     after_value = F.slice(_parse_framed(text, "string")[END_MARK], 2, 2)

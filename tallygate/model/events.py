@@ -6,10 +6,10 @@ drift reports are all derived from them, so a new field is added in one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
-DEFAULT_NAMESPACE = "com.example.gateway"
 SPEC_VERSION = "1.0"
 
 # Who saw a tool call. Senders report the first two; a merged call carries the third.
@@ -22,8 +22,9 @@ OUTCOMES = ("ok", "tool_error", "timeout", "unreachable", "blocked", "no_result"
 # The tenant of a proxy call that was made without a valid token.
 UNATTRIBUTED = "(unattributed)"
 
-# Field types beyond Spark's own: any JSON value kept as text, and a list of offered tools.
-ANY_JSON = "json"
+# Field types beyond Spark's own: any JSON value kept as text; the same, but a string gives the JSON
+# that it holds; whether there is a value at all; and a list of offered tools.
+ANY_JSON, HELD_JSON, PRESENCE = "json", "held json", "presence"
 TOOL_LIST = "array<struct<name: string, schema_bytes: bigint>>"
 
 
@@ -37,7 +38,30 @@ class Field:
 
     @property
     def column_type(self) -> str:
-        return "string" if self.type == ANY_JSON else self.type
+        return "string" if self.type in (ANY_JSON, HELD_JSON) else self.type
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a producer words its events: the prefix of its types, and the keys of its fields.
+
+    `keys` maps the path of a declared field, such as `data.tenant_id`, to the keys that may hold it
+    in the same object. The first of them that doesn't read as null counts.
+    """
+
+    namespace: str = "com.example.gateway"
+    keys: Mapping[str, Sequence[str]] = MappingProxyType({})
+
+    def __post_init__(self) -> None:
+        for path, names in self.keys.items():
+            if path not in DECLARED_PATHS or isinstance(names, str) or not names:
+                raise ValueError(f"{path} must be a declared field and map to a list of keys")
+
+    def keys_of(self, field: Field) -> Sequence[str]:
+        return self.keys.get(".".join(field.path), field.path[-1:])
+
+
+STANDARD = Dialect()
 
 
 @dataclass(frozen=True)
@@ -47,8 +71,8 @@ class Family:
     name: str
     fields: tuple[Field, ...]
 
-    def event_type(self, namespace: str = DEFAULT_NAMESPACE) -> str:
-        return f"{namespace}.{self.name}.v1"
+    def event_type(self, dialect: Dialect = STANDARD) -> str:
+        return f"{dialect.namespace}.{self.name}.v1"
 
     def pick(self, columns: Iterable[str]) -> tuple[Field, ...]:
         """The fields that fill any of `columns`."""
@@ -82,7 +106,7 @@ ACTIVITY = Family(
         *_declare("", "string", tenant_id="tenantid", space_id="spaceid"),
         *_declare("", "string", user_id="userid", request_id="requestid"),
         *_declare("", "array<string>", "frameworks"),
-        *_declare("", ANY_JSON, payload="data"),
+        *_declare("", HELD_JSON, payload="data"),
     ),
 )
 
@@ -96,14 +120,15 @@ REQUEST = Family(
     _declare("data", "string", "request_event_id", "tenant_id", "account_id", *DIMENSIONS),
 )
 
-# Response fields that became columns after the table was first created, in three steps:
-# classification drift, cost decomposition and cache-aware cost.
-PROMOTED = (
+# Response fields that became columns after the table was first created, in three steps.
+CLASSIFICATION_DRIFT = (
     *_declare("data", "string", "workflow_declared", "workflow_declared_op"),
     *_declare("data", "string", "workflow_inferred", "otel_map_version"),
     *_declare("data", "boolean", "workflow_drift"),
     *_declare(_AGENT, "string", "agent_declared", "agent_inferred", "drift_source"),
     *_declare(_AGENT, "boolean", "agent_drift"),
+)
+COST_DECOMPOSITION = (
     *_declare(_ACCOUNTING, "string", "reduction_mode"),
     *_declare(
         _ACCOUNTING,
@@ -116,11 +141,15 @@ PROMOTED = (
         "genuine_post_model_waste_usd",
         "context_efficiency_ratio",
     ),
+)
+CACHE_AWARE_COST = (
     *_declare(_ACCOUNTING, "string", "model_pricing_version"),
     *_declare(_ACCOUNTING, "int", "cache_creation_tokens", "cache_read_tokens"),
     *_declare(_ACCOUNTING, "double", "cache_creation_cost_usd", "cache_read_cost_usd"),
     *_declare(_ACCOUNTING, "double", "cache_aware_total_cost_usd"),
 )
+MIGRATIONS = (CLASSIFICATION_DRIFT, COST_DECOMPOSITION, CACHE_AWARE_COST)
+PROMOTED = tuple(field for step in MIGRATIONS for field in step)
 
 STORED_RESPONSE_FIELDS = (
     *_declare("data", "string", "response_event_id"),
@@ -163,7 +192,7 @@ TOOL_CALL = Family(
         *_declare("data", "int", "duration_ms", "round_trip_ms", "result_tokens_est"),
         *_declare("data", "bigint", "result_bytes", "reduced_bytes"),
         *_declare("data", "boolean", "scan_skipped"),
-        *_declare("data", ANY_JSON, "findings"),
+        *_declare("data", HELD_JSON, "findings"),
     ),
 )
 
@@ -174,3 +203,9 @@ TOOL_CATALOGUE = Family(
         *_declare("data", TOOL_LIST, "tools"),
     ),
 )
+
+DECLARED_PATHS = frozenset(
+    ".".join(field.path)
+    for family in (ACTIVITY, REQUEST, RESPONSE, TOOL_CALL, TOOL_CATALOGUE)
+    for field in (*ENVELOPE, *family.fields)
+)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.model.events import STORED_RESPONSE_FIELDS, TOOL_CALL, Field
+from tallygate.model.events import PROMOTED, STORED_RESPONSE_FIELDS, TOOL_CALL, Field
 
 # The order in which messages reached the broker. "First write wins" means first in this order.
 ARRIVAL = ("msg_time", "message_id")
@@ -99,6 +99,11 @@ RESPONSES = Layout.of(
     raw_json="string",
 )
 
+# The response table as it was before the migrations.
+LEGACY_RESPONSES = RESPONSES.narrowed_to(
+    *(name for name in RESPONSES.values if name not in _types(PROMOTED))
+)
+
 TOOL_CALLS = Layout(
     {
         "event_id": "string",

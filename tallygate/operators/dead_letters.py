@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.model.events import DEFAULT_NAMESPACE, REQUEST, RESPONSE, TOOL_CALL, TOOL_CATALOGUE
+from tallygate.model.events import REQUEST, RESPONSE, STANDARD, TOOL_CALL, TOOL_CATALOGUE, Dialect
 from tallygate.operators.activity import activity_rejection
 from tallygate.operators.envelopes import decode_envelopes, envelope_rejection
 from tallygate.operators.offers import listing_rejection
@@ -14,22 +14,22 @@ from tallygate.operators.screening import ACTIVITY_FEED, GATEWAY_FEED, rejected,
 from tallygate.operators.sightings import SIGHTING_CHECKED, sighting_rejection
 
 
-def gateway_dead_letters(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def gateway_dead_letters(messages: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """The failing messages of the gateway topic as quarantine rows, from one parse of each."""
     fields = (*RESPONSE_CHECKED, *SIGHTING_CHECKED, *TOOL_CATALOGUE.fields)
     event_type = F.col("event_type")
     reason = (
         envelope_rejection()
-        .when(event_type == REQUEST.event_type(namespace), None)
-        .when(event_type == RESPONSE.event_type(namespace), response_rejection())
-        .when(event_type == TOOL_CALL.event_type(namespace), sighting_rejection())
-        .when(event_type == TOOL_CATALOGUE.event_type(namespace), listing_rejection())
+        .when(event_type == REQUEST.event_type(dialect), None)
+        .when(event_type == RESPONSE.event_type(dialect), response_rejection())
+        .when(event_type == TOOL_CALL.event_type(dialect), sighting_rejection())
+        .when(event_type == TOOL_CATALOGUE.event_type(dialect), listing_rejection())
         .otherwise("unknown_type")
     )
-    return rejected(screen(decode_envelopes(messages, fields), [], reason), GATEWAY_FEED)
+    return rejected(screen(decode_envelopes(messages, fields, dialect), [], reason), GATEWAY_FEED)
 
 
-def activity_dead_letters(messages: DataFrame) -> DataFrame:
+def activity_dead_letters(messages: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """The failing messages of the activity topics as quarantine rows."""
     reason = envelope_rejection().otherwise(activity_rejection())
-    return rejected(screen(decode_envelopes(messages), [], reason), ACTIVITY_FEED)
+    return rejected(screen(decode_envelopes(messages, (), dialect), [], reason), ACTIVITY_FEED)

@@ -14,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.functions.text import is_one_of
-from tallygate.model.events import ENVELOPE, SPEC_VERSION, Field
+from tallygate.model.events import ENVELOPE, SPEC_VERSION, STANDARD, Dialect, Field
 from tallygate.operators.json_fields import read_fields
 
 
-def decode_envelopes(messages: DataFrame, fields: Iterable[Field] = ()) -> DataFrame:
+def decode_envelopes(
+    messages: DataFrame, fields: Iterable[Field] = (), dialect: Dialect = STANDARD
+) -> DataFrame:
     """Every message, with its envelope attributes and `fields` as columns.
 
     Also adds `raw_json`, `readable` and `event_time`, which is the envelope's time or else the
     transport time. A message that isn't one JSON object in UTF-8 is kept, with null fields.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    decoded = read_fields(messages.withColumn("raw_json", text), "raw_json", (*ENVELOPE, *fields))
+    texts = messages.withColumn("raw_json", F.try_validate_utf8(F.col("msg_value").cast("string")))
+    decoded = read_fields(texts, "raw_json", (*ENVELOPE, *fields), dialect)
     return decoded.withColumn("event_time", F.coalesce("envelope_time", "msg_time"))
 
 
@@ -46,6 +48,7 @@ def read_events(
     fields: Iterable[Field] = (),
     types: Sequence[str] = (),
     keys: Sequence[str] = (),
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Decode and route, without parsing the messages that a text search rules out.
 
@@ -53,7 +56,7 @@ def read_events(
     """
     if names := keys or types:
         messages = messages.where(may_mention(F.col("msg_value").cast("string"), names))
-    return route(decode_envelopes(messages, fields), types)
+    return route(decode_envelopes(messages, fields, dialect), types)
 
 
 def may_mention(json_text: Column, names: Sequence[str]) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import getitem
@@ -10,33 +11,61 @@ from operator import getitem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.json_text import END_MARK, json_or_null, parse_object
+from tallygate.functions import json_text
 from tallygate.functions.nulls import not_null
 from tallygate.functions.numbers import finite_or_null
 from tallygate.functions.times import epoch_time, parse_time
-from tallygate.model.events import ANY_JSON, Field
+from tallygate.model.events import (
+    ANY_JSON,
+    HELD_JSON,
+    PRESENCE,
+    STANDARD,
+    TOOL_LIST,
+    Dialect,
+    Field,
+)
+
+# The path and the type of a value.
+Leaf = tuple[tuple[str, ...], str]
 
 # Field types that are parsed as text and checked afterwards.
-_PARSED_AS = {"timestamp": "string", ANY_JSON: "string"}
-
-# A JSON string token, from its opening quote. Possessive, so long strings need no backtracking.
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-
-
-def read_fields(rows: DataFrame, text: str, fields: Iterable[Field]) -> DataFrame:
-    """Add one column per field, and `readable`, from a single parse of the column `text`.
+_PARSED_AS_TEXT = ("string", "timestamp", ANY_JSON, HELD_JSON, PRESENCE)
+
+# By type: what a parsed value looks like if the parser may have altered it, and how the source of
+# such a value starts. Only if both match is a text read again. Free JSON is trusted only in its
+# usual form, an object of counts.
+_MAY_BE_ALTERED = r'\A(?:0\z|-?\d+\.\d|"-?Inf|[\[{].*(?:\d\.\d|Infinity))'
+_DOUBTS = {
+    "string": (_MAY_BE_ALTERED, r"[-\d\[{]"),
+    HELD_JSON: (_MAY_BE_ALTERED, r"[-\d\[{]"),
+    ANY_JSON: (r"\A", r'"|[-\d\[]|\{(?:\s*+"[^"\\]*+"\s*+:\s*+\d++\s*+,?)*+(?!\s*\})'),
+    "timestamp": (r"\A-?\d+\z", r'"-?\d+"'),
+    "array<string>": (r"\d\.\d|Infinity|\b0\b", r"\["),
+    TOOL_LIST: (r"\d\.\d|Infinity|\{0,", r"\["),
+}
+
+
+def read_fields(
+    rows: DataFrame, text: str, fields: Iterable[Field], dialect: Dialect = STANDARD
+) -> DataFrame:
+    """Add one column per field, and `readable`, from the column `text`. Usual rows take one parse.
 
     Text is readable if it is exactly one JSON object. A field that is absent or doesn't fit its
-    type is null and leaves its siblings alone; keys that no field names are skipped unparsed.
+    type is null and leaves its siblings alone; keys that no field names are skipped unparsed. Of a
+    repeated key the last value counts, and numbers that are read as text stay as they are written.
     """
-    fields = list(dict.fromkeys(fields))
-    leaves = [(field.path, _PARSED_AS.get(field.type, field.type)) for field in fields]
-    parsed = _with_document(rows, F.col(text), _struct_type([*leaves, ((END_MARK,), "string")]))
-    return parsed.select(
-        "*",
-        not_null("_document").alias("readable"),
-        *(_field_value(field, text).alias(field.column) for field in fields),
-    ).drop("_document")
+    places = {
+        field: [(*field.path[:-1], key) for key in dialect.keys_of(field)] for field in fields
+    }
+    leaves = sorted({(path, field.type) for field, paths in places.items() for path in paths})
+    document = _parse_exactly(F.col(text), leaves)
+
+    def first_value(field: Field) -> Column:
+        first, *others = (_field_value(path, field.type) for path in places[field])
+        return (F.coalesce(first, *others) if others else first).alias(field.column)
+
+    added = not_null("_document").alias("readable"), *map(first_value, places)
+    return _with_document(rows, document).select("*", *added).drop("_document")
 
 
 def explode_entries(rows: DataFrame, text: str) -> DataFrame:
@@ -45,8 +74,7 @@ def explode_entries(rows: DataFrame, text: str) -> DataFrame:
     Adds `key_name`, `value_kind` and `value_text`. Of a repeated key the last value counts. Null,
     invalid and non-object texts give no row.
     """
-    # A map of strings can't tell "1" from 1, so every string is tagged with a leading "s" first.
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
+    document = json_text.parse_object(json_text.tag_strings(text), "map<string, string>")
     value = F.col("value")
     kind = (
         F.when(value.isNull(), "null")
@@ -58,7 +86,7 @@ def explode_entries(rows: DataFrame, text: str) -> DataFrame:
     )
     others = [name for name in rows.columns if name != text]
     return (
-        _with_document(rows.where(not_null(text)), tagged, "map<string, string>")
+        _with_document(rows.where(not_null(text)), document)
         .select(*others, F.inline(_last_entries(F.col("_document"))))
         .select(
             *others,
@@ -69,31 +97,118 @@ def explode_entries(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _with_document(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
+def _with_document(rows: DataFrame, document: Column) -> DataFrame:
     # Catalyst copies a projected expression into each filter that it pushes down. Nothing is
     # pushed through a generator, so exploding a one-element array keeps it at one parse per row.
-    return rows.withColumn("_document", F.explode(parse_object(text, object_type)))
+    return rows.withColumn("_document", F.explode(document))
+
+
+def _parse_exactly(text: Column, leaves: Sequence[Leaf]) -> Column:
+    marked = [*leaves, ((json_text.END_MARK,), "string")]
+    as_sent, as_named = _struct_type(marked, str), _struct_type(marked, _name)
+
+    def settle(parsed: Column, unfit: Column) -> Column:
+        def unless_doubtful(document: Column) -> Column:
+            again = json_text.parse_valid(_restate(json_text.tag_scalars(text), leaves), as_sent)
+            doubtful = unfit | _may_be_altered(document, text, leaves)
+            return F.when(doubtful, again.cast(as_named)).otherwise(document)
 
+        return F.transform(F.array(parsed.cast(as_named)), unless_doubtful)[0]
 
-def _struct_type(leaves: Sequence[tuple[tuple[str, ...], str]]) -> str:
-    members = []
+    return json_text.parse_object(text, as_sent, settle)
+
+
+def _name(key: str) -> str:
+    """A field name for a key. Spark ignores case in names, and reads their dots as steps."""
+    return re.sub(r"[^a-z\d_]", lambda odd: f"__{ord(odd[0])}_", key)
+
+
+def _members(leaves: Sequence[Leaf]) -> dict[str, str | list[Leaf]]:
+    """For each key of an object, the type of its value or else the leaves below it."""
+    members = {}
     for key, group in groupby(sorted(leaves), key=lambda leaf: leaf[0][0]):
         below = [(path[1:], type_) for path, type_ in group]
         rest, type_ = below[0]
-        members.append(f"`{key}`: {_struct_type(below) if rest else type_}")
+        members[key] = below if rest else type_
+    return members
+
+
+def _struct_type(leaves: Sequence[Leaf], name: Callable[[str], str]) -> str:
+    def parsed_as(member: str | list[Leaf]) -> str:
+        if isinstance(member, list):
+            return _struct_type(member, name)
+        return "string" if member in _PARSED_AS_TEXT else member
+
+    members = (f"`{name(key)}`: {parsed_as(member)}" for key, member in _members(leaves).items())
     return f"struct<{', '.join(members)}>"
 
 
-def _field_value(field: Field, text: str) -> Column:
-    value = F.col(".".join(("_document", *field.path)))
-    if field.type == "timestamp":
-        # As text, epoch seconds look like a quoted number. Only such rows are parsed again.
-        as_number = F.from_json(text, _struct_type([(field.path, "bigint")]))
-        seconds = F.when(value.rlike(r"\A-?\d+\z"), reduce(getitem, field.path, as_number))
+def _field_value(path: tuple[str, ...], type_: str) -> Column:
+    value = F.col(".".join(("_document", *map(_name, path))))
+    if type_ == "timestamp":
+        seconds = F.when(value.rlike(r"\A-?\d+\z"), value.try_cast("bigint"))
         return F.coalesce(parse_time(value), epoch_time(seconds))
-    if field.type == ANY_JSON:
-        return json_or_null(value)
-    return finite_or_null(value) if field.type == "double" else value
+    if type_ == HELD_JSON:
+        return json_text.json_or_null(value)
+    if type_ == PRESENCE:
+        return value.isNotNull()
+    return finite_or_null(value) if type_ == "double" else value
+
+
+def _may_be_altered(parsed: Column, text: Column, leaves: Sequence[Leaf]) -> Column:
+    """A cheap test that every text passes of which some value wasn't parsed exactly."""
+    # With such escapes a key can be spelled in ways that the search below would miss.
+    escaped = text.contains("\\u00")
+    doubtful = F.when(F.lit(False), False)
+    for path, type_ in leaves:
+        if type_ in _DOUBTS:
+            result, source = _DOUBTS[type_]
+            value = reduce(getitem, map(_name, path), parsed).cast("string")
+            written = text.rlike(rf'"{re.escape(path[-1])}"\s*:\s*+(?:{source})')
+            doubtful = doubtful.when(value.rlike(result) & (written | escaped), True)
+    return doubtful
+
+
+def _restate(tagged: Column, leaves: Sequence[Leaf]) -> Column:
+    """From a tagged object, JSON that parses exactly: each key once, and text values as strings."""
+    members = {f"s{key}": member for key, member in _members(leaves).items()}
+
+    def of_type(key: Column, *types: str) -> Column:
+        return key.isin([name for name, member in members.items() if member in types])
+
+    def restate_entry(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        text, is_string = json_text.untagged_text(value), value.startswith("s")
+        as_json = F.when(is_string, json_text.quoted(text)).otherwise(text)
+        restated = (
+            F.when(of_type(key, "timestamp") & value.rlike(r"\As-?\d+\z"), None)
+            .when(of_type(key, "string", HELD_JSON), json_text.quoted(text))
+            .when(of_type(key, ANY_JSON), json_text.quoted(as_json))
+        )
+        for name, member in members.items():
+            if isinstance(member, list):
+                restated = restated.when(key == name, _restate(value, member))
+            elif member.startswith("array"):
+                restated = restated.when(key == name, _restate_list(value, member))
+        plain_key = json_text.quoted(F.substr(key, F.lit(2)))
+        return F.concat(plain_key, F.lit(":"), restated.otherwise(as_json))
+
+    entries = F.from_json(tagged, "map<string, string>")
+    wanted = F.array(F.map_filter(entries, lambda key, _: key.isin(list(members))))
+    restated = F.transform(F.transform(wanted, _last_entries)[0], restate_entry)
+    body = F.concat(F.lit("{"), F.array_join(restated, ","), F.lit("}"))
+    return F.when(tagged.rlike(r"\A\s*\{"), body)
+
+
+def _restate_list(tagged: Column, type_: str) -> Column:
+    def restate_element(element: Column) -> Column:
+        if type_ != TOOL_LIST:
+            return json_text.quoted(json_text.untagged_text(element))
+        tool = [(("name",), "string"), (("schema_bytes",), "bigint")]
+        return F.coalesce(_restate(element, tool), json_text.quoted(element))
+
+    elements = F.transform(F.from_json(tagged, "array<string>"), restate_element)
+    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
 
 
 def _last_entries(document: Column) -> Column:

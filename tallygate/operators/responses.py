@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygate.functions.measures import WASTE_COLUMNS, breaks_cost_bound
 from tallygate.functions.nulls import not_null
 from tallygate.functions.text import empty_to_null, uuid_or_null
-from tallygate.model.events import DEFAULT_NAMESPACE, DIMENSIONS, REQUEST, RESPONSE
+from tallygate.model.events import DIMENSIONS, REQUEST, RESPONSE, STANDARD, Dialect
 from tallygate.model.tables import RESPONSES
 from tallygate.operators.dedupe import first_per_key
 from tallygate.operators.envelopes import read_events
@@ -34,7 +34,7 @@ RESPONSE_CHECKED = RESPONSE.pick((*RESPONSES.key, "total_cost_usd", *WASTE_COLUM
 
 
 def screen_responses(
-    messages: DataFrame, columns: Sequence[str] | None = None, namespace: str = DEFAULT_NAMESPACE
+    messages: DataFrame, columns: Sequence[str] | None = None, dialect: Dialect = STANDARD
 ) -> DataFrame:
     """One row per delivered response, with the `reason` why it is rejected, if it is.
 
@@ -42,34 +42,34 @@ def screen_responses(
     """
     columns = RESPONSES.columns if columns is None else [*RESPONSES.key, *columns]
     fields = (*RESPONSE_CHECKED, *RESPONSE.pick(columns))
-    events = read_events(messages, fields, [RESPONSE.event_type(namespace)])
+    events = read_events(messages, fields, [RESPONSE.event_type(dialect)], dialect=dialect)
     cleaned = {name: clean(name) for name, clean in _CLEANERS.items() if name in columns}
     return screen(events.withColumns(cleaned), columns, response_rejection())
 
 
 def response_events(
-    messages: DataFrame, columns: Sequence[str] | None = None, namespace: str = DEFAULT_NAMESPACE
+    messages: DataFrame, columns: Sequence[str] | None = None, dialect: Dialect = STANDARD
 ) -> DataFrame:
     """The deliveries that `screen_responses` accepts, redeliveries included."""
-    return accepted(screen_responses(messages, columns, namespace))
+    return accepted(screen_responses(messages, columns, dialect))
 
 
 def distinct_responses(
-    messages: DataFrame, columns: Sequence[str] | None = None, namespace: str = DEFAULT_NAMESPACE
+    messages: DataFrame, columns: Sequence[str] | None = None, dialect: Dialect = STANDARD
 ) -> DataFrame:
     """The first accepted delivery of each response: what an empty table would end up holding."""
-    return first_per_key(response_events(messages, columns, namespace), RESPONSES.key)
+    return first_per_key(response_events(messages, columns, dialect), RESPONSES.key)
 
 
-def enrich_from_requests(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def enrich_from_requests(messages: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Each response, with the dimensions that it lacks taken from its first request.
 
     Older gateways put vendor, model, workflow and application on the request only.
     """
-    requests = read_events(messages, REQUEST.fields, [REQUEST.event_type(namespace)])
+    requests = read_events(messages, REQUEST.fields, [REQUEST.event_type(dialect)], dialect=dialect)
     first_requests = first_per_key(requests.where(not_null(*REQUEST_KEY)), REQUEST_KEY)
     asked = first_requests.select(*REQUEST_KEY, F.struct(*DIMENSIONS).alias("request"))
-    responses = distinct_responses(messages, ["request_event_id", *DIMENSIONS], namespace)
+    responses = distinct_responses(messages, ["request_event_id", *DIMENSIONS], dialect)
     return lookup(responses, asked, REQUEST_KEY, "left").select(
         *RESPONSES.key,
         "request_event_id",

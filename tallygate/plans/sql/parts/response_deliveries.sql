@@ -39,7 +39,7 @@ WITH blocks AS (
            CASE WHEN (body ->> 'auth_token_id') SIMILAR TO '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}'
                 THEN lower(body ->> 'auth_token_id') END AS token_id,
            nullif(body ->> 'token_owner_sub', '') AS owner_sub,
-           CASE WHEN json_valid(checks ->> 'tag_findings') THEN checks ->> 'tag_findings' END AS tags
+           nullif((checks -> 'tag_findings')::VARCHAR, 'null') AS tags
     FROM blocks
 ), typed AS (
     SELECT COLUMNS(lambda name: name NOT SIMILAR TO '.*_(tokens|count|ms|seq|status|usd|ratio|drift)|(clear|nist)_.*'),

@@ -12,23 +12,24 @@ from pyspark.sql import functions as F
 from tallygate.functions.nulls import not_null
 from tallygate.functions.times import utc_date
 from tallygate.model.events import (
-    DEFAULT_NAMESPACE,
     ENVELOPE,
+    PRESENCE,
     RESPONSE,
+    STANDARD,
     TOOL_CALL,
     TOOL_CATALOGUE,
+    Dialect,
     Family,
     Field,
 )
 from tallygate.operators.envelopes import read_events
-from tallygate.operators.joins import stack
 from tallygate.operators.json_fields import explode_entries, read_fields
 
 _ANY_OBJECT = "map<string, string>"
 _SCALAR_TYPES = ("int", "bigint", "double", "boolean", "timestamp")
 
 
-def undeclared_keys(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def undeclared_keys(messages: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """The keys that no schema names, per family and per place in the envelope."""
     families = (RESPONSE, TOOL_CALL, TOOL_CATALOGUE)
     blocks = {place: f"block_{place[-1]}" for place in _declared_keys(RESPONSE) if len(place) > 1}
@@ -48,10 +49,10 @@ def undeclared_keys(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) ->
             )
             for place, declared in _declared_keys(family).items()
         )
-        return F.when(F.col("event_type") == family.event_type(namespace), F.array(*places))
+        return F.when(F.col("event_type") == family.event_type(dialect), F.array(*places))
 
     return (
-        read_events(messages, fields, [family.event_type(namespace) for family in families])
+        read_events(messages, fields, [family.event_type(dialect) for family in families])
         .select("msg_time", F.inline_outer(F.coalesce(*map(findings, families))))
         .withColumn("key_name", F.explode("keys"))
         .groupBy("family", "parent_path", "key_name")
@@ -63,9 +64,41 @@ def undeclared_keys(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) ->
     )
 
 
-def mistyped_fields(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """The typed fields that senders fill with values that read as null."""
-    return stack(*(_mistyped(messages, family, namespace) for family in (RESPONSE, TOOL_CALL)))
+def mistyped_fields(messages: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
+    """The typed fields that senders fill with values that read as null, from one scan."""
+    typed = {
+        family: [field for field in (*ENVELOPE, *family.fields) if field.type in _SCALAR_TYPES]
+        for family in (RESPONSE, TOOL_CALL)
+    }
+    fields = [field for own in typed.values() for field in own]
+    marks = [Field(f"has_{field.column}", field.path, PRESENCE) for field in fields]
+    types = [family.event_type(dialect) for family in typed]
+    events = read_events(messages, fields, types, dialect=dialect).drop("readable")
+    # Per field: null if it is absent, otherwise whether it is mistyped.
+    verdicts = (F.when(F.col(f"has_{field.column}"), F.isnull(field.column)) for field in fields)
+    # Messages fall into few patterns of verdicts, so they are counted before being split by field.
+    patterns = (
+        read_fields(events, "raw_json", marks, dialect)
+        .groupBy("event_type", F.array(*verdicts).alias("verdicts"))
+        .agg(F.count("*").alias("messages"), F.min("message_id").alias("first_id"))
+    )
+    families = [family for family, own in typed.items() for _ in own]
+    place, mistyped = F.col("place"), F.col("mistyped")
+    return (
+        patterns.select("*", F.posexplode("verdicts").alias("place", "mistyped"))
+        .where(F.lit([each.event_type(dialect) for each in families])[place] == F.col("event_type"))
+        .where(not_null("mistyped"))
+        .groupBy(
+            F.lit([family.name for family in families])[place].alias("family"),
+            F.lit([_json_path(field.path) for field in fields])[place].alias("field_path"),
+        )
+        .agg(
+            F.sum("messages").alias("present_count"),
+            F.sum(F.when(mistyped, F.col("messages"))).alias("mistyped_count"),
+            F.min(F.when(mistyped, F.col("first_id"))).alias("first_message_id"),
+        )
+        .where(not_null("mistyped_count"))
+    )
 
 
 def fill_rates(rows: DataFrame, time: str = "event_time") -> DataFrame:
@@ -91,37 +124,6 @@ def payload_profile(activity: DataFrame) -> DataFrame:
     )
 
 
-def _mistyped(messages: DataFrame, family: Family, namespace: str) -> DataFrame:
-    """Read each field as its type and as text, which never fails, and compare the two."""
-    typed = [field for field in (*ENVELOPE, *family.fields) if field.type in _SCALAR_TYPES]
-    texts = [Field(f"text_{field.column}", field.path, "string") for field in typed]
-    events = read_events(messages, typed, [family.event_type(namespace)]).drop("readable")
-    # Per field: null if it is absent, otherwise whether it is mistyped.
-    verdicts = (
-        F.when(F.isnotnull(text.column), F.isnull(field.column))
-        for field, text in zip(typed, texts, strict=True)
-    )
-    # Messages fall into few patterns of verdicts, so they are counted before being split by field.
-    patterns = (
-        read_fields(events, "raw_json", texts)
-        .groupBy(F.array(*verdicts).alias("verdicts"))
-        .agg(F.count("*").alias("messages"), F.min("message_id").alias("first_id"))
-    )
-    by_path = F.map_from_arrays(F.lit([_json_path(field.path) for field in typed]), "verdicts")
-    mistyped = F.col("mistyped")
-    return (
-        patterns.select("*", F.explode(by_path).alias("field_path", "mistyped"))
-        .where(not_null("mistyped"))
-        .groupBy(F.lit(family.name).alias("family"), "field_path")
-        .agg(
-            F.sum("messages").alias("present_count"),
-            F.sum(F.when(mistyped, F.col("messages"))).alias("mistyped_count"),
-            F.min(F.when(mistyped, F.col("first_id"))).alias("first_message_id"),
-        )
-        .where(not_null("mistyped_count"))
-    )
-
-
 def _declared_keys(family: Family) -> dict[tuple[str, ...], list[str]]:
     """For each object in a family's envelope, by path, the keys that are declared in it."""
     keys: dict[tuple[str, ...], set[str]] = {}

@@ -14,13 +14,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tallygate.model import events
-from tallygate.model.tables import MESSAGES, RESPONSES, STORED_TABLES, Layout
+from tallygate.model.tables import LEGACY_RESPONSES, MESSAGES, STORED_TABLES, Layout
 from tests.builders import DOCUMENT_TOPIC, GATEWAY_TOPIC, TOKEN, arrow_table, at, encode
 
-LEGACY = RESPONSES.narrowed_to(
-    *(name for name in RESPONSES.values if name not in {each.column for each in events.PROMOTED})
-)
-LAYOUTS = STORED_TABLES | {"legacy_responses": LEGACY}
+LAYOUTS = STORED_TABLES | {"legacy_responses": LEGACY_RESPONSES}
 
 _STAGES = ("uploaded", "processed", "indexed", "failed")
 _IDS = [f"id{number}" for number in range(40)]
@@ -54,6 +51,7 @@ _BY_TYPE = {
     "array<string>": [[], ["a", "a"], ["A", None, "a,b"]],
     events.ANY_JSON: [{}, {"a": 1, "b.c": -2}, {"a": "1", "é": 2**31, "d": 1.5, "e": [1]}, [1], 7],
 }
+_BY_TYPE[events.HELD_JSON] = _BY_TYPE[events.ANY_JSON]
 _NEVER_NULL = ("tenant_id", "event_id", "response_event_id", "observed_by", "outcome", "tool_name")
 _MISTYPED = ("7", "", 2**70, 1.5, True, [], {})
 _ACTIVITY_TOPICS = (DOCUMENT_TOPIC, DOCUMENT_TOPIC, "app.compliance.x", "app.activity")

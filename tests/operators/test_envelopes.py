@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallygate.model.events import RESPONSE, TOOL_LIST, Field
+from tallygate.model.events import ANY_JSON, HELD_JSON, RESPONSE, TOOL_LIST, Field
 from tallygate.operators.envelopes import decode_envelopes, read_events
 from tallygate.operators.json_fields import explode_entries, read_fields
 from tests.builders import ARRIVED, START, at, encode, messages, request, response
@@ -91,6 +91,63 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert (row["name"], row["count"]) == ("b", None)
 
 
+class Members(list):
+    """The pairs of a JSON object, which unlike a dict may repeat a key."""
+
+
+class Number(str):
+    """A JSON number as it is written."""
+
+
+def written(value) -> str:
+    if isinstance(value, Members):
+        return "{%s}" % ",".join(f"{json.dumps(key)}:{written(each)}" for key, each in value)
+    if isinstance(value, list):
+        return "[%s]" % ",".join(map(written, value))
+    return value if isinstance(value, Number) else json.dumps(value)
+
+
+def test_the_last_value_counts_even_if_it_is_unfit(spark):
+    rng = random.Random(2)
+
+    def doubled(first, second):
+        if not (isinstance(first, dict) and isinstance(second, dict)) or rng.random() < 0.2:
+            return second
+        nested = {key: first.get(key) for key in ("data", "inner")}
+        later = ((key, doubled(nested.get(key), value)) for key, value in second.items())
+        return Members([*first.items(), *later])
+
+    texts = [written(doubled(random_document(rng), random_document(rng))) for _ in range(1000)]
+    texts += ['{"data": {"count": 5, "count": "slow"}}', '{"data": {"count": 5}, "data": 7}']
+    texts += ['{"tools": [{"schema_bytes": 1, "schema_bytes": "x"}, null], "data": {"count": 1}}']
+    for text, row in zip(texts, read(spark, texts), strict=True):
+        assert row == {each.column: expected_field(json.loads(text), each) for each in FIELDS}, text
+
+
+def test_numbers_that_are_read_as_text_stay_as_they_are_written(spark):
+    types = {"name": "string", "free": ANY_JSON, "held": HELD_JSON}
+    types |= {"labels": "array<string>", "tools": TOOL_LIST}
+    fields = [Field(name, ("data", name), type_) for name, type_ in types.items()]
+    cases = [("free", "n/a", '"n/a"'), ("free", "{}", '"{}"'), ("held", "n/a", None)]
+    cases += [("held", "[1.10]", "[1.10]"), ("name", "1.10", "1.10"), ("name", Number("-0"), "-0")]
+    for number in map(Number, "1.10 10e-1 1e999 -2E-7 12345678901234567890.123456789".split()):
+        nested = Members([("n1", [number, 'n"2.50', None, True]), ("s", Members([("a", number)]))])
+        cases += [(name, v, written(v)) for name in list(types)[:3] for v in (number, nested)]
+        cases += [("labels", ["s", number, None], ["s", number, None])]
+        tool = {"name": number, "schema_bytes": 7}
+        cases += [("tools", [Members(tool.items())], [tool])]
+    texts = [written(Members([("data", Members([case[:2]]))])) for case in cases]
+    escaped = [text.replace("e", "\\u0065", 1) for text in texts]
+    found = read(spark, texts + escaped, fields)
+    for (name, _, expected), row in zip(cases * 2, found, strict=True):
+        assert row[name] == expected
+
+
+def test_a_version_is_compared_as_it_is_written(spark):
+    versions = (encode(response()).replace(b'"1.0"', text) for text in (b"1.0", b"10e-1", b"1.00"))
+    assert values(read_events(messages(spark, *versions)), "message_id") == [0]
+
+
 def test_a_message_is_readable_only_as_one_json_object_in_utf8(spark):
     whole = encode(response())
     broken = (None, b"", b"null", b"[1]", whole[:-1], whole + b" x", whole + whole, b"[%s]" % whole)

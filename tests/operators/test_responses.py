@@ -1,5 +1,8 @@
 import json
 
+import pytest
+
+from tallygate.model.events import Dialect
 from tallygate.model.tables import RESPONSES
 from tallygate.operators.evolution import backfill_from_raw, conform
 from tallygate.operators.responses import (
@@ -75,7 +78,31 @@ def test_the_first_accepted_delivery_counts(spark):
 
 def test_event_types_follow_the_namespace(spark):
     batch = messages(spark, response("ours") | {"type": "org.acme.response.v1"}, response())
-    assert values(response_events(batch, [], "org.acme"), "response_event_id") == ["ours"]
+    assert values(response_events(batch, [], Dialect("org.acme")), "response_event_id") == ["ours"]
+
+
+def test_a_mapped_field_takes_the_first_of_its_keys_that_has_a_fitting_value(spark):
+    keys = {
+        "specversion": ["specversion", "specVersion"],
+        "data.tenant_id": ["tenant_id", "tenant.id"],
+        "data.auth_token_id": ["apiKey"],
+        "data.token_accounting.total_cost_usd": ["total_cost_usd", "cost"],
+    }
+    costs = {"total_cost_usd": "high", "cost": 2.0, "genuine_post_model_waste_usd": 1.0}
+    batch = messages(
+        spark,
+        response("r1", tenant_id=None, apiKey=TOKEN.upper(), **{"tenant.id": "t2"}),
+        response("r2", tenant_id="", auth_token_id=TOKEN, **{"tenant.id": "t2"}),
+        response("r3", token_accounting=costs) | {"specversion": None, "specVersion": "1.0"},
+    )
+    found = response_events(batch, dialect=Dialect(keys=keys))
+    assert values(found, "response_event_id", "tenant_id", "token_id", "total_cost_usd") == [
+        ("r1", "t2", TOKEN, None),
+        ("r2", "", None, None),
+        ("r3", "t1", None, 2.0),
+    ]
+    with pytest.raises(ValueError, match="declared field"):
+        Dialect(keys={"data.tenant": ["tenantId"]})
 
 
 def test_the_first_request_fills_only_what_the_response_lacks(spark):

@@ -15,7 +15,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _open(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Joined in the JVM, as a call for each of a table's thousands of folders would take seconds.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    joined = sequence.mkString("/\n")
+    return sorted(child.rpartition("/")[2] for child in joined.split("/\n") if child)
 
 
 def file_size(spark: SparkSession, location: str) -> int | None:

@@ -1,38 +1,46 @@
-"""The stretches of time that a batch touches, so that jobs read no more of a table than needed."""
+"""The stretches of time that a batch touches, so that jobs read no more of a table than needed.
+
+Spans only prune what is read. Which rows a job changes is always decided by their keys.
+"""
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import LAST_INSTANT, epoch_micros, micros, utc_hour
+from tallygate.functions.times import HOUR, epoch_micros, micros
 
-# Beyond this many ranges the narrowest gaps are bridged. That reads a little more, never less, and
-# keeps the filter small enough to push down.
-MAX_RANGES = 16
+# The hours that one of Spark's bitmaps holds. The years 1 to 9999 take 2,676 bitmaps, or 11 MB.
+_PAGE_BITS = 15
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TimeSpans:
-    """Disjoint ranges of epoch microseconds, in order and with both ends included."""
+    """Disjoint ranges of epoch microseconds, as rows of first and last instant, in order."""
 
-    ranges: tuple[tuple[int, int], ...] = ()
+    ranges: np.ndarray = field(default_factory=lambda: np.zeros((0, 2), np.int64))
 
     @classmethod
-    def of(cls, rows: DataFrame, start: str, end: str | None = None) -> TimeSpans:
-        """Spans that cover the time `start` of every row, or its stretch from `start` to `end`.
+    def of(cls, rows: DataFrame, time: str) -> TimeSpans:
+        """The UTC hours in which rows lie.
 
-        One pair of bounds per hour is collected, so the calendar limits their number. They stay
-        integers, because Python can't convert the zero time that some senders write for "unset".
+        Executors mark them in bitmaps of nearly four years each, so a usual batch sends one row to
+        the job, and no choice of times by the senders can make that more than a few megabytes.
         """
-        bounds = F.min(F.unix_micros(start)), F.max(F.unix_micros(end or start))
-        hours = rows.groupBy(F.unix_micros(utc_hour(start))).agg(*bounds).collect()
-        return cls.covering((first, last) for _, first, last in hours)
+        hour = F.floor(F.unix_seconds(time) / HOUR.total_seconds())
+        marks = F.bitmap_construct_agg(F.pmod(hour, F.lit(1 << _PAGE_BITS)))
+        pages = rows.where(hour.isNotNull()).groupBy(F.shiftright(hour, _PAGE_BITS)).agg(marks)
+        edges = [np.zeros(0, np.int64)]
+        for page, bitmap in pages.collect():
+            marked = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+            changes = np.flatnonzero(np.diff(marked, prepend=0, append=0))
+            edges.append(changes + (page << _PAGE_BITS))
+        return cls.covering(np.concatenate(edges).reshape(-1, 2) * micros(HOUR) - [0, 1])
 
     @classmethod
     def between(cls, start: datetime, end: datetime) -> TimeSpans:
@@ -40,54 +48,54 @@ class TimeSpans:
         return cls.covering([(epoch_micros(start), epoch_micros(end) - 1)] if start < end else [])
 
     @classmethod
-    def covering(cls, ranges: Iterable[tuple[int, int]]) -> TimeSpans:
-        """Spans that cover `ranges`, which may overlap and come in any order."""
-        if not (ordered := sorted(ranges)):
-            return cls()
-        (first, reached), gaps = ordered[0], []
-        for start, end in ordered:
-            if start > reached + 1:
-                gaps.append((reached, start))
-            reached = max(reached, end)
-        kept = sorted(heapq.nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-        starts = (first, *(start for _, start in kept))
-        ends = (*(end for end, _ in kept), reached)
-        return cls(tuple(zip(starts, ends, strict=True)))
+    def covering(cls, ranges: ArrayLike) -> TimeSpans:
+        """Spans that cover exactly `ranges`, which may overlap and come in any order."""
+        firsts, lasts = np.sort(np.asarray(ranges, np.int64).reshape(-1, 2), axis=0).T
+        opens = np.ones(len(firsts), dtype=bool)
+        opens[1:] = firsts[1:] > lasts[:-1] + 1
+        return cls(_joined(firsts, lasts, opens))
 
     def __bool__(self) -> bool:
-        return bool(self.ranges)
-
-    def __or__(self, other: TimeSpans) -> TimeSpans:
-        return self.covering(self.ranges + other.ranges)
+        return bool(len(self.ranges))
 
     def widened(self, before: timedelta = timedelta(), after: timedelta = timedelta()) -> TimeSpans:
         """Each range, starting `before` earlier and ending `after` later."""
-        back, ahead = micros(before), micros(after)
-        return self.covering((start - back, end + ahead) for start, end in self.ranges)
+        return self.covering(self.ranges + [-micros(before), micros(after)])
 
     def aligned(self, bucket: timedelta) -> TimeSpans:
         """Each range, grown to whole buckets counted from the epoch."""
         size = micros(bucket)
-        return self.covering(
-            (start - start % size, end - end % size + size - 1) for start, end in self.ranges
-        )
-
-    def onwards(self) -> TimeSpans:
-        """All time from the start of the first range."""
-        return self.covering((start, epoch_micros(LAST_INSTANT)) for start, _ in self.ranges)
+        return self.covering(self.ranges - self.ranges % size + [0, size - 1])
 
     def overlaps(self, first: int, last: int) -> bool:
         """Whether any instant from `first` to `last`, in epoch microseconds, is covered."""
-        return any(start <= last and first <= end for start, end in self.ranges)
+        place = np.searchsorted(self.ranges[:, 1], first)
+        return bool(place < len(self.ranges) and self.ranges[place, 0] <= last)
+
+    def outline(self) -> np.ndarray:
+        """A few dozen ranges at most that cover the spans, and are finer towards their middle.
 
-    def contains(self, time: str) -> Column:
-        """Whether the column `time` is covered, as a filter that sources can push down."""
+        A batch has most of its rows there, and stragglers ever more thinly around it. Ranges are
+        joined if their distances from the middle, in hours, have the same number of binary digits.
+        """
+        firsts, lasts = self.ranges.T
+        distance = (firsts - firsts[len(firsts) // 2 :][:1]) // micros(HOUR)
+        band = np.sign(distance) * np.frexp(distance)[1]
+        return _joined(firsts, lasts, np.diff(band, prepend=-np.inf) > 0)
+
+    def may_contain(self, time: str) -> Column:
+        """Whether the column `time` lies in the `outline`, as a filter that sources push down."""
         return F.expr(self.as_sql(time))
 
     def as_sql(self, time: str) -> str:
-        """The text of `contains`, for use inside a Spark SQL statement."""
+        """The text of `may_contain`, for use inside a Spark SQL statement."""
         terms = (
-            f"({time} >= timestamp_micros({start}) AND {time} <= timestamp_micros({end}))"
-            for start, end in self.ranges
+            f"({time} >= timestamp_micros({first}) AND {time} <= timestamp_micros({last}))"
+            for first, last in self.outline()
         )
         return f"({' OR '.join(terms) or 'false'})"
+
+
+def _joined(firsts: np.ndarray, lasts: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Ordered ranges, each joined to the one before it unless it `opens` a new one."""
+    return np.stack([firsts[opens], lasts[np.roll(opens, -1)]], axis=1)

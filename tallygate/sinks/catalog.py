@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygate.model.tables import Layout
+from tallygate.operators.evolution import conform
 from tallygate.operators.joins import stack, without_keys
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.sinks.table import Table
@@ -24,19 +27,32 @@ class CatalogTable(Table):
         self.layout = layout
 
     def read(self, spans: TimeSpans | None = None) -> DataFrame:
-        # A stream writes from a session of its own, whose changes this one may not have seen.
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name).select(*self.layout.columns)
-        return rows if spans is None else rows.where(spans.contains(self.layout.time))
+        rows = conform(self._current(), self.layout)
+        return rows if spans is None else rows.where(spans.may_contain(self.layout.time))
 
     def append(self, rows: DataFrame) -> None:
         insert = f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(insert, rows=rows.select(*self.layout.columns))
+        rows.sparkSession.catalog.refreshTable(self.name)
+        rows.sparkSession.sql(insert, rows=rows.select(*self.stored_columns()))
 
     def replace_rows(self, deletes: DataFrame, inserts: DataFrame) -> None:
-        with materialized(row_edits(deletes, inserts, self.layout)) as edits:
-            if spans := TimeSpans.of(edits, self.layout.time):
-                edits.sparkSession.sql(merge_statement(self.name, self.layout, spans), edits=edits)
+        layout = self.layout.narrowed_to(*self.stored_columns())
+        with materialized(row_edits(deletes, inserts, layout)) as edits:
+            if spans := TimeSpans.of(edits, layout.time):
+                edits.sparkSession.sql(merge_statement(self.name, layout, spans), edits=edits)
+
+    def stored_columns(self) -> list[str]:
+        present = set(self._current().columns)
+        return [name for name in self.layout.columns if name in present]
+
+    def add_columns(self, types: Mapping[str, str]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({Layout(types, ()).ddl})")
+
+    def _current(self) -> DataFrame:
+        # Streams and migrations have sessions of their own, whose changes this one may not know.
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name)
+        return rows.toDF(*map(str.lower, rows.columns))
 
 
 def row_edits(deletes: DataFrame, inserts: DataFrame, layout: Layout) -> DataFrame:

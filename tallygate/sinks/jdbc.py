@@ -13,17 +13,25 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import urlsplit
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygate.functions.times import FIRST_INSTANT, LAST_INSTANT, epoch_micros
 from tallygate.model.tables import ARRIVAL, Layout
 from tallygate.operators.dedupe import Order, first_per_key
+from tallygate.operators.evolution import conform
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.sinks.table import Table
 
-# Digests start evenly with each hex digit, which splits a read into 16 equal ranges.
-_DIGEST_BOUNDS = "0123456789abcdefg"
+# The SQL states with which common databases report a table or schema that doesn't exist.
+_NO_SUCH_TABLE = ("42P01", "42S02", "42X05", "42Y07", "42704", "S0002")
+
+# Constants of `java.sql.Types`.
+_OTHER, _ARRAY, _CLOB = 1111, 2003, 2005
+
+_ROW_KEY = "row_key"
 
 
 @dataclass(frozen=True)
@@ -35,13 +43,45 @@ class Database:
     batch_size: int = 1000
     max_connections: int = 16
 
+    def transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self.connect(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    @contextmanager
+    def connect(self, spark: SparkSession):
+        """A connection made as Spark makes its own, so that jars from `--packages` are found."""
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        sql = spark._jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+
+@dataclass(frozen=True)
+class _StoredColumn:
+    quoted_name: str
+    jdbc_type: int
+    type_name: str
+    nullable: bool
+
 
 class JdbcTable(Table):
-    """The table `name` in a database. It is created if it doesn't exist.
+    """The table `name` in a database.
 
-    Databases disagree on whether trailing spaces, case and nulls keep keys apart. The unique index
-    is therefore on `row_key`, a SHA-256 digest of the layout's key. It also holds the time, as a
-    database requires before it partitions by it. Arrays are stored as JSON text.
+    A table that exists is used as it is: rows are matched on the layout's key, null equal to null
+    and text as the database compares it, and only the columns that it has are written.
+
+    Any other is created. Databases disagree on whether trailing spaces, case and nulls keep keys
+    apart, so its unique index is on `row_key`, a SHA-256 digest of the key, and on the time, as a
+    database requires before it partitions by it. Its arrays are stored as JSON text.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, layout: Layout) -> None:
@@ -49,8 +89,7 @@ class JdbcTable(Table):
         self.database = database
         self.name = name
         self.layout = layout
-        self._arrays = [name for name, type_ in layout.types.items() if type_.startswith("array")]
-        if not self._exists(name):
+        if not self._describe(name):
             self._write(self._encode(layout.empty(spark), layout.columns), name, "row_key CHAR(64)")
             index = name.replace(".", "_")
             self._transact(
@@ -59,17 +98,16 @@ class JdbcTable(Table):
             )
 
     def read(self, spans: TimeSpans | None = None) -> DataFrame:
-        ranges = [
-            f""""row_key" >= '{low}' AND "row_key" < '{high}'"""
-            for low, high in pairwise(_DIGEST_BOUNDS)
-        ]
         url, properties = self.database.url, dict(self.database.properties)
+        ranges = self._time_ranges(spans)
         rows = self.spark.read.jdbc(url, self.name, predicates=ranges, properties=properties)
-        rows = rows.select(*(_decoded(*column) for column in self.layout.types.items()))
-        return rows if spans is None else rows.where(spans.contains(self.layout.time))
+        types, stored = self.layout.types, ((name.lower(), kind) for name, kind in rows.dtypes)
+        decoded = (_decoded(name, kind, types[name]) for name, kind in stored if name in types)
+        rows = conform(rows.select(*decoded), self.layout)
+        return rows if spans is None else rows.where(spans.may_contain(self.layout.time))
 
     def append(self, rows: DataFrame) -> None:
-        with self._staged(rows, self.layout.columns) as staging:
+        with self._staged(rows, self.stored_columns()) as staging:
             self._transact(self._insert_unseen(staging))
 
     def append_new(self, rows: DataFrame, order: Order = ARRIVAL) -> None:
@@ -79,27 +117,94 @@ class JdbcTable(Table):
 
     def replace_rows(self, deletes: DataFrame, inserts: DataFrame) -> None:
         with (
-            self._staged(deletes, []) as old,
-            self._staged(inserts, self.layout.columns) as new,
+            self._staged(deletes, self.layout.key) as old,
+            self._staged(inserts, self.stored_columns()) as new,
         ):
-            delete = f'DELETE FROM {self.name} WHERE "row_key" IN (SELECT "row_key" FROM {old})'
-            self._transact(delete, self._insert_unseen(new))
+            self._transact(self._delete_staged(old), self._insert_unseen(new))
+
+    def stored_columns(self) -> list[str]:
+        present = self._describe(self.name)
+        return [name for name in self.layout.columns if name in present]
+
+    def add_columns(self, types: Mapping[str, str]) -> None:
+        sql = self.spark._jvm.org.apache.spark.sql
+        dialect = sql.jdbc.JdbcDialects.get(self.database.url)
+        # New names are spelled as the table's own are, so that they too work without quotes.
+        shouting = self._describe(self.name)[self.layout.time].quoted_name.isupper()
+
+        def statement(name: str, type_: str) -> str:
+            parsed = sql.types.DataType.fromDDL(type_)
+            native = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(parsed, dialect)
+            column = f'"{name.upper() if shouting else name}" {native.databaseTypeDefinition()}'
+            return f"ALTER TABLE {self.name} ADD COLUMN {column}"
+
+        self._transact(*(statement(*column) for column in types.items()))
 
     def _insert_unseen(self, staging: str) -> str:
-        columns = ", ".join(f'"{name}"' for name in ("row_key", *self.layout.columns))
+        target = self._describe(self.name)
+        columns = {name: target[name] for name in self._describe(staging) if name in target}
+        # Types of a database's own, such as uuid and jsonb, take text only through a cast.
+        values = (
+            f'CAST(s."{name}" AS {each.type_name})' if each.jdbc_type == _OTHER else f's."{name}"'
+            for name, each in columns.items()
+        )
         return f"""
-            INSERT INTO {self.name} ({columns})
-            SELECT {columns} FROM {staging} s
-            WHERE NOT EXISTS (SELECT 1 FROM {self.name} t WHERE t."row_key" = s."row_key")
+            INSERT INTO {self.name} ({", ".join(each.quoted_name for each in columns.values())})
+            SELECT {", ".join(values)} FROM {staging} s
+            WHERE NOT EXISTS (SELECT 1 FROM {self.name} WHERE {self._same_key(staging)})
               AND NOT EXISTS (SELECT 1 FROM {staging} o
                               WHERE o."row_key" = s."row_key" AND o."copy_id" < s."copy_id")
         """
 
+    def _delete_staged(self, staging: str) -> str:
+        time = self.layout.time
+        return f"""
+            DELETE FROM {self.name}
+            WHERE {self._describe(self.name)[time].quoted_name} IN (SELECT "{time}" FROM {staging})
+              AND EXISTS (SELECT 1 FROM {staging} s WHERE {self._same_key(staging)})
+        """
+
+    def _same_key(self, staging: str) -> str:
+        """The condition that a row of the table has the key of the staged row `s`."""
+        target, staged = self._describe(self.name), self._describe(staging)
+
+        def same(name: str) -> str:
+            ours, theirs = f"{self.name}.{target[name].quoted_name}", f's."{name}"'
+            both_null = f" OR {ours} IS NULL AND {theirs} IS NULL" * target[name].nullable
+            if staged[name].jdbc_type == _CLOB:
+                theirs = f"CAST({theirs} AS VARCHAR(32672))"
+            return f"({ours} = {theirs}{both_null})"
+
+        return " AND ".join(map(same, [_ROW_KEY] if _ROW_KEY in target else self.layout.key))
+
     def _encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        time, *rest = self.layout.key
+        """The columns as the table takes them, and a digest that rows with one key share."""
+        target, (time, *rest) = self._describe(self.name), self.layout.key
+        ignores_padding = f"SELECT COUNT(*) FROM {self.name} WHERE 1 = 0 HAVING 'a' = 'a '"
+        if target and _ROW_KEY not in target and self._first_row(ignores_padding):
+            rest = [F.rtrim(name).alias(name) for name in rest]
         key = F.to_json(F.struct(F.unix_micros(time).alias(time), *rest))
-        values = (F.to_json(name).alias(name) if name in self._arrays else name for name in columns)
-        return rows.select(F.sha2(key, 256).alias("row_key"), *values)
+
+        def value(name: str) -> Column:
+            is_native = name in target and target[name].jdbc_type == _ARRAY
+            as_text = self.layout.types[name].startswith("array") and not is_native
+            return F.to_json(name).alias(name) if as_text else F.col(name)
+
+        return rows.select(F.sha2(key, 256).alias(_ROW_KEY), *map(value, columns))
+
+    def _time_ranges(self, spans: TimeSpans | None) -> list[str]:
+        """Conditions that share out all rows among the connections, evenly over `spans`."""
+        time = self._describe(self.name)[self.layout.time].quoted_name
+        if spans:
+            calendar = map(epoch_micros, (FIRST_INSTANT, LAST_INSTANT))
+            ends = spans.ranges.flat[[0, -1]].clip(*calendar)
+        else:
+            extremes = self._first_row(f"SELECT MIN({time}), MAX({time}) FROM {self.name}")
+            ends = np.array([(text or "1970")[:19] for text in extremes], "M8[us]").astype(np.int64)
+        cuts = np.linspace(*ends, self.database.max_connections + 1, dtype=np.int64)[1:-1]
+        stamps = (str(cut).replace("T", " ") for cut in np.unique(cuts // 10**6).astype("M8[s]"))
+        earlier = ["1 = 0", *(f"{time} < {{ts '{stamp}'}}" for stamp in stamps), "1 = 1"]
+        return [f"NOT ({start}) AND {end}" for start, end in pairwise(earlier)]
 
     @contextmanager
     def _staged(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[str]:
@@ -112,10 +217,13 @@ class JdbcTable(Table):
             encoded = self._encode(rows, columns).withColumn("copy_id", copy_id)
             self._write(encoded, staging, "row_key CHAR(64), copy_id CHAR(36)")
             index = staging.replace(".", "_")
-            self._transact(f'CREATE INDEX {index}_key ON {staging} ("row_key", "copy_id")')
+            self._transact(
+                f'CREATE INDEX {index}_key ON {staging} ("row_key", "copy_id")',
+                f'CREATE INDEX {index}_time ON {staging} ("{self.layout.time}")',
+            )
             yield staging
         finally:
-            if self._exists(staging):
+            if self._describe(staging):
                 self._transact(f"DROP TABLE {staging}")
 
     def _write(self, rows: DataFrame, table: str, fixed_width_columns: str) -> None:
@@ -125,42 +233,43 @@ class JdbcTable(Table):
             createTableColumnTypes=fixed_width_columns,
         ).jdbc(self.database.url, table, properties=dict(self.database.properties))
 
-    def _exists(self, table: str) -> bool:
-        with self._connection() as connection:
+    def _describe(self, table: str) -> dict[str, _StoredColumn]:
+        """A table's columns by their names in lower case, or none if it doesn't exist."""
+        with self.database.connect(self.spark) as connection:
             try:
-                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-            return True
+                rows = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1=0")
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                    return {}
+                raise
+            facts = rows.getMetaData()
+            names = {n: facts.getColumnName(n) for n in range(1, facts.getColumnCount() + 1)}
+            return {
+                name.lower(): _StoredColumn(
+                    quoted_name=f'"{name}"',
+                    jdbc_type=facts.getColumnType(n),
+                    type_name=facts.getColumnTypeName(n),
+                    nullable=bool(facts.isNullable(n)),
+                )
+                for n, name in names.items()
+            }
 
-    def _transact(self, *statements: str) -> None:
-        with self._connection() as connection:
-            for statement in statements:
-                connection.createStatement().execute(statement)
-            connection.commit()
+    def _first_row(self, query: str) -> list[str | None]:
+        with self.database.connect(self.spark) as connection:
+            rows = connection.createStatement().executeQuery(query)
+            width = rows.getMetaData().getColumnCount() if rows.next() else 0
+            return [rows.getString(n + 1) for n in range(width)]
 
-    @contextmanager
-    def _connection(self):
-        """A connection made as Spark makes its own, so that jars from `--packages` are found."""
-        jvm, url = self.spark._jvm, self.database.url
-        settings = jvm.PythonUtils.toScalaMap(dict(self.database.properties))
-        sql = jvm.org.apache.spark.sql
-        options = sql.execution.datasources.jdbc.JDBCOptions(url, self.name, settings)
-        connection = sql.jdbc.JdbcDialects.get(url).createConnectionFactory(options).apply(-1)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
+    def _transact(self, *statements: str) -> None:
+        self.database.transact(self.spark, *statements)
 
 
-def _decoded(name: str, type_: str) -> Column:
+def _decoded(name: str, stored_type: str, type_: str) -> Column:
     """A column as the layout has it."""
-    if type_.startswith("array"):
+    if type_.startswith("array") and stored_type == "string":
         return F.from_json(name, type_).alias(name)
     # Behind an expression, text is compared by Spark and not under the database's collation.
-    return F.concat(name, F.lit("")).alias(name) if type_ == "string" else F.col(name)
+    return (F.concat(name, F.lit("")) if type_ == "string" else F.col(name).cast(type_)).alias(name)
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:

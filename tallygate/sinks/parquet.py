@@ -1,9 +1,9 @@
-"""Plain Parquet tables with one folder per UTC day or hour, which any engine can read."""
+"""Plain Parquet tables with one folder per UTC hour or day, which any engine can read."""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from datetime import timedelta
 from enum import Enum
@@ -31,6 +31,12 @@ class Partitioning(Enum):
     def __init__(self, column: str, length: timedelta) -> None:
         self.column, self.length = column, length
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Partitioning | None:
+        """That of the table at `path`, or None if there is nothing or plain Parquet."""
+        columns = {name.partition("=")[0] for name in child_names(spark, path)}
+        return next((each for each in cls if each.column in columns), None)
+
     def label(self, time: str) -> Column:
         """The partition of a time, such as 2025-03-10 or 2025-03-10T07."""
         if self is Partitioning.DAILY:
@@ -47,6 +53,8 @@ class Partitioning(Enum):
 class ParquetTable(Table):
     """A time-partitioned table at `path`. One that doesn't exist yet is empty.
 
+    Unless told otherwise, a table keeps the partitioning that it has, and a new one is hourly.
+
     To replace rows, the new contents of the partitions that lose a row are staged, along with the
     additions to all others, and sealed with a marker before the table is touched. From the seal on
     the change counts as made: if the job dies while publishing it, `read` serves it from the
@@ -58,18 +66,19 @@ class ParquetTable(Table):
         spark: SparkSession,
         path: str,
         layout: Layout,
-        partitioning: Partitioning = Partitioning.DAILY,
+        partitioning: Partitioning | None = None,
     ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
-        self.partitioning = partitioning
+        self.partitioning = partitioning or Partitioning.at(spark, self.path) or Partitioning.HOURLY
+        self._settled: set[str] = set()
 
     def read(self, spans: TimeSpans | None = None) -> DataFrame:
         if spans is None:
             return self._read_partitions(lambda label: True)
         rows = self._read_partitions(lambda label: self._touches(label, spans))
-        return rows.where(spans.contains(self.layout.time))
+        return rows.where(spans.may_contain(self.layout.time))
 
     def create(self, rows: DataFrame, shuffle: bool = True) -> ParquetTable:
         """Write the first contents of the table. Fails if anything exists at its path.
@@ -94,6 +103,12 @@ class ParquetTable(Table):
         else:
             self.append(inserts)
 
+    def stored_columns(self) -> list[str]:
+        return self.layout.columns
+
+    def add_columns(self, types: Mapping[str, str]) -> None:
+        """There is nothing to do: files read null in the columns that they predate."""
+
     def compact(self, spans: TimeSpans) -> None:
         """Rewrite the partitions with rows in `spans` as few files, each in time order."""
         if rewritten := self._labels_of(self.read(spans)):
@@ -130,10 +145,12 @@ class ParquetTable(Table):
     def _unpublished(self) -> dict[str, set[str]]:
         """The sealed staging folder that isn't fully published, and the partitions it rewrites."""
         pending = {}
-        for name in child_names(self.spark, f"{self.path}/{_STAGING}"):
+        for name in set(child_names(self.spark, f"{self.path}/{_STAGING}")) - self._settled:
             staging = f"{self.path}/{_STAGING}/{name}"
             markers = child_names(self.spark, staging)
-            if _SEALED in markers and _PUBLISHED not in markers:
+            if _PUBLISHED in markers:
+                self._settled.add(name)
+            elif _SEALED in markers:
                 pending[staging] = set(read_marker(self.spark, f"{staging}/{_SEALED}").split())
         return pending
 
@@ -154,8 +171,10 @@ class ParquetTable(Table):
         return spans.overlaps(*self.partitioning.bounds(label))
 
     def _labels_of(self, rows: DataFrame) -> set[str]:
-        labels = rows.select(self.partitioning.label(self.layout.time).cast("string"))
-        return {label for (label,) in labels.distinct().collect()}
+        """The partitions that hold these stored rows."""
+        spans, roots = TimeSpans.of(rows, self.layout.time), [self.path, *self._unpublished()]
+        labels = (label for root in roots for label in self._labels_in(root))
+        return {label for label in labels if self._touches(label, spans)}
 
     def _labels_in(self, root: str) -> set[str]:
         folders = [name.split("=", 1) for name in child_names(self.spark, root) if "=" in name]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallygate.model.tables import ARRIVAL, Layout
 from tallygate.operators.dedupe import Order, first_unseen
 from tallygate.operators.time_spans import TimeSpans
+from tallygate.workspace import materialized
 
 
 class Table(ABC):
@@ -18,7 +21,7 @@ class Table(ABC):
 
     @abstractmethod
     def read(self, spans: TimeSpans | None = None) -> DataFrame:
-        """The rows whose time lies in `spans`, or all rows."""
+        """All rows, or those in `spans` and perhaps some between them. Missing columns are null."""
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
@@ -31,6 +34,23 @@ class Table(ABC):
         An inserted key must be new or among the deleted ones. Both sides may read this table.
         """
 
+    @abstractmethod
+    def stored_columns(self) -> list[str]:
+        """The columns of the layout that the table has. Writes leave out the others."""
+
+    @abstractmethod
+    def add_columns(self, types: Mapping[str, str]) -> None:
+        """Add columns in place. They are null in the rows that are already there."""
+
+    def update_rows(self, outdated: DataFrame, fresh: DataFrame) -> None:
+        """Put `fresh` in place of the stored rows `outdated`, and write only those that differ."""
+        columns = self.layout.columns
+        signed = fresh.select(*columns, F.lit(1).alias("_gain"))
+        both = signed.union(outdated.select(*columns, F.lit(-1)))
+        balance = both.groupBy(*columns).agg(F.sum("_gain").alias("_gain"))
+        with materialized(balance.where("_gain <> 0")) as differences:
+            self.replace_rows(differences.where("_gain < 0"), differences.where("_gain > 0"))
+
     def append_new(self, rows: DataFrame, order: Order = ARRIVAL) -> None:
         """Add the first row in `order` of each key that isn't stored. Safe to repeat.
 

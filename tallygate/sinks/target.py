@@ -7,29 +7,37 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from tallygate.model.tables import STORED_TABLES, Layout
+from tallygate.model.tables import ACTIVITY_EVENTS, STORED_TABLES, Layout
 from tallygate.sinks.catalog import CatalogTable
 from tallygate.sinks.jdbc import Database, JdbcTable
 from tallygate.sinks.parquet import ParquetTable, Partitioning
 from tallygate.sinks.table import Table
 
+# The rows that go to a database in one round trip. Activity rows are the narrowest.
+_ACTIVITY_BATCH_ROWS, _BATCH_ROWS = 1000, 500
+
 
 @dataclass(frozen=True)
 class Target:
     """A `jdbc:` database, a `catalog:` namespace, or else a folder of Parquet tables.
 
-    `partitioning` applies to a folder, and connection `properties` to a database.
+    `partitioning` applies to a folder, and connection `properties` to a database. `names` gives
+    the tables that aren't called what the jobs call them.
     """
 
     spark: SparkSession
     address: str = field(repr=False)
-    partitioning: Partitioning = Partitioning.DAILY
+    partitioning: Partitioning | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def table(self, name: str, layout: Layout) -> Table:
+        name = self.names.get(name, name)
         scheme, _, namespace = self.address.partition(":")
         if scheme == "jdbc":
-            return JdbcTable(self.spark, Database(self.address, self.properties), name, layout)
+            rows = _ACTIVITY_BATCH_ROWS if layout == ACTIVITY_EVENTS else _BATCH_ROWS
+            database = Database(self.address, self.properties, rows)
+            return JdbcTable(self.spark, database, name, layout)
         if scheme == "catalog":
             return CatalogTable(self.spark, f"{namespace}.{name}", layout)
         return ParquetTable(self.spark, f"{self.address}/{name}.parquet", layout, self.partitioning)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.model.tables import ACTIVITY_EVENTS, CATALOGUE, RESPONSES, TOOL_CALLS, Layout
+from tallygate.sinks.parquet import ParquetTable, Partitioning
 from tallygate.sources.archive import ArchiveSource
 
 
@@ -14,7 +15,8 @@ from tallygate.sources.archive import ArchiveSource
 class Dataset:
     """Reads `<folder>/<name>.parquet`, a file or a folder, with a fixed schema.
 
-    Columns that a table predates read as null.
+    Columns that a table predates read as null. Of a table that the jobs write, a change that was
+    interrupted shows either whole or not at all.
     """
 
     spark: SparkSession
@@ -50,8 +52,10 @@ class Dataset:
         return self._read("stored_activity", ACTIVITY_EVENTS)
 
     def _read(self, name: str, layout: Layout) -> DataFrame:
-        rows = self.spark.read.schema(layout.ddl).parquet(self._path(name))
-        return rows.drop(*(column for column in rows.columns if column not in layout.types))
+        path = self._path(name)
+        if partitioning := Partitioning.at(self.spark, path):
+            return ParquetTable(self.spark, path, layout, partitioning).read()
+        return self.spark.read.schema(layout.ddl).parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tallygate.sources.subscription import Subscription
 
+KAFKA_RECORD = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+)
+
 # A message id is the record's offset followed by this many bits of its partition number.
 _PARTITION_BITS = 16
 
@@ -46,6 +50,17 @@ class KafkaSource:
         return as_messages(reader.load())
 
 
+@dataclass(frozen=True)
+class KafkaDump:
+    """A Parquet folder of records as the Kafka reader gave them, to replay without a broker."""
+
+    path: str
+
+    def stream(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        records = spark.readStream.schema(KAFKA_RECORD).parquet(self.path)
+        return as_messages(records.where(subscription.covers(F.col("topic"))))
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Kafka records in the message layout, with an id that is unique within their topic."""
     return records.select(

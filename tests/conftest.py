@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallygate.model.tables import Layout
 from tallygate.session import build_session
-from tallygate.sinks.parquet import ParquetTable
+from tallygate.sinks.parquet import ParquetTable, Partitioning
 
 
 @pytest.fixture(scope="session")
@@ -33,19 +33,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with a few thousand messages."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Sample tables that are large enough to measure models and sketches on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture
 def new_table(spark: SparkSession, tmp_path: Path) -> Callable[..., ParquetTable]:
     def build(layout: Layout, name: str = "table") -> ParquetTable:
-        return ParquetTable(spark, str(tmp_path / name), layout)
+        return ParquetTable(spark, str(tmp_path / name), layout, Partitioning.DAILY)
 
     return build
 
@@ -63,3 +63,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

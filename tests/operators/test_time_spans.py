@@ -3,13 +3,13 @@ from datetime import timedelta
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygate.functions.times import HOUR
-from tallygate.operators.time_spans import MAX_RANGES, TimeSpans
+from tallygate.functions.times import FIRST_INSTANT, HOUR, LAST_INSTANT, epoch_micros, micros
+from tallygate.operators.time_spans import TimeSpans
 from tests.builders import START, at
 from tests.comparison import values
 
 RANGE = st.builds(lambda start, n: (start, start + n), st.integers(-500, 500), st.integers(0, 20))
-FEW_RANGES = st.lists(RANGE, max_size=MAX_RANGES)
+RANGES = st.lists(RANGE, max_size=80)
 
 
 def instants(ranges) -> set[int]:
@@ -17,23 +17,23 @@ def instants(ranges) -> set[int]:
 
 
 @settings(deadline=None)
-@given(st.lists(RANGE, min_size=MAX_RANGES, max_size=80))
-def test_many_ranges_are_bridged_but_never_lost(ranges):
-    spans = TimeSpans.covering(ranges)
-    assert len(spans.ranges) <= MAX_RANGES
-    assert instants(spans.ranges) >= instants(ranges)
+@given(st.lists(st.integers(epoch_micros(FIRST_INSTANT), epoch_micros(LAST_INSTANT)), max_size=300))
+def test_the_outline_is_short_and_loses_nothing(times):
+    outline = TimeSpans.covering([(time, time) for time in times]).outline()
+    assert len(outline) <= 55
+    assert all(TimeSpans(outline).overlaps(time, time) for time in times)
 
 
 @settings(deadline=None)
-@given(FEW_RANGES, RANGE)
-def test_few_ranges_are_covered_exactly(ranges, probe):
+@given(RANGES, RANGE)
+def test_ranges_are_covered_exactly(ranges, probe):
     spans = TimeSpans.covering(ranges)
     assert instants(spans.ranges) == instants(ranges)
     assert spans.overlaps(*probe) == bool(instants(ranges) & instants([probe]))
 
 
 @settings(deadline=None)
-@given(FEW_RANGES)
+@given(RANGES)
 def test_aligned_spans_are_the_touched_buckets(ranges):
     buckets = {instant // 7 for instant in instants(ranges)}
     aligned = TimeSpans.covering(ranges).aligned(timedelta(microseconds=7))
@@ -44,8 +44,15 @@ def test_spans_of_rows_skip_the_time_between_them(spark):
     def times(*instants):
         return spark.createDataFrame([(each,) for each in instants], "time timestamp")
 
-    spans = TimeSpans.of(times(START, at(days=9)), "time").widened(after=HOUR)
+    spans = TimeSpans.of(times(START, at(days=9), None), "time").widened(after=HOUR)
     probes = times(at(microseconds=-1), START, at(hours=1), at(days=4), at(days=9), at(days=99))
-    assert values(probes.where(spans.contains("time")), "time") == [START, at(hours=1), at(days=9)]
-    assert probes.where(spans.onwards().contains("time")).count() == 5
-    assert probes.where(TimeSpans.of(times(), "time").contains("time")).isEmpty()
+    kept = probes.where(spans.may_contain("time"))
+    assert values(kept, "time") == [START, at(hours=1), at(days=9)]
+    assert probes.where(TimeSpans.of(times(), "time").may_contain("time")).isEmpty()
+
+
+def test_scattered_hours_stay_exact_on_both_sides_of_the_epoch(spark):
+    rows = spark.range(-100_000, 100_000, 3).selectExpr("timestamp_seconds(id * 3600 + 5) AS time")
+    hour = micros(HOUR)
+    expected = [[n * hour, (n + 1) * hour - 1] for n in range(-100_000, 100_000, 3)]
+    assert TimeSpans.of(rows, "time").ranges.tolist() == expected

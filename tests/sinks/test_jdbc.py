@@ -46,6 +46,12 @@ def test_a_failed_insert_undoes_the_delete(spark, table):
     assert table_names(spark, table.database) == ["CALLS"]
 
 
+def test_another_error_is_not_taken_for_a_missing_table(spark, table):
+    with mock.patch.object(JdbcTable, "_write") as create, pytest.raises(Py4JJavaError):
+        JdbcTable(spark, table.database, "not a name", TOOL_CALLS)
+    create.assert_not_called()
+
+
 def test_an_embedded_database_refuses_a_remote_folder(spark):
     with pytest.raises(ValueError, match="mounted folder"):
         embedded_database(spark, "hdfs://cluster/shared/derby")

@@ -9,7 +9,7 @@ import pytest
 from tallygate.functions.times import DAY, FIRST_INSTANT, LAST_INSTANT
 from tallygate.model.tables import ACTIVITY_EVENTS, Layout
 from tallygate.operators.time_spans import TimeSpans
-from tallygate.sinks.jdbc import embedded_database
+from tallygate.sinks.jdbc import Database, embedded_database
 from tallygate.sinks.parquet import Partitioning
 from tallygate.sinks.table import Table
 from tallygate.sinks.target import Target
@@ -19,7 +19,15 @@ from tests.comparison import assert_same_rows, records, values
 LAYOUT = ACTIVITY_EVENTS.narrowed_to("subject", "frameworks")
 DELIVERIES = Layout.of(LAYOUT.key, **LAYOUT.types, msg_time="timestamp", message_id="bigint")
 
-UPDATABLE = ["daily", "hourly", "database"]
+UPDATABLE = ["daily", "hourly", "database", "existing"]
+
+
+# A table as a user might have made it, with its natural key and a column that the jobs don't know.
+OWN_DEFINITION = """
+    loaded_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP, subject VARCHAR(99), frameworks CLOB,
+    event_id VARCHAR(99) NOT NULL, event_time TIMESTAMP NOT NULL, tenant_id VARCHAR(99),
+    UNIQUE (event_time, tenant_id, event_id)
+"""
 
 
 def row(event_id: str, subject: str | None = None, **columns) -> dict:
@@ -35,8 +43,10 @@ def database_url(spark, tmp_path_factory) -> str:
 @pytest.fixture(params=[*UPDATABLE, "catalog"])
 def table(request, spark, tmp_path) -> Table:
     name, address = f"events_{uuid.uuid4().hex[:8]}", str(tmp_path)
-    if request.param == "database":
+    if request.param in ("database", "existing"):
         address = request.getfixturevalue("database_url")
+    if request.param == "existing":
+        Database(address).transact(spark, f"CREATE TABLE {name} ({OWN_DEFINITION})")
     if request.param == "catalog":
         address = "catalog:default"
         spark.sql(f"CREATE TABLE {name} ({LAYOUT.ddl}) USING parquet")
@@ -44,7 +54,7 @@ def table(request, spark, tmp_path) -> Table:
     return Target(spark, address, partitioning).table(name, LAYOUT)
 
 
-def test_the_first_write_wins_and_keys_compare_exactly(spark, table):
+def test_the_first_write_wins_and_keys_compare_exactly(spark, table, request):
     distinct = [
         row("a", "first", frameworks=["x,y", 'q"']),
         row("a", "", event_time=at(microseconds=1), frameworks=[]),
@@ -59,7 +69,11 @@ def test_the_first_write_wins_and_keys_compare_exactly(spark, table):
     copies = [each | {"subject": "copy"} for each in distinct]
     for batch in ([], distinct + copies, [*copies, row("b")]):
         table.append_new(frame(spark, DELIVERIES, reversed(in_arrival_order(batch))))
-    assert_same_rows(records(table.read()), [*distinct, row("b")])
+    found = records(table.read())
+    if request.node.callspec.params["table"] == "existing":
+        # This database's own keys ignore trailing spaces, so it holds either of those two rows.
+        distinct.remove(row("a ") if row("a ") not in found else distinct[0])
+    assert_same_rows(found, [*distinct, row("b")])
 
 
 def test_reading_by_spans_is_exact_to_the_microsecond(spark, table):

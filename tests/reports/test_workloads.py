@@ -3,7 +3,7 @@ import pytest
 from tallygate.model.tables import TOOL_CALLS
 from tallygate.reports import agents, capacity, experiments, flows
 from tests.builders import START, at, call, frame, responses
-from tests.comparison import values
+from tests.comparison import assert_same_rows, records, values
 
 
 @pytest.fixture
@@ -25,6 +25,19 @@ def test_lost_parents_and_cycles_are_marked(steps):
     ]
 
 
+@pytest.mark.parametrize("report", [flows.step_lineage, flows.subtree_costs, flows.critical_paths])
+def test_flows_too_large_for_a_task_give_the_same_reports(steps, report):
+    assert_same_rows(records(report(steps, task_limit=1)), records(report(steps)))
+
+
+def test_a_tenant_too_large_for_a_task_has_its_tokens_clustered_by_joins(spark):
+    links = [("a", "u1"), ("b", "u1"), ("b", "u2"), ("c", "u2"), ("d", "u3")]
+    uses = responses(spark, *({"token_id": token, "user_id": user} for token, user in links))
+    clusters = agents.token_clusters(uses, TOOL_CALLS.empty(spark), task_limit=1)
+    expected = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
+    assert values(clusters, "token_id", "cluster_id", "cluster_tokens") == expected
+
+
 def test_a_subtree_costs_what_all_its_responses_do(steps):
     costs = dict(values(flows.subtree_costs(steps), "step_id", "subtree_usd"))
     assert costs == {"a": 5.0, "b": 2.0, "c": 2.0, "d": 1.0, "orphan": 1.0}

@@ -8,17 +8,18 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
 from tallygate.cli import commands, options
-from tallygate.model.tables import STORED_TABLES
 from tallygate.plans import all_plans
 from tallygate.session import build_session
 from tallygate.sources.subscription import GATEWAY_CONSUMERS
+from tallygate.workspace import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallygate").setLevel(logging.INFO)
-    args.handler(build_session(f"tallygate-{args.command}"), args)
+    with scratch_scope():
+        args.handler(build_session(f"tallygate-{args.command}"), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -34,9 +35,9 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    stream = (options.add_stream, options.add_target)
+    stream = (options.add_stream, options.add_dialect, options.add_target)
     command(commands.ingest_activity, *stream, options.add_rollup)
-    gateway = command(commands.ingest_gateway, *stream, options.add_rollup, options.add_namespace)
+    gateway = command(commands.ingest_gateway, *stream, options.add_rollup)
     gateway.add_argument(
         "--only",
         nargs="+",
@@ -45,10 +46,9 @@ def build_parser() -> ArgumentParser:
         help="fill only these tables",
     )
 
-    follow = command(commands.follow, *stream, options.add_namespace, options.add_id_lifetime)
-    follow.add_argument("view", choices=commands.VIEWS)
+    command(commands.follow, *stream).add_argument("view", choices=commands.VIEWS)
 
-    over_archive = (options.add_archive, options.add_namespace, options.add_target)
+    over_archive = (options.add_archive, options.add_dialect, options.add_target)
     command(commands.backfill_responses, *over_archive)
     command(commands.rebuild_calls, *over_archive)
     catch_up = command(commands.catch_up_calls, *over_archive)
@@ -60,7 +60,8 @@ def build_parser() -> ArgumentParser:
     command(commands.fill_columns, *over_period)
     command(commands.replay_catalogue, *over_period)
     command(commands.refresh_rollup, *over_period).add_argument("table", choices=commands.ROLLUPS)
-    command(commands.compact, *over_period).add_argument("table", choices=STORED_TABLES)
+    command(commands.compact, *over_period).add_argument("table", choices=commands.TABLES)
+    command(commands.migrate, options.add_target)
 
     report = command(commands.report, options.add_report)
     report.add_argument("plan", choices=sorted(all_plans()), metavar="plan", help="%(choices)s")

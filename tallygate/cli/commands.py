@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from tallygate.cli import options
 from tallygate.jobs import backfill, tool_calls
+from tallygate.jobs.migrate import migrate_responses
 from tallygate.jobs.refresh import refresh_period
-from tallygate.model.tables import QUARANTINE
+from tallygate.model.tables import QUARANTINE, STORED_TABLES
 from tallygate.operators.evolution import response_history
 from tallygate.plans import all_plans
 from tallygate.reports.rollups import (
@@ -48,6 +49,18 @@ ROLLUPS = {
     "stored_tool_calls": ("tool_call_rollup", CALL_ROLLUP, tool_call_rollup),
 }
 
+# Every table that gains files with each batch.
+TABLES = {
+    **STORED_TABLES,
+    **dict.fromkeys(("activity_quarantine", "gateway_quarantine", "dead_letters"), QUARANTINE),
+    **{name: layout for name, layout, _ in ROLLUPS.values()},
+    **{
+        name + suffix: layout
+        for name, (view, _) in VIEWS.items()
+        for suffix, layout in view.layouts().items()
+    },
+}
+
 
 def ingest_activity(spark: SparkSession, args: Namespace) -> None:
     """Stream activity and compliance events into the activity table."""
@@ -59,6 +72,7 @@ def ingest_activity(spark: SparkSession, args: Namespace) -> None:
         checkpoint=args.checkpoint,
         trigger=options.trigger(args),
         rollup=_rollup_of(target, "stored_activity") if args.rollup else None,
+        dialect=options.dialect(args),
     )
     await_all(query)
 
@@ -66,11 +80,8 @@ def ingest_activity(spark: SparkSession, args: Namespace) -> None:
 def ingest_gateway(spark: SparkSession, args: Namespace) -> None:
     """Stream the gateway topic into the response, tool-call and catalogue tables."""
     target = options.target(spark, args)
-    tables = ingest.GatewayTables(
-        responses=target.stored("stored_responses"),
-        tool_calls=target.stored("stored_tool_calls"),
-        catalogue=target.stored("stored_catalogue"),
-        quarantine=target.table("gateway_quarantine", QUARANTINE),
+    tables = ingest.GatewayTables.of(
+        target,
         response_rollup=_rollup_of(target, "stored_responses") if args.rollup else None,
         call_rollup=_rollup_of(target, "stored_tool_calls") if args.rollup else None,
     )
@@ -81,7 +92,7 @@ def ingest_gateway(spark: SparkSession, args: Namespace) -> None:
         args.checkpoint,
         trigger=options.trigger(args),
         subscription=options.subscription(args, GATEWAY_TOPIC),
-        namespace=args.namespace,
+        dialect=options.dialect(args),
         consumers=args.only,
     )
     await_all(*queries)
@@ -90,7 +101,7 @@ def ingest_gateway(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view up to date, in a table of its name."""
     view_class, topics = VIEWS[args.view]
-    view = view_class(options.target(spark, args), args.view, args.namespace, args.id_lifetime)
+    view = view_class(options.target(spark, args), args.view, options.dialect(args))
     subscription = options.subscription(args, topics.for_consumer(args.view))
     messages = options.source(args).stream(spark, subscription)
     await_all(view.start(messages, args.checkpoint, options.trigger(args)))
@@ -101,15 +112,21 @@ def backfill_responses(spark: SparkSession, args: Namespace) -> None:
     archive, target = options.archive(spark, args), options.target(spark, args)
     table = target.stored("stored_responses")
     quarantine = target.table("gateway_quarantine", QUARANTINE)
-    accounts = backfill.backfill_responses(archive, table, quarantine, args.namespace)
+    accounts = backfill.backfill_responses(archive, table, quarantine, options.dialect(args))
     accounts.groupBy().sum().show()
 
 
 def collect_dead_letters(spark: SparkSession, args: Namespace) -> None:
     """Keep every archived message that validation turns away, with its bytes and the reason."""
-    activity = ArchiveSource(args.activity_archive).read(spark)
+    feeds = options.archive(spark, args), ArchiveSource(args.activity_archive).read(spark)
     table = options.target(spark, args).table("dead_letters", QUARANTINE)
-    backfill.quarantine_messages(options.archive(spark, args), activity, table, args.namespace)
+    backfill.quarantine_messages(*feeds, table, options.dialect(args))
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Add the columns that a response table in a database or a catalog still lacks."""
+    added = migrate_responses(options.target(spark, args).stored("stored_responses"))
+    log.info("columns added: %s", ", ".join(added) or "none")
 
 
 def fill_columns(spark: SparkSession, args: Namespace) -> None:
@@ -130,15 +147,15 @@ def replay_catalogue(spark: SparkSession, args: Namespace) -> None:
 def rebuild_calls(spark: SparkSession, args: Namespace) -> None:
     """Fill an empty call table from a whole archive in one batch."""
     table = options.target(spark, args).stored("stored_tool_calls")
-    tool_calls.rebuild_calls(options.archive(spark, args), table, args.namespace)
+    tool_calls.rebuild_calls(options.archive(spark, args), table, options.dialect(args))
 
 
 def catch_up_calls(spark: SparkSession, args: Namespace) -> None:
     """Merge a backlog into the call table day by day, going on after the last finished day."""
-    target = options.target(spark, args)
+    archive, target = options.archive(spark, args), options.target(spark, args)
     table = target.stored("stored_tool_calls")
     finished_days = target.table(args.log, tool_calls.CATCH_UP_LOG)
-    tool_calls.catch_up_calls(options.archive(spark, args), table, finished_days, args.namespace)
+    tool_calls.catch_up_calls(archive, table, finished_days, options.dialect(args))
 
 
 def refresh_rollup(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +167,7 @@ def refresh_rollup(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that a stream has left in a Parquet table. Stop the stream first."""
-    table = options.target(spark, args).stored(args.table)
+    table = options.target(spark, args).table(args.table, TABLES[args.table])
     if not isinstance(table, ParquetTable):
         raise SystemExit("only Parquet tables need compacting")
     table.compact(options.period(args))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import os
 from argparse import ArgumentParser, Namespace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygate.model.events import DEFAULT_NAMESPACE
+from tallygate.model.events import STANDARD, Dialect
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.sinks.parquet import Partitioning
 from tallygate.sinks.target import Target
 from tallygate.sources.archive import ArchiveSource
-from tallygate.sources.kafka import KafkaSource
+from tallygate.sources.kafka import KafkaDump, KafkaSource
 from tallygate.sources.subscription import MessageSource, Subscription
 from tallygate.streaming.runner import PERIODIC, Trigger
 
@@ -24,12 +24,12 @@ DATABASE_ENVIRONMENT = {
     "driver": "TALLYGATE_DB_DRIVER",
 }
 
-_KAFKA_SCHEME = "kafka://"
+_KAFKA_SCHEME, _DUMP_SCHEME = "kafka://", "kafka-dump:"
 
 
 def add_stream(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("stream").add_argument
-    add("--source", required=True, help=f"{_KAFKA_SCHEME}host:port[,...] or a Parquet archive")
+    add("--source", required=True, help=f"{_KAFKA_SCHEME}HOSTS, {_DUMP_SCHEME}PATH or an archive")
     add("--checkpoint", required=True, help="folder for the job's progress")
     add("--start", help="Kafka: latest (default), earliest or JSON offsets; archive: an ISO time")
     add("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="reader option")
@@ -43,8 +43,10 @@ def add_stream(parser: ArgumentParser) -> None:
 
 def source(args: Namespace) -> MessageSource:
     if args.source.startswith(_KAFKA_SCHEME):
-        extra = dict(setting.split("=", 1) for setting in args.kafka_option)
+        extra = _assignments(args.kafka_option)
         return KafkaSource(args.source.removeprefix(_KAFKA_SCHEME), args.start or "latest", extra)
+    if args.source.startswith(_DUMP_SCHEME):
+        return KafkaDump(args.source.removeprefix(_DUMP_SCHEME))
     return ArchiveSource(args.source, args.start and _instant(args.start), args.files_per_batch)
 
 
@@ -66,15 +68,17 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def add_target(parser: ArgumentParser) -> None:
-    parser.add_argument("--target", required=True, help="a folder, jdbc:... or catalog:NAMESPACE")
-    parser.add_argument("--hourly", action="store_true", help="a Parquet folder per hour, not day")
+    add = parser.add_argument_group("target").add_argument
+    add("--target", required=True, help="a folder, jdbc:... or catalog:NAMESPACE")
+    add("--daily", action="store_true", help="a Parquet folder per day, not per hour")
+    add("--rename", action="append", default=[], metavar="TABLE=NAME", help="a table's own name")
 
 
 def target(spark: SparkSession, args: Namespace) -> Target:
     settings = {name: os.environ.get(variable) for name, variable in DATABASE_ENVIRONMENT.items()}
     properties = {name: value for name, value in settings.items() if value is not None}
-    partitioning = Partitioning.HOURLY if args.hourly else Partitioning.DAILY
-    return Target(spark, args.target, partitioning, properties)
+    partitioning = Partitioning.DAILY if args.daily else None
+    return Target(spark, args.target, partitioning, _assignments(args.rename), properties)
 
 
 def add_period(parser: ArgumentParser) -> None:
@@ -86,18 +90,25 @@ def period(args: Namespace) -> TimeSpans:
     return TimeSpans.between(args.start, args.end)
 
 
-def add_namespace(parser: ArgumentParser) -> None:
-    parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="prefix of the event types")
+def add_dialect(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("dialect").add_argument
+    add("--namespace", default=STANDARD.namespace, help="prefix of the event types")
+    add(
+        "--keys",
+        action="append",
+        default=[],
+        metavar="FIELD=KEY,...",
+        help="the JSON keys of a field, as in data.tenant_id=tenant_id,tenantId",
+    )
 
 
-def add_rollup(parser: ArgumentParser) -> None:
-    parser.add_argument("--rollup", action="store_true", help="keep the hourly rollups in step")
+def dialect(args: Namespace) -> Dialect:
+    keys = {field: names.split(",") for field, names in _assignments(args.keys).items()}
+    return Dialect(args.namespace, keys)
 
 
-def add_id_lifetime(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--id-lifetime", type=_hours, metavar="HOURS", help="longest life of a flow or request id"
-    )
+def add_rollup(parser: ArgumentParser) -> None:
+    parser.add_argument("--rollup", action="store_true", help="keep the hourly rollups in step")
 
 
 def add_report(parser: ArgumentParser) -> None:
@@ -105,11 +116,11 @@ def add_report(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new Parquet folder; without it the first rows are shown")
 
 
+def _assignments(settings: list[str]) -> dict[str, str]:
+    return dict(setting.split("=", 1) for setting in settings)
+
+
 def _instant(text: str) -> datetime:
     """An ISO date or time, which is UTC unless it names an offset."""
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
-
-
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))

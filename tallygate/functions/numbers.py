@@ -23,3 +23,8 @@ def finite_or_null(value: Column) -> Column:
 def size_or_null(value: Column) -> Column:
     """A size narrowed to 32 bits, or null if it is negative or doesn't fit."""
     return null_outside(value, 0, INT_MAX).cast("int")
+
+
+def sum_or_null(name: str) -> Column:
+    """An aggregate: the exact sum of 64-bit integers, or null if it doesn't fit 64 bits."""
+    return F.sum(F.col(name).cast("decimal(20,0)")).try_cast("bigint")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygate.functions.times import HOUR, utc_date
+from tallygate.functions.times import utc_date
 from tallygate.jobs.load import load_screened
-from tallygate.model.events import DEFAULT_NAMESPACE
+from tallygate.jobs.migrate import screened_for
+from tallygate.model.events import STANDARD, Dialect
 from tallygate.model.tables import RESPONSE_ORDER, RESPONSES
 from tallygate.operators.dead_letters import activity_dead_letters, gateway_dead_letters
 from tallygate.operators.evolution import backfill_from_raw
-from tallygate.operators.joins import lookup, without_keys
+from tallygate.operators.joins import lookup, stack, without_keys
 from tallygate.operators.offers import hourly_catalogue, offers_in_raw_json
 from tallygate.operators.responses import COST_BOUND, MISSING_KEY, screen_responses
 from tallygate.operators.screening import GATEWAY_FEED
@@ -21,10 +22,10 @@ from tallygate.workspace import materialize, materialized
 
 
 def backfill_responses(
-    messages: DataFrame, table: Table, quarantine: Table, namespace: str = DEFAULT_NAMESPACE
+    messages: DataFrame, table: Table, quarantine: Table, dialect: Dialect = STANDARD
 ) -> DataFrame:
     """Replay archived messages into the response table, and return `response_accounts` for them."""
-    with materialized(screen_responses(messages, namespace=namespace)) as screened:
+    with materialized(screened_for(table, screen_responses(messages, dialect=dialect))) as screened:
         stored = table.read(TimeSpans.of(screened, RESPONSES.time))
         accounts = materialize(response_accounts(screened, stored))
         load_screened(screened, table, quarantine, GATEWAY_FEED)
@@ -71,16 +72,16 @@ def replay_catalogue(history: DataFrame, table: Table) -> DataFrame:
     """
     order = (*RESPONSE_ORDER, "origin")
     offered = hourly_catalogue(offers_in_raw_json(history, order), (*order, "position"))
-    stored = table.read(TimeSpans.of(history, RESPONSES.time).aligned(HOUR))
+    stored = table.read(TimeSpans.of(history, RESPONSES.time))
     missing = materialize(without_keys(offered, stored, table.layout.key))
     table.append(missing)
     return missing
 
 
 def quarantine_messages(
-    gateway: DataFrame, activity: DataFrame, quarantine: Table, namespace: str = DEFAULT_NAMESPACE
+    gateway: DataFrame, activity: DataFrame, quarantine: Table, dialect: Dialect = STANDARD
 ) -> None:
     """Keep every failing message of both feeds, with its bytes and reason."""
-    failing = gateway_dead_letters(gateway, namespace).unionByName(activity_dead_letters(activity))
-    with materialized(failing) as dead_letters:
+    failing = gateway_dead_letters(gateway, dialect), activity_dead_letters(activity, dialect)
+    with materialized(stack(*failing)) as dead_letters:
         quarantine.append_new(dead_letters)

@@ -57,12 +57,13 @@ def pending_changes(
     Write whatever is derived from the changes before the changes themselves. After a crash between
     the two, the replay finds the same changes again; once they are written, it finds none.
     """
-    with ExitStack() as files:
+    with ExitStack() as held:
 
         def keep(rows: DataFrame) -> DataFrame:
-            return files.enter_context(materialized(rows))
+            return held.enter_context(cached(rows))
 
-        yield keep(merge_changes(stored, sightings, window, keep))
+        # The changes outlive the files that they were found in, so they are written, not cached.
+        yield held.enter_context(materialized(merge_changes(stored, sightings, window, keep)))
 
 
 def write_changes(changes: DataFrame, table: Table) -> None:

@@ -35,12 +35,20 @@ class Predictor(ABC):
 
     output: ClassVar[str]
     output_type: ClassVar[str] = "double"
+    max_examples: ClassVar[int | None] = None
 
     @classmethod
-    def train(cls, rows: DataFrame, path: str) -> Self:
-        """Fit to those of `rows` that have a label, and save the result at the new `path`."""
+    def train(cls, rows: DataFrame, path: str, max_examples: int | None = None) -> Self:
+        """Fit to those of `rows` that have a label, and save the result at the new `path`.
+
+        With `max_examples`, which may have a default in the class, it is fitted to a random sample
+        of that many at most.
+        """
         features = (value.alias(name) for name, value in cls._features().items())
         labelled = rows.select(cls._label().alias("label"), *features).where(not_null("label"))
+        if bound := max_examples or cls.max_examples:
+            sample = labelled.orderBy(F.rand(_SEED)).limit(bound)
+            labelled = sample.repartition(rows.sparkSession.sparkContext.defaultParallelism)
         with cached(labelled) as examples:
             if not (count := examples.count()):
                 return cls(None)
@@ -81,6 +89,8 @@ class WorkflowClassifier(Predictor):
     """Tells a request's workflow from its sizes and ending, taught by requests that declare one."""
 
     output, output_type = "predicted_workflow", "string"
+    # Callers may declare any text, and the model lists every workflow that it was shown.
+    max_examples = 200_000
 
     @staticmethod
     def _label() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygate.functions.times import floor_time, micros, micros_between
@@ -14,27 +14,40 @@ IDLE_GAP = timedelta(minutes=30)
 
 
 def user_sessions(events: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
-    """One row per run of a user's events with no pause longer than `gap`.
+    """One row per run of a user's events with no pause longer than `gap`."""
+    return merge_sessions(bursts(events, gap=gap), gap=gap).drop("event_types")
 
-    Events in one bucket of the gap's length always share a session. They are aggregated first, so
-    the window sees one row per bucket and event type however busy a service account is.
+
+def bursts(events: DataFrame, *extras: Column, gap: timedelta = IDLE_GAP) -> DataFrame:
+    """Parts of sessions, with any `extras` aggregated: a user's events in one bucket of `gap`.
+
+    Those always share a session, so a busy service account leaves only a row per bucket to sort.
     """
-    bursts = events.groupBy(*USER, floor_time("event_time", gap), "event_type").agg(
-        F.min("event_time").alias("first"),
-        F.max("event_time").alias("last"),
-        F.count("*").alias("events"),
+    return events.groupBy(*USER, floor_time("event_time", gap).alias("bucket")).agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count("*").alias("event_count"),
+        F.collect_set("event_type").alias("event_types"),
+        *extras,
     )
-    in_order = Window.partitionBy(*USER).orderBy("first", "event_type")
-    busy_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def merge_sessions(parts: DataFrame, *extras: Column, gap: timedelta = IDLE_GAP) -> DataFrame:
+    """Join the bursts and sessions of a user that are `gap` apart at most."""
+    in_order = Window.partitionBy(*USER).orderBy("session_start")
+    busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("event_types"))))
     return (
-        bursts.withColumn("after_pause", micros_between(busy_until, "first") > micros(gap))
+        parts.withColumn("after_pause", micros_between(busy_until, "session_start") > micros(gap))
         .withColumn("session_no", F.count_if("after_pause").over(in_order))
         .groupBy(*USER, "session_no")
         .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
-            F.sum("events").alias("event_count"),
-            F.count_distinct("event_type").alias("type_count"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("event_count").alias("event_count"),
+            F.size(types).cast("bigint").alias("type_count"),
+            types.alias("event_types"),
+            *extras,
         )
         .drop("session_no")
     )

@@ -7,13 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygate.model.tables import STORED_TABLES
 from tallygate.operators.joins import stack
 from tallygate.plans.run_folder import RunFolder
-from tallygate.sinks.target import Target
+from tallygate.reports.census import daily_rows
 from tallygate.sources.dataset import Dataset
-from tallygate.sources.kafka import KafkaSource
-from tallygate.sources.subscription import ACTIVITY_TOPICS, JOB_SUBSCRIPTIONS, Subscription
+from tallygate.sources.subscription import (
+    ACTIVITY_TOPICS,
+    JOB_SUBSCRIPTIONS,
+    MessageSource,
+    Subscription,
+)
 from tallygate.streaming import activity_views, gateway_views
+from tallygate.streaming.ingest import ingest_everything
 from tallygate.streaming.positions import watch_subscription, watched_positions
 from tallygate.streaming.runner import ONCE, await_all, start_all
 from tallygate.streaming.views import LiveView
@@ -50,26 +56,30 @@ def stream_current_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_broker_subscription(
-    spark: SparkSession,
-    data_dir: str,
-    broker: KafkaSource | None = None,
-    folder: str | None = None,
+    spark: SparkSession, data_dir: str, broker: MessageSource | None = None
 ) -> DataFrame:
-    """Subscribe all consumers of both jobs, and report what each receives per topic partition.
+    """Subscribe both jobs to their topics, and count what they store per table, tenant and day.
 
-    Each consumer has its own group and its own checkpoint under `folder`. On a `broker` the first
-    run joins at the latest offsets, and later runs in that folder take what has arrived since.
-    Without a broker the archives stand in for it and are read whole. Lost offsets are counted.
+    The activity job takes its topics by pattern and the gateway job by name, and each of the four
+    tables has its own consumer group. Without a `broker` the archives stand in and are read whole.
     """
-    data, folder = Dataset(spark, data_dir), folder or RunFolder(spark, "subscriptions").path
-    target = Target(spark, folder)
+    data, run = Dataset(spark, data_dir), RunFolder(spark, "subscriptions")
+    sources = broker or data.activity_archive, broker or data.gateway_archive
+    await_all(*ingest_everything(*sources, run.target, run.checkpoint, ONCE))
+    tables = {name: run.target.stored(name) for name in STORED_TABLES}
+    return stack(*(daily_rows(name, table.read(), table.layout) for name, table in tables.items()))
+
+
+def consumer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each consumer of both jobs receives per topic partition, and the offsets it misses."""
+    data, run = Dataset(spark, data_dir), RunFolder(spark, "positions")
 
     def watch(subscription: Subscription) -> StreamingQuery:
         archive = data.activity_archive if subscription == ACTIVITY_TOPICS else data.gateway_archive
-        return watch_subscription(broker or archive, subscription, target, folder, ONCE)
+        return watch_subscription(archive, subscription, run.target, run.checkpoint, ONCE)
 
     await_all(*start_all(partial(watch, each) for each in JOB_SUBSCRIPTIONS))
-    return stack(*(watched_positions(target, each) for each in JOB_SUBSCRIPTIONS))
+    return stack(*(watched_positions(run.target, each) for each in JOB_SUBSCRIPTIONS))
 
 
 def _activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +92,6 @@ def _gateway_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _follow(view_class: type[LiveView], messages: DataFrame) -> DataFrame:
     run = RunFolder(messages.sparkSession, "view")
-    view = view_class(Target(run.spark, run.path), "view")
+    view = view_class(run.target, "view")
     await_all(view.start(messages, run.checkpoint, ONCE))
-    return view.result.read()
+    return view.read()

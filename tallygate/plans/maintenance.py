@@ -96,5 +96,5 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merge_inputs(data: Dataset) -> tuple[DataFrame, DataFrame]:
     """The stored calls that the gateway archive can affect, and its sightings."""
     sightings = materialize(tool_call_sightings(data.gateway_messages()))
-    within_reach = reconcile.merge_reach(sightings).contains(TOOL_CALLS.time)
+    within_reach = reconcile.merge_reach(sightings).may_contain(TOOL_CALLS.time)
     return data.tool_calls().where(within_reach), sightings

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.model.tables import QUARANTINE, Layout
-from tallygate.sinks.parquet import ParquetTable
+from tallygate.sinks.parquet import ParquetTable, Partitioning
+from tallygate.sinks.target import Target
 from tallygate.workspace import scratch
 
 
 class RunFolder:
-    """A new folder in the shared folder. It outlives the run, whose result is read from it."""
+    """A new folder in the shared folder. It outlives the run, whose result is read from it.
+
+    Its tables take a whole archive in one batch and no small ones, so they have a folder per day.
+    """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self.spark = spark
@@ -20,8 +24,12 @@ class RunFolder:
     def checkpoint(self) -> str:
         return f"{self.path}/checkpoint"
 
+    @property
+    def target(self) -> Target:
+        return Target(self.spark, self.path, Partitioning.DAILY)
+
     def table(self, name: str, layout: Layout) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.path}/{name}", layout)
+        return ParquetTable(self.spark, f"{self.path}/{name}", layout, Partitioning.DAILY)
 
     def copy_of(self, stored: DataFrame, layout: Layout) -> ParquetTable:
         """The run's working copy of a stored table."""

@@ -10,13 +10,14 @@ from tallygate.model.tables import Layout
 from tallygate.operators.joins import lookup
 
 
-def daily_rows(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The number of rows, and their first and last time."""
-    return _by_tenant_and_day(rows, layout).agg(
+def daily_rows(name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+    """The number of rows in the table `name`, and their first and last time."""
+    counts = _by_tenant_and_day(rows, layout).agg(
         F.count("*").alias("row_count"),
         F.min(layout.time).alias("first_time"),
         F.max(layout.time).alias("last_time"),
     )
+    return counts.select(F.lit(name).alias("target_table"), "*")
 
 
 def daily_growth(rows: DataFrame, earlier: DataFrame, layout: Layout) -> DataFrame:

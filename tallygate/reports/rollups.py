@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.measures import billed_cost, call_failed, is_http_error
 from tallygate.functions.nulls import not_null, sum_or_zero
+from tallygate.functions.numbers import sum_or_null
 from tallygate.functions.times import HOUR, floor_time, utc_date
 from tallygate.model.events import DIMENSIONS, OUTCOMES, SCORES
 from tallygate.model.tables import Layout
@@ -83,13 +84,16 @@ def response_rollup(
 
 
 def tool_call_rollup(calls: DataFrame, bucket: timedelta = HOUR) -> DataFrame:
-    """Calls by outcome, mean duration and bytes per time bucket, tenant, server and tool."""
+    """Calls by outcome, mean duration and bytes per time bucket, tenant, server and tool.
+
+    A sum of bytes beyond 64 bits is null, so that no message can make a refresh fail.
+    """
     return calls.groupBy(_start("occurred_at", bucket), "tenant_id", "server_id", "tool_name").agg(
         F.count("*").alias("calls"),
         *(F.count_if(F.col("outcome") == name).alias(f"{name}_calls") for name in OUTCOMES),
         F.avg("duration_ms").alias("mean_duration_ms"),
-        F.sum("result_bytes").alias("result_bytes"),
-        F.sum("reduced_bytes").alias("reduced_bytes"),
+        sum_or_null("result_bytes").alias("result_bytes"),
+        sum_or_null("reduced_bytes").alias("reduced_bytes"),
     )
 
 

@@ -14,7 +14,7 @@ from tallygate.functions.measures import (
 )
 from tallygate.functions.nulls import not_null, or_zero, sum_or_zero
 from tallygate.functions.times import utc_date
-from tallygate.model.events import DEFAULT_NAMESPACE, DIMENSIONS, RESPONSE
+from tallygate.model.events import DIMENSIONS, RESPONSE, STANDARD, Dialect
 from tallygate.model.tables import RESPONSES
 from tallygate.operators.envelopes import may_mention
 from tallygate.operators.evolution import backfill_from_raw
@@ -161,9 +161,9 @@ def spikes(responses: DataFrame, days: int = 7, factor: float = 3) -> DataFrame:
     return spiking.select("tenant_id", "event_date", spent, baseline, ratio)
 
 
-def bound_violations(messages: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def bound_violations(messages: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Every delivery of a response that claims more waste than the request cost."""
-    screened = screen_responses(messages, ["model", "total_cost_usd", *WASTE_COLUMNS], namespace)
+    screened = screen_responses(messages, ["model", "total_cost_usd", *WASTE_COLUMNS], dialect)
     return screened.where(F.col("reason") == COST_BOUND).select(
         "message_id",
         *RESPONSES.key,

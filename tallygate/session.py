@@ -14,6 +14,11 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream runs the same few hundred generated classes on every batch; Spark caches only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keyed views remember every key, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of each column expression slows the wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygate.functions.text import is_filled
-from tallygate.functions.times import shift, window_start
+from tallygate.functions.text import empty_to_null
+from tallygate.functions.times import HOUR, floor_time, micros, shift, utc_hour
+from tallygate.jobs.refresh import refresh_groups
 from tallygate.model.tables import ACTIVITY_EVENTS, Layout
 from tallygate.operators.activity import activity_events
 from tallygate.operators.joins import lookup, stack
-from tallygate.operators.sessions import IDLE_GAP, USER, user_sessions
-from tallygate.operators.time_spans import TimeSpans
-from tallygate.streaming.views import LedgerView
-from tallygate.workspace import cached
+from tallygate.operators.sessions import USER, bursts, merge_sessions
+from tallygate.streaming.views import KeyedView, LedgerView
 
 
 class ActivityCounts(LedgerView):
@@ -35,23 +34,25 @@ class ActivityCounts(LedgerView):
     )
 
     def extract(self, messages: DataFrame) -> DataFrame:
-        return activity_events(messages, self.ledger_layout.values)
+        return activity_events(messages, self.ledger_layout.values, self.dialect)
 
     def update(self, batch: DataFrame) -> None:
-        windows = self.record(batch).aligned(self.window)
-        start = window_start("event_time", self.window).alias("window_start")
-        groups = self.ledger.read(windows).groupBy(start, "tenant_id", "event_type")
-        counts = groups.agg(
+        self.ledger.append_new(batch)
+        refresh_groups(self.result, self.ledger, self._count, batch, self.window)
+
+    def _count(self, events: DataFrame) -> DataFrame:
+        start = floor_time("event_time", self.window).alias("window_start")
+        return events.groupBy(start, "tenant_id", "event_type").agg(
             F.count("*").alias("event_count"),
             F.count_if(F.col("severity").isin(*self.severe)).alias("severe_count"),
         )
-        self.result.replace_rows(self.result.read(windows), counts)
 
 
-class UserSessions(LedgerView):
+class UserSessions(KeyedView):
     """Each user's sessions. A late event can extend a session or join two into one."""
 
-    ledger_layout = ACTIVITY_EVENTS.narrowed_to("user_id", "event_type")
+    key = USER
+    ledger_layout = ACTIVITY_EVENTS.narrowed_to()
     result_layout = Layout.of(
         ("session_end", *USER),
         tenant_id="string",
@@ -60,22 +61,33 @@ class UserSessions(LedgerView):
         session_end="timestamp",
         event_count="bigint",
         type_count="bigint",
+        event_types="array<string>",
+        updated_at="timestamp",
     )
+    bookkeeping = ("event_types", "updated_at")
 
-    def extract(self, messages: DataFrame) -> DataFrame:
-        return activity_events(messages, self.ledger_layout.values)
+    def events(self, messages: DataFrame) -> DataFrame:
+        events = activity_events(messages, ["user_id", "event_type"], self.dialect)
+        return events.withColumn("user_id", empty_to_null("user_id"))
 
-    def update(self, batch: DataFrame) -> None:
-        """Cut each touched user's events again, from the first session that the batch can reach."""
-        spans = self.record(batch)
-        active = batch.where(is_filled("user_id"))
-        touched = active.groupBy(*USER).agg(F.min("event_time").alias("since"))
-        recent = self.result.read(spans.widened(before=IDLE_GAP).onwards())
-        in_reach = F.col("session_end") >= shift("since", -IDLE_GAP)
-        with cached(lookup(recent, touched, USER).where(in_reach)) as outdated:
-            spans |= TimeSpans.of(outdated, "session_start", "session_end")
-            redo_from = F.min(F.least("since", "session_start")).alias("since")
-            redo = stack(touched, outdated).groupBy(*USER).agg(redo_from)
-            events = lookup(self.ledger.read(spans), redo, USER)
-            sessions = user_sessions(events.where(F.col("event_time") >= F.col("since")))
-            self.result.replace_rows(outdated, sessions)
+    def whereabouts(self) -> Column:
+        """The hours in which a user was active."""
+        return F.sort_array(F.collect_set(utc_hour("event_time")))
+
+    def hours_to_search(self, keys: DataFrame, events: DataFrame) -> DataFrame:
+        """A session near an event ends from the hour before it on, and before an idle hour."""
+        active = keys.select(*USER, F.posexplode("whereabouts").alias("place", "hour"))
+        hour = utc_hour("event_time")
+        reached = events.select(*USER, hour.alias("hour"), hour.alias("reached")).distinct()
+        marked = lookup(active, reached, [*USER, "hour"], "left")
+        streak = Window.partitionBy(*USER, F.unix_micros("hour") - F.col("place") * micros(HOUR))
+        since = shift(F.min("reached").over(streak), -HOUR)
+        return marked.withColumn("since", since).where(F.col("hour") >= F.col("since"))
+
+    def revise(self, outdated: DataFrame, events: DataFrame, keys: DataFrame) -> None:
+        def combine(sessions: DataFrame, news: DataFrame) -> DataFrame:
+            parts = stack(sessions, bursts(news, F.max("updated_at").alias("now")))
+            updated_at = F.coalesce(F.max("now"), F.max("updated_at"))
+            return merge_sessions(parts, updated_at.alias("updated_at"))
+
+        self.accumulate(outdated, events, combine)

@@ -9,26 +9,37 @@ from pyspark.sql import functions as F
 
 from tallygate.functions.measures import BILLING_COLUMNS, billed_cost, is_http_error
 from tallygate.functions.nulls import not_null
-from tallygate.functions.text import is_filled
-from tallygate.functions.times import HOUR, shift, window_start
+from tallygate.functions.text import empty_to_null
+from tallygate.functions.times import HOUR, floor_time, shift, window_start
+from tallygate.jobs.refresh import groups_of, refresh_groups
 from tallygate.model.events import PROXY, REQUEST, RESPONSE, TOOL_CATALOGUE
-from tallygate.model.tables import ARRIVAL, FLOW, RESPONSE_ORDER, RESPONSES, Layout
+from tallygate.model.tables import ARRIVAL, FLOW, RESPONSES, Layout
 from tallygate.operators.dedupe import first_per_key
 from tallygate.operators.envelopes import read_events
 from tallygate.operators.joins import lookup, stack, with_keys_in
 from tallygate.operators.offers import OFFER_ORDER, offered_tools
 from tallygate.operators.responses import REQUEST_KEY, response_events
 from tallygate.operators.time_spans import TimeSpans
-from tallygate.streaming.views import LedgerView, LiveView
+from tallygate.streaming.views import KeyedView, LedgerView, LiveView
 from tallygate.workspace import cached
 
 
 class ModelErrorRates(LedgerView):
-    """Error rate and mean latency per model, over an hour that slides by a quarter of an hour."""
+    """Error rate and mean latency per model, over an hour that slides by a quarter of an hour.
+
+    Responses are summed by quarter first, so a late one has only its own quarter read again.
+    """
 
     window, slide = HOUR, timedelta(minutes=15)
 
     ledger_layout = RESPONSES.narrowed_to("vendor", "model", "http_status", "end_to_end_ms")
+    quarters_layout = Layout.of(
+        ("quarter_start", "vendor", "model"),
+        quarter_start="timestamp",
+        vendor="string",
+        model="string",
+        **dict.fromkeys(("requests", "errors", "timed_requests", "latency_ms"), "bigint"),
+    )
     result_layout = Layout.of(
         ("window_start", "vendor", "model"),
         window_start="timestamp",
@@ -40,31 +51,50 @@ class ModelErrorRates(LedgerView):
         mean_latency_ms="double",
     )
 
+    @classmethod
+    def layouts(cls) -> dict[str, Layout]:
+        return super().layouts() | {"_quarters": cls.quarters_layout}
+
     def extract(self, messages: DataFrame) -> DataFrame:
-        return response_events(messages, self.ledger_layout.values, self.namespace)
+        return response_events(messages, self.ledger_layout.values, self.dialect)
 
     def update(self, batch: DataFrame) -> None:
-        overlap = self.window - self.slide
-        starts = self.record(batch).aligned(self.slide).widened(before=overlap)
-        responses = self.ledger.read(starts.widened(after=overlap))
-        start = window_start("event_time", self.window, self.slide).alias("window_start")
-        requests, errors = F.count("*"), F.count_if(is_http_error())
-        rates = responses.groupBy(start, "vendor", "model").agg(
-            requests.alias("requests"),
-            errors.alias("errors"),
-            (errors / requests).alias("error_rate"),
-            F.avg("end_to_end_ms").alias("mean_latency_ms"),
+        quarters = self.table("_quarters")
+        self.ledger.append_new(batch)
+        refresh_groups(quarters, self.ledger, self._sum_quarters, batch, self.slide)
+
+        start, *model = self.result_layout.key
+        with groups_of(self._in_windows(batch, "event_time"), start, model, self.slide) as touched:
+            nearby = quarters.read(touched.spans.widened(after=self.window))
+            parts = touched.among(self._in_windows(nearby, "quarter_start"), start)
+            rates = parts.groupBy(start, *model).agg(
+                F.sum("requests").alias("requests"),
+                F.sum("errors").alias("errors"),
+                (F.sum("errors") / F.sum("requests")).alias("error_rate"),
+                F.try_divide(F.sum("latency_ms"), F.sum("timed_requests")).alias("mean_latency_ms"),
+            )
+            self.result.update_rows(touched.read(self.result), rates)
+
+    def _sum_quarters(self, responses: DataFrame) -> DataFrame:
+        start = floor_time("event_time", self.slide).alias("quarter_start")
+        return responses.groupBy(start, "vendor", "model").agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_http_error()).alias("errors"),
+            F.count("end_to_end_ms").alias("timed_requests"),
+            F.sum("end_to_end_ms").alias("latency_ms"),
         )
-        complete = rates.where(starts.contains("window_start"))
-        self.result.replace_rows(self.result.read(starts), complete)
+
+    def _in_windows(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn("window_start", window_start(time, self.window, self.slide))
 
 
-class FlowTotals(LedgerView):
+class FlowTotals(KeyedView):
     """Running tokens and cost of each flow, with the status of its latest response."""
 
-    ledger_layout = RESPONSES.narrowed_to("flow_id", "status", "total_tokens", *BILLING_COLUMNS)
+    key = FLOW
+    ledger_layout = RESPONSES.narrowed_to()
     result_layout = Layout.of(
-        ("first_time", *FLOW),
+        ("whereabouts", *FLOW),
         tenant_id="string",
         flow_id="string",
         requests="bigint",
@@ -73,29 +103,42 @@ class FlowTotals(LedgerView):
         first_time="timestamp",
         last_time="timestamp",
         last_status="string",
+        last_response_id="string",
+        whereabouts="timestamp",
+        updated_at="timestamp",
     )
-
-    def extract(self, messages: DataFrame) -> DataFrame:
-        return response_events(messages, self.ledger_layout.values, self.namespace)
-
-    def update(self, batch: DataFrame) -> None:
-        spans = self.record(batch)
-        in_flows = batch.where(is_filled("flow_id"))
-        with cached(with_keys_in(self._results_near(spans), in_flows, FLOW)) as outdated:
-            spans |= TimeSpans.of(outdated, "first_time", "last_time")
-            flows = with_keys_in(self.ledger.read(spans), in_flows, FLOW).groupBy(*FLOW)
-            totals = flows.agg(
-                F.count("*").alias("requests"),
-                F.sum("total_tokens").alias("total_tokens"),
-                F.sum(billed_cost()).alias("billed_usd"),
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-                F.max_by("status", F.struct(*RESPONSE_ORDER)).alias("last_status"),
+    bookkeeping = ("last_response_id", "whereabouts", "updated_at")
+
+    def events(self, messages: DataFrame) -> DataFrame:
+        columns = ("flow_id", "status", "total_tokens", *BILLING_COLUMNS)
+        responses = response_events(messages, columns, self.dialect)
+        return responses.withColumn("flow_id", empty_to_null("flow_id"))
+
+    def revise(self, outdated: DataFrame, events: DataFrame, keys: DataFrame) -> None:
+        def combine(totals: DataFrame, news: DataFrame) -> DataFrame:
+            singles = news.select(
+                *FLOW,
+                "total_tokens",
+                F.lit(1).alias("requests"),
+                billed_cost().alias("billed_usd"),
+                *(F.col("event_time").alias(name) for name in ("first_time", "last_time")),
+                F.col("status").alias("last_status"),
+                F.col("response_event_id").alias("last_response_id"),
+                F.col("updated_at").alias("now"),
             )
-            self.result.replace_rows(outdated, totals)
+            last = ("last_time", "last_response_id", "last_status")
+            flows = stack(totals, singles, keys).groupBy(*FLOW)
+            return flows.agg(
+                *(F.sum(name).alias(name) for name in ("requests", "total_tokens", "billed_usd")),
+                *(F.min(name).alias(name) for name in ("first_time", "whereabouts")),
+                *(F.max(F.struct(*last))[name].alias(name) for name in last),
+                F.coalesce(F.max("now"), F.max("updated_at")).alias("updated_at"),
+            ).where(not_null("requests"))
 
+        self.accumulate(outdated, events, combine)
 
-class RequestAnswers(LedgerView):
+
+class RequestAnswers(KeyedView):
     """Each request with its earliest timely response, whichever of the two arrives first.
 
     The ledger holds the responses. The requests are remembered by their rows in the result.
@@ -103,11 +146,12 @@ class RequestAnswers(LedgerView):
 
     deadline = timedelta(minutes=10)
 
+    key = REQUEST_KEY
     ledger_layout = Layout.of(
         (*RESPONSES.key, "request_event_id"), **RESPONSES.narrowed_to("request_event_id").types
     )
     result_layout = Layout.of(
-        ("request_time", *REQUEST_KEY),
+        ("whereabouts", *REQUEST_KEY),
         tenant_id="string",
         request_event_id="string",
         request_time="timestamp",
@@ -115,31 +159,28 @@ class RequestAnswers(LedgerView):
         answered="boolean",
         response_event_id="string",
         response_time="timestamp",
+        whereabouts="timestamp",
     )
+    bookkeeping = ("whereabouts",)
 
-    def extract(self, messages: DataFrame) -> DataFrame:
-        request, response = (family.event_type(self.namespace) for family in (REQUEST, RESPONSE))
+    def events(self, messages: DataFrame) -> DataFrame:
+        request, response = (family.event_type(self.dialect) for family in (REQUEST, RESPONSE))
         columns = (*self.ledger_layout.columns, "model")
-        events = read_events(messages, RESPONSE.pick(columns), [request, response])
+        fields = RESPONSE.pick(columns)
         is_request = F.col("event_type") == request
         return (
-            events.where(not_null(*REQUEST_KEY))
+            read_events(messages, fields, [request, response], dialect=self.dialect)
+            .where(not_null(*REQUEST_KEY))
             .where(is_request | not_null("response_event_id"))
             .select(*columns, *ARRIVAL, is_request.alias("is_request"))
         )
 
-    def update(self, batch: DataFrame) -> None:
-        arrived = batch.where("is_request").withColumnRenamed("event_time", "request_time")
-        asked = TimeSpans.of(arrived, "request_time")
-        answered = self.record(batch.where(~F.col("is_request")))
-        known = self._results_near(asked | answered)
-        with (
-            cached(with_keys_in(known, batch, REQUEST_KEY)) as outdated,
-            cached(self._first_requests(outdated, arrived)) as requests,
-        ):
-            asked |= TimeSpans.of(outdated, "request_time")
-            responses = self.ledger.read(asked.widened(after=self.deadline))
-            self.result.replace_rows(outdated, self._pair(requests, responses))
+    def revise(self, outdated: DataFrame, events: DataFrame, keys: DataFrame) -> None:
+        self.ledger.append_new(events.where(~F.col("is_request")))
+        arrived = events.where("is_request").withColumnRenamed("event_time", "request_time")
+        with cached(self._first_requests(outdated, arrived).join(keys, [*REQUEST_KEY])) as requests:
+            timely = TimeSpans.of(requests, "request_time").widened(after=self.deadline)
+            self.result.update_rows(outdated, self._pair(requests, self.ledger.read(timely)))
 
     @staticmethod
     def _first_requests(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -169,7 +210,7 @@ class CurrentCatalogue(LiveView):
     )
 
     def extract(self, messages: DataFrame) -> DataFrame:
-        offers = offered_tools(messages, [TOOL_CATALOGUE], self.namespace)
+        offers = offered_tools(messages, [TOOL_CATALOGUE], self.dialect)
         from_proxy = offers.where(F.col("observed_by") == PROXY)
         return from_proxy.select(*self.result_layout.columns, *OFFER_ORDER)
 
@@ -180,4 +221,4 @@ class CurrentCatalogue(LiveView):
         current = lookup(offers, newest, newest.columns, "left_semi")
         # Known offers have no arrival, which sorts them before new ones of the same hour.
         firsts = first_per_key(current, self.result_layout.key, OFFER_ORDER)
-        self.result.replace_rows(outdated, firsts)
+        self.result.update_rows(outdated, firsts)

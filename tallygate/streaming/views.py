@@ -2,48 +2,64 @@
 
 Spark's stateful operators either forget at the watermark, which would drop events that are days
 late, or keep every event id on the executors for ever. A view that must recognize redeliveries
-keeps them in a time-partitioned ledger table instead. Each batch adds its unseen events to the
-ledger, and the groups that it touches are recomputed from there. A replayed batch therefore writes
-the same result again.
+keeps them in a time-partitioned ledger table instead. What a batch reads and writes depends on the
+hours and groups that it touches, never on how much history there is, and a replayed batch changes
+nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallygate.model.events import DEFAULT_NAMESPACE
+from tallygate.filesystem import child_names
+from tallygate.functions.nulls import not_null
+from tallygate.functions.times import HOUR, shift, utc_hour
+from tallygate.jobs.refresh import groups_of
+from tallygate.model.events import STANDARD, Dialect
 from tallygate.model.tables import Layout
+from tallygate.operators.dedupe import first_unseen
+from tallygate.operators.joins import stack, without_keys
 from tallygate.operators.time_spans import TimeSpans
 from tallygate.sinks.table import Table
 from tallygate.sinks.target import Target
 from tallygate.streaming.runner import PERIODIC, Trigger, start_sink
+from tallygate.workspace import materialized
 
 
 @dataclass(frozen=True)
 class LiveView(ABC):
-    """The result table `name` in a `target`, with whatever state keeps it current.
-
-    Flow and request ids say nothing about time, so their views search all of history for them. If
-    such ids are known to die within some period, `id_lifetime` limits the search to it.
-    """
+    """The result table `name` in a `target`, with whatever state keeps it current."""
 
     target: Target
     name: str
-    namespace: str = DEFAULT_NAMESPACE
-    id_lifetime: timedelta | None = None
+    dialect: Dialect = STANDARD
 
     result_layout: ClassVar[Layout]
+    # The columns of the result table that serve only the view itself.
+    bookkeeping: ClassVar[tuple[str, ...]] = ()
+
+    @classmethod
+    def layouts(cls) -> dict[str, Layout]:
+        """The view's tables, by what they add to its name."""
+        return {"": cls.result_layout}
+
+    def table(self, suffix: str) -> Table:
+        return self.target.table(self.name + suffix, self.layouts()[suffix])
 
     @cached_property
     def result(self) -> Table:
-        return self.target.table(self.name, self.result_layout)
+        return self.table("")
+
+    def read(self) -> DataFrame:
+        return self.result.read().drop(*self.bookkeeping)
 
     def start(
         self, messages: DataFrame, checkpoint: str, trigger: Trigger = PERIODIC
@@ -59,24 +75,84 @@ class LiveView(ABC):
     def update(self, batch: DataFrame) -> None:
         """Bring the result up to date with one batch of extracted rows."""
 
-    def _results_near(self, spans: TimeSpans) -> DataFrame:
-        """The result rows that can share an id with events in `spans`."""
-        if self.id_lifetime is None:
-            return self.result.read()
-        return self.result.read(spans.widened(self.id_lifetime, self.id_lifetime))
-
 
 class LedgerView(LiveView):
     """A view that remembers the first delivery of every event."""
 
     ledger_layout: ClassVar[Layout]
 
+    @classmethod
+    def layouts(cls) -> dict[str, Layout]:
+        return super().layouts() | {"_ledger": cls.ledger_layout}
+
     @cached_property
     def ledger(self) -> Table:
-        return self.target.table(f"{self.name}_ledger", self.ledger_layout)
+        return self.table("_ledger")
 
-    def record(self, events: DataFrame) -> TimeSpans:
-        """Add the unseen `events` to the ledger, and return the spans of all of them."""
-        if spans := TimeSpans.of(events, "event_time"):
-            self.ledger.append(self.ledger.unseen(events, spans))
-        return spans
+
+class KeyedView(LedgerView):
+    """A view of things whose `key`, such as a flow id, doesn't tell in which hour their rows lie.
+
+    Spark's state store remembers the `whereabouts` of every key, with no watermark, and adds them
+    to each batch that mentions the key. So the checkpoint belongs to the view as its tables do.
+    Events get the time of their batch as `updated_at`, which stays the same on a replay.
+    """
+
+    key: ClassVar[tuple[str, ...]]
+
+    def start(
+        self, messages: DataFrame, checkpoint: str, trigger: Trigger = PERIODIC
+    ) -> StreamingQuery:
+        if not child_names(self.target.spark, str(checkpoint)) and not self.read().isEmpty():
+            raise ValueError(f"{self.name} must go on from the checkpoint that it was made with")
+        return super().start(messages, checkpoint, trigger)
+
+    def extract(self, messages: DataFrame) -> DataFrame:
+        events = self.events(messages).withColumn("updated_at", F.current_timestamp())
+        by_key = events.where(not_null(*self.key)).groupBy(*self.key)
+        return stack(events, by_key.agg(self.whereabouts().alias("whereabouts")))
+
+    def update(self, batch: DataFrame) -> None:
+        events = batch.where(F.isnull("whereabouts")).drop("whereabouts")
+        keys = batch.where(not_null("whereabouts")).select(*self.key, "whereabouts")
+        with (
+            groups_of(self.hours_to_search(keys, events), "hour", self.key) as places,
+            materialized(places.read(self.result)) as outdated,
+        ):
+            self.revise(outdated, events, keys)
+
+    @abstractmethod
+    def events(self, messages: DataFrame) -> DataFrame:
+        """The events that the view needs, with no more columns than it needs."""
+
+    def whereabouts(self) -> Column:
+        """An aggregate over a key's events. By default, the hour in which the view first saw it."""
+        return F.min(utc_hour("updated_at"))
+
+    def hours_to_search(self, keys: DataFrame, events: DataFrame) -> DataFrame:
+        """Each key with every `hour` in which a row of it may lie that the events affect."""
+        # If the clock was set back since a key was first seen, its row lies in the next hour.
+        hours = F.array("whereabouts", shift("whereabouts", HOUR))
+        return keys.withColumn("hour", F.explode(hours))
+
+    @abstractmethod
+    def revise(self, outdated: DataFrame, events: DataFrame, keys: DataFrame) -> None:
+        """Record the events, and replace the `outdated` rows that were found for their keys."""
+
+    def accumulate(
+        self,
+        outdated: DataFrame,
+        events: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Add the unseen events to the outdated rows by `combine`, each exactly once.
+
+        The result is written first. If the job dies before the ledger has the events, they are
+        unseen on the replay too, but the `updated_at` of their rows shows that they were counted.
+        """
+        seen = self.ledger.read(TimeSpans.of(events, self.ledger_layout.time))
+        with materialized(first_unseen(events, seen, self.ledger_layout.key)) as unseen:
+            counted = outdated.select(*self.key, "updated_at").distinct()
+            news = without_keys(unseen.where(not_null(*self.key)), counted, counted.columns)
+            self.result.update_rows(outdated, combine(outdated, news))
+            self.ledger.append(unseen)

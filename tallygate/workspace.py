@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,7 +55,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: ScratchFolder | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Cut lineage by writing `rows` to the shared folder and reading them back.
 
     This survives lost executors as a checkpoint does. Unlike a checkpoint it gives later joins the
@@ -63,16 +65,16 @@ def materialize(rows: DataFrame, folder: ScratchFolder | None = None) -> DataFra
     """
     spark = rows.sparkSession
     path = (folder or scratch(spark, "rows")).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Materialize `rows` for the length of a block, and remove the files after it."""
     folder = scratch(rows.sparkSession, "rows")
     try:
-        yield materialize(rows, folder)
+        yield materialize(rows, folder, partition_by)
     finally:
         folder.remove()
 

@@ -7,8 +7,7 @@ from operator import itemgetter
 import pytest
 
 from tallygate.jobs import tool_calls
-from tallygate.jobs.load import calls_within_reach, pending_changes
-from tallygate.jobs.refresh import refresh_changed_calls
+from tallygate.jobs.load import calls_within_reach
 from tallygate.model.tables import ARRIVAL, MESSAGES, TOOL_CALLS
 from tallygate.plans import equivalent_sql
 from tallygate.plans.maintenance import catch_up_tool_calls_by_day
@@ -105,25 +104,41 @@ def test_a_late_sighting_does_not_widen_the_scan_to_the_days_between(spark, new_
 
 @pytest.fixture
 def rolled_up(spark, new_table):
-    """A call table and its rollup, in which the hour of one bystander is deliberately wrong."""
-    bystander = call("p9", tool_call_id="c9", occurred_at=at(hours=3))
+    """A call table and its rollup, in which the group of one bystander is deliberately wrong."""
+    bystander = call("p9", tenant_id="t2")
     stored = [call("g1", occurred_at=at(hours=14), tool_name="s1__search"), bystander]
     table = new_table(TOOL_CALLS).create(frame(spark, TOOL_CALLS, stored))
     miscounted = tool_call_rollup(frame(spark, TOOL_CALLS, [*stored, bystander]))
     return table, new_table(CALL_ROLLUP, "rollup").create(miscounted)
 
 
-def test_a_refresh_recomputes_only_the_old_and_the_new_hour_of_a_call(spark, rolled_up):
+def test_a_refresh_recomputes_only_the_old_and_the_new_group_of_a_call(spark, rolled_up):
     table, rollup = rolled_up
     with crash_in(tool_calls, "write_changes"):
         tool_calls.merge_and_refresh(batch_of(spark, call("p1")), table, rollup)
     for _ in range(2):
         tool_calls.merge_and_refresh(batch_of(spark, call("p1")), table, rollup)
-        assert values(rollup.read(), "hour_start", "calls") == [(START, 1), (at(hours=3), 2)]
+        assert values(rollup.read(), "hour_start", "calls") == [(START, 1), (START, 2)]
 
 
-def test_a_refresh_can_be_limited_to_recent_hours(spark, rolled_up):
-    table, rollup = rolled_up
-    with pending_changes(table.read(), batch_of(spark, call("p1"))) as changes:
-        refresh_changed_calls(rollup, table, changes, not_before=at(hours=10))
-    assert values(rollup.read(), "hour_start") == [at(hours=3)]
+def test_a_sum_beyond_64_bits_is_null_and_stops_nothing(spark, new_table):
+    table, rollup = new_table(TOOL_CALLS), new_table(CALL_ROLLUP, "rollup")
+    sizes = {"p1": 2**63 - 1, "p2": 1}
+    huge = (call(n, tool_call_id=n, result_bytes=sizes[n], reduced_bytes=4) for n in sizes)
+    tool_calls.merge_and_refresh(batch_of(spark, *huge), table, rollup)
+    assert dict(values(table.read(), "event_id", "result_bytes")) == sizes
+    assert values(rollup.read(), "calls", "result_bytes", "reduced_bytes") == [(2, None, 8)]
+
+
+def test_a_catch_up_reads_its_backlog_once(spark, new_table):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    backlog = archive(spark, {day: [call(f"p{day}", tool_call_id=None)] for day in range(2)})
+    tables = new_table(TOOL_CALLS), new_table(tool_calls.CATCH_UP_LOG, "log")
+    tool_calls.catch_up_calls(backlog.mapInArrow(count, backlog.schema), *tables)
+    assert (reads.value, tables[0].read().count()) == (2, 2)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.dedupe import first_unseen
 from tallygate.operators.joins import with_share
+from tallygate.operators.reconcile import find_partners
 from tallygate.plans import all_plans, cost, governance, ingestion, tools
+from tallygate.sources.dataset import Dataset
+from tests.builders import SIGHTINGS, call, frame
 
 REPORTS = [
     name
@@ -38,10 +41,11 @@ def test_reports_pair_no_rows_and_funnel_nothing_through_one_task(spark, sample_
     "extract", [ingestion.extract_tool_sightings, ingestion.extract_response_metrics]
 )
 def test_extraction_parses_each_envelope_once_and_never_shuffles(
-    spark, sample_dir, explain, extract
+    spark, large_sample_dir, explain, extract
 ):
-    plan = explain(extract(spark, sample_dir))
-    assert plan.count("StructField(specversion") == 1
+    plan = explain(extract(spark, large_sample_dir))
+    parses = re.findall(r"(THEN \S*?)?from_json\(StructField\S+?StructField\(specversion", plan)
+    assert list(map(bool, parses)) == [False, True], "only doubtful rows may be parsed again"
     assert "Exchange" not in plan
 
 
@@ -64,6 +68,14 @@ def test_a_small_batch_filters_a_huge_table_without_shuffling_it(spark, explain)
     assert "SortMergeJoin" not in plan
 
 
+def test_the_partner_search_shuffles_stored_calls_once(spark, sample_dir, capsys, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = Dataset(spark, sample_dir).tool_calls()
+    find_partners(stored, frame(spark, SIGHTINGS, [call()])).explain()
+    stored_side = capsys.readouterr().out.partition("FileScan")[0]
+    assert (stored_side.count("Join"), stored_side.count("Exchange")) == (1, 1)
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_total(spark, explain, configure):
     configure(
         {

@@ -10,10 +10,25 @@ from tallygate.functions.times import FIRST_INSTANT, LAST_INSTANT
 from tallygate.model.tables import ACTIVITY_EVENTS, CATALOGUE, QUARANTINE, RESPONSES, TOOL_CALLS
 from tallygate.reports.rollups import ACTIVITY_ROLLUP
 from tallygate.sinks.parquet import ParquetTable
+from tallygate.sinks.target import Target
 from tallygate.sources.archive import ArchiveSource
+from tallygate.sources.kafka import KAFKA_RECORD, KafkaDump
 from tallygate.streaming import ingest, runner
 from tallygate.streaming.runner import ONCE, PERIODIC, await_all, start_all, start_sink
-from tests.builders import START, Inbox, activity, at, listing, request, response, tool_call, tools
+from tests.builders import (
+    DOCUMENT_TOPIC,
+    GATEWAY_TOPIC,
+    START,
+    Inbox,
+    activity,
+    at,
+    encode,
+    listing,
+    request,
+    response,
+    tool_call,
+    tools,
+)
 from tests.comparison import values
 from tests.faults import crash_in, data_files
 
@@ -60,7 +75,7 @@ def test_a_rollup_catches_up_after_a_crash_between_table_and_rollup(inbox, run,
     rollup = new_table(ACTIVITY_ROLLUP, "rollup")
     ingestion = partial(ingest.ingest_activity, rollup=rollup)
     inbox.deliver(activity("a1", userid="u1"), activity("a2", time=at(hours=1)))
-    with crash_in(ingest, "refresh_period"):
+    with crash_in(ingest, "refresh_groups"):
         run(ingestion, *tables)
 
     inbox.deliver(activity("a3", userid="u1", time=at(minutes=30)))
@@ -134,6 +149,22 @@ def test_one_failure_stops_the_gateway_job_and_each_table_resumes(
     assert values(gateway_tables.catalogue.read(), "tool_name") == ["listed", "offered"]
 
 
+def test_both_jobs_fill_all_four_tables_from_kafka_records(spark, tmp_path):
+    broker, target = KafkaDump(str(tmp_path / "records")), Target(spark, str(tmp_path / "tables"))
+    gateway = (response(), tool_call("p1"), tool_call("g1"), listing("a"))
+    sent = [(GATEWAY_TOPIC, event) for event in gateway]
+    sent += [(DOCUMENT_TOPIC, activity("a1")), ("app.unrelated", activity("a2"))]
+    rows = [(None, encode(event), topic, 0, 7 * n, START) for n, (topic, event) in enumerate(sent)]
+    spark.createDataFrame(rows, KAFKA_RECORD).write.parquet(broker.path)
+
+    await_all(*ingest.ingest_everything(broker, broker, target, str(tmp_path / "progress"), ONCE))
+
+    assert values(target.stored("stored_activity").read(), "event_id") == ["a1"]
+    assert values(target.stored("stored_responses").read(), "response_event_id") == ["r1"]
+    assert values(target.stored("stored_tool_calls").read(), "observed_by") == ["both"]
+    assert values(target.stored("stored_catalogue").read(), "tool_name") == ["a"]
+
+
 def test_started_streams_are_stopped_if_a_later_one_cannot_start():
     first = mock.Mock()
     with pytest.raises(OSError):

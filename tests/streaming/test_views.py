@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from itertools import batched
 from operator import itemgetter
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallygate.model.tables import ARRIVAL
 from tallygate.plans import equivalent_sql
 from tallygate.sinks.jdbc import embedded_database
+from tallygate.sinks.parquet import ParquetTable, Partitioning
 from tallygate.sinks.target import Target
 from tallygate.sources.archive import ArchiveSource
 from tallygate.sources.subscription import ACTIVITY_TOPICS, GATEWAY_TOPIC
@@ -42,6 +44,7 @@ VIEWS = {
     "stream_request_response_join": (gateway_views.RequestAnswers, *GATEWAY),
     "stream_current_catalogue": (gateway_views.CurrentCatalogue, *GATEWAY),
 }
+KEYED_VIEWS = (activity_views.UserSessions, gateway_views.FlowTotals, gateway_views.RequestAnswers)
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +54,29 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def target(spark, tmp_path) -> Target:
-    return Target(spark, str(tmp_path / "tables"))
+    return Target(spark, str(tmp_path / "tables"), Partitioning.DAILY)
 
 
-def feed(view, *batches: list) -> None:
-    for events in batches:
-        view.update(view.extract(messages(view.target.spark, *events)))
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Run a view over each batch in turn, always going on from the same checkpoint."""
+    inbox = Inbox(tmp_path / "inbox")
+
+    def run(view, *batches: list) -> None:
+        for events in batches:
+            if events:
+                inbox.deliver(*events)
+            stream = ArchiveSource(inbox.path).stream(spark)
+            await_all(view.start(stream, str(tmp_path / "progress"), ONCE))
+
+    return run
+
+
+def traffic(name: str, **when: float) -> list[dict]:
+    """A request and its response, which count as one event of the user and the flow `name`."""
+    own = {"id": f"{name} {when}", "time": at(**when), "userid": name}
+    answer = response(own["id"], request_event_id=name, agent_context={"flow_id": name})
+    return [request(name) | own, answer | own]
 
 
 @pytest.mark.parametrize("plan", VIEWS)
@@ -75,10 +95,10 @@ def test_batches_and_a_replay_end_where_one_pass_does(spark, target, tmp_path, o
     with crash_in(runner.log, "info", calls_before=1):
         follow()
     follow()
-    assert_same_rows(records(view.result.read()), run_sql(odd_dir, equivalent_sql(plan)))
+    assert_same_rows(records(view.read()), run_sql(odd_dir, equivalent_sql(plan)))
 
 
-def test_a_late_event_joins_two_sessions_also_in_a_database(spark, tmp_path):
+def test_a_late_event_joins_two_sessions_also_in_a_database(spark, tmp_path, feed):
     database = embedded_database(spark, str(tmp_path / "derby"))
     view = activity_views.UserSessions(Target(spark, database.url), "sessions")
     first, bridge, last = (activity(userid="u1", time=at(minutes=n)) for n in (0, 30, 60))
@@ -87,16 +107,58 @@ def test_a_late_event_joins_two_sessions_also_in_a_database(spark, tmp_path):
     assert sessions == [(START, at(hours=1), 3)]
 
 
-def test_a_newer_hour_replaces_a_servers_tools_and_an_older_one_does_not(target):
+def test_a_newer_hour_replaces_a_servers_tools_and_an_older_one_does_not(target, feed):
     view = gateway_views.CurrentCatalogue(target, "tools")
     feed(view, [listing("a", "b")], [listing("b", "c", snapshot_at=at(days=1))], [listing("d")])
     assert values(view.result.read(), "tool_name") == ["b", "c"]
 
 
-def test_an_open_request_is_found_within_the_lifetime_of_its_id(target):
-    view = gateway_views.RequestAnswers(target, "answers", id_lifetime=timedelta(minutes=10))
-    feed(view, [request("q1")], [response(request_event_id="q1") | {"time": at(minutes=10)}])
-    assert values(view.result.read(), "answered", "response_time") == [(True, at(minutes=10))]
+def test_scattered_late_events_have_only_their_own_groups_recomputed(spark, target):
+    view, windows = activity_views.ActivityCounts(target, "counts"), range(0, 1200, 10)
+    history = [activity(tenantid=t, time=at(minutes=-5 * n)) for n in windows for t in ("t1", "t2")]
+    view.ledger.append(view.extract(messages(spark, *history)))
+
+    late = [at(minutes=-5 * n) for n in windows[::3]]
+    view.update(view.extract(messages(spark, *(activity("late", time=time) for time in late))))
+
+    recomputed = values(view.read(), "window_start", "tenant_id", "event_count")
+    assert (len(late), recomputed) == (40, [(time, "t1", 2) for time in sorted(late)])
+
+
+@pytest.mark.parametrize("view_class", KEYED_VIEWS)
+def test_a_keyed_view_reads_no_more_as_history_grows_tenfold(target, feed, view_class):
+    view, read, totals = view_class(target, "view"), ParquetTable.read, []
+
+    def counting(table, spans=None):
+        totals[-1] += read(table, spans).count()
+        return read(table, spans)
+
+    # History is made in one go, so each event pretends to be processed at its own time.
+    with mock.patch.object(F, "current_timestamp", lambda: F.col("event_time")):
+        for today, days in ((0, range(1, 3)), (1, range(3, 21))):
+            history = (event for day in days for event in traffic(f"old {day}", days=-day))
+            feed(view, [*history, *traffic(f"new {today}", days=today)])
+            totals.append(0)
+            with mock.patch.object(ParquetTable, "read", counting):
+                feed(view, traffic(f"new {today}", days=today, minutes=1))
+    assert view.read().count() == 22
+    assert 0 < totals[0] == totals[1]
+
+
+@pytest.mark.parametrize(
+    ("view_class", "counter"), [(KEYED_VIEWS[0], "event_count"), (KEYED_VIEWS[1], "requests")]
+)
+def test_a_crash_between_result_and_ledger_counts_nothing_twice(
+    spark, tmp_path, target, feed, view_class, counter
+):
+    view = view_class(target, "view")
+    feed(view, traffic("a", minutes=50))
+    with crash_in(view.ledger, "append"):
+        feed(view, traffic("a", minutes=70) + traffic("a", minutes=50))
+    feed(view, [])
+    assert values(view.read(), counter) == [2]
+    with pytest.raises(ValueError, match="checkpoint that it was made with"):
+        view.start(ArchiveSource(str(tmp_path / "inbox")).stream(spark), str(tmp_path / "other"))
 
 
 def test_positions_resume_from_their_checkpoint_and_count_lost_offsets(target, tmp_path):

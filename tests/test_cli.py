@@ -48,7 +48,7 @@ def test_reports_run_on_what_ingestion_wrote(spark, inbox, run, tmp_path):
         inbox.deliver_rows(message_rows([activity(topic, type=topic)], topic))
     run(
         "ingest-activity --source ~/inbox --topics docs,search --once"
-        " --target ~/tables --hourly --checkpoint ~/progress"
+        " --target ~/tables --daily --checkpoint ~/progress"
     )
     run("report activity_hourly_rollup --data-dir ~/tables --output ~/report")
     assert values(spark.read.parquet(str(tmp_path / "report")), "event_type") == ["docs", "search"]
@@ -115,6 +115,19 @@ def test_a_view_is_kept_in_a_table_of_its_name(spark, inbox, run, tables):
     assert values(view, "tool_name") == ["a"]
 
 
+def test_keys_can_be_mapped_and_tables_renamed_and_any_table_compacted(spark, inbox, run, tables):
+    target = "--target ~/tables --rename activity_counts_ledger=seen"
+    for name in ("a1", "a2"):
+        inbox.deliver(activity(name, org="t2"))
+    run(
+        f"follow activity_counts --source ~/inbox --files-per-batch 1 --once {target}"
+        " --checkpoint ~/progress --keys tenantid=org,tenantid"
+    )
+    run(f"compact activity_counts_ledger {target} --start 2025-03-10 --end 2025-03-11")
+    (file,) = data_files(f"{tables.folder}/seen.parquet")
+    assert values(spark.read.parquet(str(file)), "tenant_id") == ["t2", "t2"]
+
+
 def test_broker_settings_come_from_options_and_credentials_from_the_environment(run, monkeypatch):
     # A made-up user for the test.
     monkeypatch.setenv("TALLYGATE_DB_USER", "loader")

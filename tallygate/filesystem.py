@@ -46,11 +46,15 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_marker(spark: SparkSession, file: str) -> str:
-    """The text of a marker file."""
+    return read_file(spark, file).decode()
+
+
+def read_file(spark: SparkSession, file: str) -> bytes:
+    """The content of a small file."""
     system, path = _open(spark, file)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

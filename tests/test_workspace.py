@@ -3,7 +3,7 @@ from unittest import mock
 
 import pytest
 
-from tallygate.workspace import LoopState, materialized, shared_folder
+from tallygate.workspace import LoopState, materialize, materialized, scratch_scope, shared_folder
 
 
 def folder_of(rows) -> Path:
@@ -26,6 +26,16 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert second.count() == 2
 
 
+def test_a_scope_removes_what_was_written_in_it_and_nothing_else(spark):
+    with scratch_scope():
+        outer = folder_of(materialize(spark.range(3)))
+        with pytest.raises(KeyError), scratch_scope():
+            inner = folder_of(materialize(spark.range(3)))
+            raise KeyError
+        assert (outer.exists(), inner.exists()) == (True, False)
+    assert not outer.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallygate.llm.frames import whole_text
 from tallygate.llm.kernels import words as lexing
 from tallygate.llm.kernels.arrays import group_sums
+from tallygate.llm.persistence import Storable
 from tallygate.llm.tasks import map_batches, text_function
 from tallygate.workspace import materialized
 
@@ -38,7 +39,7 @@ _GUESS = pa.struct({"lang": pa.string(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
-class LanguageFilters:
+class LanguageFilters(Storable):
     """Language `i` is bit `i % 8` of the slots in `planes[i // 8]`. Larger languages come first."""
 
     languages: tuple[str, ...]

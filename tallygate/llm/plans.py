@@ -127,3 +127,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("size") * F.size(shards)).alias("taken"),
         F.concat_ws(",", shards.cast("array<string>")).alias("shards"),
     )
+
+
+PLANS = (
+    toxicity_scores,
+    benchmark_overlap,
+    near_duplicate_groups,
+    document_languages,
+    quality_grades,
+    language_model_scores,
+    shard_assignments,
+    exact_duplicate_groups,
+    source_mix,
+)

@@ -18,6 +18,7 @@ from tallygate.llm.frames import whole_text
 from tallygate.llm.kernels import words as lexing
 from tallygate.llm.kernels.arrays import bounds_of, group_sums, owners, scramble
 from tallygate.llm.kernels.optimize import minimize, sigmoid
+from tallygate.llm.persistence import Storable
 from tallygate.llm.sampling import LabelledSample, SampleBound, labelled_sample
 from tallygate.llm.tasks import text_function
 
@@ -29,7 +30,7 @@ _SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Storable):
     """The grades in ascending order, the thresholds between them, and the shared weights."""
 
     grades: tuple[float, ...]

@@ -20,6 +20,7 @@ from tallygate.llm.frames import whole_text
 from tallygate.llm.kernels import words as lexing
 from tallygate.llm.kernels.arrays import bounds_of, group_sums, index_in, owners, run_bounds
 from tallygate.llm.kernels.optimize import minimize, sigmoid
+from tallygate.llm.persistence import Storable
 from tallygate.llm.sampling import LabelledSample, SampleBound, labelled_sample
 from tallygate.llm.tasks import text_function
 
@@ -44,7 +45,7 @@ _VERDICT = pa.struct({"score": pa.float64(), "offending": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Storable):
     """The sorted keys of the words and stems that speak against a sentence, and their weights."""
 
     features: np.ndarray

@@ -8,21 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallygate.llm import plans
+from tallygate.llm import __main__, plans
 from tests.comparison import assert_same_rows, records, run_sql
 
-PLANS = [
-    plans.toxicity_scores,
-    plans.benchmark_overlap,
-    plans.near_duplicate_groups,
-    plans.document_languages,
-    plans.quality_grades,
-    plans.language_model_scores,
-    plans.shard_assignments,
-    plans.exact_duplicate_groups,
-    plans.source_mix,
-]
-
 
 def held_out_share(spark, plan, data_dir: str, truth: str, test: str, among: str = "true") -> float:
     rows = plan(spark, data_dir).join(plans.read_table(spark, data_dir, truth), "doc_id")
@@ -61,8 +49,15 @@ def test_placing_rows_takes_no_python_and_funnels_nothing(spark, sample_dir, cap
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePart", capsys.readouterr().out)
 
 
+def test_the_command_line_writes_a_plans_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(__main__, "build_session", lambda name: spark)
+    __main__.main(["shard_assignments", "--data-dir", sample_dir, "--output", f"{tmp_path}/out"])
+    placed = spark.read.parquet(f"{tmp_path}/out").where("grown_shard IN (shard, 16)")
+    assert placed.count() == plans.read_table(spark, sample_dir, "documents").count()
+
+
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_schema(Path(sample_dir, name)).empty_table(), tmp_path / name)
     with ThreadPoolExecutor(max_workers=5) as pool:
-        assert not any(pool.map(lambda plan: plan(spark, str(tmp_path)).collect(), PLANS))
+        assert not any(pool.map(lambda plan: plan(spark, str(tmp_path)).collect(), plans.PLANS))

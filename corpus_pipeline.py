@@ -8,13 +8,16 @@ folder with the `documents`, `labels` and `benchmark` tables. All but the last r
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygate.llm.decontamination import drop_contaminated
 from tallygate.llm.mixing import mix_sources
 from tallygate.llm.plans import MIX, SHARDS, read_table, toxicity_model
-from tallygate.llm.sharding import assign_shards
+from tallygate.llm.sharding import assign_shards, write_shards
 from tallygate.llm.simhash import drop_near_duplicates
+from tallygate.session import build_session
 from tallygate.workspace import materialize, scratch, scratch_scope
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into the files of a sharded mix.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    with scratch_scope():
+        write_shards(run(build_session("tallygate-corpus"), args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -24,14 +24,14 @@ from tallygate.llm.kernels.words import binary_array, joined_bytes
 from tallygate.llm.ngram import training, trie
 from tallygate.llm.ngram.lexicon import PRIOR, RARE, Lexicon, trigram_keys
 from tallygate.llm.ngram.storage import map_image
-from tallygate.llm.tasks import map_batches, text_function
+from tallygate.llm.tasks import map_batches, map_groups, text_function
 from tallygate.workspace import materialize, materialized, scratch
 
 LEXICON_SIZE = 1 << 18
 SHARD_TOKENS = 1 << 20
 
 # Logarithms are added as whole multiples of this, so a sum doesn't depend on its order.
-_LOG_UNIT = 2.0**-30
+_LOG_UNIT = 2.0**-16
 _LOOKUPS_AT_ONCE = 1 << 19
 
 _TOKENS = pa.struct(
@@ -46,7 +46,8 @@ _TOKENS = pa.struct(
 _REQUESTS = pa.schema(
     {"shard": pa.int64(), "run": pa.binary(), "first_row": pa.int64(), "size": pa.int64()}
 )
-_SUMS = pa.schema({"row": pa.int64(), "units": pa.int64()})
+_REPLIES = pa.schema({"first_row": pa.int64(), "reply": pa.binary()})
+_SUMS = pa.schema({"row": pa.int64(), "surprise": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class NgramModel:
             sums = rows.join(self._trigram_sums(rows), "row")
             sums = sums.join(self._rare_word_sums(rows), "row", "left").fillna(0)
             mass, rare_chance = self.lexicon.mass, float(self.lexicon.chances[RARE])
-            rare_base = F.col("rare_units") * _LOG_UNIT - F.col("n_rare") * math.log10(mass)
+            rare_base = F.col("rare_weight") - F.col("n_rare") * math.log10(mass)
             within_class = rare_base - F.col("n_rare") * math.log10(rare_chance)
             scores = sums.select(
                 "key",
@@ -117,7 +118,7 @@ class NgramModel:
                 (F.col("n_known") + F.col("n_rare_known")).alias("n_known"),
                 F.lit(int(self.lexicon.counts.sum())).cast("long").alias("train_tokens"),
                 (F.col("base_score") + rare_base).alias("base_score"),
-                (F.col("units") * _LOG_UNIT + within_class).alias("score"),
+                (within_class - F.col("surprise") * _LOG_UNIT).alias("score"),
             )
             return materialize(scores)
 
@@ -127,8 +128,8 @@ class NgramModel:
         requests = map_batches(tokens, lambda batches: _requests(batches, lexicon), _REQUESTS)
         # The merge join brings a shard's requests together, and Spark splits it if they are many.
         routed = requests.join(self.shards.select("shard", "file").hint("merge"), "shard", "left")
-        answers = map_batches(routed, lambda batches: _answers(batches, folder, chances), _SUMS)
-        return answers.groupBy("row").agg(F.sum("units").alias("units"))
+        replies = map_batches(routed, lambda batches: _replies(batches, folder, chances), _REPLIES)
+        return map_groups(replies.groupBy("first_row"), _sum_replies, _SUMS)
 
     def _rare_word_sums(self, rows: DataFrame) -> DataFrame:
         uses = rows.select("row", F.explode("rare").alias("word"))
@@ -139,7 +140,7 @@ class NgramModel:
             .agg(
                 F.count("*").alias("n_rare"),
                 F.count("count").alias("n_rare_known"),
-                F.sum(F.rint(weight / _LOG_UNIT).cast("long")).alias("rare_units"),
+                F.sum(weight.cast("decimal(18,12)")).cast("double").alias("rare_weight"),
             )
         )
 
@@ -174,23 +175,40 @@ def _requests(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[l
             yield [shards, runs, np.full(len(runs), rows.min()), np.unique_counts(homes).counts]
 
 
-def _answers(batches: Iterator[pa.RecordBatch], folder: str, chances: np.ndarray) -> Iterator[list]:
-    """What the requests add to each row. A shard without a file has no context to offer."""
+def _replies(batches: Iterator[pa.RecordBatch], folder: str, chances: np.ndarray) -> Iterator[list]:
+    """One reply to each request. A shard without a file has no context to offer."""
     for batch in batches:
         bounds = arrays.run_bounds(batch["shard"].to_numpy())
         for requests in map(batch.slice, bounds[:-1], np.diff(bounds)):
-            file = requests["file"][0].as_py()
-            shard = file and trie.Trie(map_image(folder, file))
-            for part in arrays.portions(requests["size"].to_numpy(), _LOOKUPS_AT_ONCE):
-                runs, first_rows, sizes = requests[part].select(["run", "first_row", "size"])
-                keys, rows = np.hstack([training.unpack_run(run) for run in runs.to_pylist()])
-                rows += first_rows.to_numpy().repeat(sizes.to_numpy())
-                order = np.argsort(keys)
-                if shard:
-                    logs = shard.log_chances(keys[order], chances)
-                else:
-                    logs = np.log10(chances[keys[order] & trie.ID_MASK])
-                units = np.rint(logs / _LOG_UNIT).astype(np.int64)
-                parts = pa.table({"row": rows[order], "units": units})
-                sums = parts.group_by("row", use_threads=False).aggregate([("units", "sum")])
-                yield [sums[name].combine_chunks() for name in ("row", "units_sum")]
+            file, sizes = requests["file"][0].as_py(), requests["size"].to_numpy()
+            shard = trie.Trie(map_image(folder, file)) if file else None
+            for part in arrays.portions(sizes, _LOOKUPS_AT_ONCE):
+                runs = requests["run"][part].to_pylist()
+                keys, rows = zip(*map(training.unpack_run, runs), strict=True)
+                surprises = _surprises(np.concatenate(keys), shard, chances)
+                by_request = np.split(surprises, sizes[part].cumsum()[:-1])
+                yield [requests["first_row"][part], list(map(_reply, rows, by_request))]
+
+
+def _surprises(trigrams: np.ndarray, shard: trie.Trie | None, chances: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of each trigram's chance, in whole units."""
+    logs = np.log10(chances[trigrams & trie.ID_MASK])
+    if shard:
+        order = np.argsort(trigrams)
+        logs[order] = shard.log_chances(trigrams[order], chances)
+    return np.rint(-logs / _LOG_UNIT).astype(np.int64)
+
+
+def _reply(rows: np.ndarray, surprises: np.ndarray) -> bytes:
+    """The rows of a request, as steps from one to the next, and the sum for each."""
+    asking, which = np.unique(rows, return_inverse=True)
+    sums = np.bincount(which, surprises).astype(np.int64)
+    return arrays.pack_columns(np.diff(asking, prepend=0), sums)
+
+
+def _sum_replies(replies: pa.Table) -> pa.Table:
+    """Add up the replies to one slice of rows, which together are no larger than the slice."""
+    steps, sums = zip(*map(arrays.unpack_columns, replies["reply"].to_pylist()), strict=True)
+    rows, which = np.unique(np.concatenate([each.cumsum() for each in steps]), return_inverse=True)
+    totals = np.bincount(which, np.concatenate(sums)).astype(np.int64)
+    return pa.table([rows + replies["first_row"][0].as_py(), totals], schema=_SUMS)

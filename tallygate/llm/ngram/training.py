@@ -18,7 +18,7 @@ from tallygate.llm.kernels.arrays import group_sums, pack_columns, run_bounds, u
 from tallygate.llm.ngram import trie
 from tallygate.llm.ngram.lexicon import Lexicon, trigram_keys
 from tallygate.llm.ngram.storage import write_image
-from tallygate.llm.tasks import map_batches, map_groups
+from tallygate.llm.tasks import map_batches, map_groups, release_shuffles
 from tallygate.workspace import materialized
 
 _WORDS = pa.schema({"word": pa.binary(), "count": pa.int64()})
@@ -86,6 +86,7 @@ def write_shards(texts: DataFrame, lexicon: Lexicon, folder: str, catalogue: str
             runs = dealt.where(~spread).union(summed).groupBy("shard")
             shared = _share_bigrams(map_batches(summed, list_bigrams, _BIGRAMS)).groupBy("shard")
             map_groups(runs.cogroup(shared), build, _SHARDS).write.parquet(catalogue)
+    release_shuffles(texts.sparkSession)
 
 
 def pack_runs(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> list[list]:

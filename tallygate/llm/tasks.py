@@ -59,6 +59,14 @@ def map_groups(
     return groups.applyInArrow(task, from_arrow_schema(schema))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the files of finished shuffles deleted now, to make room for the next large one.
+
+    Spark deletes them when it collects its garbage, which may otherwise be half an hour away.
+    """
+    spark._jvm.System.gc()
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Send this package to the executors, once, so that they don't need it installed."""

@@ -66,15 +66,15 @@ def with_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     Of several rows with one key, only one is `kept`, and it is the same one on every run.
     """
     added = {name: F.col(name) for name in verdicts.columns if name != "key"}
-    return restored(_judged(documents, verdicts), added)
+    return restored(_marked(documents, verdicts), added)
 
 
 def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, unchanged, that `with_verdicts` would mark as kept."""
-    return restored(_judged(documents, verdicts.where("kept")).where("kept"))
+    return restored(_marked(documents, verdicts.where("kept")).where("kept"))
 
 
-def _judged(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _marked(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     keyed = set_aside(documents, key=document_key(), tiebreak=content_hash(documents.drop("text")))
     first = F.row_number().over(Window.partitionBy("key").orderBy("tiebreak")) == 1
     return keyed.join(verdicts, "key").withColumn("kept", F.col("kept") & first)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tallygate.filesystem import ScratchFolder, full_uri, write_file
+from tallygate.filesystem import full_uri, write_file
 from tallygate.llm.kernels.words import SLICE_BYTES, text_slices
 from tallygate.workspace import shared_folder
 
@@ -79,8 +80,8 @@ def _ship_package(context: SparkContext) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 bundle.writestr(name, entry.read_bytes())
-    # No scope owns the folder, as an executor that joins later fetches the archive from it.
+    # No scope owns the file, as an executor that joins later still has to fetch it.
     spark = SparkSession.active()
-    path = f"{ScratchFolder(spark, shared_folder(spark), 'code').path}/tallygate-tasks.zip"
+    path = f"{shared_folder(spark)}/tallygate-{uuid.uuid4().hex}.zip"
     write_file(spark, path, archive.getvalue())
     context.addPyFile(full_uri(spark, path))

@@ -87,10 +87,10 @@ class ToxicityModel(Storable):
         return documents.where(self._verdict(threshold)["score"] < threshold)
 
     def _verdict(self, threshold: float) -> Column:
-        judge = text_function(lambda texts: self._judge(texts, threshold), _VERDICT)
-        return judge(F.make_valid_utf8(whole_text()))
+        assess = text_function(lambda texts: self._assess(texts, threshold), _VERDICT)
+        return assess(F.make_valid_utf8(whole_text()))
 
-    def _judge(self, texts: pa.Array, threshold: float) -> pa.Array:
+    def _assess(self, texts: pa.Array, threshold: float) -> pa.Array:
         sentences = _Sentences.of(texts)
         word_weights = np.append(self.weights, 0)[index_in(sentences.features, self.features)]
         logits = _CLEAN_LOGIT + group_sums(word_weights.sum(1)[sentences.words], sentences.bounds)

@@ -13,11 +13,6 @@ USER = ("tenant_id", "user_id")
 IDLE_GAP = timedelta(minutes=30)
 
 
-def user_sessions(events: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
-    """One row per run of a user's events with no pause longer than `gap`."""
-    return merge_sessions(bursts(events, gap=gap), gap=gap).drop("event_types")
-
-
 def bursts(events: DataFrame, *extras: Column, gap: timedelta = IDLE_GAP) -> DataFrame:
     """Parts of sessions, with any `extras` aggregated: a user's events in one bucket of `gap`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygate.operators.ordered import asof_join, neighbour_pairs, running
 from tallygate.operators.percentiles import sums_and_percentiles
-from tallygate.operators.sessions import user_sessions
+from tallygate.operators.sessions import bursts, merge_sessions
 from tests.builders import START, at
 from tests.comparison import assert_same_rows, records, values
 
@@ -100,7 +100,8 @@ def test_only_a_pause_of_over_half_an_hour_ends_a_session(spark):
     late = at(minutes=89, microseconds=1)
     events = [(START, "a")] * 2 + [(at(minutes=29), None), (at(minutes=59), "b"), (late, None)]
     rows = spark.createDataFrame(events, "event_time timestamp, event_type string")
-    sessions = user_sessions(rows.withColumns({"tenant_id": F.lit("t1"), "user_id": F.lit("u1")}))
+    of_one_user = rows.withColumns({"tenant_id": F.lit("t1"), "user_id": F.lit("u1")})
+    sessions = merge_sessions(bursts(of_one_user))
     assert values(sessions, "session_start", "session_end", "event_count", "type_count") == [
         (START, at(minutes=59), 4, 2),
         (late, late, 1, 0),

@@ -84,8 +84,9 @@ def mistyped_fields(messages: DataFrame, dialect: Dialect = STANDARD) -> DataFra
     )
     families = [family for family, own in typed.items() for _ in own]
     place, mistyped = F.col("place"), F.col("mistyped")
+    # From an inner explode Spark would infer a filter on all fields, and plan it for hours.
     return (
-        patterns.select("*", F.posexplode("verdicts").alias("place", "mistyped"))
+        patterns.select("*", F.posexplode_outer("verdicts").alias("place", "mistyped"))
         .where(F.lit([each.event_type(dialect) for each in families])[place] == F.col("event_type"))
         .where(not_null("mistyped"))
         .groupBy(

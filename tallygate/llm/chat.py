@@ -136,10 +136,11 @@ class Template:
         return F.transform(self._pieces(turns), read)
 
     def _pattern(self, opener: str, *closers: str) -> str:
-        """An opener and a body before each closer. A body never gives back what it has read."""
+        """An opener and a body before each closer. A body is read once, from left to right."""
         controls = "|".join(map(re.escape, self.controls))
-        bodies = (f"((?:(?!{end}|{controls}).)*+){end}" for end in map(re.escape, closers))
-        return re.escape(opener) + "".join(bodies)
+        starts = re.escape("".join(sorted({control[0] for control in self.controls})))
+        body = f"((?:[^{starts}]*+(?!{controls})[{starts}])*+[^{starts}]*)"
+        return re.escape(opener) + "".join(body + re.escape(closer) for closer in closers)
 
     def _whole(self, *markers: str) -> str:
         return rf"(?s)\A{self._pattern(*markers)}\z"

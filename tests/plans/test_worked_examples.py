@@ -409,8 +409,10 @@ EXAMPLES = WORKLOADS | COST | TOOLS | QUALITY | STREAMS
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, tmp_path_factory) -> dict[str, Future]:
-    """Every plan on its example, run side by side."""
+def outcomes(request, spark, tmp_path_factory) -> dict[str, Future]:
+    """The selected plans on their examples, run side by side."""
+    tests = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    selected = [item.callspec.params["name"] for item in tests]
     plans, root = all_plans(), tmp_path_factory.mktemp("examples")
 
     def run(name: str) -> list[dict]:
@@ -422,7 +424,7 @@ def outcomes(spark, tmp_path_factory) -> dict[str, Future]:
         return records(plans[name](spark, str(folder)).select(example.columns.split()))
 
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return {name: pool.submit(run, name) for name in EXAMPLES}
+        return {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", EXAMPLES)

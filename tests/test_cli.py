@@ -121,7 +121,7 @@ def test_keys_can_be_mapped_and_tables_renamed_and_any_table_compacted(spark, in
         inbox.deliver(activity(name, org="t2"))
     run(
         f"follow activity_counts --source ~/inbox --files-per-batch 1 --once {target}"
-        " --checkpoint ~/progress --keys tenantid=org,tenantid"
+        " --pattern .* --checkpoint ~/progress --keys tenantid=org,tenantid"
     )
     run(f"compact activity_counts_ledger {target} --start 2025-03-10 --end 2025-03-11")
     (file,) = data_files(f"{tables.folder}/seen.parquet")

@@ -24,7 +24,7 @@ from tallygate.llm.kernels.words import binary_array, joined_bytes
 from tallygate.llm.ngram import training, trie
 from tallygate.llm.ngram.lexicon import PRIOR, RARE, Lexicon, trigram_keys
 from tallygate.llm.ngram.storage import map_image
-from tallygate.llm.tasks import map_batches, map_groups, text_function
+from tallygate.llm.tasks import map_batches, map_groups, release_shuffles, text_function
 from tallygate.workspace import materialize, materialized, scratch
 
 LEXICON_SIZE = 1 << 18
@@ -105,9 +105,9 @@ class NgramModel:
         parsed = documents.select(document_key().alias("key"), tokenize(whole_text()).alias("own"))
         # Rows are numbered as they are written, so the numbers stay what they are on any retry.
         numbered = parsed.select(F.monotonically_increasing_id().alias("row"), "key", "own.*")
-        with materialized(numbered) as rows:
-            sums = rows.join(self._trigram_sums(rows), "row")
-            sums = sums.join(self._rare_word_sums(rows), "row", "left").fillna(0)
+        with materialized(numbered) as rows, materialized(self._rare_word_sums(rows)) as rare:
+            release_shuffles(documents.sparkSession)
+            sums = rows.join(self._trigram_sums(rows), "row").join(rare, "row", "left").fillna(0)
             mass, rare_chance = self.lexicon.mass, float(self.lexicon.chances[RARE])
             rare_base = F.col("rare_weight") - F.col("n_rare") * math.log10(mass)
             within_class = rare_base - F.col("n_rare") * math.log10(rare_chance)

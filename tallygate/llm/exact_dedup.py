@@ -37,7 +37,7 @@ def polynomial_fingerprints(
     chunk_bytes: int = CHUNK_BYTES,
     polynomials: Sequence[tuple[int, int]] = POLYNOMIALS,
 ) -> DataFrame:
-    """The `fingerprint` of each document `key`: its length in bytes, then its hashes.
+    """Each document `key` with its number of `rows` and its `fingerprint`: length, then hashes.
 
     It doesn't depend on `chunk_bytes`. A first chunk is hashed where it is read and further ones
     are dealt out, so a huge document is shared by many tasks while a usual one never moves.
@@ -52,7 +52,9 @@ def polynomial_fingerprints(
     terms = chunks.select("key", "offset", F.length("bytes").alias("size"), shifted.alias("hashes"))
     sums = [F.sum(F.col("hashes")[n]) % prime for n, (_, prime) in enumerate(polynomials)]
     # Repeated rows have the same key, and their chunks must count once.
-    return terms.distinct().groupBy("key").agg(F.array(F.sum("size"), *sums).alias("fingerprint"))
+    by_key = terms.groupBy(*terms.columns).count().groupBy("key")
+    fingerprint = F.array(F.sum("size"), *sums)
+    return by_key.agg(F.max("count").alias("rows"), fingerprint.alias("fingerprint"))
 
 
 def mark_exact_duplicates(
@@ -84,11 +86,10 @@ def _verdicts(
         )
         claims = materialize(lookup(pending, groups, ["fingerprint"]))
         pending = materialize(_unlike_leader(claims.where("members > 1"), documents, chunk_bytes))
-        confirmed.append(claims.join(pending, "key", "left_anti").select("key", "leader"))
+        confirmed.append(claims.join(pending, "key", "left_anti").select("key", "rows", "leader"))
 
-    rows = documents.groupBy(document_key().alias("key")).count()
-    members = reduce(DataFrame.union, confirmed).join(rows, "key")
-    sizes = members.groupBy("leader").agg(F.sum("count").alias("group_size"))
+    members = reduce(DataFrame.union, confirmed)
+    sizes = members.groupBy("leader").agg(F.sum("rows").alias("group_size"))
     return lookup(members, sizes, ["leader"]).select(
         "key",
         F.col("leader.doc_id").alias("keep_id"),
@@ -98,7 +99,7 @@ def _verdicts(
 
 
 def _unlike_leader(claims: DataFrame, documents: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The `key` and `fingerprint` of the members that have a chunk which their leader hasn't."""
+    """The fingerprinted keys of the members that have a chunk which their leader hasn't."""
     follows = F.col("key") != F.col("leader")
     lanes = F.least(F.ceil(F.col("members") / _LANE_MEMBERS), F.lit(_MOST_LANES))
     own_lane = F.array(F.pmod(F.xxhash64("key"), lanes))
@@ -107,7 +108,7 @@ def _unlike_leader(claims: DataFrame, documents: DataFrame, chunk_bytes: int) ->
     side_by_side = Window.partitionBy("leader", "lane", "offset").orderBy(follows)
     differs = F.col("bytes") != F.first("bytes").over(side_by_side)
     compared = chunks.withColumn("lane", lane).withColumn("differs", differs)
-    return compared.where("differs").select("key", "fingerprint").distinct()
+    return compared.where("differs").select("key", "rows", "fingerprint").distinct()
 
 
 def _keyed_bytes(documents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import groupby
 from operator import getitem
 
@@ -58,7 +58,7 @@ def read_fields(
         field: [(*field.path[:-1], key) for key in dialect.keys_of(field)] for field in fields
     }
     leaves = sorted({(path, field.type) for field, paths in places.items() for path in paths})
-    document = _parse_exactly(F.col(text), leaves)
+    document = _parse_exactly(text, tuple(leaves))
 
     def first_value(field: Field) -> Column:
         first, *others = (_field_value(path, field.type) for path in places[field])
@@ -103,8 +103,10 @@ def _with_document(rows: DataFrame, document: Column) -> DataFrame:
     return rows.withColumn("_document", F.explode(document))
 
 
-def _parse_exactly(text: Column, leaves: Sequence[Leaf]) -> Column:
-    marked = [*leaves, ((json_text.END_MARK,), "string")]
+# Building this expression takes thousands of calls into the JVM, and jobs ask for the same few.
+@lru_cache(maxsize=64)
+def _parse_exactly(column: str, leaves: tuple[Leaf, ...]) -> Column:
+    text, marked = F.col(column), [*leaves, ((json_text.END_MARK,), "string")]
     as_sent, as_named = _struct_type(marked, str), _struct_type(marked, _name)
 
     def settle(parsed: Column, unfit: Column) -> Column:
@@ -165,7 +167,9 @@ def _may_be_altered(parsed: Column, text: Column, leaves: Sequence[Leaf]) -> Col
             result, source = _DOUBTS[type_]
             value = reduce(getitem, map(_name, path), parsed).cast("string")
             written = text.rlike(rf'"{re.escape(path[-1])}"\s*:\s*+(?:{source})')
-            doubtful = doubtful.when(value.rlike(result) & (written | escaped), True)
+            # `null AND x` evaluates x, which would search the text once for each absent field.
+            suspect = value.isNotNull() & value.rlike(result)
+            doubtful = doubtful.when(suspect & (written | escaped), True)
     return doubtful
 
 

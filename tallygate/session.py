@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet keeps no statistics for Spark's default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No read task is smaller than this. Messages compress tenfold and must all be parsed, so
+    # Spark's 4 MB would leave most cores idle on a micro-batch.
+    "spark.sql.files.openCostInBytes": "1m",
     # A stream runs the same few hundred generated classes on every batch; Spark caches only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Keyed views remember every key, which belongs on disk and not on the heap.

@@ -49,6 +49,11 @@ def test_extraction_parses_each_envelope_once_and_never_shuffles(
     assert "Exchange" not in plan
 
 
+def test_the_row_groups_of_one_archive_file_are_parsed_side_by_side(spark, large_sample_dir):
+    messages = Dataset(spark, large_sample_dir).gateway_messages()
+    assert messages.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, sample_dir, explain):
     plan = explain(cost.tenant_daily_model_spend(spark, sample_dir))
     assert "row_number(), 1, Partial" in plan

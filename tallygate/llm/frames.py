@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ASIDE = "aside_"
+# Both fields are nullable, as they are in a key read from Parquet. Otherwise Spark casts the key to
+# join the two, and no longer sees that the rows are already partitioned by it.
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def named(name: str) -> Column:
@@ -24,8 +27,7 @@ def document_key() -> Column:
 
     The key is never null, and keys with null ids compare as equal.
     """
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(_KEY_TYPE)
 
 
 def content_hash(rows: DataFrame, seed: int = 0) -> Column:
@@ -66,15 +68,21 @@ def with_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     Of several rows with one key, only one is `kept`, and it is the same one on every run.
     """
     added = {name: F.col(name) for name in verdicts.columns if name != "key"}
-    return restored(_marked(documents, verdicts), added)
+    marked = _ranked(documents).join(verdicts, "key")
+    return restored(marked, added | {"kept": F.col("kept") & (F.col("rank") == 1)})
 
 
 def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents, unchanged, that `with_verdicts` would mark as kept."""
-    return restored(_marked(documents, verdicts.where("kept")).where("kept"))
+    """The documents, unchanged, that `with_verdicts` would mark as kept.
+
+    The texts are shuffled once, and each task drops its repeats of a row before that.
+    """
+    firsts = _ranked(documents).where(F.col("rank") == 1)
+    return restored(firsts.join(verdicts.where("kept").select("key"), "key"))
 
 
-def _marked(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _ranked(documents: DataFrame) -> DataFrame:
+    """The documents set aside, with their `key` and their `rank` among the rows that share it."""
     keyed = set_aside(documents, key=document_key(), tiebreak=content_hash(documents.drop("text")))
-    first = F.row_number().over(Window.partitionBy("key").orderBy("tiebreak")) == 1
-    return keyed.join(verdicts, "key").withColumn("kept", F.col("kept") & first)
+    in_key = Window.partitionBy("key").orderBy("tiebreak")
+    return keyed.withColumn("rank", F.row_number().over(in_key))

@@ -102,7 +102,8 @@ def document_funnel(activity: DataFrame, type_prefix: str = DOCUMENT_PREFIX) ->
     def reaching(stage: str, documents: DataFrame, previous: str) -> DataFrame:
         events = lookup(events_of(stage), documents, document)
         in_turn = events.where(F.col(stage) >= F.col(previous))
-        return in_turn.groupBy(*document, "uploaded").agg(F.min(stage).alias(stage))
+        # Grouping by `failed` keeps it from being pruned, so the uploads are scanned only once.
+        return in_turn.groupBy(*document, "uploaded", "failed").agg(F.min(stage).alias(stage))
 
     uploaded = (
         events_of("uploaded", "failed")
@@ -117,6 +118,6 @@ def document_funnel(activity: DataFrame, type_prefix: str = DOCUMENT_PREFIX) ->
         F.count_if("is_upload").alias("uploaded"),
         F.count("processed").alias("processed"),
         F.count("indexed").alias("indexed"),
-        F.count_if(F.col("failed") >= F.col("uploaded")).alias("failed"),
+        F.count_if(F.col("is_upload") & (F.col("failed") >= F.col("uploaded"))).alias("failed"),
         (F.avg(micros_between("uploaded", "indexed")) / 1e6).alias("mean_seconds_to_index"),
     )

@@ -66,6 +66,14 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, explain):
     assert "raw_json" not in plan
 
 
+def test_the_funnel_reads_the_events_of_each_stage_once(spark, sample_dir, capsys):
+    funnel = governance.document_processing_funnel(spark, sample_dir)
+    assert funnel.collect()
+    funnel.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert executed.count("FileScan") == 3
+
+
 def test_a_small_batch_filters_a_huge_table_without_shuffling_it(spark, explain):
     batch, stored = spark.range(100).withColumn("n", F.lit(1)), spark.range(10**12)
     plan = explain(first_unseen(batch, stored, ["id"], ["n"]))

@@ -1,4 +1,9 @@
-"""The bounded part of the model that every task has: word ids, their counts and their shards."""
+"""The small part of the model that every task has: the count and the shards of every word id.
+
+Every word has an id of its own, from 2 on in falling frequency. Words with one count thus form a
+band of consecutive ids, and `n` tokens make fewer than sqrt(2 n) bands. Tasks hold the bands and
+the spellings of the most frequent words; all other spellings stay in a table.
+"""
 
 from __future__ import annotations
 
@@ -11,73 +16,125 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.llm.kernels import words as lexing
-from tallygate.llm.kernels.arrays import bounds_of, scramble
-from tallygate.llm.ngram.trie import pack_ids
+from tallygate.llm.kernels.arrays import bounds_of, run_bounds, scramble
+from tallygate.llm.prefix_sums import running_totals
 
-# The token that ends a text and also stands before it, and the class of the words without an id.
-END, RARE = 0, 1
+# The token that ends a text and also stands before it, and any word that training never saw.
+END, UNSEEN = 0, 1
 # Added to the count of every token, seen or not.
 PRIOR = 0.5
 
-# Longer words are never given an id, so that the size of the lexicon has a bound.
-_WORD_BYTES = 64
+# Longer words are always looked up in the table, so that what tasks hold has a bound.
+_HEAD_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words, with ids from 2 on in falling frequency."""
+    """The bands of all words, and as a fast path the `spellings` and `ids` of the frequent head."""
 
     spellings: pa.Array
-    # By id: the count in training, the chance without context, and the shards of its contexts.
+    ids: np.ndarray
+    # By band: its first id, and for each of its words the count in training and the shards needed.
+    first_id: np.ndarray
     counts: np.ndarray
-    chances: np.ndarray
-    first_shard: np.ndarray
     shard_count: np.ndarray
+    # By band, with the shards laid end to end: its first token, and how many each word takes up.
+    start: np.ndarray
+    room: np.ndarray
+    shard_tokens: int
+    # How many shards belong to words that have several. They come first.
+    spread_shards: int
+    tokens: int
     # All tokens plus their priors: what a count plus its prior is divided by.
     mass: float
 
     @classmethod
     def of(cls, words: DataFrame, size: int, shard_tokens: int) -> Lexicon:
-        """From the `count` of each `word`. The empty word stands for the end of a text."""
-        is_end = F.length("word") == 0
-        sums = words.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
-        tokens, distinct, ends = (value or 0 for value in sums.first())
-        eligible = words.where(F.length("word").between(1, _WORD_BYTES))
-        head = eligible.orderBy(F.desc("count"), "word").limit(size).toArrow()
-        counts = np.concatenate([[ends, 0], head["count"].to_numpy()]).astype(np.int64)
-        counts[RARE] = tokens - counts.sum()
-        mass = tokens + PRIOR * (distinct + 1)
-        chances = (counts + PRIOR) / mass
-        chances[RARE] += PRIOR * (distinct - len(head) - bool(ends)) / mass
-        shards = _deal_contexts(counts, shard_tokens)
-        return cls(head["word"].combine_chunks(), counts, chances, *shards, mass)
+        """From the result of `number_words`, with up to `size` words in the head."""
+        is_short = F.length("word").between(1, _HEAD_WORD_BYTES)
+        head = words.where(is_short & (F.col("id") < size + 2)).select("word", "id").toArrow()
+        counts, sizes = _bands(words)
+        tokens, distinct = int(counts @ sizes), int(sizes[counts > 0].sum())
+        # Rarer words share a shard, and a word with more tokens than fit one gets several.
+        shard_count = np.maximum(-(-counts // shard_tokens), 1)
+        spread = shard_count > 1
+        room = np.where(spread, shard_count * shard_tokens, counts)
+        own, shared = bounds_of(room * sizes * spread), bounds_of(room * sizes * ~spread)
+        return cls(
+            spellings=head["word"].combine_chunks(),
+            ids=head["id"].to_numpy(),
+            first_id=bounds_of(sizes)[:-1],
+            counts=counts,
+            shard_count=shard_count,
+            start=np.where(spread, own[:-1], own[-1] + shared[:-1]),
+            room=room,
+            shard_tokens=shard_tokens,
+            spread_shards=int(own[-1]) // shard_tokens,
+            tokens=tokens,
+            mass=tokens + PRIOR * (distinct + 1),
+        )
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The ids of the texts' tokens, their bounds by text, and the spellings of rare ones."""
+        """The ids of the texts' tokens, their bounds by text, and the spellings beyond the head.
+
+        Those stand as `UNSEEN` among the ids until they are looked up.
+        """
         words = lexing.split_words(texts, lexing.NON_SPACE)
         places = pc.index_in(words.spellings, self.spellings)
-        ids = places.fill_null(RARE - 2).to_numpy().astype(np.int64) + 2
+        ids = np.append(self.ids, UNSEEN)[places.fill_null(-1).to_numpy()]
         tokens = np.insert(ids, words.bounds[1:], END)
         bounds = words.bounds + np.arange(len(words.bounds))
         return tokens, bounds, words.spellings.filter(places.is_null())
 
+    def count(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[self._band(ids)]
+
+    def chances(self, ids: np.ndarray) -> np.ndarray:
+        """The chance of each token without context."""
+        return (self.count(ids) + PRIOR) / self.mass
+
+    def shard_range(self, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each last context word, and how many it has. Fastest if sorted."""
+        runs = run_bounds(last)
+        ids = last[runs[:-1]]
+        band = self._band(ids)
+        start = self.start[band] + (ids - self.first_id[band]) * self.room[band]
+        repeats = np.diff(runs)
+        return (start // self.shard_tokens).repeat(repeats), self.shard_count[band].repeat(repeats)
+
     def shards(self, last: np.ndarray, spread_by: np.ndarray) -> np.ndarray:
         """The shard of a last context word; if it has several, the one that `spread_by` picks."""
-        draw = (scramble(spread_by) >> 1).view(np.int64)
-        return self.first_shard[last] + draw % self.shard_count[last]
+        first, count = self.shard_range(last)
+        return first + (scramble(spread_by) >> 1).view(np.int64) % count
+
+    def _band(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first_id, ids, "right") - 1
+
+
+def number_words(words: DataFrame) -> DataFrame:
+    """Add an `id` to the `count` of each `word`. The empty word stands for the end of a text."""
+    counts, sizes = _bands(words)
+    bands = pa.table({"group": counts, "first_id": bounds_of(sizes)[:-1]})
+    firsts = words.sparkSession.createDataFrame(bands).where(F.col("first_id") > UNSEEN)
+    is_end = F.length("word") == 0
+    places = {"group": F.col("count"), "order": F.xxhash64("word"), "amount": F.lit(1)}
+    placed, _ = running_totals(words.where(~is_end).withColumns(places))
+    numbered = placed.join(F.broadcast(firsts), "group").select(
+        "word", "count", (F.col("first_id") + F.col("before")).alias("id")
+    )
+    return numbered.union(words.where(is_end).select("word", "count", F.lit(END)))
 
 
-def trigram_keys(tokens: np.ndarray) -> np.ndarray:
+def trigrams_of(tokens: np.ndarray) -> np.ndarray:
     """Each token with its context. A text's context never reaches into the text before it."""
     history = np.concatenate([[END, END], tokens])
     last = history[1:-1]
-    return pack_ids(last, np.where(last == END, END, history[:-2]), tokens)
+    return np.stack([last, np.where(last == END, END, history[:-2]), tokens])
 
 
-def _deal_contexts(counts: np.ndarray, shard_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rarer words share a shard, and a word with more tokens than fit one gets several."""
-    shard_count = np.maximum(-(-counts // shard_tokens), 1)
-    spread = shard_count > 1
-    own = bounds_of(shard_count * spread)
-    shared = own[-1] + bounds_of(counts * ~spread)[:-1] // shard_tokens
-    return np.where(spread, own[:-1], shared), shard_count
+def _bands(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The count and the number of ids of each band. `END` and `UNSEEN` are the first two."""
+    alike = words.groupBy((F.length("word") == 0).alias("is_end"), "count")
+    bands = alike.agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
+    is_end, counts, sizes = (column.to_numpy() for column in bands.columns)
+    return np.append([counts[is_end].sum(), 0], counts[~is_end]), np.append([1, 1], sizes[~is_end])

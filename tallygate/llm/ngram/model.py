@@ -1,14 +1,13 @@
 """Train the trigram model and score documents with it.
 
 The model grows with the corpus and is never broadcast or pruned. Tokens go to the shard that holds
-their context, and only a sum per document comes back. Inside n-grams, words beyond the lexicon are
-one class, whose chance is shared out by their exact counts; so every word has a chance of its own,
-and those of all words add up to 1 in any context.
+their context, and only a sum per document comes back. Every training word has n-grams of its own,
+however rare or long it is. The chances of all words and of an unseen one add up to 1 in any
+context.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,11 +19,11 @@ from pyspark.sql import functions as F
 from tallygate.filesystem import full_uri
 from tallygate.llm.frames import document_key, whole_text
 from tallygate.llm.kernels import arrays
-from tallygate.llm.kernels.words import binary_array, joined_bytes
 from tallygate.llm.ngram import training, trie
-from tallygate.llm.ngram.lexicon import PRIOR, RARE, Lexicon, trigram_keys
+from tallygate.llm.ngram.encoding import COLUMNS, encoded, token_slices
+from tallygate.llm.ngram.lexicon import PRIOR, Lexicon, number_words, trigrams_of
 from tallygate.llm.ngram.storage import map_image
-from tallygate.llm.tasks import map_batches, map_groups, release_shuffles, text_function
+from tallygate.llm.tasks import array_function, map_batches, map_groups, release_shuffles
 from tallygate.workspace import materialize, materialized, scratch
 
 LEXICON_SIZE = 1 << 18
@@ -34,15 +33,7 @@ SHARD_TOKENS = 1 << 20
 _LOG_UNIT = 2.0**-16
 _LOOKUPS_AT_ONCE = 1 << 19
 
-_TOKENS = pa.struct(
-    {
-        "n_tokens": pa.int64(),
-        "n_known": pa.int64(),
-        "base_score": pa.float64(),
-        "ids": pa.binary(),
-        "rare": pa.list_(pa.binary()),
-    }
-)
+_UNIGRAMS = pa.struct({"n_known": pa.int64(), "base_score": pa.float64()})
 _REQUESTS = pa.schema(
     {"shard": pa.int64(), "run": pa.binary(), "first_row": pa.int64(), "size": pa.int64()}
 )
@@ -52,7 +43,7 @@ _SUMS = pa.schema({"row": pa.int64(), "surprise": pa.int64()})
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The lexicon, the `count` of every `word`, and the `file` in `folder` of each `shard`."""
+    """The lexicon, every `word`'s `count` and `id`, and each `shard`'s `file` in `folder`."""
 
     lexicon: Lexicon
     words: DataFrame
@@ -71,18 +62,22 @@ class NgramModel:
 
         Tokens are words split at ASCII white space, with A to Z in lower case, and one end per
         text. A shard is built from about `shard_tokens` of them. Without any training text, every
-        token has chance 1.
+        token has chance 1. Tasks hold the `lexicon_size` most frequent words and the others are
+        found by a join, so that setting changes the speed and never a score.
         """
-        if not 0 <= lexicon_size <= trie.ID_MASK - 1 or shard_tokens < 1:
-            raise ValueError("lexicon_size must be below 2**21 - 1 and shard_tokens positive")
+        if lexicon_size < 0 or shard_tokens < 1:
+            raise ValueError("lexicon_size must not be negative, and shard_tokens must be positive")
         spark = documents.sparkSession
         path = path or scratch(spark, "ngrams").path
         texts = documents.select(whole_text().alias("text"))
-        training.count_words(texts).write.parquet(f"{path}/words")
+        with materialized(training.count_words(texts)) as counted:
+            number_words(counted).write.parquet(f"{path}/words")
+        release_shuffles(spark)
         settings = {"lexicon_size": F.lit(lexicon_size), "shard_tokens": F.lit(shard_tokens)}
         spark.range(0, 1, 1, 1).withColumns(settings).drop("id").write.parquet(f"{path}/settings")
-        lexicon = Lexicon.of(spark.read.parquet(f"{path}/words"), lexicon_size, shard_tokens)
-        training.write_shards(texts, lexicon, full_uri(spark, f"{path}/tries"), f"{path}/shards")
+        words, folder = spark.read.parquet(f"{path}/words"), full_uri(spark, f"{path}/tries")
+        lexicon = Lexicon.of(words, lexicon_size, shard_tokens)
+        training.write_shards(texts, lexicon, words, folder, f"{path}/shards")
         return cls._at(spark, path, lexicon)
 
     @classmethod
@@ -101,81 +96,61 @@ class NgramModel:
         `n_tokens` counts its tokens, `n_known` those seen in training, and `train_tokens` all that
         were. `base_score` is the log10 probability without context, to measure the gain against.
         """
-        tokenize = text_function(_tokenizer(self.lexicon), _TOKENS)
-        parsed = documents.select(document_key().alias("key"), tokenize(whole_text()).alias("own"))
-        # Rows are numbered as they are written, so the numbers stay what they are on any retry.
-        numbered = parsed.select(F.monotonically_increasing_id().alias("row"), "key", "own.*")
-        with materialized(numbered) as rows, materialized(self._rare_word_sums(rows)) as rare:
-            release_shuffles(documents.sparkSession)
-            sums = rows.join(self._trigram_sums(rows), "row").join(rare, "row", "left").fillna(0)
-            mass, rare_chance = self.lexicon.mass, float(self.lexicon.chances[RARE])
-            rare_base = F.col("rare_weight") - F.col("n_rare") * math.log10(mass)
-            within_class = rare_base - F.col("n_rare") * math.log10(rare_chance)
-            scores = sums.select(
+        texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
+        unigram_sums = array_function(_unigram_sums(self.lexicon), _UNIGRAMS)
+        with encoded(texts, self.lexicon, self.words) as rows:
+            plain = rows.select("row", "key", "n_tokens", unigram_sums(*COLUMNS).alias("plain"))
+            scores = plain.join(self._trigram_sums(rows), "row").select(
                 "key",
                 "key.doc_id",
                 "n_tokens",
-                (F.col("n_known") + F.col("n_rare_known")).alias("n_known"),
-                F.lit(int(self.lexicon.counts.sum())).cast("long").alias("train_tokens"),
-                (F.col("base_score") + rare_base).alias("base_score"),
-                (within_class - F.col("surprise") * _LOG_UNIT).alias("score"),
+                "plain.n_known",
+                F.lit(self.lexicon.tokens).cast("long").alias("train_tokens"),
+                "plain.base_score",
+                (-F.col("surprise") * _LOG_UNIT).alias("score"),
             )
             return materialize(scores)
 
     def _trigram_sums(self, rows: DataFrame) -> DataFrame:
         lexicon, folder, chances = self.lexicon, self.folder, self.lexicon.chances
-        tokens = rows.select("row", "n_tokens", "ids")
+        tokens = rows.select("row", *COLUMNS)
         requests = map_batches(tokens, lambda batches: _requests(batches, lexicon), _REQUESTS)
         # The merge join brings a shard's requests together, and Spark splits it if they are many.
         routed = requests.join(self.shards.select("shard", "file").hint("merge"), "shard", "left")
         replies = map_batches(routed, lambda batches: _replies(batches, folder, chances), _REPLIES)
         return map_groups(replies.groupBy("first_row"), _sum_replies, _SUMS)
 
-    def _rare_word_sums(self, rows: DataFrame) -> DataFrame:
-        uses = rows.select("row", F.explode("rare").alias("word"))
-        weight = F.log10(F.coalesce("count", F.lit(0)) + PRIOR)
-        return (
-            uses.join(self.words, "word", "left")
-            .groupBy("row")
-            .agg(
-                F.count("*").alias("n_rare"),
-                F.count("count").alias("n_rare_known"),
-                F.sum(weight.cast("decimal(18,12)")).cast("double").alias("rare_weight"),
-            )
-        )
-
 
-def _tokenizer(lexicon: Lexicon):
-    def tokenize(texts: pa.Array) -> pa.Array:
-        tokens, bounds, rare = lexicon.tokenize(texts)
-        listed = tokens != RARE
-        data, places = arrays.to_varints(tokens)
-        fields = [
-            np.diff(bounds),
-            arrays.group_sums(listed & (lexicon.counts[tokens] > 0), bounds),
-            arrays.group_sums(listed * np.log10(lexicon.chances)[tokens], bounds),
-            binary_array(data, places[bounds]),
-            pa.ListArray.from_arrays(arrays.bounds_of(~listed)[bounds], rare),
-        ]
-        return pa.StructArray.from_arrays(fields, _TOKENS.names)
+def _unigram_sums(lexicon: Lexicon):
+    def add_up(*columns: pa.Array) -> pa.Array:
+        batch, sums = pa.record_batch(list(columns), COLUMNS), []
+        for part, tokens in token_slices(batch):
+            bounds = arrays.bounds_of(batch["n_tokens"][part].to_numpy())
+            counts = lexicon.count(tokens)
+            logs = np.log10((counts + PRIOR) / lexicon.mass)
+            fields = [arrays.group_sums(counts > 0, bounds), arrays.group_sums(logs, bounds)]
+            sums.append(pa.StructArray.from_arrays(fields, _UNIGRAMS.names))
+        return pa.chunked_array(sums, _UNIGRAMS).combine_chunks()
 
-    return tokenize
+    return add_up
 
 
 def _requests(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[list]:
     """Runs of trigrams by shard. Each trigram has its row, counted from the run's `first_row`."""
     for batch in batches:
-        for part in arrays.portions(batch["n_tokens"].to_numpy(), _LOOKUPS_AT_ONCE):
-            keys = trigram_keys(arrays.from_varints(joined_bytes(batch["ids"][part])[0]))
+        for part, tokens in token_slices(batch):
+            trigrams = trigrams_of(tokens)
             rows = batch["row"][part].to_numpy().repeat(batch["n_tokens"][part].to_numpy())
-            order = np.argsort(keys)
-            last, older, _ = trie.unpack_ids(keys[order])
-            homes = lexicon.shards(last, older)
-            shards, runs = training.pack_runs(homes, keys[order], rows[order] - rows.min())
+            order = np.argsort(trie.sort_keys(*trigrams))
+            trigrams = trigrams.take(order, axis=1)
+            homes = lexicon.shards(*trigrams[:2])
+            shards, runs = training.pack_runs(homes, trigrams, rows[order] - rows.min())
             yield [shards, runs, np.full(len(runs), rows.min()), np.unique_counts(homes).counts]
 
 
-def _replies(batches: Iterator[pa.RecordBatch], folder: str, chances: np.ndarray) -> Iterator[list]:
+def _replies(
+    batches: Iterator[pa.RecordBatch], folder: str, chances: trie.Chances
+) -> Iterator[list]:
     """One reply to each request. A shard without a file has no context to offer."""
     for batch in batches:
         bounds = arrays.run_bounds(batch["shard"].to_numpy())
@@ -184,18 +159,19 @@ def _replies(batches: Iterator[pa.RecordBatch], folder: str, chances: np.ndarray
             shard = trie.Trie(map_image(folder, file)) if file else None
             for part in arrays.portions(sizes, _LOOKUPS_AT_ONCE):
                 runs = requests["run"][part].to_pylist()
-                keys, rows = zip(*map(training.unpack_run, runs), strict=True)
-                surprises = _surprises(np.concatenate(keys), shard, chances)
+                trigrams, rows = zip(*map(training.unpack_run, runs), strict=True)
+                surprises = _surprises(np.hstack(trigrams), shard, chances)
                 by_request = np.split(surprises, sizes[part].cumsum()[:-1])
                 yield [requests["first_row"][part], list(map(_reply, rows, by_request))]
 
 
-def _surprises(trigrams: np.ndarray, shard: trie.Trie | None, chances: np.ndarray) -> np.ndarray:
+def _surprises(trigrams: np.ndarray, shard: trie.Trie | None, chances: trie.Chances) -> np.ndarray:
     """Minus the logarithm of each trigram's chance, in whole units."""
-    logs = np.log10(chances[trigrams & trie.ID_MASK])
     if shard:
-        order = np.argsort(trigrams)
-        logs[order] = shard.log_chances(trigrams[order], chances)
+        logs, order = np.empty(trigrams.shape[1]), np.argsort(trie.sort_keys(*trigrams))
+        logs[order] = shard.log_chances(trigrams.take(order, axis=1), chances)
+    else:
+        logs = np.log10(chances(trigrams[2]))
     return np.rint(-logs / _LOG_UNIT).astype(np.int64)
 
 

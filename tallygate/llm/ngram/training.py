@@ -7,6 +7,7 @@ trigrams that one slice of the corpus has for one shard.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.llm.kernels import words as lexing
-from tallygate.llm.kernels.arrays import group_sums, pack_columns, run_bounds, unpack_columns
+from tallygate.llm.kernels.arrays import pack_columns, run_bounds, scramble, unpack_columns
 from tallygate.llm.ngram import trie
-from tallygate.llm.ngram.lexicon import Lexicon, trigram_keys
+from tallygate.llm.ngram.encoding import COLUMNS, encoded, token_slices
+from tallygate.llm.ngram.lexicon import Lexicon, trigrams_of
 from tallygate.llm.ngram.storage import write_image
 from tallygate.llm.tasks import map_batches, map_groups, release_shuffles
 from tallygate.workspace import materialized
 
 _WORDS = pa.schema({"word": pa.binary(), "count": pa.int64()})
 _RUNS = pa.schema({"shard": pa.int64(), "run": pa.binary()})
-_BIGRAMS = pa.schema(dict.fromkeys(["first_shard", "shard_count", "key", "count"], pa.int64()))
+_BIGRAMS = pa.schema(
+    dict.fromkeys(["first_shard", "shard_count", "last", "word", "count"], pa.int64())
+)
 _SHARDS = pa.schema(
     {"shard": pa.int64(), "file": pa.string(), "trigrams": pa.int64(), "bytes": pa.int64()}
 )
@@ -42,7 +46,9 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, count, _WORDS).groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def write_shards(texts: DataFrame, lexicon: Lexicon, folder: str, catalogue: str) -> None:
+def write_shards(
+    texts: DataFrame, lexicon: Lexicon, words: DataFrame, folder: str, catalogue: str
+) -> None:
     """Write the trie files to the URI `folder`, and a table of each `shard`'s `file`.
 
     The contexts of a frequent word are spread over shards by their older word. A frequent pair of
@@ -52,35 +58,38 @@ def write_shards(texts: DataFrame, lexicon: Lexicon, folder: str, catalogue: str
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            for part in lexing.text_slices(batch["text"]):
-                tokens, _, _ = lexicon.tokenize(batch["text"][part])
-                keys, counts = np.unique(trigram_keys(tokens), return_counts=True)
-                yield pack_runs(lexicon.shards(keys >> 2 * trie.ID_BITS, keys), keys, counts)
+            for _, tokens in token_slices(batch):
+                trigrams, counts = trie.tally(trigrams_of(tokens))
+                last, older, word = trigrams
+                shards = lexicon.shards(last, scramble(older).view(np.int64) ^ word)
+                yield pack_runs(shards, trigrams, counts)
 
     def sum_and_redeal(runs: pa.Table) -> pa.Table:
-        keys, counts = _sum_runs(runs["run"].to_pylist())
-        last, older, _ = trie.unpack_ids(keys)
-        return pa.table(pack_runs(lexicon.shards(last, older), keys, counts), schema=_RUNS)
+        trigrams, counts = _sum_runs(runs["run"].to_pylist())
+        last, older, _ = trigrams
+        return pa.table(pack_runs(lexicon.shards(last, older), trigrams, counts), schema=_RUNS)
 
     def list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for run in (run for batch in batches for run in batch["run"]):
-            keys, counts = trie.continuations(unpack_run(run.as_py())[0])
-            last = keys >> trie.ID_BITS
-            yield [lexicon.first_shard[last], lexicon.shard_count[last], keys, counts]
+            (last, word), counts = trie.continuations(unpack_run(run.as_py())[0])
+            yield [*lexicon.shard_range(last), last, word, counts]
 
     def build(shard: tuple[pa.Scalar], runs: pa.Table, shared: pa.Table) -> pa.Table:
         trigrams = _sum_runs(runs["run"].to_pylist())
         if len(shared):
-            bigrams = tuple(shared[name][0].values.to_numpy() for name in ("key", "count"))
+            word, counts = (shared[name][0].values.to_numpy() for name in ("word", "count"))
+            bigrams = np.stack([np.full_like(word, shared["last"][0].as_py()), word]), counts
         else:
             bigrams = trie.continuations(trigrams[0])
-        image = trie.build(trigrams, bigrams, chances)
-        entry = shard[0].as_py(), write_image(folder, image), len(trigrams[0]), len(image)
+        image = trie.build(trigrams, bigrams, lexicon.chances)
+        entry = shard[0].as_py(), write_image(folder, image), len(trigrams[1]), len(image)
         return pa.table([[value] for value in entry], schema=_SHARDS)
 
-    chances = lexicon.chances
-    spread = F.col("shard") < int(lexicon.shard_count[lexicon.shard_count > 1].sum())
-    with materialized(map_batches(texts, deal, _RUNS)) as dealt:
+    spread = F.col("shard") < lexicon.spread_shards
+    with ExitStack() as block:
+        with encoded(texts, lexicon, words) as rows:
+            dealing = map_batches(rows.select(*COLUMNS), deal, _RUNS)
+            dealt = block.enter_context(materialized(dealing))
         parts = dealt.where(spread).groupBy("shard")
         with materialized(map_groups(parts, sum_and_redeal, _RUNS)) as summed:
             release_shuffles(texts.sparkSession)
@@ -90,35 +99,39 @@ def write_shards(texts: DataFrame, lexicon: Lexicon, folder: str, catalogue: str
     release_shuffles(texts.sparkSession)
 
 
-def pack_runs(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> list[list]:
-    """The shards that occur, and for each a run of its ascending keys and their values."""
+def pack_runs(shards: np.ndarray, trigrams: np.ndarray, values: np.ndarray) -> list[list]:
+    """The shards that occur, and for each a run of its ascending trigrams and their values."""
     order = np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
     shards, values = shards[order], values[order]
-    last, older, word = trie.unpack_ids(keys[order])
+    last, older, word = trigrams.take(order, axis=1)
     bounds = run_bounds(shards)
     runs = []
     for part in map(slice, bounds[:-1], bounds[1:]):
-        steps = np.diff(trie.pack_ids(last[part], older[part]), prepend=0)
-        runs.append(pack_columns(steps, word[part], values[part]))
+        steps = np.diff(last[part], prepend=0)
+        # The older word starts again from zero under each last word.
+        rises = np.where(steps > 0, older[part], np.diff(older[part], prepend=0))
+        runs.append(pack_columns(steps, rises, word[part], values[part]))
     return [shards[bounds[:-1]], runs]
 
 
 def unpack_run(run: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, word, values = unpack_columns(run)
-    return trie.pack_ids(steps.cumsum(), word), values
+    steps, rises, word, values = unpack_columns(run)
+    last, risen = steps.cumsum(), rises.cumsum()
+    bounds = run_bounds(last)
+    older = risen - (risen - rises)[bounds[:-1]].repeat(np.diff(bounds))
+    return np.stack([last, older, word]), values
 
 
 def _sum_runs(runs: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.hstack([np.zeros((2, 0), np.int64), *map(unpack_run, runs)])
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    return keys[order[bounds[:-1]]], group_sums(counts[order], bounds)
+    empty = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+    return trie.tally(*map(np.hstack, zip(empty, *map(unpack_run, runs), strict=True)))
 
 
 def _share_bigrams(partial: DataFrame) -> DataFrame:
-    """For each `shard` of a frequent word, the sorted `key`s and `count`s of the word's bigrams."""
-    word = ["first_shard", "shard_count"]
-    summed = partial.groupBy(*word, "key").agg(F.sum("count").alias("count"))
-    pairs = F.sort_array(F.collect_list(F.struct("key", "count"))).alias("pairs")
+    """For each `shard` of a frequent `last` word, its bigrams' sorted `word`s and `count`s."""
+    last = ["first_shard", "shard_count", "last"]
+    summed = partial.groupBy(*last, "word").agg(F.sum("count").alias("count"))
+    pairs = F.sort_array(F.collect_list(F.struct("word", "count"))).alias("pairs")
     shard = F.explode(F.sequence("first_shard", F.col("first_shard") + F.col("shard_count") - 1))
-    return summed.groupBy(*word).agg(pairs).select(shard.alias("shard"), "pairs.key", "pairs.count")
+    listed = summed.groupBy(*last).agg(pairs)
+    return listed.select(shard.alias("shard"), "last", "pairs.word", "pairs.count")

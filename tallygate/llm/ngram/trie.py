@@ -10,54 +10,75 @@ first child, the children's ids, and a byte per child that indexes 256 quantised
 stored on top of the last id before their sibling group, which makes the whole level ascend. Both
 sequences are Elias-Fano coded. After Pibiri and Venturini, "Handling Massive N-Gram Datasets
 Efficiently" (TOIS 2019).
+
+N-grams are passed as arrays with one row of 64-bit ids for each of their words, in that order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from tallygate.llm.kernels.arrays import bounds_of, group_sums, owners, run_bounds
 from tallygate.llm.ngram import elias_fano
 
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
+# The chance of each word id without context.
+Chances = Callable[[np.ndarray], np.ndarray]
 
 _CODES = 256
 # What is taken from counts of 1, 2 and more where there are too few n-grams to estimate it.
 _PLAIN_DISCOUNTS = (0.75, 1.25, 1.5)
 
 
-def pack_ids(*ids: np.ndarray) -> np.ndarray:
-    """Up to three word ids as one key that sorts as they do."""
-    return sum(part << ID_BITS * place for place, part in enumerate(reversed(ids)))
+def sort_keys(*ids: np.ndarray) -> np.ndarray:
+    """One integer per n-gram that sorts as its ids do. Keys of different calls don't compare.
+
+    Where the ids are too wide to stand side by side, their ranks take their place.
+    """
+    keys, *rest = ids
+    for part in rest:
+        if _bits(keys) + _bits(part) > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        if _bits(keys) + _bits(part) > 63:
+            part = np.unique(part, return_inverse=True)[1]
+        keys = keys << _bits(part) | part
+    return keys
 
 
-def unpack_ids(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The last, older and following word of each key."""
-    return trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK, trigrams & ID_MASK
+def tally(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and how often each occurs or else the sum of its `counts`."""
+    keys = sort_keys(*grams)
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    sums = np.diff(bounds) if counts is None else group_sums(counts[order], bounds)
+    return grams.take(order[bounds[:-1]], axis=1), sums
 
 
 def continuations(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bigrams that distinct trigrams end in, and after how many different words each comes."""
-    last, _, word = unpack_ids(trigrams)
-    return np.unique(pack_ids(last, word), return_counts=True)
+    return tally(trigrams[::2])
 
 
 def build(
     trigrams: tuple[np.ndarray, np.ndarray],
     bigrams: tuple[np.ndarray, np.ndarray],
-    unigram_chances: np.ndarray,
+    unigram_chances: Chances,
 ) -> np.ndarray:
-    """The bytes of a shard, from sorted trigram keys with counts and from their continuations."""
-    keys, pairs = trigrams[0], bigrams[0]
-    lasts, last_weights, pair_chances = _smooth(*bigrams, unigram_chances[pairs & ID_MASK])
-    suffixes = np.searchsorted(pairs, pack_ids(keys >> 2 * ID_BITS, keys & ID_MASK))
-    contexts, context_weights, chances = _smooth(*trigrams, pair_chances[suffixes])
+    """The bytes of a shard, from sorted trigrams with counts and from their continuations."""
+    (triples, counts), (pairs, pair_counts) = trigrams, bigrams
+    by_last, by_context = run_bounds(pairs[0]), run_bounds(sort_keys(*triples[:2]))
+    lasts, contexts = pairs[0, by_last[:-1]], triples[:2, by_context[:-1]]
+    last_weights, pair_chances = _smooth(by_last, pair_counts, unigram_chances(pairs[1]))
+    known, wanted = np.split(sort_keys(*np.hstack([pairs, triples[::2]])), [len(pair_counts)])
+    suffixes = np.searchsorted(known, wanted)
+    context_weights, chances = _smooth(by_context, counts, pair_chances[suffixes])
+    first_contexts = np.append(np.searchsorted(contexts[0], lasts), len(context_weights))
     sections = [
-        *_encode_level(np.zeros(1, np.int64), lasts, last_weights),
-        *_encode_level(lasts, pairs, pair_chances),
-        *_encode_level(lasts, contexts, context_weights),
-        *_encode_level(contexts, keys, chances),
+        *_encode_level(np.array([0, len(lasts)]), lasts, last_weights),
+        *_encode_level(by_last, pairs[1], pair_chances),
+        *_encode_level(first_contexts, contexts[1], context_weights),
+        *_encode_level(by_context, triples[2], chances),
     ]
     contents = bounds_of([8 * (len(sections) + 1), *map(len, sections)])[1:]
     return np.concatenate([contents.astype("<i8").view(np.uint8), *sections])
@@ -72,14 +93,14 @@ class Trie:
         levels = (_Level(*sections[at : at + 4]) for at in range(0, len(sections), 4))
         self._lasts, self._bigrams, self._contexts, self._trigrams = levels
 
-    def log_chances(self, trigrams: np.ndarray, unigram_chances: np.ndarray) -> np.ndarray:
-        """log10 P(word | older, last), backing off as far as needed. Sorted keys are fastest."""
-        last, older, word = unpack_ids(trigrams)
+    def log_chances(self, trigrams: np.ndarray, unigram_chances: Chances) -> np.ndarray:
+        """log10 P(word | older, last), backing off as far as needed. Fastest if sorted."""
+        last, older, word = trigrams
         last_node = self._lasts.children(np.zeros_like(last), last)
         context = self._contexts.children(last_node, older)
         trigram = self._trigrams.children(context, word)
         bigram = self._bigrams.children(np.where(trigram < 0, last_node, -1), word)
-        result = np.log10(unigram_chances[word])
+        result = np.log10(unigram_chances(word))
         result = self._bigrams.values(bigram, result + self._lasts.values(last_node, 0))
         return self._trigrams.values(trigram, result + self._contexts.values(context, 0))
 
@@ -92,7 +113,7 @@ class _Level:
     def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The child with each id under each parent. -1 stands for a node that isn't there."""
         known = np.flatnonzero(parents >= 0)
-        runs = run_bounds(pack_ids(parents[known], ids[known]))
+        runs = run_bounds(sort_keys(parents[known], ids[known]))
         parent, wanted = parents[known[runs[:-1]]], ids[known[runs[:-1]]]
         families = run_bounds(parent)
         heads, family = parent[families[:-1]], owners(families)
@@ -109,12 +130,14 @@ class _Level:
         return np.where(nodes >= 0, self._codebook[self._codes[nodes]], default)
 
 
-def _encode_level(parents: np.ndarray, keys: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-    pointers = np.append(np.searchsorted(keys, parents << ID_BITS), len(keys))
-    ids = (keys & ID_MASK) + 1
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def _encode_level(pointers: np.ndarray, ids: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
     rises = np.diff(ids, prepend=0)
-    eldest = run_bounds(keys >> ID_BITS)[:-1]
-    rises[eldest] = ids[eldest]
+    eldest = pointers[pointers < len(ids)]
+    rises[eldest] = ids[eldest] + 1
     codes, codebook = _quantise(np.log10(values))
     sequences = map(elias_fano.encode, (pointers, bounds_of(rises)))
     return [*sequences, codes, codebook.astype("<f8").view(np.uint8)]
@@ -127,18 +150,18 @@ def _quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.bincount(codes, values, _CODES) / members
 
 
-def _smooth(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, ...]:
+def _smooth(bounds: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, ...]:
     """Discount counts and interpolate them with the chances under a `shorter` context.
 
-    Returns the contexts, the share that each gives to the shorter one, and each n-gram's chance.
+    `bounds` groups the n-grams by context. Returns the share that each context gives to the shorter
+    one, and each n-gram's chance.
     """
-    bounds = run_bounds(keys >> ID_BITS)
     context = owners(bounds)
     taken = np.array(discounts(counts))[np.minimum(counts, 3) - 1]
     totals = group_sums(counts, bounds)
     weights = group_sums(taken, bounds) / totals
     chances = (counts - taken) / totals[context] + weights[context] * shorter
-    return keys[bounds[:-1]] >> ID_BITS, weights, chances
+    return weights, chances
 
 
 def discounts(counts: np.ndarray) -> tuple[float, ...]:

@@ -7,11 +7,12 @@ import pytest
 
 from tallygate.llm.ngram import trie
 from tallygate.llm.ngram.model import NgramModel
+from tallygate.llm.ngram.training import pack_runs, unpack_run
 from tests.comparison import values
 from tests.llm.corpus import ODD_ROWS, documents, split, with_clashes
 
-# Neither can be a word.
-END, RARE = "", " "
+# No word is empty.
+END = ""
 
 
 def chained(rng: random.Random, words: int) -> str:
@@ -26,11 +27,10 @@ def chained(rng: random.Random, words: int) -> str:
 class PlainModel:
     """Interpolated Kneser-Ney with dictionaries. `shard_of` says which counts share discounts."""
 
-    def __init__(self, texts, listed: list[str], shard_of) -> None:
-        self.listed, self.shard_of = {END, *listed}, shard_of
+    def __init__(self, texts, shard_of) -> None:
+        self.shard_of = shard_of
         self.words = Counter(token for text in texts for token in [*split(text), END])
         self.mass = self.words.total() + 0.5 * (len(self.words) + 1)
-        self.rare_mass = 0.5 + sum(n + 0.5 for w, n in self.words.items() if w not in self.listed)
         self.after = defaultdict(Counter)
         trigrams = Counter(gram for text in texts for gram in self.trigrams(text))
         for (older, last, word), count in trigrams.items():
@@ -42,12 +42,12 @@ class PlainModel:
         self.discounts = {pool: trie.discounts(np.array(n)) for pool, n in pooled.items()}
 
     def trigrams(self, text):
-        tokens = [END, END, *(w if w in self.listed else RARE for w in split(text)), END]
+        tokens = [END, END, *split(text), END]
         return list(zip(tokens, tokens[1:], tokens[2:], strict=False))
 
     def chance(self, word: str, context: tuple) -> float:
         if not context:
-            return (self.rare_mass if word == RARE else self.words[word] + 0.5) / self.mass
+            return (self.words[word] + 0.5) / self.mass
         shorter = self.chance(word, context[:-1])
         if not (followers := self.after.get(context)):
             return shorter
@@ -58,22 +58,19 @@ class PlainModel:
 
     def score(self, text) -> float:
         grams = Counter(self.trigrams(text)).items()
-        rare = (self.words[word] + 0.5 for word in split(text) if word not in self.listed)
-        by_class = sum(n * log10(self.chance(word, (last, old))) for (old, last, word), n in grams)
-        return by_class + sum(log10(weight / self.rare_mass) for weight in rare)
+        return sum(n * log10(self.chance(word, (last, old))) for (old, last, word), n in grams)
 
 
 def plain_twin(model: NgramModel, texts) -> PlainModel:
     lexicon = model.lexicon
-    listed = [word.decode() for word in lexicon.spellings.to_pylist()]
-    ids = {word: np.array([n]) for n, word in enumerate([END, RARE, *listed])}
+    ids = {row.word.decode(): np.array([row.id]) for row in model.words.collect()}
 
     def shard_of(last: str, older: str | None = None) -> tuple:
         if older is not None:
             return "trigrams", lexicon.shards(ids[last], ids[older]).item()
-        return "bigrams", lexicon.first_shard[ids[last]].item()
+        return "bigrams", lexicon.shard_range(ids[last])[0].item()
 
-    return PlainModel(texts, listed, shard_of)
+    return PlainModel(texts, shard_of)
 
 
 @pytest.mark.parametrize("settings", [{}, {"lexicon_size": 40, "shard_tokens": 500}])
@@ -98,14 +95,44 @@ def test_scores_are_those_of_a_plain_model_up_to_quantisation(spark, tmp_path, s
         assert row.score == pytest.approx(plain.score(text), abs=0.02 + 0.004 * length)
 
 
+@pytest.mark.parametrize(("stem", "settings"), [("w", {"lexicon_size": 0}), ("w" * 70, {})])
+def test_rare_and_long_words_have_contexts_of_their_own(spark, stem, settings):
+    # Made-up words, all equally frequent, so that only the context tells the two texts apart.
+    seen, other, mixed = f"{stem}1 a", f"{stem}2 b", f"{stem}1 b"
+    model = NgramModel.train(documents(spark, list(enumerate([seen, other] * 5))), **settings)
+    scored = model.score(documents(spark, [(1, seen), (2, mixed)]))
+    scores = dict(values(scored, "doc_id", "score"))
+    assert scores[1] > scores[2] + 1
+
+
+@pytest.mark.parametrize("stride", [1 << 21, 1 << 40])
+def test_wide_ids_give_the_chances_that_narrow_ones_do(stride):
+    rng = np.random.default_rng(1)
+    seen, asked = rng.integers(0, 20, (2, 3, 2000))
+    unigrams = rng.dirichlet(np.ones(20))
+
+    def log_chances(scale: int) -> list[float]:
+        def chances(ids: np.ndarray) -> np.ndarray:
+            return unigrams[ids // scale]
+
+        distinct, counts = trie.tally(seen * scale)
+        _, (run,) = pack_runs(np.zeros_like(counts), distinct, counts)
+        trigrams = unpack_run(run)
+        image = trie.build(trigrams, trie.continuations(trigrams[0]), chances)
+        return trie.Trie(image).log_chances(asked * scale, chances).tolist()
+
+    assert log_chances(stride) == log_chances(1)
+
+
 def test_chances_add_up_to_one_in_seen_and_unseen_contexts():
     rng, size = np.random.default_rng(1), 50
     ids = np.minimum(rng.geometric(0.15, (3, 20_000)), size - 5)
-    trigrams = np.unique(trie.pack_ids(*ids), return_counts=True)
-    unigrams = rng.dirichlet(np.ones(size))
+    trigrams = np.unique(ids, axis=1, return_counts=True)
+    unigrams = rng.dirichlet(np.ones(size)).take
     image = trie.build(trigrams, trie.continuations(trigrams[0]), unigrams)
     for last, older in [(1, 1), (3, 20), (2, size - 1), (size - 1, 1), (0, 0)]:
-        logs = trie.Trie(image).log_chances(trie.pack_ids(last, older, np.arange(size)), unigrams)
+        asked = np.stack(np.broadcast_arrays(last, older, np.arange(size)))
+        logs = trie.Trie(image).log_chances(asked, unigrams)
         assert (10**logs).sum() == pytest.approx(1, abs=0.01)
 
 

@@ -64,11 +64,14 @@ class Template:
 
         return F.aggregate(F.lit([0, 1, 2]), F.lit(None).cast("string"), attempt)
 
-    def parse(self, formatted: Column) -> Column:
-        """The `role` and `text` of each turn. Where the grammar fails, a last turn has no role."""
-        return self._turns(self._without_begin(formatted))
+    def parse(self, formatted: Column, is_first: Column | bool = True) -> Column:
+        """The `role` and `text` of each turn. Where the grammar fails, a last turn has no role.
 
-    def loss_spans(self, formatted: Column) -> Column:
+        Only a text that `is_first` in its conversation is taken to start with `begin`.
+        """
+        return self._turns(self._without_begin(formatted, is_first))
+
+    def loss_spans(self, formatted: Column, is_first: Column | bool = True) -> Column:
         """Where the texts of the trained roles are: `start` from 0 and `length`, in code points."""
 
         def state(at: Column, spans: Column) -> Column:
@@ -84,7 +87,7 @@ class Template:
                 spans = F.when(marked, F.array_append(before["spans"], span)).otherwise(spans)
             return state(before["at"] + F.length(piece), spans)
 
-        turns = self._without_begin(formatted)
+        turns = self._without_begin(formatted, is_first)
         empty = F.array().cast("array<struct<start:int,length:int>>")
         start = state(F.length(formatted) - F.length(turns), empty)
         return F.aggregate(self._pieces(turns), start, read)["spans"]
@@ -111,9 +114,9 @@ class Template:
             closer = F.when(role == name, own_closer).otherwise(closer)
         return F.concat(opener, self._escape(level, text), closer)
 
-    def _without_begin(self, formatted: Column) -> Column:
+    def _without_begin(self, formatted: Column, is_first: Column | bool) -> Column:
         rest = F.substr(formatted, F.lit(len(self.begin) + 1))
-        return F.when(formatted.startswith(self.begin), rest).otherwise(formatted)
+        return F.when(formatted.startswith(self.begin) & is_first, rest).otherwise(formatted)
 
     def _pieces(self, turns: Column) -> Column:
         """Cut a text into turns from left to right. What is no turn becomes one last piece."""
@@ -162,9 +165,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
 
-    The result has `conv_id`, `part`, `formatted`, its `loss_spans` and the number of
+    The result has `conv_id`, `part`, `is_first`, `formatted`, its `loss_spans` and the number of
     `escaped_turns`. A part covers `part_turns` turn numbers, so that no endless conversation has to
-    fit a task. A usual one is a single part. Each part starts with the template's `begin`.
+    fit a task. A usual one is a single part. Only the first part starts with the template's
+    `begin`, so the parts joined in order are the whole conversation. Spans count within a part.
 
     A null text or role is empty. Rows without a `conv_id` are one conversation. Turns without a
     number come last, in a part that is null. Turns with one number are all kept, ordered by role
@@ -175,20 +179,26 @@ def format_conversations(
         for name in ("role", "text")
     )
     said = F.struct("turn", _turn(role, text).alias("said"))
-    parts = turns.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
+    part = F.floor(F.col("turn") / part_turns)
+    placed = turns.select("conv_id", part.alias("part"), said.alias("said"))
+    # A row without a turn marks each first part. Unlike a join, it shuffles no text a second time.
+    marks = placed.groupBy("conv_id").agg(F.min("part").alias("part"))
+    parts = placed.unionByName(marks, allowMissingColumns=True).groupBy("conv_id", "part")
+    source, is_first = F.sort_array(F.collect_list("said"))["said"], F.col("is_first")
     rendered = (
-        parts.agg(F.sort_array(F.collect_list(said))["said"].alias("source"))
+        parts.agg(source.alias("source"), F.bool_or(F.isnull("said")).alias("is_first"))
         .withColumn("pieces", F.transform("source", lambda t: template.render(t.role, t.text)))
-        .withColumn("text", F.concat_ws("", F.lit(template.begin), "pieces"))
+        .withColumn("text", F.concat_ws("", F.when(is_first, template.begin), "pieces"))
     )
-    faithful = template.parse(F.col("text")) == F.col("source")
+    faithful = template.parse(F.col("text"), is_first) == F.col("source")
     failure = F.raise_error(F.format_string("the template garbles conversation %s", "conv_id"))
     verbatim = F.zip_with("pieces", "source.text", lambda piece, text: piece.contains(text))
     return rendered.select(
         "conv_id",
         "part",
+        "is_first",
         F.when(faithful, F.col("text")).otherwise(failure).alias("formatted"),
-        template.loss_spans(F.col("text")).alias("loss_spans"),
+        template.loss_spans(F.col("text"), is_first).alias("loss_spans"),
         F.size(F.array_remove(verbatim, True)).alias("escaped_turns"),
     )
 
@@ -201,7 +211,8 @@ def read_back(parts: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     the parts of a conversation.
     """
     formatted, line = F.col("formatted"), F.lit("\n")
-    turns = F.transform(template.parse(formatted), lambda t: F.concat(t.role, line, t.text, line))
+    parsed = template.parse(formatted, F.col("is_first"))
+    turns = F.transform(parsed, lambda t: F.concat(t.role, line, t.text, line))
     masked = F.transform("loss_spans", lambda s: F.substring(formatted, s.start + 1, s.length))
     read = parts.withColumns({"turns": turns, "masked": F.transform(masked, template.unescape)})
 

@@ -1,6 +1,7 @@
 """All chat turns here are made up for the test."""
 
 import random
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
@@ -70,6 +71,26 @@ def test_hostile_and_odd_turns_come_back_unchanged(spark, template):
     assert in_order(values(read_back(formatted, template), *columns)) == plain_digests(rows)
 
 
+@pytest.mark.parametrize(
+    "template", [INSTRUCT, replace(TAGGED, begin="<|user|>")], ids=["instruct", "begin-like-opener"]
+)
+def test_parts_joined_in_order_are_the_uncut_conversation(spark, template):
+    numbers = {1: [0, 255, 256, 600, None], 2: [511, 512], 3: [None], 4: [-1, 0], None: [7, 300]}
+    rows = [(conv_id, n, "user", f"say {n}") for conv_id, own in numbers.items() for n in own]
+    opener, closer = template.markers["user"]
+    uncut = {
+        conv_id: template.begin + "".join(f"{opener}say {n}{closer}" for n in own)
+        for conv_id, own in numbers.items()
+    }
+    parts = format_conversations(turns(spark, rows[::-1]), template)
+    joined = dict.fromkeys(numbers, "")
+    for row in sorted(parts.collect(), key=lambda row: (row.part is None, row.part)):
+        joined[row.conv_id] += row.formatted
+    assert joined == uncut
+    lengths = {row.conv_id: row.formatted_chars for row in read_back(parts, template).collect()}
+    assert lengths == {conv_id: len(text) for conv_id, text in uncut.items()}
+
+
 def test_the_parser_rejects_what_the_grammar_does(spark):
     texts = ["<s>[INST] a [/INST]b</s>", "<s>[INST] a </s>", "<s>a</s>[INST] b <s> [/INST]", "<s>a"]
     roles = spark.range(1).select(*(INSTRUCT.parse(F.lit(text))["role"] for text in texts))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallygate.llm.kernels import arrays
 from tallygate.llm.kernels.words import binary_array, joined_bytes
 from tallygate.llm.ngram.lexicon import UNSEEN, Lexicon
-from tallygate.llm.tasks import release_shuffles, text_function
+from tallygate.llm.tasks import text_function
 from tallygate.workspace import materialized
 
 # The number of a text's tokens, their ids as far as the head has them, and those of the rest.
@@ -33,10 +33,12 @@ def encoded(texts: DataFrame, lexicon: Lexicon, words: DataFrame) -> Iterator[Da
     # Rows are numbered as they are written, so the numbers stay what they are on any retry.
     numbered = parsed.select(F.monotonically_increasing_id().alias("row"), "*", "text.*")
     with ExitStack() as block:
-        with materialized(numbered.drop("text")) as rows:
-            joined = rows.drop("tail").join(_tail_ids(rows, words), "row", "left")
-            whole = block.enter_context(materialized(joined))
-        release_shuffles(texts.sparkSession)
+        # The lookup is a step of its own, so that its shuffles are gone before that of the rows.
+        with (
+            materialized(numbered.drop("text")) as rows,
+            materialized(_tail_ids(rows, words)) as tails,
+        ):
+            whole = block.enter_context(materialized(rows.drop("tail").join(tails, "row", "left")))
         yield whole
 
 

@@ -7,7 +7,7 @@ the spellings of the most frequent words; all other spellings stay in a table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,10 @@ class Lexicon:
             mass=tokens + PRIOR * (distinct + 1),
         )
 
+    def without_head(self) -> Lexicon:
+        """For tasks that see only ids. Executors keep a file of what each function holds."""
+        return replace(self, spellings=pa.array([], self.spellings.type), ids=self.ids[:0])
+
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The ids of the texts' tokens, their bounds by text, and the spellings beyond the head.
 

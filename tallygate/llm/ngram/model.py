@@ -23,7 +23,7 @@ from tallygate.llm.ngram import training, trie
 from tallygate.llm.ngram.encoding import COLUMNS, encoded, token_slices
 from tallygate.llm.ngram.lexicon import PRIOR, Lexicon, number_words, trigrams_of
 from tallygate.llm.ngram.storage import map_image
-from tallygate.llm.tasks import array_function, map_batches, map_groups, release_shuffles
+from tallygate.llm.tasks import array_function, map_batches, map_groups, releasing_shuffles
 from tallygate.workspace import materialize, materialized, scratch
 
 LEXICON_SIZE = 1 << 18
@@ -70,14 +70,14 @@ class NgramModel:
         spark = documents.sparkSession
         path = path or scratch(spark, "ngrams").path
         texts = documents.select(whole_text().alias("text"))
-        with materialized(training.count_words(texts)) as counted:
+        with releasing_shuffles(spark), materialized(training.count_words(texts)) as counted:
             number_words(counted).write.parquet(f"{path}/words")
-        release_shuffles(spark)
         settings = {"lexicon_size": F.lit(lexicon_size), "shard_tokens": F.lit(shard_tokens)}
         spark.range(0, 1, 1, 1).withColumns(settings).drop("id").write.parquet(f"{path}/settings")
         words, folder = spark.read.parquet(f"{path}/words"), full_uri(spark, f"{path}/tries")
-        lexicon = Lexicon.of(words, lexicon_size, shard_tokens)
-        training.write_shards(texts, lexicon, words, folder, f"{path}/shards")
+        with releasing_shuffles(spark):
+            lexicon = Lexicon.of(words, lexicon_size, shard_tokens)
+            training.write_shards(texts, lexicon, words, folder, f"{path}/shards")
         return cls._at(spark, path, lexicon)
 
     @classmethod
@@ -97,8 +97,11 @@ class NgramModel:
         were. `base_score` is the log10 probability without context, to measure the gain against.
         """
         texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
-        unigram_sums = array_function(_unigram_sums(self.lexicon), _UNIGRAMS)
-        with encoded(texts, self.lexicon, self.words) as rows:
+        unigram_sums = array_function(_unigram_sums(self.lexicon.without_head()), _UNIGRAMS)
+        with (
+            releasing_shuffles(documents.sparkSession),
+            encoded(texts, self.lexicon, self.words) as rows,
+        ):
             plain = rows.select("row", "key", "n_tokens", unigram_sums(*COLUMNS).alias("plain"))
             scores = plain.join(self._trigram_sums(rows), "row").select(
                 "key",
@@ -112,7 +115,8 @@ class NgramModel:
             return materialize(scores)
 
     def _trigram_sums(self, rows: DataFrame) -> DataFrame:
-        lexicon, folder, chances = self.lexicon, self.folder, self.lexicon.chances
+        lexicon = self.lexicon.without_head()
+        folder, chances = self.folder, lexicon.chances
         tokens = rows.select("row", *COLUMNS)
         requests = map_batches(tokens, lambda batches: _requests(batches, lexicon), _REQUESTS)
         # The merge join brings a shard's requests together, and Spark splits it if they are many.

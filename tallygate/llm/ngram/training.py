@@ -20,7 +20,7 @@ from tallygate.llm.ngram import trie
 from tallygate.llm.ngram.encoding import COLUMNS, encoded, token_slices
 from tallygate.llm.ngram.lexicon import Lexicon, trigrams_of
 from tallygate.llm.ngram.storage import write_image
-from tallygate.llm.tasks import map_batches, map_groups, release_shuffles
+from tallygate.llm.tasks import map_batches, map_groups
 from tallygate.workspace import materialized
 
 _WORDS = pa.schema({"word": pa.binary(), "count": pa.int64()})
@@ -55,24 +55,25 @@ def write_shards(
     words would still flood one of those, so such a word's trigrams are first summed in even parts.
     All its shards get its bigrams, of which there is at most one for each id.
     """
+    bands = lexicon.without_head()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for _, tokens in token_slices(batch):
                 trigrams, counts = trie.tally(trigrams_of(tokens))
                 last, older, word = trigrams
-                shards = lexicon.shards(last, scramble(older).view(np.int64) ^ word)
+                shards = bands.shards(last, scramble(older).view(np.int64) ^ word)
                 yield pack_runs(shards, trigrams, counts)
 
     def sum_and_redeal(runs: pa.Table) -> pa.Table:
         trigrams, counts = _sum_runs(runs["run"].to_pylist())
         last, older, _ = trigrams
-        return pa.table(pack_runs(lexicon.shards(last, older), trigrams, counts), schema=_RUNS)
+        return pa.table(pack_runs(bands.shards(last, older), trigrams, counts), schema=_RUNS)
 
     def list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for run in (run for batch in batches for run in batch["run"]):
             (last, word), counts = trie.continuations(unpack_run(run.as_py())[0])
-            yield [*lexicon.shard_range(last), last, word, counts]
+            yield [*bands.shard_range(last), last, word, counts]
 
     def build(shard: tuple[pa.Scalar], runs: pa.Table, shared: pa.Table) -> pa.Table:
         trigrams = _sum_runs(runs["run"].to_pylist())
@@ -81,7 +82,7 @@ def write_shards(
             bigrams = np.stack([np.full_like(word, shared["last"][0].as_py()), word]), counts
         else:
             bigrams = trie.continuations(trigrams[0])
-        image = trie.build(trigrams, bigrams, lexicon.chances)
+        image = trie.build(trigrams, bigrams, bands.chances)
         entry = shard[0].as_py(), write_image(folder, image), len(trigrams[1]), len(image)
         return pa.table([[value] for value in entry], schema=_SHARDS)
 
@@ -92,11 +93,9 @@ def write_shards(
             dealt = block.enter_context(materialized(dealing))
         parts = dealt.where(spread).groupBy("shard")
         with materialized(map_groups(parts, sum_and_redeal, _RUNS)) as summed:
-            release_shuffles(texts.sparkSession)
             runs = dealt.where(~spread).union(summed).groupBy("shard")
             shared = _share_bigrams(map_batches(summed, list_bigrams, _BIGRAMS)).groupBy("shard")
             map_groups(runs.cogroup(shared), build, _SHARDS).write.parquet(catalogue)
-    release_shuffles(texts.sparkSession)
 
 
 def pack_runs(shards: np.ndarray, trigrams: np.ndarray, values: np.ndarray) -> list[list]:

@@ -6,6 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib.resources import files
 
@@ -20,6 +21,8 @@ from tallygate.filesystem import full_uri, write_file
 from tallygate.llm.kernels.words import SLICE_BYTES, text_slices
 from tallygate.workspace import shared_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def array_function(kernel: Callable[..., pa.Array], returns: pa.DataType) -> Callable[..., Column]:
     """A column function that hands `kernel` an Arrow array for each of its arguments."""
@@ -60,12 +63,18 @@ def map_groups(
     return groups.applyInArrow(task, from_arrow_schema(schema))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have the files of finished shuffles deleted now, to make room for the next large one.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, have each query's shuffle files deleted as soon as it ends.
 
-    Spark deletes them when it collects its garbage, which may otherwise be half an hour away.
+    Otherwise Spark deletes them when it collects its garbage, which may be half an hour away.
     """
-    spark._jvm.System.gc()
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @cache

@@ -1,9 +1,13 @@
 import random
+import time
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import DataFrameWriter
 
 from tallygate.llm.ngram import trie
 from tallygate.llm.ngram.model import NgramModel
@@ -105,6 +109,37 @@ def test_rare_and_long_words_have_contexts_of_their_own(spark, stem, settings):
     assert scores[1] > scores[2] + 1
 
 
+def test_the_shuffle_files_of_each_step_are_gone_before_the_next(spark, monkeypatch):
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    earlier, write = shuffle_files(), DataFrameWriter.parquet
+
+    def write_and_look(*args, **options) -> None:
+        write(*args, **options)
+        deadline = time.monotonic() + 10
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files() - earlier
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
+    corpus = documents(spark, [(1, "a b c"), (2, "b c d")])
+    scores = NgramModel.train(corpus, lexicon_size=1).score(corpus)
+    assert values(scores, "doc_id", "n_known") == [(1, 4), (2, 4)]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_spellings_are_sent_only_to_the_steps_that_read_text(spark, monkeypatch):
+    sent, broadcast = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *args: sent.append(1) or broadcast(*args))
+    # Made-up words, enough of them that Spark broadcasts any function that holds them all.
+    corpus = documents(spark, [(1, " ".join(f"{n:060}" for n in range(20_000)))])
+    assert values(NgramModel.train(corpus).score(corpus), "n_known") == [20_001]
+    assert len(sent) == 2
+
+
 @pytest.mark.parametrize("stride", [1 << 21, 1 << 40])
 def test_wide_ids_give_the_chances_that_narrow_ones_do(stride):
     rng = np.random.default_rng(1)

@@ -72,7 +72,9 @@ def replay_catalogue(history: DataFrame, table: Table) -> DataFrame:
     """
     order = (*RESPONSE_ORDER, "origin")
     offered = hourly_catalogue(offers_in_raw_json(history, order), (*order, "position"))
-    stored = table.read(TimeSpans.of(history, RESPONSES.time))
+    # Catalogue keys take a few bytes each in Parquet and hundreds in a hash table. Going by the
+    # size of the files, Spark would broadcast millions of them; a merge join shares them out.
+    stored = table.read(TimeSpans.of(history, RESPONSES.time)).hint("merge")
     missing = materialize(without_keys(offered, stored, table.layout.key))
     table.append(missing)
     return missing

@@ -1,6 +1,7 @@
 from tallygate.jobs import backfill
 from tallygate.model.tables import CATALOGUE, QUARANTINE, RESPONSES
 from tallygate.operators.evolution import response_history
+from tallygate.workspace import materialize
 from tests.builders import START, activity, at, encode, frame, messages, response, tools
 from tests.comparison import values
 
@@ -42,6 +43,24 @@ def test_replay_adds_only_the_missing_gateway_offers(spark, new_table):
         assert values(table.read(), "tool_name", "schema_bytes") == [("known", None), ("lost", 1)]
 
 
+def test_replay_gives_no_task_the_whole_catalogue(spark, new_table, monkeypatch, capsys):
+    def explained(rows):
+        rows.collect()
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(backfill, "materialize", explained)
+    raw = encode(response(tools_offered=tools("known", "lost"))).decode()
+    responses = frame(spark, RESPONSES, [stored_response("r1", raw_json=raw)])
+    offer = {"snapshot_at": START, "tenant_id": "t1", "observed_by": "gateway"}
+    table = new_table(CATALOGUE).create(frame(spark, CATALOGUE, [offer | {"tool_name": "known"}]))
+    recovered = backfill.replay_catalogue(response_history(responses, responses), table)
+    assert values(recovered, "tool_name") == ["lost"]
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_failing_messages_are_quarantined_once_with_their_bytes(spark, new_table):
     quarantine = new_table(QUARANTINE)
     # Bytes that are not UTF-8, made up for the test.

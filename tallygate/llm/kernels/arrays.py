@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
+_ZSTD = pa.Codec("zstd")
+# From this many rows on, it pays to compress each byte of a column with a code of its own.
+_ROWS_FOR_OWN_FRAMES = 512
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, and where the last one ends."""
@@ -25,13 +30,37 @@ def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     return owner, np.arange(len(owner)) + (starts - bounds[:-1])[owner]
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values."""
+def run_bounds(values: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values, which also end where one of the `others` changes."""
     changes = np.ones(len(values) + 1, dtype=bool)
     changes[1:-1] = values[1:] != values[:-1]
+    for other in others:
+        changes[1:-1] |= other[1:] != other[:-1]
     return np.flatnonzero(changes)
 
 
+def bit_width(values: np.ndarray) -> int:
+    """How many bits the largest of these non-negative integers takes."""
+    return int(values.max(initial=0)).bit_length()
+
+
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of non-negative 64-bit integers, by one column after the other.
+
+    Sorting values that carry their place in their low bits is several times faster than `argsort`.
+    Rows too wide for that are sorted in several passes, lowest bits first.
+    """
+    places, order = np.arange(len(columns[0])), None
+    shift = bit_width(places[-1:])
+    for digits in _digits(columns, 63 - shift):
+        keys = (digits if order is None else digits[order]) << shift
+        keys |= places
+        keys.sort()
+        keys &= (1 << shift) - 1
+        order = keys if order is None else order[keys]
+    return order
+
+
 def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each group along the first axis; zero for an empty group."""
     filled = np.diff(bounds) > 0
@@ -67,35 +96,101 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers at seven bits a byte (LEB128), and the bounds of their bytes."""
-    sizes = np.ones(len(values), np.int64)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >> shift > 0
-    owner, digit = expand_ranges(np.zeros_like(sizes), sizes)
-    data = (values[owner] >> 7 * digit).astype(np.uint8) | 0x80
+    sizes = np.ones(len(values), np.uint8)
+    for shift in range(7, bit_width(values), 7):
+        sizes += values >= 1 << shift
     bounds = bounds_of(sizes)
+    data, places = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(values):
+        data[places] = values.astype(np.uint8) | 0x80
+        longer = np.flatnonzero(values > 0x7F)
+        values, places = values[longer] >> 7, places[longer] + 1
     data[bounds[1:] - 1] &= 0x7F
     return data, bounds
 
 
 def from_varints(data: np.ndarray) -> np.ndarray:
-    bounds = np.concatenate([[0], np.flatnonzero(data < 0x80) + 1])
-    digit = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    return group_sums((data & 0x7F).astype(np.int64) << 7 * digit, bounds)
+    places = np.flatnonzero(data < 0x80)
+    values = data[places].astype(np.int64)
+    # Numbers are read from their end. The first one stops at the last byte, which is an end too.
+    longer = np.flatnonzero(data[places - 1] > 0x7F)
+    places = places[longer] - 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[places] & 0x7F
+        still = np.flatnonzero(data[places - 1] > 0x7F)
+        longer, places = longer[still], places[still] - 1
+    return values
+
+
+def to_steps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The step from each value to the next, from zero in each group. No group may be empty."""
+    steps = values.copy()
+    steps[1:] -= values[:-1]
+    steps[bounds[:-1]] = values[bounds[:-1]]
+    return steps
+
+
+def from_steps(steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    values, starts = steps.cumsum(), bounds[:-1]
+    values -= (values[starts] - steps[starts]).repeat(np.diff(bounds))
+    return values
 
 
 def pack_columns(*columns: np.ndarray) -> bytes:
     """Equally long columns of non-negative integers, compressed with like bytes side by side."""
-    widths = [(int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns]
-    frames = [
-        pa.compress((column >> 8 * place).astype(np.uint8), "zstd", asbytes=True)
-        for column, width in zip(columns, widths, strict=True)
-        for place in range(width)
-    ]
-    return b"".join([len(columns[0]).to_bytes(4), bytes([len(widths), *widths]), *frames])
+    return pack_groups(np.array([0, len(columns[0])]), *columns)[0]
 
 
 def unpack_columns(packed: bytes) -> list[np.ndarray]:
-    rows, widths = int.from_bytes(packed[:4]), packed[5 : 5 + packed[4]]
-    data = pa.decompress(packed[5 + len(widths) :], rows * sum(widths), "zstd")
-    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), rows).astype(np.int64))
-    return [sum(next(planes) << 8 * place for place in range(width)) for width in widths]
+    return list(unpack_groups([packed])[0])
+
+
+def pack_groups(bounds: np.ndarray, *columns: np.ndarray) -> list[bytes]:
+    """Pack each group of rows by itself. A small group costs one call of the compressor."""
+    widths = [max((bit_width(column) + 7) // 8, 1) for column in columns]
+    wide = (np.ascontiguousarray(column, "<i8") for column in columns)
+    planes = np.stack([plane for each in map(_byte_planes, wide, widths) for plane in each])
+    layout, packed = bytes([len(widths), *widths]), []
+    for start, stop in pairwise(bounds.tolist()):
+        group = planes[:, start:stop]
+        parts = group if stop - start >= _ROWS_FOR_OWN_FRAMES else [group]
+        frames = [_ZSTD.compress(part.tobytes(), asbytes=True) for part in parts]
+        packed.append(b"".join([(stop - start).to_bytes(4), layout, *frames]))
+    return packed
+
+
+def unpack_groups(packed: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of one or more packed groups, end to end, and the bounds of the groups."""
+    bounds = bounds_of([int.from_bytes(group[:4]) for group in packed])
+    columns, start = np.zeros((packed[0][4], bounds[-1]), "<i8"), 0
+    for widths, alike in groupby(packed, lambda group: group[5 : 5 + group[4]]):
+        planes = np.hstack([_decompress(group, widths) for group in alike])
+        stop = start + planes.shape[1]
+        targets = map(_byte_planes, columns[:, start:stop], widths)
+        for target, plane in zip((row for each in targets for row in each), planes, strict=True):
+            target[:] = plane
+        start = stop
+    return columns, bounds
+
+
+def _byte_planes(column: np.ndarray, width: int) -> np.ndarray:
+    """A view with one row for each of the lowest `width` bytes of 64-bit integers."""
+    return column.view(np.uint8).reshape(-1, 8).T[:width]
+
+
+def _decompress(group: bytes, widths: bytes) -> np.ndarray:
+    rows, planes = int.from_bytes(group[:4]), sum(widths)
+    data = _ZSTD.decompress(group[5 + len(widths) :], rows * planes, asbytes=True)
+    return np.frombuffer(data, np.uint8).reshape(planes, rows)
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits of the columns side by side, cut into pieces of `width` from the right."""
+    digits, used = 0, 0
+    for column in reversed(columns):
+        left = bit_width(column)
+        while left > (room := width - used):
+            yield digits | (column & (1 << room) - 1) << used
+            column, left, digits, used = column >> room, left - room, 0, 0
+        digits, used = digits | column << used if used else column, used + left
+    yield digits

@@ -26,6 +26,11 @@ NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 ALPHABETIC = byte_class(rb"[A-Za-z\x80-\xFF]")
 
+_LOWER_CASE = bytes(range(256)).lower()
+# A word of up to this many bytes fits two 64-bit integers together with its length.
+_SHORT_WORD_BYTES = 15
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -43,16 +48,59 @@ class Words:
         return encoded.dictionary, encoded.indices.to_numpy()
 
 
+class WordIndex:
+    """Finds words in a list of distinct spellings, and is built once for any number of searches.
+
+    `index_in` hashes its whole list anew on every call. Here it gets only the long words, and those
+    whose slot in a table of short words went to another.
+    """
+
+    def __init__(self, spellings: pa.Array) -> None:
+        self._bits = len(spellings).bit_length() + 2
+        first, second, slots = self._keys(spellings)
+        short = np.flatnonzero(second >> 56 <= _SHORT_WORD_BYTES)[::-1]
+        self._places = np.full(1 << self._bits, -1, np.int32)
+        self._places[slots[short]] = short
+        # An empty slot leads to the last entry, which has a length that no key has.
+        self._first, self._second = (np.append(half, _FIRST_BYTES[8]) for half in (first, second))
+        others = np.flatnonzero(self._places[slots] != np.arange(len(spellings)))
+        self._others, self._other_places = spellings.take(others), np.append(others, -1)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the list, or -1."""
+        first, second, slots = self._keys(words)
+        places = self._places[slots].astype(np.int64)
+        missed = np.flatnonzero((self._first[places] != first) | (self._second[places] != second))
+        found = pc.index_in(words.take(missed), self._others)
+        places[missed] = self._other_places[found.fill_null(-1).to_numpy()]
+        return places
+
+    def _keys(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's first eight bytes, the next seven with its length, and its slot."""
+        data, offsets = joined_bytes(words)
+        padded = np.concatenate([data, np.zeros(16, np.uint8)])
+        leading = np.ndarray(len(data) + 1, "V16", padded, strides=(1,))[offsets[:-1]].view("<u8")
+        sizes = np.minimum(np.diff(offsets), _SHORT_WORD_BYTES + 1)
+        first = leading[::2] & _FIRST_BYTES[np.arange(17).clip(0, 8)][sizes]
+        second = leading[1::2] & _FIRST_BYTES[np.arange(-8, 9).clip(0, 7)][sizes]
+        second |= sizes.view(np.uint64) << 56
+        mixed = (first ^ first >> 29) + second * np.uint64(0x94D049BB133111EB)
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        return first, second, (mixed >> 64 - self._bits).view(np.int64)
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The longest runs of `word_bytes` in each text."""
     data, offsets = joined_bytes(texts)
-    inside = word_bytes[data]
+    raw = data.tobytes()
+    inside = np.frombuffer(raw.translate(word_bytes.tobytes()), bool)
     continues = np.zeros(len(data) + 1, dtype=bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
-    spellings = binary_array(data[inside].tobytes().lower(), bounds_of(ends - starts))
+    separators = np.flatnonzero(~word_bytes).astype(np.uint8).tobytes()
+    spellings = binary_array(raw.translate(_LOWER_CASE, separators), bounds_of(ends - starts))
     return Words(spellings, starts, np.searchsorted(starts, offsets))
 
 

@@ -10,6 +10,8 @@ from tallygate.llm.kernels.arrays import bounds_of
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _SELECT_IN_BYTE = np.argsort(1 - _BYTE_BITS, axis=1, kind="stable").astype(np.uint8).ravel()
 _EACH_BYTE, _TOP_OF_EACH_BYTE = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+# Where at least one in so many set bits is wanted, walking over them beats seeking each.
+_SCAN_RATIO = 16
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -50,17 +52,24 @@ class EliasFano:
         high, low = np.minimum(wanted, self._top) >> self._width, wanted & (1 << self._width) - 1
         first = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - high + 1, 0)
         end = self._zeros.select(high) - high
-        stop = end.copy()
-        undecided = np.flatnonzero(first < stop)
-        while len(undecided):
-            middle = first[undecided] + stop[undecided] >> 1
-            smaller = self._low(middle) < low[undecided]
-            first[undecided[smaller]] = middle[smaller] + 1
-            stop[undecided[~smaller]] = middle[~smaller]
-            undecided = undecided[first[undecided] < stop[undecided]]
+        first = self._successors(first, end, low)
         present = (wanted <= self._top) & (first < end) & (self._low(first) == low)
         return np.where(present, first, -1)
 
+    def _successors(self, first: np.ndarray, end: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """In each range of places, the first whose low bits aren't below `low`, or else its end."""
+        halvings = np.frexp(end - first)[1].astype(np.uint8)
+        # With the longest searches last, those that need a step of some length lie side by side.
+        order = np.argsort(halvings, kind="stable")
+        passed, last, low, halvings = first[order] - 1, end[order] - 1, low[order], halvings[order]
+        for power in reversed(range(halvings.max(initial=0))):
+            busy = slice(np.searchsorted(halvings, np.uint8(power), "right"), None)
+            step = np.minimum(last[busy] - passed[busy], 1 << power)
+            passed[busy] += step * (self._low(passed[busy] + step) < low[busy])
+        places = np.empty_like(passed)
+        places[order] = passed + 1
+        return places
+
     def _low(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._width
         return self._low_words[bit >> 3] >> (bit & 7) & (1 << self._width) - 1
@@ -73,6 +82,14 @@ class _Selector:
         self._words, self._before = words, bounds_of(np.bitwise_count(words))
 
     def select(self, ranks: np.ndarray) -> np.ndarray:
+        ends = (ranks.min(), ranks.max()) if len(ranks) else (0, 0)
+        if ends[1] - ends[0] >= _SCAN_RATIO * len(ranks):
+            return self._seek(ranks)
+        first, last = np.searchsorted(self._before, ends, "right") - 1
+        bits = np.unpackbits(self._words[first : last + 1].view(np.uint8), bitorder="little")
+        return np.flatnonzero(bits.view(bool))[ranks - self._before[first]] + 64 * first
+
+    def _seek(self, ranks: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self._before, ranks, "right") - 1
         word, rank = self._words[place], (ranks - self._before[place]).astype(np.uint64)
         # Each byte of `running` counts the set bits up to itself, and all meet the rank at once.

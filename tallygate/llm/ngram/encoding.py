@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallygate.llm.kernels import arrays
 from tallygate.llm.kernels.words import binary_array, joined_bytes
 from tallygate.llm.ngram.lexicon import UNSEEN, Lexicon
-from tallygate.llm.tasks import text_function
+from tallygate.llm.tasks import map_batches, text_function
 from tallygate.workspace import materialized
 
 # The number of a text's tokens, their ids as far as the head has them, and those of the rest.
@@ -23,6 +23,7 @@ _TOKENS_AT_ONCE = 1 << 19
 _TOKENS = pa.struct(
     {"n_tokens": pa.int64(), "head_ids": pa.binary(), "tail": pa.list_(pa.binary())}
 )
+_TAILS = pa.schema({"row": pa.int64(), "tail_ids": pa.binary()})
 
 
 @contextmanager
@@ -46,7 +47,7 @@ def token_slices(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
     """Stretches of encoded rows, each with the ids of all its tokens."""
     for part in arrays.portions(batch["n_tokens"].to_numpy(), _TOKENS_AT_ONCE):
         tokens = arrays.from_varints(joined_bytes(batch["head_ids"][part])[0])
-        tokens[tokens == UNSEEN] = batch["tail_ids"][part].flatten().to_numpy()
+        tokens[tokens == UNSEEN] = arrays.from_varints(joined_bytes(batch["tail_ids"][part])[0])
         yield part, tokens
 
 
@@ -68,6 +69,25 @@ def _tail_ids(rows: DataFrame, words: DataFrame) -> DataFrame:
     """The ids of each row's `tail` words, in the order of its text."""
     uses = rows.select("row", F.posexplode("tail").alias("place", "word"))
     found = uses.join(words, "word", "left").select("row", "place", "id").fillna({"id": UNSEEN})
-    in_order = F.sort_array(F.collect_list(F.struct("place", "id")))["id"]
-    # The join scatters a row's words, so gathering them before the shuffle would save nothing.
-    return found.repartition("row").groupBy("row").agg(in_order.alias("tail_ids"))
+    in_order = found.repartition("row").sortWithinPartitions("row", "place")
+    return map_batches(in_order.drop("place"), _gather_tails, _TAILS)
+
+
+def _gather_tails(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """One value of varints for each row, from ids that are sorted by row and may span batches."""
+
+    def gather(parts: list[pa.RecordBatch]) -> list:
+        rows, ids = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
+        bounds, (data, places) = arrays.run_bounds(rows), arrays.to_varints(ids)
+        return [rows[bounds[:-1]], binary_array(data, places[bounds])]
+
+    pending = []
+    for batch in filter(len, batches):
+        rows = batch["row"].to_numpy()
+        ended = int(np.searchsorted(rows, rows[-1]))
+        if ended or (pending and pending[0]["row"][0].as_py() != rows[0]):
+            yield gather([*pending, batch[:ended]])
+            pending = []
+        pending.append(batch[ended:])
+    if pending:
+        yield gather(pending)

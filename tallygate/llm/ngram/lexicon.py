@@ -8,15 +8,15 @@ the spellings of the most frequent words; all other spellings stay in a table.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygate.llm.kernels import words as lexing
-from tallygate.llm.kernels.arrays import bounds_of, run_bounds, scramble
+from tallygate.llm.kernels.arrays import bounds_of, owners, run_bounds, scramble
 from tallygate.llm.prefix_sums import running_totals
 
 # The token that ends a text and also stands before it, and any word that training never saw.
@@ -52,7 +52,8 @@ class Lexicon:
     def of(cls, words: DataFrame, size: int, shard_tokens: int) -> Lexicon:
         """From the result of `number_words`, with up to `size` words in the head."""
         is_short = F.length("word").between(1, _HEAD_WORD_BYTES)
-        head = words.where(is_short & (F.col("id") < size + 2)).select("word", "id").toArrow()
+        head = words.where(is_short & (F.col("id") < size + 2)).select("word", "id")
+        head = head.toArrow().sort_by("id")
         counts, sizes = _bands(words)
         tokens, distinct = int(counts @ sizes), int(sizes[counts > 0].sum())
         # Rarer words share a shard, and a word with more tokens than fit one gets several.
@@ -84,14 +85,22 @@ class Lexicon:
         Those stand as `UNSEEN` among the ids until they are looked up.
         """
         words = lexing.split_words(texts, lexing.NON_SPACE)
-        places = pc.index_in(words.spellings, self.spellings)
-        ids = np.append(self.ids, UNSEEN)[places.fill_null(-1).to_numpy()]
+        places = self._head.places(words.spellings)
+        ids = np.append(self.ids, UNSEEN)[places]
         tokens = np.insert(ids, words.bounds[1:], END)
         bounds = words.bounds + np.arange(len(words.bounds))
-        return tokens, bounds, words.spellings.filter(places.is_null())
+        return tokens, bounds, words.spellings.take(np.flatnonzero(places < 0))
+
+    def band(self, ids: np.ndarray) -> np.ndarray:
+        """The band of each id. Most are low, and a table as long as `ids` spares their search."""
+        listed = self.first_id[: np.searchsorted(self.first_id, len(ids))]
+        bands = owners(np.append(listed, len(ids))).take(ids, mode="clip")
+        high = np.flatnonzero(ids >= len(ids))
+        bands[high] = np.searchsorted(self.first_id, ids[high], "right") - 1
+        return bands
 
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[self._band(ids)]
+        return self.counts[self.band(ids)]
 
     def chances(self, ids: np.ndarray) -> np.ndarray:
         """The chance of each token without context."""
@@ -101,18 +110,21 @@ class Lexicon:
         """The first shard of each last context word, and how many it has. Fastest if sorted."""
         runs = run_bounds(last)
         ids = last[runs[:-1]]
-        band = self._band(ids)
+        band = self.band(ids)
         start = self.start[band] + (ids - self.first_id[band]) * self.room[band]
         repeats = np.diff(runs)
         return (start // self.shard_tokens).repeat(repeats), self.shard_count[band].repeat(repeats)
 
     def shards(self, last: np.ndarray, spread_by: np.ndarray) -> np.ndarray:
         """The shard of a last context word; if it has several, the one that `spread_by` picks."""
-        first, count = self.shard_range(last)
-        return first + (scramble(spread_by) >> 1).view(np.int64) % count
-
-    def _band(self, ids: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first_id, ids, "right") - 1
+        shards, count = self.shard_range(last)
+        spread = np.flatnonzero(count > 1)
+        shards[spread] += (scramble(spread_by[spread]) >> 1).view(np.int64) % count[spread]
+        return shards
+
+    @cached_property
+    def _head(self) -> lexing.WordIndex:
+        return lexing.WordIndex(self.spellings)
 
 
 def number_words(words: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ SHARD_TOKENS = 1 << 20
 # Logarithms are added as whole multiples of this, so a sum doesn't depend on its order.
 _LOG_UNIT = 2.0**-16
 _LOOKUPS_AT_ONCE = 1 << 19
+# So many of them go down the trie together, which keeps their arrays in the processor's cache.
+_LOOKUPS_IN_STEP = 1 << 15
 
 _UNIGRAMS = pa.struct({"n_known": pa.int64(), "base_score": pa.float64()})
 _REQUESTS = pa.schema(
@@ -128,11 +130,11 @@ class NgramModel:
 def _unigram_sums(lexicon: Lexicon):
     def add_up(*columns: pa.Array) -> pa.Array:
         batch, sums = pa.record_batch(list(columns), COLUMNS), []
+        known, logs = lexicon.counts > 0, np.log10((lexicon.counts + PRIOR) / lexicon.mass)
         for part, tokens in token_slices(batch):
             bounds = arrays.bounds_of(batch["n_tokens"][part].to_numpy())
-            counts = lexicon.count(tokens)
-            logs = np.log10((counts + PRIOR) / lexicon.mass)
-            fields = [arrays.group_sums(counts > 0, bounds), arrays.group_sums(logs, bounds)]
+            bands = lexicon.band(tokens)
+            fields = [arrays.group_sums(by_band[bands], bounds) for by_band in (known, logs)]
             sums.append(pa.StructArray.from_arrays(fields, _UNIGRAMS.names))
         return pa.chunked_array(sums, _UNIGRAMS).combine_chunks()
 
@@ -145,11 +147,11 @@ def _requests(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[l
         for part, tokens in token_slices(batch):
             trigrams = trigrams_of(tokens)
             rows = batch["row"][part].to_numpy().repeat(batch["n_tokens"][part].to_numpy())
-            order = np.argsort(trie.sort_keys(*trigrams))
+            order = arrays.sort_order(*trigrams[:2])
             trigrams = trigrams.take(order, axis=1)
-            homes = lexicon.shards(*trigrams[:2])
-            shards, runs = training.pack_runs(homes, trigrams, rows[order] - rows.min())
-            yield [shards, runs, np.full(len(runs), rows.min()), np.unique_counts(homes).counts]
+            homes, first_row = lexicon.shards(*trigrams[:2]), rows.min()
+            shards, runs = training.pack_runs(homes, trigrams, rows[order] - first_row)
+            yield [shards, runs, np.full(len(runs), first_row), np.bincount(homes)[shards]]
 
 
 def _replies(
@@ -162,33 +164,32 @@ def _replies(
             file, sizes = requests["file"][0].as_py(), requests["size"].to_numpy()
             shard = trie.Trie(map_image(folder, file)) if file else None
             for part in arrays.portions(sizes, _LOOKUPS_AT_ONCE):
-                runs = requests["run"][part].to_pylist()
-                trigrams, rows = zip(*map(training.unpack_run, runs), strict=True)
-                surprises = _surprises(np.hstack(trigrams), shard, chances)
-                by_request = np.split(surprises, sizes[part].cumsum()[:-1])
-                yield [requests["first_row"][part], list(map(_reply, rows, by_request))]
+                trigrams, rows = training.unpack_run(*requests["run"][part].to_pylist())
+                surprises = _surprises(trigrams, shard, chances)
+                yield [requests["first_row"][part], _pack_replies(sizes[part], rows, surprises)]
 
 
 def _surprises(trigrams: np.ndarray, shard: trie.Trie | None, chances: trie.Chances) -> np.ndarray:
     """Minus the logarithm of each trigram's chance, in whole units."""
     if shard:
-        logs, order = np.empty(trigrams.shape[1]), np.argsort(trie.sort_keys(*trigrams))
-        logs[order] = shard.log_chances(trigrams.take(order, axis=1), chances)
+        logs, order = np.empty(trigrams.shape[1]), arrays.sort_order(*trigrams[:2])
+        for part in np.split(order, range(_LOOKUPS_IN_STEP, len(order), _LOOKUPS_IN_STEP)):
+            logs[part] = shard.log_chances(trigrams.take(part, axis=1), chances)
     else:
         logs = np.log10(chances(trigrams[2]))
     return np.rint(-logs / _LOG_UNIT).astype(np.int64)
 
 
-def _reply(rows: np.ndarray, surprises: np.ndarray) -> bytes:
-    """The rows of a request, as steps from one to the next, and the sum for each."""
-    asking, which = np.unique(rows, return_inverse=True)
-    sums = np.bincount(which, surprises).astype(np.int64)
-    return arrays.pack_columns(np.diff(asking, prepend=0), sums)
+def _pack_replies(sizes: np.ndarray, rows: np.ndarray, surprises: np.ndarray) -> list[bytes]:
+    """For each request its rows, as steps from one to the next, and the sum for each."""
+    asking = np.stack([arrays.owners(arrays.bounds_of(sizes)), rows])
+    (requests, rows), sums = trie.tally(asking, surprises)
+    bounds = arrays.run_bounds(requests)
+    return arrays.pack_groups(bounds, arrays.to_steps(rows, bounds), sums)
 
 
 def _sum_replies(replies: pa.Table) -> pa.Table:
     """Add up the replies to one slice of rows, which together are no larger than the slice."""
-    steps, sums = zip(*map(arrays.unpack_columns, replies["reply"].to_pylist()), strict=True)
-    rows, which = np.unique(np.concatenate([each.cumsum() for each in steps]), return_inverse=True)
-    totals = np.bincount(which, np.concatenate(sums)).astype(np.int64)
+    (steps, sums), bounds = arrays.unpack_groups(replies["reply"].to_pylist())
+    (rows,), totals = trie.tally(arrays.from_steps(steps, bounds)[None], sums)
     return pa.table([rows + replies["first_row"][0].as_py(), totals], schema=_SUMS)

@@ -6,7 +6,7 @@ trigrams that one slice of the corpus has for one shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 
 import numpy as np
@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygate.llm.kernels import arrays
 from tallygate.llm.kernels import words as lexing
-from tallygate.llm.kernels.arrays import pack_columns, run_bounds, scramble, unpack_columns
 from tallygate.llm.ngram import trie
 from tallygate.llm.ngram.encoding import COLUMNS, encoded, token_slices
 from tallygate.llm.ngram.lexicon import Lexicon, trigrams_of
@@ -62,7 +62,7 @@ def write_shards(
             for _, tokens in token_slices(batch):
                 trigrams, counts = trie.tally(trigrams_of(tokens))
                 last, older, word = trigrams
-                shards = bands.shards(last, scramble(older).view(np.int64) ^ word)
+                shards = bands.shards(last, arrays.scramble(older).view(np.int64) ^ word)
                 yield pack_runs(shards, trigrams, counts)
 
     def sum_and_redeal(runs: pa.Table) -> pa.Table:
@@ -99,31 +99,31 @@ def write_shards(
 
 
 def pack_runs(shards: np.ndarray, trigrams: np.ndarray, values: np.ndarray) -> list[list]:
-    """The shards that occur, and for each a run of its ascending trigrams and their values."""
-    order = np.sort(shards << 32 | np.arange(len(shards))) & 0xFFFFFFFF
-    shards, values = shards[order], values[order]
-    last, older, word = trigrams.take(order, axis=1)
-    bounds = run_bounds(shards)
-    runs = []
-    for part in map(slice, bounds[:-1], bounds[1:]):
-        steps = np.diff(last[part], prepend=0)
-        # The older word starts again from zero under each last word.
-        rises = np.where(steps > 0, older[part], np.diff(older[part], prepend=0))
-        runs.append(pack_columns(steps, rises, word[part], values[part]))
-    return [shards[bounds[:-1]], runs]
-
-
-def unpack_run(run: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, rises, word, values = unpack_columns(run)
-    last, risen = steps.cumsum(), rises.cumsum()
-    bounds = run_bounds(last)
-    older = risen - (risen - rises)[bounds[:-1]].repeat(np.diff(bounds))
-    return np.stack([last, older, word]), values
-
-
-def _sum_runs(runs: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    empty = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
-    return trie.tally(*map(np.hstack, zip(empty, *map(unpack_run, runs), strict=True)))
+    """The shards that occur, and for each a run of its trigrams and their values.
+
+    The trigrams must be sorted by their context.
+    """
+    order = arrays.sort_order(shards)
+    shards, (last, older, word) = shards[order], trigrams.take(order, axis=1)
+    bounds = arrays.run_bounds(shards)
+    steps = arrays.to_steps(last, bounds)
+    # The older word starts again from zero under each last word.
+    rises = arrays.to_steps(older, arrays.run_bounds(shards, last))
+    return [shards[bounds[:-1]], arrays.pack_groups(bounds, steps, rises, word, values[order])]
+
+
+def unpack_run(*runs: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams and the values of a run, or of several end to end."""
+    columns, bounds = arrays.unpack_groups(runs)
+    columns[0] = arrays.from_steps(columns[0], bounds)
+    columns[1] = arrays.from_steps(columns[1], arrays.run_bounds(arrays.owners(bounds), columns[0]))
+    return columns[:3], columns[3]
+
+
+def _sum_runs(runs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    if not runs:
+        return np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+    return trie.tally(*unpack_run(*runs))
 
 
 def _share_bigrams(partial: DataFrame) -> DataFrame:

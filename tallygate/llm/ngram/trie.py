@@ -20,7 +20,14 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tallygate.llm.kernels.arrays import bounds_of, group_sums, owners, run_bounds
+from tallygate.llm.kernels.arrays import (
+    bit_width,
+    bounds_of,
+    group_sums,
+    owners,
+    run_bounds,
+    sort_order,
+)
 from tallygate.llm.ngram import elias_fano
 
 # The chance of each word id without context.
@@ -38,21 +45,21 @@ def sort_keys(*ids: np.ndarray) -> np.ndarray:
     """
     keys, *rest = ids
     for part in rest:
-        if _bits(keys) + _bits(part) > 63:
+        if bit_width(keys) + bit_width(part) > 63:
             keys = np.unique(keys, return_inverse=True)[1]
-        if _bits(keys) + _bits(part) > 63:
+        if bit_width(keys) + bit_width(part) > 63:
             part = np.unique(part, return_inverse=True)[1]
-        keys = keys << _bits(part) | part
+        keys = keys << bit_width(part) | part
     return keys
 
 
 def tally(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, and how often each occurs or else the sum of its `counts`."""
-    keys = sort_keys(*grams)
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    sums = np.diff(bounds) if counts is None else group_sums(counts[order], bounds)
-    return grams.take(order[bounds[:-1]], axis=1), sums
+    order = sort_order(*grams)
+    grams = grams.take(order, axis=1)
+    bounds = run_bounds(*grams)
+    sums = np.diff(bounds) if counts is None else np.diff(bounds_of(counts[order])[bounds])
+    return grams.take(bounds[:-1], axis=1), sums
 
 
 def continuations(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +74,7 @@ def build(
 ) -> np.ndarray:
     """The bytes of a shard, from sorted trigrams with counts and from their continuations."""
     (triples, counts), (pairs, pair_counts) = trigrams, bigrams
-    by_last, by_context = run_bounds(pairs[0]), run_bounds(sort_keys(*triples[:2]))
+    by_last, by_context = run_bounds(pairs[0]), run_bounds(*triples[:2])
     lasts, contexts = pairs[0, by_last[:-1]], triples[:2, by_context[:-1]]
     last_weights, pair_chances = _smooth(by_last, pair_counts, unigram_chances(pairs[1]))
     known, wanted = np.split(sort_keys(*np.hstack([pairs, triples[::2]])), [len(pair_counts)])
@@ -99,39 +106,37 @@ class Trie:
         last_node = self._lasts.children(np.zeros_like(last), last)
         context = self._contexts.children(last_node, older)
         trigram = self._trigrams.children(context, word)
-        bigram = self._bigrams.children(np.where(trigram < 0, last_node, -1), word)
-        result = np.log10(unigram_chances(word))
-        result = self._bigrams.values(bigram, result + self._lasts.values(last_node, 0))
-        return self._trigrams.values(trigram, result + self._contexts.values(context, 0))
+        logs, unseen = self._trigrams.values(trigram, 0), np.flatnonzero(trigram < 0)
+        last_node, context, word = last_node[unseen], context[unseen], word[unseen]
+        shorter = np.log10(unigram_chances(word)) + self._lasts.values(last_node, 0)
+        shorter = self._bigrams.values(self._bigrams.children(last_node, word), shorter)
+        logs[unseen] = shorter + self._contexts.values(context, 0)
+        return logs
 
 
 class _Level:
     def __init__(self, pointers, ids, codes, codebook) -> None:
         self._pointers, self._ids = elias_fano.EliasFano(pointers), elias_fano.EliasFano(ids)
-        self._codes, self._codebook = codes, codebook.view("<f8")
+        self._codes, self._codebook = codes, codebook.view("<f8").copy()
 
     def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The child with each id under each parent. -1 stands for a node that isn't there."""
-        known = np.flatnonzero(parents >= 0)
-        runs = run_bounds(sort_keys(parents[known], ids[known]))
-        parent, wanted = parents[known[runs[:-1]]], ids[known[runs[:-1]]]
+        runs = run_bounds(parents, ids)
+        known = np.flatnonzero(parents[runs[:-1]] >= 0)
+        parent, wanted = parents[runs[known]], ids[runs[known]]
         families = run_bounds(parent)
         heads, family = parent[families[:-1]], owners(families)
         # The id sequence starts with a zero, so the place of a child is its number plus one.
         place = self._ids.find(self._ids[self._pointers[heads]][family] + wanted + 1)
         inside = (place > 0) & (place <= self._pointers[heads + 1][family])
-        nodes = np.full(len(parents), -1)
-        nodes[known] = np.where(inside, place - 1, -1).repeat(np.diff(runs))
-        return nodes
+        nodes = np.full(len(runs) - 1, -1)
+        nodes[known] = place * inside - 1
+        return nodes.repeat(np.diff(runs))
 
     def values(self, nodes: np.ndarray, default: np.ndarray | float) -> np.ndarray:
         if not len(self._codes):
-            return np.broadcast_to(default, nodes.shape)
-        return np.where(nodes >= 0, self._codebook[self._codes[nodes]], default)
-
-
-def _bits(values: np.ndarray) -> int:
-    return int(values.max(initial=0)).bit_length()
+            return np.full(nodes.shape, default, np.float64)
+        return np.where(nodes >= 0, self._codebook.take(self._codes[nodes]), default)
 
 
 def _encode_level(pointers: np.ndarray, ids: np.ndarray, values: np.ndarray) -> list[np.ndarray]:

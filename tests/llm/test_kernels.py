@@ -11,6 +11,10 @@ from tallygate.llm.ngram.elias_fano import EliasFano, encode
 from tests.llm.corpus import split
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**50), max_size=200)
+# Made-up words that share long beginnings, and that may end in zero bytes.
+SPELLINGS = st.builds(
+    lambda size, end: b"a" * size + end.encode(), st.integers(0, 17), st.text("a\x00é", max_size=2)
+)
 
 
 @settings(deadline=None)
@@ -42,6 +46,41 @@ def test_elias_fano_is_read_and_searched_like_a_sorted_list(numbers, probes):
     assert sequence.find(np.array(wanted, np.int64)).tolist() == expected
 
 
+@pytest.mark.parametrize("probes", [0, 3, 20_000])
+def test_elias_fano_finds_few_or_many_values_among_dense_and_sparse_ones(probes):
+    rng = np.random.default_rng(1)
+    values = np.cumsum(np.where(rng.random(50_000) < 0.001, 1 << 30, rng.integers(0, 3, 50_000)))
+    sequence, places = EliasFano(encode(values)), rng.integers(0, len(values), probes)
+    assert sequence[places].tolist() == values[places].tolist()
+    wanted = values[places] + rng.integers(0, 2, probes)
+    assert sequence.find(wanted).tolist() == arrays.index_in(wanted, values).tolist()
+
+
+@settings(deadline=None)
+@given(st.lists(SPELLINGS, unique=True, max_size=60), st.lists(SPELLINGS, max_size=60))
+def test_a_word_index_tells_apart_words_that_differ_in_any_byte_or_in_length(listed, others):
+    index, wanted = lexing.WordIndex(pa.array(listed, pa.binary())), others + listed
+    expected = [listed.index(word) if word in listed else -1 for word in wanted]
+    assert index.places(pa.array(wanted, pa.binary())).tolist() == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**63 - 1)] * 3), max_size=60))
+def test_rows_of_any_width_are_sorted_stably(rows):
+    order = arrays.sort_order(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
+def test_groups_of_any_size_and_width_are_unpacked_together():
+    narrow, bounds = np.arange(2000), np.array([0, 1, 1, 30, 2000])
+    packed = arrays.pack_groups(bounds, narrow, narrow % 3)
+    packed += arrays.pack_groups(bounds, narrow << 40, narrow)
+    (first, second), found = arrays.unpack_groups(packed)
+    assert found.tolist() == [*bounds, *bounds[1:] + 2000]
+    assert first.tolist() == [*narrow, *narrow << 40]
+    assert second.tolist() == [*narrow % 3, *narrow]
+
+
 def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
     values = np.sort(np.random.default_rng(1).integers(0, 256 * 100_000, 100_000))
     assert 8 * len(encode(values)) / len(values) < 8 + 2.01

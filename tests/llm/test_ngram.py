@@ -5,6 +5,8 @@ from math import log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import DataFrameWriter
@@ -140,6 +142,35 @@ def test_spellings_are_sent_only_to_the_steps_that_read_text(spark, monkeypatch)
     assert len(sent) == 2
 
 
+def test_the_frequent_words_are_not_hashed_again_for_each_slice_of_text(spark, monkeypatch):
+    # Made-up words, all of which fit the head.
+    model = NgramModel.train(documents(spark, [(1, " ".join(f"w{n}" for n in range(5000)))]))
+    hashed, index_in = [], pc.index_in
+    monkeypatch.setattr(pc, "index_in", lambda *args: hashed.extend(args) or index_in(*args))
+    for _ in range(10):
+        tokens, _, tail = model.lexicon.tokenize(pa.array(["W1 unheard w4999"]))
+        assert model.lexicon.count(tokens).tolist() == [1, 0, 1, 1]
+        assert tail.to_pylist() == [b"unheard"]
+    assert sum(map(len, hashed)) < 2 * 5000
+
+
+def test_a_short_run_is_compressed_in_one_piece():
+    trigrams, counts = trie.tally(np.random.default_rng(1).integers(0, 1 << 20, (3, 5000)))
+    _, runs = pack_runs(trigrams[0] >> 13, trigrams, counts)
+    frame_start = pa.compress(b"", "zstd", asbytes=True)[:4]
+    assert [run.count(frame_start) for run in runs] == [1] * 128
+    assert unpack_run(*runs)[0].tolist() == trigrams.tolist()
+
+
+def test_rare_words_keep_their_order_across_batches(spark, configure):
+    rng = random.Random(1)
+    corpus = documents(spark, [(n, chained(rng, n % 14)) for n in range(60)])
+    columns = ("doc_id", "n_known", "score")
+    expected = values(NgramModel.train(corpus).score(corpus), *columns)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    assert values(NgramModel.train(corpus, lexicon_size=0).score(corpus), *columns) == expected
+
+
 @pytest.mark.parametrize("stride", [1 << 21, 1 << 40])
 def test_wide_ids_give_the_chances_that_narrow_ones_do(stride):
     rng = np.random.default_rng(1)

gateway_topic_fan_out: write first calls straight to their table

Symptom: Loading tool calls wrote every merged call to scratch files and read them back twice, even when the table held no call that they could replace.
Evidence: On 400,011 messages, 108,839 changes (20.5 MB) were written, scanned for deletes that could not exist, and scanned again for the append.
Fix: When no stored call is within reach of a batch, its changes are marked as inserts and computed once, by the write to the table. Loads that may replace calls still set their changes aside first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 954 s, shuffle 4.05 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 9.84 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 4869 -> 4060 s, shuffle 24.71 -> 24.71 GB, spill 3.20 -> 2.33 GB, read 77.13 -> 49.80 GB, longest task 51 -> 34 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 1022 -> 1366 s, shuffle 4.05 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 9.84 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -5,11 +5,12 @@ The loaders read their batch more than once, so callers cache or materialize it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallygate.model.tables import CATALOGUE
 from tallygate.operators.offers import OFFER_ORDER
@@ -37,7 +38,8 @@ def load_offers(offers: DataFrame, table: Table) -> int:
 def load_sightings(sightings: DataFrame, table: Table, window: timedelta = MERGE_WINDOW) -> None:
     """Merge a batch of sightings into the call table."""
     stored = calls_within_reach(table, sightings, window)
-    with pending_changes(stored, sightings, window) as changes:
+    hold = _only_inserts if _known_empty(stored) else materialized
+    with pending_changes(stored, sightings, window, hold) as changes:
         write_changes(changes, table)
 
 
@@ -50,10 +52,15 @@ def calls_within_reach(
 
 @contextmanager
 def pending_changes(
-    stored: DataFrame, sightings: DataFrame, window: timedelta = MERGE_WINDOW
+    stored: DataFrame,
+    sightings: DataFrame,
+    window: timedelta = MERGE_WINDOW,
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = materialized,
 ) -> Iterator[DataFrame]:
     """The changes that merging a batch would make to the calls `stored`, held for a block.
 
+    They outlive the files that they were found in, so by default `hold` writes them out.
+
     Write whatever is derived from the changes before the changes themselves. After a crash between
     the two, the replay finds the same changes again; once they are written, it finds none.
     """
@@ -62,10 +69,21 @@ def pending_changes(
         def keep(rows: DataFrame) -> DataFrame:
             return held.enter_context(cached(rows))
 
-        # The changes outlive the files that they were found in, so they are written, not cached.
-        yield held.enter_context(materialized(merge_changes(stored, sightings, window, keep)))
+        yield held.enter_context(hold(merge_changes(stored, sightings, window, keep)))
 
 
 def write_changes(changes: DataFrame, table: Table) -> None:
     """Replace superseded calls by merged ones and add the new ones."""
     table.replace_rows(images(changes, "before"), images(changes, "after"))
+
+
+@contextmanager
+def _only_inserts(changes: DataFrame) -> Iterator[DataFrame]:
+    """Changes to no stored calls. Told that none is a delete, Spark computes them only once."""
+    yield changes.withColumn("before", F.lit(None).cast(changes.schema["before"].dataType))
+
+
+def _known_empty(rows: DataFrame) -> bool:
+    """Whether the plan alone shows that there are no rows. Unlike `isEmpty`, this runs no job."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0

@@ -56,3 +56,13 @@ def test_scattered_hours_stay_exact_on_both_sides_of_the_epoch(spark):
     hour = micros(HOUR)
     expected = [[n * hour, (n + 1) * hour - 1] for n in range(-100_000, 100_000, 3)]
     assert TimeSpans.of(rows, "time").ranges.tolist() == expected
+
+
+def test_rows_are_counted_and_grouped_also_if_they_have_no_time(spark):
+    dated = [("a", START), ("a", START), ("b", at(days=9)), ("b", None), ("c", None)]
+    rows = spark.createDataFrame(dated, "kind string, time timestamp")
+    hours = TimeSpans.of(rows, "time", by=rows.kind)
+    first, last = (TimeSpans.between(t, t + HOUR).ranges.tolist() for t in (START, at(days=9)))
+    assert (hours.row_count, hours.ranges.tolist()) == (5, first + last)
+    groups = {kind: spans.ranges.tolist() for kind, spans in hours.groups.items()}
+    assert groups == {"a": first, "b": last, "c": []}
